@@ -102,12 +102,16 @@ def field_changes(replayed: DataFrame) -> DataFrame:
 
 
 def audit_log(accounts: DataFrame, changes: DataFrame, first_id: int = 1,
-              chunk_width: int | None = None) -> DataFrame:
+              chunk_width: int | None = None, logged: DataFrame | None = None) -> DataFrame:
     """Audit rows numbered ``first_id``, ``first_id + 1`` ... by change_id, then field order.
 
-    Keeps ``change_id`` so a later run can skip changes already logged.
+    Keeps ``change_id`` so a later run can skip changes already logged:
+    changes whose id appears in ``logged`` (a ``change_id`` column) add no
+    rows. Old values still come from the full replay.
     """
     rows = field_changes(replay(accounts, changes, chunk_width))
+    if logged is not None:
+        rows = rows.join(logged.select("change_id").distinct(), "change_id", "left_anti")
     numbered = number_rows(rows, F.col("chunk"), [F.col("change_id"), F.col("field_pos")], out="id", start=first_id)
     return numbered.select("id", "user_id", "changed_at", "changed_by", "field_changed",
                            "old_value", "new_value", "change_id")
