@@ -51,7 +51,7 @@ def message_encode(rows: DataFrame) -> DataFrame:
 
 
 def _typed(v: Column, path: str) -> Column:
-    return F.schema_of_variant(F.variant_get(v, path))
+    return F.schema_of_variant(F.try_variant_get(v, path, "variant"))
 
 
 def message_decode(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

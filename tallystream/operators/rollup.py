@@ -77,10 +77,18 @@ def finalize_states(states: DataFrame, keys: Sequence[str] = STATE_KEYS) -> Data
 
 
 def compact_states(states: DataFrame, keys: Sequence[str] = STATE_KEYS) -> DataFrame:
-    """One state row per key, with the number of rows that remained per key (always 1)."""
+    """One state row per key; finalizing before or after gives the same answers."""
     return merge_states(states, keys)
 
 
+def finalize_with_row_counts(states: DataFrame, keys: Sequence[str] = STATE_KEYS) -> DataFrame:
+    """Finalized rollup plus ``state_rows``: how many stored state rows each key has."""
+    counts = states.groupBy(*keys).agg(F.count(F.lit(1)).alias("state_rows"))
+    final = finalize_states(states, keys)
+    return (final.join(counts, list(keys))
+            .select(*keys, "state_rows", "uniq_users", "total_spent", "actions_count"))
+
+
 def state_totals(states: DataFrame) -> DataFrame:
     """One row of totals from stored states; users are merged, never added."""
     return states.agg(

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from tallystream import schemas
 from tallystream.operators import audit
-from tallystream.session import run_dir
+from tallystream.session import job, run_dir
 from tallystream.sources.tables import load, read_table
 
 # Moment of the nightly export run over the bundled tables (exports the day before).
@@ -49,6 +49,7 @@ def append_audit(spark: SparkSession, accounts: DataFrame, changes: DataFrame, a
     return read_table(spark, audit_path, AUDIT_TABLE)
 
 
+@job
 def run_audit_log_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay the committed updates into a new audit table and return its rows."""
     accounts, changes = _inputs(spark, tables_dir)
@@ -61,6 +62,7 @@ def _audit_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.audit_log(accounts, changes)
 
 
+@job
 def run_account_snapshot_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply every committed update and write the result as a new account table version."""
     accounts, changes = _inputs(spark, tables_dir)
@@ -69,16 +71,19 @@ def run_account_snapshot_apply(spark: SparkSession, tables_dir: str) -> DataFram
     return read_table(spark, path, schemas.USER_ACCOUNTS)
 
 
+@job
 def run_account_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     accounts, changes = _inputs(spark, tables_dir)
     return audit.account_versions(accounts, changes)
 
 
+@job
 def run_accounts_as_of(spark: SparkSession, tables_dir: str, at: str = ACCOUNTS_AT) -> DataFrame:
     accounts, changes = _inputs(spark, tables_dir)
     return audit.snapshot(accounts, changes, before=at)
 
 
+@job
 def run_change_feed_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Classify every committed change; changes for unknown accounts go to a quarantine."""
     accounts, changes = _inputs(spark, tables_dir)
@@ -91,18 +96,22 @@ def run_change_feed_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checked
 
 
+@job
 def run_audit_change_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.change_counts(_audit_rows(spark, tables_dir))
 
 
+@job
 def run_role_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.role_transitions(_audit_rows(spark, tables_dir))
 
 
+@job
 def run_latest_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.latest_changes(_audit_rows(spark, tables_dir).select(*audit.AUDIT_COLUMNS), k=5)
 
 
+@job
 def run_audit_with_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole audit log with each user's current name, by changed_at then id."""
     accounts, changes = _inputs(spark, tables_dir)
@@ -117,6 +126,7 @@ def listing(ledger: DataFrame) -> DataFrame:
     return ledger.withColumn("listing_rank", rank).orderBy("listing_rank")
 
 
+@job
 def run_export_history_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return listing(load(spark, tables_dir, "export_ledger"))
 
@@ -163,6 +173,7 @@ def export_day(spark: SparkSession, accounts: DataFrame, changes: DataFrame, led
     return rows
 
 
+@job
 def run_audit_daily_export(spark: SparkSession, tables_dir: str, as_of: str = EXPORT_AS_OF) -> DataFrame:
     """Export yesterday's audit rows to CSV, record the run, and return the exported rows."""
     accounts, changes = _inputs(spark, tables_dir)
@@ -171,6 +182,7 @@ def run_audit_daily_export(spark: SparkSession, tables_dir: str, as_of: str = EX
                       f"{out}/exports", f"{out}/export_history", as_of)
 
 
+@job
 def run_audit_export_ledger(spark: SparkSession, tables_dir: str, as_of: str = EXPORT_AS_OF) -> DataFrame:
     """Run the nightly export and return the ledger it leaves behind."""
     accounts, changes = _inputs(spark, tables_dir)
@@ -213,6 +225,7 @@ def export_range(spark: SparkSession, accounts: DataFrame, changes: DataFrame, l
     return per_day.select("export_day", "rows_exported")
 
 
+@job
 def run_audit_export_backfill(spark: SparkSession, tables_dir: str, first_day: str = BACKFILL_FIRST_DAY,
                               last_day: str = BACKFILL_LAST_DAY) -> DataFrame:
     accounts, changes = _inputs(spark, tables_dir)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallystream.operators import activity, retention, rollup
-from tallystream.session import run_dir
+from tallystream.session import job, run_dir
 from tallystream.sources.tables import load, month_key, read_table, write_partitioned_sorted
 
 # Reporting moment of the nightly analytics run over the bundled tables.
@@ -62,6 +62,7 @@ def ingest_events(raw: DataFrame, table_path: str, quarantine_path: str) -> None
     write_partitioned_sorted(valid, table_path, "event_month", ["event_date", "user_id"])
 
 
+@job
 def run_events_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load ``activity_events`` into a new event table and return its rows."""
     out = run_dir(spark, "events-ingest")
@@ -84,6 +85,7 @@ def expire_event_table(spark: SparkSession, table_path: str, out_path: str, as_o
     return read_table(spark, out_path, EVENT_TABLE)
 
 
+@job
 def run_event_ttl_expire(spark: SparkSession, tables_dir: str, as_of: str = REPORT_AS_OF) -> DataFrame:
     """Ingest ``activity_events``, expire raw rows at ``as_of`` and return what remains."""
     out = run_dir(spark, "events-expire")
@@ -108,25 +110,30 @@ def build_state_table(spark: SparkSession, tables_dir: str, name: str) -> tuple[
     return path, read_states(spark, path)
 
 
+@job
 def run_daily_event_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rollup.daily_event_rollup(_events(spark, tables_dir))
 
 
+@job
 def run_rollup_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rollup.rollup_totals(_events(spark, tables_dir))
 
 
+@job
 def run_rollup_sketch_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store mergeable states per day and type, then finalize them."""
     _, states = build_state_table(spark, tables_dir, "rollup-states")
     return rollup.finalize_states(states)
 
 
+@job
 def run_rollup_sketch_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, states = build_state_table(spark, tables_dir, "rollup-totals")
     return rollup.state_totals(states)
 
 
+@job
 def run_weekly_event_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, states = build_state_table(spark, tables_dir, "rollup-weekly")
     return rollup.weekly_rollup(states)
@@ -152,6 +159,7 @@ def expire_state_table(spark: SparkSession, states_path: str, out_path: str, as_
     return read_states(spark, out_path)
 
 
+@job
 def run_rollup_ttl_expire(spark: SparkSession, tables_dir: str, as_of: str = STATE_EXPIRY_AS_OF) -> DataFrame:
     """Build states from all events, expire them at ``as_of`` and finalize the survivors."""
     path, _ = build_state_table(spark, tables_dir, "rollup-expire")
@@ -159,49 +167,178 @@ def run_rollup_ttl_expire(spark: SparkSession, tables_dir: str, as_of: str = STA
     return rollup.finalize_states(kept)
 
 
+@job
 def run_daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.daily_active_users(_events(spark, tables_dir))
 
 
+@job
 def run_daily_active_users_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.daily_active_users_approx(_events(spark, tables_dir))
 
 
+@job
 def run_daily_active_user_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.daily_active_user_rows(_events(spark, tables_dir))
 
 
+@job
 def run_rolling_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.rolling_active_users(_events(spark, tables_dir))
 
 
+@job
 def run_rolling_active_users_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.rolling_active_users_approx(_events(spark, tables_dir))
 
 
+@job
 def run_user_activity_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.user_activity_rollup(_events(spark, tables_dir))
 
 
+@job
 def run_late_event_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.late_event_stats(_events(spark, tables_dir))
 
 
+@job
 def run_top_spenders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.top_spenders(_events(spark, tables_dir), k=100)
 
 
+@job
 def run_retention_report(spark: SparkSession, tables_dir: str, as_of: str = REPORT_AS_OF) -> DataFrame:
     return retention.retention_report(_events(spark, tables_dir), as_of, n=7)
 
 
+@job
 def run_retained_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return retention.retained_users(_events(spark, tables_dir), n=7)
 
 
+@job
 def run_retention_curve(spark: SparkSession, tables_dir: str, as_of: str = REPORT_AS_OF) -> DataFrame:
     return retention.retention_curve(_events(spark, tables_dir), as_of, max_offset=30)
 
 
+@job
 def run_first_seen_retention(spark: SparkSession, tables_dir: str, as_of: str = REPORT_AS_OF) -> DataFrame:
     return retention.first_seen_retention(_events(spark, tables_dir), as_of, n=7)
+
+
+# Reference SQL (DuckDB) over the same tables, stating what the jobs above
+# return. Times are stored with a zone, so days are taken in UTC explicitly.
+_DAY = "CAST(event_date AT TIME ZONE 'UTC' AS DATE)"
+_PAIRS = f"SELECT DISTINCT {_DAY} AS d, user_id FROM activity_events"
+
+DAILY_EVENT_ROLLUP_SQL = f"""
+SELECT {_DAY} AS event_date, event_type, COUNT(DISTINCT user_id) AS uniq_users,
+       CAST(SUM(spent_points) AS BIGINT) AS total_spent, COUNT(*) AS actions_count
+FROM activity_events GROUP BY 1, 2 ORDER BY 1 DESC, 2
+"""
+
+ROLLUP_TOTALS_SQL = """
+SELECT COUNT(DISTINCT user_id) AS total_unique_users,
+       CAST(COALESCE(SUM(spent_points), 0) AS BIGINT) AS overall_spent_points,
+       COUNT(*) AS overall_actions
+FROM activity_events
+"""
+
+WEEKLY_EVENT_ROLLUP_SQL = f"""
+SELECT CAST(date_trunc('week', {_DAY}) AS DATE) AS week_start, event_type,
+       COUNT(DISTINCT user_id) AS uniq_users, CAST(SUM(spent_points) AS BIGINT) AS total_spent,
+       COUNT(*) AS actions_count
+FROM activity_events GROUP BY 1, 2
+"""
+
+ROLLUP_TTL_EXPIRE_SQL = f"""
+SELECT {_DAY} AS event_date, event_type, COUNT(DISTINCT user_id) AS uniq_users,
+       CAST(SUM(spent_points) AS BIGINT) AS total_spent, COUNT(*) AS actions_count
+FROM activity_events
+GROUP BY 1, 2
+HAVING CAST({_DAY} AS TIMESTAMP) + INTERVAL {STATE_LIFETIME_DAYS} DAY > TIMESTAMP '{STATE_EXPIRY_AS_OF}'
+"""
+
+EVENT_TTL_EXPIRE_SQL = f"""
+SELECT user_id, event_type, spent_points, event_date AT TIME ZONE 'UTC' AS event_date,
+       CAST(strftime(event_date AT TIME ZONE 'UTC', '%Y%m') AS INTEGER) AS event_month
+FROM activity_events
+WHERE event_date AT TIME ZONE 'UTC' > TIMESTAMP '{REPORT_AS_OF}' - INTERVAL {RAW_LIFETIME_DAYS} DAY
+"""
+
+EVENTS_INGEST_SQL = f"""
+SELECT user_id, event_type, spent_points, event_date AT TIME ZONE 'UTC' AS event_date,
+       CAST(strftime(event_date AT TIME ZONE 'UTC', '%Y%m') AS INTEGER) AS event_month
+FROM activity_events
+WHERE user_id BETWEEN 0 AND {UINT32_MAX} AND spent_points BETWEEN 0 AND {UINT32_MAX} AND event_date IS NOT NULL
+"""
+
+DAILY_ACTIVE_USERS_COUNT_SQL = f"""
+SELECT {_DAY} AS date, COUNT(DISTINCT user_id) AS daily_uniq_users FROM activity_events GROUP BY 1
+"""
+
+DAILY_ACTIVE_USER_ROWS_SQL = f"""
+SELECT {_DAY} AS date, user_id, COUNT(*) AS actions, CAST(SUM(spent_points) AS BIGINT) AS spent
+FROM activity_events GROUP BY 1, 2
+"""
+
+ROLLING_ACTIVE_USERS_SQL = f"""
+WITH p AS ({_PAIRS}),
+cal AS (SELECT CAST(x AS DATE) AS day
+        FROM generate_series((SELECT CAST(MIN(d) AS TIMESTAMP) FROM p), (SELECT CAST(MAX(d) AS TIMESTAMP) FROM p),
+                             INTERVAL 1 DAY) AS t(x))
+SELECT day, COUNT(DISTINCT CASE WHEN d = day THEN user_id END) AS dau,
+       COUNT(DISTINCT CASE WHEN d > day - 7 THEN user_id END) AS wau,
+       COUNT(DISTINCT user_id) AS mau
+FROM cal LEFT JOIN p ON p.d BETWEEN cal.day - 29 AND cal.day
+GROUP BY day ORDER BY day
+"""
+
+USER_ACTIVITY_ROLLUP_SQL = f"""
+SELECT user_id, MIN(event_date) AT TIME ZONE 'UTC' AS first_event_at, MAX(event_date) AT TIME ZONE 'UTC' AS last_event_at,
+       COUNT(DISTINCT {_DAY}) AS active_days, COUNT(*) AS actions, CAST(SUM(spent_points) AS BIGINT) AS total_spent
+FROM activity_events GROUP BY user_id
+"""
+
+LATE_EVENT_STATS_SQL = f"""
+SELECT {_DAY} AS event_date, COUNT(*) AS events,
+       COUNT(*) FILTER (WHERE CAST(received_at AT TIME ZONE 'UTC' AS DATE) > {_DAY}) AS late_events,
+       CAST(floor(MAX(epoch_us(received_at) - epoch_us(event_date)) / 1000000.0) AS BIGINT) AS max_delay_seconds
+FROM activity_events GROUP BY 1
+"""
+
+TOP_SPENDERS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY total_spent DESC, user_id) AS INTEGER) AS rank, user_id, total_spent, actions
+FROM (SELECT user_id, CAST(SUM(spent_points) AS BIGINT) AS total_spent, COUNT(*) AS actions
+      FROM activity_events GROUP BY user_id)
+ORDER BY total_spent DESC, user_id LIMIT 100
+"""
+
+RETAINED_USERS_SQL = f"""
+WITH p AS ({_PAIRS})
+SELECT a.d AS day_0, a.user_id FROM p a JOIN p b ON a.user_id = b.user_id AND b.d = a.d + 7
+"""
+
+FIRST_SEEN_RETENTION_SQL = f"""
+WITH p AS ({_PAIRS}),
+f AS (SELECT user_id, MIN(d) AS first_day FROM p GROUP BY user_id)
+SELECT f.first_day, COUNT(*) AS new_users, COUNT(b.user_id) AS returned_users,
+       round_even(100.0 * COUNT(b.user_id) / COUNT(*), 2)::DOUBLE AS retention_percent
+FROM f LEFT JOIN p b ON b.user_id = f.user_id AND b.d = f.first_day + 7
+WHERE f.first_day <= CAST(TIMESTAMP '{REPORT_AS_OF}' AS DATE) - 7
+GROUP BY f.first_day ORDER BY f.first_day
+"""
+
+RETENTION_CURVE_SQL = f"""
+WITH p AS ({_PAIRS}),
+c AS (SELECT d, COUNT(*) AS cohort_users FROM p GROUP BY d),
+k AS (SELECT CAST(x AS INTEGER) AS k FROM range(1, 31) AS t(x)),
+r AS (SELECT a.d, CAST(b.d - a.d AS INTEGER) AS k, COUNT(*) AS returned
+      FROM p a JOIN p b ON a.user_id = b.user_id AND b.d > a.d AND b.d <= a.d + 30 GROUP BY 1, 2)
+SELECT c.d AS day_0, k.k AS day_offset, c.cohort_users, COALESCE(r.returned, 0) AS returned_users,
+       round_even(100.0 * COALESCE(r.returned, 0) / c.cohort_users, 2)::DOUBLE AS retention_percent
+FROM c JOIN k ON c.d + k.k <= CAST(TIMESTAMP '{REPORT_AS_OF}' AS DATE)
+LEFT JOIN r ON r.d = c.d AND r.k = k.k
+ORDER BY 1, 2
+"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import uuid
 
 from pyspark.sql import SparkSession
@@ -42,3 +43,12 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job below the shared folder."""
     return f"{shared_dir(spark)}/tallystream/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def job(fn):
+    """Mark a function of (spark, tables_dir, ...) as a job: it first applies :data:`REQUIRED_CONF`."""
+    @functools.wraps(fn)
+    def run(spark: SparkSession, tables_dir: str, *args, **kwargs):
+        configure(spark)
+        return fn(spark, tables_dir, *args, **kwargs)
+    return run
