@@ -232,3 +232,112 @@ def run_audit_export_backfill(spark: SparkSession, tables_dir: str, first_day: s
     out = run_dir(spark, "audit-backfill")
     return export_range(spark, accounts, changes, load(spark, tables_dir, "export_ledger"),
                         f"{out}/exports", f"{out}/export_history", first_day, last_day)
+
+
+# Reference SQL (DuckDB) over the same tables. The replay walks each
+# account's distinct changes in change_id order with windowed
+# last-non-null values; a struct separates "set to null" from "not set".
+def _replay_sql(change_filter: str = "TRUE") -> str:
+    sets = ",\n         ".join(f"CASE WHEN {f} IS NOT NULL THEN {{'v': {f}.value}} END AS s_{f}" for f in audit.FIELDS)
+    starts = ", ".join(f"{{'v': {f}}} AS s_{f}" for f in audit.FIELDS)
+    prev = ", ".join(f"last_value(s_{f} IGNORE NULLS) OVER prev AS o_{f}" for f in audit.FIELDS)
+    upto = ", ".join(f"last_value(s_{f} IGNORE NULLS) OVER upto AS n_{f}" for f in audit.FIELDS)
+    fields = "\n  UNION ALL\n  ".join(
+        f"SELECT user_id, change_id, changed_at, changed_by, {i} AS pos, '{f}' AS field_changed, "
+        f"o_{f}.v AS old_value, s_{f}.v AS new_value FROM rep "
+        f"WHERE step = 1 AND s_{f} IS NOT NULL AND o_{f}.v IS DISTINCT FROM s_{f}.v"
+        for i, f in enumerate(audit.FIELDS))
+    return f"""
+WITH ch AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY change_id) AS rn
+                                        FROM account_changes) WHERE rn = 1 AND ({change_filter})),
+known AS (SELECT * FROM ch WHERE user_id IN (SELECT id FROM user_accounts)),
+seq AS (
+  SELECT id AS user_id, 0 AS step, CAST(NULL AS BIGINT) AS change_id, CAST(NULL AS TIMESTAMP) AS changed_at,
+         CAST(NULL AS VARCHAR) AS changed_by, {starts}
+  FROM user_accounts
+  UNION ALL
+  SELECT user_id, 1, change_id, changed_at AT TIME ZONE 'UTC', changed_by,
+         {sets}
+  FROM known),
+rep AS (
+  SELECT *, {prev}, {upto},
+         row_number() OVER (PARTITION BY user_id ORDER BY step, change_id) - 1 AS version
+  FROM seq
+  WINDOW prev AS (PARTITION BY user_id ORDER BY step, change_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+         upto AS (PARTITION BY user_id ORDER BY step, change_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+fields AS (
+  {fields}),
+audit AS (SELECT row_number() OVER (ORDER BY change_id, pos) AS id, * FROM fields)
+"""
+
+
+def _snapshot_sql(change_filter: str = "TRUE") -> str:
+    last = ", ".join(f"arg_max({{'v': {f}.value}}, change_id) FILTER (WHERE {f} IS NOT NULL) AS l_{f}"
+                     for f in audit.FIELDS)
+    cols = ", ".join(f"CASE WHEN l_{f} IS NOT NULL THEN l_{f}.v ELSE a.{f} END AS {f}" for f in audit.FIELDS)
+    return f"""
+SELECT a.id, {cols}, a.updated_at AT TIME ZONE 'UTC' AS updated_at
+FROM user_accounts a LEFT JOIN (
+  SELECT user_id, {last}
+  FROM (SELECT DISTINCT ON (change_id) * FROM account_changes ORDER BY change_id) c
+  WHERE {change_filter} GROUP BY user_id) l ON l.user_id = a.id
+"""
+
+
+_AUDIT_COLS = "id, user_id, changed_at, changed_by, field_changed, old_value, new_value"
+
+AUDIT_LOG_BUILD_SQL = _replay_sql() + f"SELECT {_AUDIT_COLS} FROM audit"
+
+ACCOUNT_VERSIONS_SQL = _replay_sql() + """
+SELECT user_id, CAST(version AS INTEGER) AS version, change_id, changed_at,
+       n_name.v AS name, n_email.v AS email, n_role.v AS role FROM rep
+"""
+
+ACCOUNT_SNAPSHOT_APPLY_SQL = _snapshot_sql()
+
+ACCOUNTS_AS_OF_SQL = _snapshot_sql(f"changed_at < TIMESTAMPTZ '{ACCOUNTS_AT}+00'")
+
+CHANGE_FEED_CHECK_SQL = _replay_sql() + """
+SELECT change_id, user_id, COUNT(*) AS copies,
+       CASE WHEN user_id NOT IN (SELECT id FROM user_accounts) THEN 'unknown_account'
+            WHEN change_id IN (SELECT change_id FROM fields) THEN 'applied' ELSE 'no_op' END AS status
+FROM account_changes GROUP BY change_id, user_id
+"""
+
+AUDIT_CHANGE_COUNTS_SQL = _replay_sql() + """
+SELECT CAST(changed_at AS DATE) AS change_date, field_changed, COUNT(*) AS changes, COUNT(DISTINCT user_id) AS users
+FROM audit GROUP BY 1, 2
+"""
+
+ROLE_TRANSITIONS_SQL = _replay_sql() + """
+SELECT old_value AS old_role, new_value AS new_role, COUNT(*) AS transitions, COUNT(DISTINCT user_id) AS users
+FROM audit WHERE field_changed = 'role' GROUP BY 1, 2
+"""
+
+LATEST_CHANGES_SQL = AUDIT_LOG_BUILD_SQL + " ORDER BY changed_at DESC, id DESC LIMIT 5"
+
+AUDIT_WITH_NAMES_SQL = _replay_sql() + f"""
+SELECT audit.id, audit.user_id, s.name AS user_name, changed_at, changed_by, field_changed, old_value, new_value
+FROM audit LEFT JOIN ({_snapshot_sql()}) s ON s.id = audit.user_id
+ORDER BY changed_at, audit.id
+"""
+
+EXPORT_HISTORY_LISTING_SQL = """
+SELECT id, file_path, rows_exported, status, exported_at AT TIME ZONE 'UTC' AS exported_at,
+       CAST(row_number() OVER (ORDER BY exported_at DESC, id DESC) AS INTEGER) AS listing_rank
+FROM export_ledger ORDER BY listing_rank
+"""
+
+AUDIT_DAILY_EXPORT_SQL = _replay_sql() + f"""
+SELECT audit.id, audit.user_id, s.name AS user_name, changed_at, changed_by, field_changed, old_value, new_value
+FROM audit LEFT JOIN ({_snapshot_sql(f"changed_at < TIMESTAMPTZ '{EXPORT_AS_OF}+00'")}) s ON s.id = audit.user_id
+WHERE changed_at >= TIMESTAMP '{EXPORT_AS_OF}' - INTERVAL 1 DAY AND changed_at < TIMESTAMP '{EXPORT_AS_OF}'
+ORDER BY changed_at, audit.id
+"""
+
+AUDIT_EXPORT_BACKFILL_SQL = _replay_sql() + f"""
+SELECT CAST(d AS DATE) AS export_day, COUNT(audit.id) AS rows_exported
+FROM generate_series(TIMESTAMP '{BACKFILL_FIRST_DAY}', TIMESTAMP '{BACKFILL_LAST_DAY}', INTERVAL 1 DAY) AS t(d)
+LEFT JOIN audit ON CAST(audit.changed_at AS DATE) = CAST(d AS DATE)
+GROUP BY 1 ORDER BY 1
+"""
