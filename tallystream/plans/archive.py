@@ -101,3 +101,57 @@ def run_archive_move(spark: SparkSession, tables_dir: str, as_of: str = ARCHIVE_
 def run_dormancy_trend(spark: SparkSession, tables_dir: str, first_day: str = TREND_FIRST_DAY,
                        last_day: str = TREND_LAST_DAY) -> DataFrame:
     return archive.dormancy_trend(_docs(spark, tables_dir), first_day, last_day, MIN_AGE_DAYS, IDLE_DAYS)
+
+
+# Reference SQL (DuckDB) over the same tables.
+_SUMMARY = """
+SELECT user_id, MAX(event_time) AT TIME ZONE 'UTC' AS last_activity,
+       struct_extract(arg_min({'r': user_info.registration_date}, {'t': event_time, 'i': _id})
+                      FILTER (WHERE event_time IS NOT NULL), 'r') AT TIME ZONE 'UTC' AS registration_date
+FROM event_documents GROUP BY user_id
+"""
+
+USER_ACTIVITY_SUMMARY_SQL = _SUMMARY
+
+_DORMANT = f"""
+SELECT user_id, last_activity, registration_date,
+       CAST(floor((epoch_us(TIMESTAMP '{ARCHIVE_AS_OF}') - epoch_us(last_activity)) / 86400000000.0) AS BIGINT)
+         AS inactive_days
+FROM ({_SUMMARY})
+WHERE registration_date < TIMESTAMP '{ARCHIVE_AS_OF}' - INTERVAL {MIN_AGE_DAYS} DAY
+  AND last_activity < TIMESTAMP '{ARCHIVE_AS_OF}' - INTERVAL {IDLE_DAYS} DAY
+"""
+
+DORMANT_USERS_SQL = _DORMANT
+
+ARCHIVE_COPY_SQL = f"""
+SELECT _id, last_activity AT TIME ZONE 'UTC' AS last_activity, registration_date AT TIME ZONE 'UTC' AS registration_date
+FROM user_archive
+UNION ALL
+SELECT user_id, last_activity, registration_date FROM ({_DORMANT}) WHERE user_id NOT IN (SELECT _id FROM user_archive)
+"""
+
+ARCHIVE_MOVE_SQL = f"""
+SELECT _id, user_id, user_id IN (SELECT user_id FROM ({_DORMANT})) AS archived FROM event_documents
+"""
+
+DOCUMENT_LOAD_SQL = """
+SELECT _id, user_id, event_type, event_time AT TIME ZONE 'UTC' AS event_time, user_info.email AS email,
+       user_info.registration_date AT TIME ZONE 'UTC' AS registration_date
+FROM event_documents
+"""
+
+DORMANCY_TREND_SQL = f"""
+WITH runs AS (SELECT d AS r FROM generate_series(TIMESTAMP '{TREND_FIRST_DAY}', TIMESTAMP '{TREND_LAST_DAY}',
+                                                 INTERVAL 1 DAY) AS t(d)),
+seen AS (
+  SELECT r, user_id, MAX(event_time AT TIME ZONE 'UTC') AS last_activity,
+         struct_extract(arg_min({{'g': user_info.registration_date AT TIME ZONE 'UTC'}}, {{'t': event_time, 'i': _id}}), 'g')
+           AS registration_date
+  FROM runs JOIN event_documents ON event_time AT TIME ZONE 'UTC' < r
+  GROUP BY r, user_id)
+SELECT CAST(r AS DATE) AS run_date, COUNT(*) AS known_users,
+       COUNT(*) FILTER (WHERE registration_date < r - INTERVAL {MIN_AGE_DAYS} DAY
+                          AND last_activity < r - INTERVAL {IDLE_DAYS} DAY) AS dormant_users
+FROM seen GROUP BY r ORDER BY r
+"""

@@ -211,3 +211,108 @@ def run_replication_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame
     out = run_dir(spark, "reconcile")
     final = consume_keyed(spark, _topic_glob(tables_dir), load(spark, tables_dir, "login_replica"), out)
     return replication.reconcile(load(spark, tables_dir, "login_outbox"), final)
+
+
+# Reference SQL (DuckDB) over the same tables.
+OUTBOX_PENDING_SQL = """
+SELECT id, username, event_type, event_time AT TIME ZONE 'UTC' AS event_time
+FROM login_outbox WHERE sent_to_kafka = FALSE ORDER BY id
+"""
+
+OUTBOX_BACKLOG_SQL = """
+SELECT COUNT(*) FILTER (WHERE sent_to_kafka = FALSE) AS pending_rows,
+       COUNT(*) FILTER (WHERE sent_to_kafka = FALSE AND event_time IS NULL) AS unpublishable_rows,
+       COUNT(*) FILTER (WHERE sent_to_kafka IS NULL) AS unknown_rows,
+       MIN(event_time) FILTER (WHERE sent_to_kafka = FALSE) AT TIME ZONE 'UTC' AS oldest_pending_event_time
+FROM login_outbox
+"""
+
+OUTBOX_MARK_SENT_SQL = """
+SELECT id, username, event_type, event_time AT TIME ZONE 'UTC' AS event_time,
+       CASE WHEN sent_to_kafka = FALSE AND event_time IS NOT NULL THEN TRUE ELSE sent_to_kafka END AS sent_to_kafka
+FROM login_outbox
+"""
+
+OUTBOX_RELAY_SQL = """
+SELECT id, username AS "user", event_type AS event,
+       CAST(CAST(epoch_us(event_time) AS DECIMAL(24, 0)) / 1000000 AS DECIMAL(18, 6)) AS "timestamp"
+FROM login_outbox WHERE sent_to_kafka = FALSE AND event_time IS NOT NULL
+"""
+
+_DECODED = """
+SELECT "partition", "offset", "timestamp" AS sent_at, ok AS well_formed,
+       CASE WHEN ok AND json_type(j, '$.id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(j, '$.id') AS BIGINT) END AS id,
+       CASE WHEN ok AND json_type(j, '$.user') = 'VARCHAR' THEN json_extract_string(j, '$.user') END AS "user",
+       CASE WHEN ok AND json_type(j, '$.event') = 'VARCHAR' THEN json_extract_string(j, '$.event') END AS event,
+       CASE WHEN ok AND json_type(j, '$.timestamp') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+            THEN make_timestamp(CAST(round(TRY_CAST(CAST(json_extract(j, '$.timestamp') AS VARCHAR) AS DECIMAL(38, 9))
+                                           * 1000000) AS BIGINT)) END AS event_time
+FROM (SELECT *, ok_text AND COALESCE(json_type(CASE WHEN ok_text THEN s END) = 'OBJECT', FALSE) AS ok,
+             CASE WHEN ok_text THEN s END AS j
+      FROM (SELECT *, COALESCE(json_valid(s), FALSE) AS ok_text
+            FROM (SELECT *, decode(value) AS s FROM topic_messages)))
+"""
+
+MESSAGE_DECODE_SQL = f"""
+SELECT "partition", "offset", well_formed, id, "user", event, event_time FROM ({_DECODED})
+"""
+
+_CHECKED = f"""
+SELECT *, CASE WHEN NOT well_formed THEN 'malformed'
+               WHEN id IS NULL OR "user" IS NULL OR event IS NULL OR event_time IS NULL THEN 'missing_field'
+               WHEN id < -2147483648 OR id > 2147483647 THEN 'id_out_of_range'
+               WHEN length("user") > 100 OR length(event) > 50 THEN 'too_long' END AS reject_reason
+FROM ({_DECODED})
+"""
+
+VALIDATE_MESSAGES_SQL = f"""
+SELECT "partition", "offset", id, reject_reason IS NULL AS accepted, reject_reason FROM ({_CHECKED})
+"""
+
+REDELIVERY_REPORT_SQL = f"""
+SELECT id, COUNT(*) AS deliveries, COUNT(DISTINCT "partition") AS partitions,
+       COUNT(DISTINCT {{'u': "user", 'e': event, 't': event_time}}) AS payload_variants
+FROM ({_DECODED}) WHERE well_formed AND id IS NOT NULL GROUP BY id HAVING COUNT(*) >= 2
+"""
+
+_NEW_IDS = f"""
+SELECT id, arg_min({{'u': "user", 'e': event, 't': event_time, 'o': "offset", 'p': "partition"}},
+                   {{'s': sent_at, 'p': "partition", 'o': "offset"}}) AS m
+FROM ({_CHECKED}) WHERE reject_reason IS NULL AND id NOT IN (SELECT id FROM login_replica) GROUP BY id
+"""
+
+KEYED_REPLICA_CONTENT_SQL = f"""
+SELECT id, username, event_type, event_time AT TIME ZONE 'UTC' AS event_time, kafka_offset, kafka_partition
+FROM login_replica
+UNION ALL
+SELECT id, m.u, m.e, m.t, m.o, m.p FROM ({_NEW_IDS})
+"""
+
+DELIVERY_COUNTS_SQL = f"""
+SELECT 'relay' AS stage, COUNT(*) FILTER (WHERE event_time IS NOT NULL) AS ok, CAST(0 AS BIGINT) AS duplicates,
+       COUNT(*) FILTER (WHERE event_time IS NULL) AS failed, COUNT(*) AS total
+FROM login_outbox WHERE sent_to_kafka = FALSE
+UNION ALL
+SELECT 'append', COUNT(*) FILTER (WHERE reject_reason IS NULL OR reject_reason = 'too_long'), 0,
+       COUNT(*) FILTER (WHERE reject_reason IS NOT NULL AND reject_reason <> 'too_long'), COUNT(*)
+FROM ({_CHECKED})
+UNION ALL
+SELECT 'keyed', (SELECT COUNT(*) FROM ({_NEW_IDS})),
+       COUNT(*) FILTER (WHERE reject_reason IS NULL) - (SELECT COUNT(*) FROM ({_NEW_IDS})),
+       COUNT(*) FILTER (WHERE reject_reason IS NOT NULL), COUNT(*)
+FROM ({_CHECKED})
+"""
+
+REPLICATION_RECONCILE_SQL = f"""
+WITH r AS ({KEYED_REPLICA_CONTENT_SQL}),
+o AS (SELECT id, username, event_type, event_time AT TIME ZONE 'UTC' AS event_time, sent_to_kafka FROM login_outbox)
+SELECT COALESCE(r.id, o.id) AS id,
+       CASE WHEN o.id IS NULL THEN 'orphan'
+            WHEN r.id IS NOT NULL AND NOT COALESCE(o.sent_to_kafka, FALSE) THEN 'not_flagged'
+            WHEN r.id IS NULL THEN 'missing'
+            WHEN o.username IS NOT DISTINCT FROM r.username AND o.event_type IS NOT DISTINCT FROM r.event_type
+                 AND o.event_time IS NOT DISTINCT FROM r.event_time THEN 'match'
+            ELSE 'mismatch' END AS status
+FROM r FULL OUTER JOIN o ON r.id = o.id
+WHERE r.id IS NOT NULL OR o.sent_to_kafka = TRUE
+"""
