@@ -50,9 +50,9 @@ def replay(accounts: DataFrame, changes: DataFrame, chunk_width: int | None = No
     per field f, ``f_set`` (bool), ``f_old`` and ``f_new`` (values before and
     after the change; unset fields keep their value).
     """
-    ch = applicable_changes(accounts, changes)
     if chunk_width is None:
-        chunk_width = bucket_width(ch, "change_id", CHUNK_ROWS)
+        chunk_width = bucket_width(changes, "change_id", CHUNK_ROWS)
+    ch = applicable_changes(accounts, changes)
     ch = ch.withColumn("chunk", F.floor(F.col("change_id") / F.lit(chunk_width)).cast("long"))
     for f in FIELDS:
         ch = ch.withColumn(f"_s_{f}", _set_value(f))

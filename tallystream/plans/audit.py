@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from tallystream import schemas
 from tallystream.operators import audit
 from tallystream.session import job, run_dir
-from tallystream.sources.tables import load, read_table
+from tallystream.sources.tables import create_table, load, read_table
 
 # Moment of the nightly export run over the bundled tables (exports the day before).
 EXPORT_AS_OF = "2025-10-26 00:00:00"
@@ -42,6 +42,7 @@ def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]
 
 def append_audit(spark: SparkSession, accounts: DataFrame, changes: DataFrame, audit_path: str) -> DataFrame:
     """Append audit rows of changes not logged yet; ids continue above the table's maximum."""
+    create_table(spark, audit_path, AUDIT_TABLE)
     existing = read_table(spark, audit_path, AUDIT_TABLE)
     top = existing.agg(F.max("id")).first()[0] or 0
     fresh = audit.audit_log(accounts, changes, first_id=top + 1, logged=existing)
@@ -137,18 +138,23 @@ def export_file_name(day: F.Column) -> F.Column:
 
 
 def day_export_rows(accounts: DataFrame, changes: DataFrame, audit_rows: DataFrame, as_of: str) -> DataFrame:
-    """The day before ``as_of``: audit rows with the user's name as of ``as_of``, by changed_at, id."""
+    """The day before ``as_of``: audit rows with the user's name as of ``as_of``."""
     start, end = audit.day_window(as_of)
     day = audit_rows.where((F.col("changed_at") >= start) & (F.col("changed_at") < end))
     names = audit.snapshot(accounts, changes, before=as_of).select("id", "name")
-    return audit.with_user_names(day, names).orderBy("changed_at", "id")
+    return audit.with_user_names(day, names)
 
 
 def write_export(rows: DataFrame, folder: str) -> int:
-    """Write one ordered CSV file with a header (header only for no rows); return the data rows."""
+    """Write one CSV file ordered by changed_at, id, with a header (header only for no rows).
+
+    The day's rows are brought into one task after the parallel work, which
+    the single output file requires; returns the number of data rows.
+    """
     seen = Observation("export")
-    rows.select(*EXPORT_COLUMNS).observe(seen, F.count(F.lit(1)).alias("rows")) \
-        .coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS).csv(folder)
+    (rows.select(*EXPORT_COLUMNS).observe(seen, F.count(F.lit(1)).alias("rows"))
+     .repartition(1).sortWithinPartitions("changed_at", "id")
+     .write.mode("overwrite").options(**CSV_OPTIONS).csv(folder))
     return int(seen.get.get("rows", 0))
 
 
@@ -163,14 +169,21 @@ def ledger_entries(spark: SparkSession, ledger: DataFrame, entries: DataFrame) -
 
 def export_day(spark: SparkSession, accounts: DataFrame, changes: DataFrame, ledger: DataFrame,
                exports_dir: str, ledger_out: str, as_of: str) -> DataFrame:
-    """Nightly export of the day before ``as_of``; writes the CSV and a new ledger version."""
+    """Nightly export of the day before ``as_of``; writes the CSV and a new ledger version.
+
+    The day's rows are staged once as Parquet next to the export, so the
+    replay runs once for the file, the count and the returned rows.
+    """
     rows = day_export_rows(accounts, changes, audit.audit_log(accounts, changes), as_of)
     name = spark.range(1).select(export_file_name(F.date_sub(F.to_date(F.to_timestamp(F.lit(as_of))), 1))).first()[0]
     folder = f"{exports_dir}/file={name}"
+    staging = f"{ledger_out}.rows"
+    rows.write.mode("overwrite").parquet(staging)
+    rows = spark.read.parquet(staging)
     count = write_export(rows, folder)
     entry = spark.createDataFrame([(folder, count, 1)], "file_path string, rows_exported long, _order int")
     ledger.unionByName(ledger_entries(spark, ledger, entry)).write.mode("overwrite").parquet(ledger_out)
-    return rows
+    return rows.orderBy("changed_at", "id")
 
 
 @job
@@ -203,8 +216,10 @@ def export_range(spark: SparkSession, accounts: DataFrame, changes: DataFrame, l
     rows = audit.audit_log(accounts, changes).withColumn("day", F.to_date("changed_at"))
     rows = rows.where(F.col("day").between(F.to_date(F.lit(first_day)), F.to_date(F.lit(last_day))))
     names = audit.names_at_day_end(accounts, changes, rows.select("user_id", "day"))
-    named = (rows.join(names, ["user_id", "day"], "left")
-             .withColumn("file", export_file_name(F.col("day"))))
+    staging = f"{ledger_out}.rows"
+    (rows.join(names, ["user_id", "day"], "left").withColumn("file", export_file_name(F.col("day")))
+     .write.mode("overwrite").parquet(staging))
+    named = spark.read.parquet(staging)
     (named.select(*EXPORT_COLUMNS, "file").repartition("file").sortWithinPartitions("file", "changed_at", "id")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file")
      .options(**CSV_OPTIONS).csv(exports_dir))

@@ -113,7 +113,7 @@ def consume_keyed(spark: SparkSession, topic_location: str, base_replica: DataFr
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the keyed consumer over everything on the topic; return the final replica."""
     stream = file_stream(spark, topic_location, schemas.TOPIC_MESSAGES, max_files_per_trigger=max_files_per_trigger)
-    run_to_end(stream, replicas.keyed_batch(base_replica, f"{out}/replica", f"{out}/quarantine", f"{out}/metrics"),
+    run_to_end(stream, replicas.keyed_batch(spark, base_replica, f"{out}/replica", f"{out}/quarantine", f"{out}/metrics"),
                f"{out}/checkpoint")
     return replicas.read_keyed_replica(spark, base_replica, f"{out}/replica")
 
@@ -122,7 +122,7 @@ def consume_append(spark: SparkSession, topic_location: str, out: str,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the append-only consumer over everything on the topic; return the replica."""
     stream = file_stream(spark, topic_location, schemas.TOPIC_MESSAGES, max_files_per_trigger=max_files_per_trigger)
-    run_to_end(stream, replicas.append_batch(f"{out}/replica", f"{out}/quarantine", f"{out}/metrics"),
+    run_to_end(stream, replicas.append_batch(spark, f"{out}/replica", f"{out}/quarantine", f"{out}/metrics"),
                f"{out}/checkpoint")
     return replicas.read_append_replica(spark, f"{out}/replica")
 

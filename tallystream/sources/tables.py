@@ -31,6 +31,11 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
         return spark.createDataFrame([], schema)
 
 
+def create_table(spark: SparkSession, path: str, schema: T.StructType, partition_cols: Sequence[str] = ()) -> None:
+    """Create an empty table at ``path`` unless something is already stored there."""
+    spark.createDataFrame([], schema).write.mode("ignore").partitionBy(*partition_cols).parquet(path)
+
+
 def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one of the known tables of a data folder."""
     return read_table(spark, table_path(tables_dir, name), schemas.TABLES[name])
@@ -89,9 +94,19 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_cols: Sequenc
        .parquet(path))
 
 
+def batch_schema(schema: T.StructType, partition_cols: Sequence[T.StructField] = ()) -> T.StructType:
+    """Columns of a batch-partitioned table: the data, its partition columns, then batch_id."""
+    return T.StructType(list(schema.fields) + list(partition_cols) + [T.StructField("batch_id", T.LongType())])
+
+
+def create_batch_table(spark: SparkSession, path: str, schema: T.StructType,
+                       partition_cols: Sequence[T.StructField] = ()) -> None:
+    """Create an empty batch-partitioned table unless one exists."""
+    full = batch_schema(schema, partition_cols)
+    create_table(spark, path, full, [f.name for f in partition_cols] + ["batch_id"])
+
+
 def read_batches(spark: SparkSession, path: str, schema: T.StructType,
                  partition_cols: Sequence[T.StructField] = ()) -> DataFrame:
     """Read a batch-partitioned table written by :func:`write_batch`."""
-    full = T.StructType(list(schema.fields) + list(partition_cols)
-                        + [T.StructField("batch_id", T.LongType())])
-    return read_table(spark, path, full)
+    return read_table(spark, path, batch_schema(schema, partition_cols))

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from tallystream import schemas
 from tallystream.operators import replication
-from tallystream.sources.tables import month_key, read_batches, read_table, write_batch
+from tallystream.sources.tables import create_batch_table, month_key, read_batches, read_table, write_batch
 
 APPEND_STORED = T.StructType(list(schemas.APPEND_REPLICA.fields) + [
     T.StructField("kafka_offset", T.LongType()), T.StructField("kafka_partition", T.IntegerType())])
@@ -55,7 +55,12 @@ def _quarantine(checked: DataFrame) -> DataFrame:
     return checked.where(~F.col("accepted")).select(*QUARANTINE.names)
 
 
-def append_batch(replica_path: str, quarantine_path: str, metrics_path: str):
+def _create_outputs(spark: SparkSession, quarantine_path: str, metrics_path: str) -> None:
+    create_batch_table(spark, quarantine_path, QUARANTINE)
+    create_batch_table(spark, metrics_path, METRICS)
+
+
+def append_batch(spark: SparkSession, replica_path: str, quarantine_path: str, metrics_path: str):
     """foreachBatch function of the append-only consumer.
 
     Stores every message that decodes with an id, user, event and time and
@@ -63,6 +68,9 @@ def append_batch(replica_path: str, quarantine_path: str, metrics_path: str):
     to whole seconds; redeliveries are stored again. Files are laid out by
     month of event time and sorted by event time, then id.
     """
+    create_batch_table(spark, replica_path, APPEND_STORED, _MONTH)
+    _create_outputs(spark, quarantine_path, metrics_path)
+
     def batch(df: DataFrame, batch_id: int) -> None:
         checked = replication.validate_messages(df, check_length=False).persist()
         try:
@@ -84,7 +92,8 @@ def read_append_replica(spark: SparkSession, replica_path: str) -> DataFrame:
     return read_batches(spark, replica_path, APPEND_STORED, _MONTH)
 
 
-def keyed_batch(base_replica: DataFrame, replica_path: str, quarantine_path: str, metrics_path: str):
+def keyed_batch(spark: SparkSession, base_replica: DataFrame, replica_path: str, quarantine_path: str,
+                metrics_path: str):
     """foreachBatch function of the keyed consumer: each id stored once, first delivery wins.
 
     Within a batch the earliest accepted message per id by (broker time,
@@ -92,6 +101,9 @@ def keyed_batch(base_replica: DataFrame, replica_path: str, quarantine_path: str
     stored by an earlier batch are skipped. Only earlier batches are
     consulted, so a replay of batch N reproduces its own rows.
     """
+    create_batch_table(spark, replica_path, schemas.LOGIN_REPLICA)
+    _create_outputs(spark, quarantine_path, metrics_path)
+
     def batch(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
         checked = replication.validate_messages(df).persist()

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from tallystream.operators import rollup
 from tallystream.operators.activity import active_pairs
-from tallystream.sources.tables import read_batches, write_batch
+from tallystream.sources.tables import create_batch_table, read_batches, write_batch
 
 STATE_COLUMNS = T.StructType([
     T.StructField("event_date", T.DateType()),
@@ -23,8 +23,10 @@ PAIR_COLUMNS = T.StructType([T.StructField("date", T.DateType()), T.StructField(
 COUNT_COLUMNS = T.StructType([T.StructField("date", T.DateType()), T.StructField("new_users", T.LongType())])
 
 
-def rollup_batch(states_path: str):
+def rollup_batch(spark: SparkSession, states_path: str):
     """foreachBatch function: one set of partial states per micro-batch, by month of day."""
+    create_batch_table(spark, states_path, STATE_COLUMNS, _MONTH)
+
     def batch(df: DataFrame, batch_id: int) -> None:
         states = rollup.build_states(df)
         write_batch(states.select(*STATE_COLUMNS.names, "event_month"), states_path, batch_id, ["event_month"])
@@ -39,7 +41,7 @@ def read_rollup(spark: SparkSession, states_path: str, upto_batch: int | None =
     return rollup.finalize_states(states)
 
 
-def active_users_batch(pairs_path: str, counts_path: str):
+def active_users_batch(spark: SparkSession, pairs_path: str, counts_path: str):
     """foreachBatch function keeping exact daily distinct users.
 
     Each batch stores only the (day, user) pairs not stored by an earlier
@@ -47,6 +49,9 @@ def active_users_batch(pairs_path: str, counts_path: str):
     batches. The anti-join reads earlier batches only, so a replayed batch
     recomputes the same pairs.
     """
+    create_batch_table(spark, pairs_path, PAIR_COLUMNS)
+    create_batch_table(spark, counts_path, COUNT_COLUMNS)
+
     def batch(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
         pairs = active_pairs(df)
