@@ -18,9 +18,10 @@ def user_activity_summary(docs: DataFrame) -> DataFrame:
 
     The earliest document is the smallest (event_time, _id) among documents
     with an event time; its registration date is kept even when null.
+    Documents without a user id cannot be attributed to anyone and are left out.
     """
     timed = F.when(F.col("event_time").isNotNull(), F.struct("event_time", "_id"))
-    return (docs.groupBy("user_id")
+    return (docs.where(F.col("user_id").isNotNull()).groupBy("user_id")
             .agg(F.max("event_time").alias("last_activity"),
                  F.min_by(F.col("user_info.registration_date"), timed).alias("registration_date")))
 
@@ -85,7 +86,7 @@ def dormancy_trend(docs: DataFrame, first_run: str, last_run: str,
     first(b)]. Each gap yields one +1/-1 pair of marks and a running sum
     over the run days gives the counts, so no user is paired with every day.
     """
-    timed = docs.where(F.col("event_time").isNotNull())
+    timed = docs.where(F.col("event_time").isNotNull() & F.col("user_id").isNotNull())
     reg = user_activity_summary(docs).select("user_id", "registration_date")
     days = (timed.groupBy("user_id", F.to_date("event_time").alias("day"))
             .agg(F.min("event_time").alias("t_first"), F.max("event_time").alias("t_last")))

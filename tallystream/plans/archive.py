@@ -108,7 +108,7 @@ _SUMMARY = """
 SELECT user_id, MAX(event_time) AT TIME ZONE 'UTC' AS last_activity,
        struct_extract(arg_min({'r': user_info.registration_date}, {'t': event_time, 'i': _id})
                       FILTER (WHERE event_time IS NOT NULL), 'r') AT TIME ZONE 'UTC' AS registration_date
-FROM event_documents GROUP BY user_id
+FROM event_documents WHERE user_id IS NOT NULL GROUP BY user_id
 """
 
 USER_ACTIVITY_SUMMARY_SQL = _SUMMARY
@@ -132,7 +132,7 @@ SELECT user_id, last_activity, registration_date FROM ({_DORMANT}) WHERE user_id
 """
 
 ARCHIVE_MOVE_SQL = f"""
-SELECT _id, user_id, user_id IN (SELECT user_id FROM ({_DORMANT})) AS archived FROM event_documents
+SELECT _id, user_id, COALESCE(user_id IN (SELECT user_id FROM ({_DORMANT})), FALSE) AS archived FROM event_documents
 """
 
 DOCUMENT_LOAD_SQL = """
@@ -148,7 +148,7 @@ seen AS (
   SELECT r, user_id, MAX(event_time AT TIME ZONE 'UTC') AS last_activity,
          struct_extract(arg_min({{'g': user_info.registration_date AT TIME ZONE 'UTC'}}, {{'t': event_time, 'i': _id}}), 'g')
            AS registration_date
-  FROM runs JOIN event_documents ON event_time AT TIME ZONE 'UTC' < r
+  FROM runs JOIN event_documents ON event_time AT TIME ZONE 'UTC' < r AND user_id IS NOT NULL
   GROUP BY r, user_id)
 SELECT CAST(r AS DATE) AS run_date, COUNT(*) AS known_users,
        COUNT(*) FILTER (WHERE registration_date < r - INTERVAL {MIN_AGE_DAYS} DAY

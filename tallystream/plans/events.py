@@ -253,11 +253,8 @@ FROM activity_events GROUP BY 1, 2
 """
 
 ROLLUP_TTL_EXPIRE_SQL = f"""
-SELECT {_DAY} AS event_date, event_type, COUNT(DISTINCT user_id) AS uniq_users,
-       CAST(SUM(spent_points) AS BIGINT) AS total_spent, COUNT(*) AS actions_count
-FROM activity_events
-GROUP BY 1, 2
-HAVING CAST({_DAY} AS TIMESTAMP) + INTERVAL {STATE_LIFETIME_DAYS} DAY > TIMESTAMP '{STATE_EXPIRY_AS_OF}'
+SELECT * FROM ({DAILY_EVENT_ROLLUP_SQL})
+WHERE CAST(event_date AS TIMESTAMP) + INTERVAL {STATE_LIFETIME_DAYS} DAY > TIMESTAMP '{STATE_EXPIRY_AS_OF}'
 """
 
 EVENT_TTL_EXPIRE_SQL = f"""
