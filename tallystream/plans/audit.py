@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -145,17 +145,14 @@ def day_export_rows(accounts: DataFrame, changes: DataFrame, audit_rows: DataFra
     return audit.with_user_names(day, names)
 
 
-def write_export(rows: DataFrame, folder: str) -> int:
+def write_export(rows: DataFrame, folder: str) -> None:
     """Write one CSV file ordered by changed_at, id, with a header (header only for no rows).
 
     The day's rows are brought into one task after the parallel work, which
-    the single output file requires; returns the number of data rows.
+    the single output file requires.
     """
-    seen = Observation("export")
-    (rows.select(*EXPORT_COLUMNS).observe(seen, F.count(F.lit(1)).alias("rows"))
-     .repartition(1).sortWithinPartitions("changed_at", "id")
+    (rows.select(*EXPORT_COLUMNS).repartition(1).sortWithinPartitions("changed_at", "id")
      .write.mode("overwrite").options(**CSV_OPTIONS).csv(folder))
-    return int(seen.get.get("rows", 0))
 
 
 def ledger_entries(spark: SparkSession, ledger: DataFrame, entries: DataFrame) -> DataFrame:
@@ -180,7 +177,8 @@ def export_day(spark: SparkSession, accounts: DataFrame, changes: DataFrame, led
     staging = f"{ledger_out}.rows"
     rows.write.mode("overwrite").parquet(staging)
     rows = spark.read.parquet(staging)
-    count = write_export(rows, folder)
+    write_export(rows, folder)
+    count = rows.count()
     entry = spark.createDataFrame([(folder, count, 1)], "file_path string, rows_exported long, _order int")
     ledger.unionByName(ledger_entries(spark, ledger, entry)).write.mode("overwrite").parquet(ledger_out)
     return rows.orderBy("changed_at", "id")

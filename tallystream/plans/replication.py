@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystream import schemas
@@ -71,9 +71,6 @@ def relay(spark: SparkSession, outbox: DataFrame, topic_location: str, outbox_ou
     outbox.write.mode("overwrite").parquet(snapshot_path)
     pinned = read_table(spark, snapshot_path, schemas.LOGIN_OUTBOX)
     pending = replication.outbox_pending(pinned)
-    counts = Observation("relay")
-    pending = pending.observe(counts, F.count(F.lit(1)).alias("total"),
-                              F.count(F.when(F.col("event_time").isNull(), True)).alias("failed"))
     encoded = replication.message_encode(pending)
     existing = topics.read_topic(spark, topic_location)
     batch_path = f"{outbox_out}.published"
@@ -81,7 +78,8 @@ def relay(spark: SparkSession, outbox: DataFrame, topic_location: str, outbox_ou
     published = spark.read.parquet(batch_path)
     topics.publish(published, topic_location)
     replication.mark_sent(pinned, published.select("id")).write.mode("overwrite").parquet(outbox_out)
-    seen = counts.get
+    seen = pending.agg(F.count(F.lit(1)).alias("total"),
+                       F.count(F.when(F.col("event_time").isNull(), True)).alias("failed")).first()
     report = {"sent": seen["total"] - seen["failed"], "failed": seen["failed"], "total": seen["total"]}
     decoded = replication.message_decode(published).select(
         "id", "user", "event", F.col("timestamp").cast("decimal(18,6)").alias("timestamp"))
