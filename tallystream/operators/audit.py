@@ -49,29 +49,37 @@ def replay(accounts: DataFrame, changes: DataFrame, chunk_width: int | None = No
     Columns: user_id, change_id, changed_at, changed_by, chunk, version and,
     per field f, ``f_set`` (bool), ``f_old`` and ``f_new`` (values before and
     after the change; unset fields keep their value).
+
+    The change feed is hash-partitioned once on (user_id, chunk); the
+    de-duplication of delivered copies, the chunk summaries, the join with
+    the carried-in values and the per-row scan all reuse that partitioning.
+    Changes of unknown accounts find no starting row and drop out at the join.
     """
     if chunk_width is None:
         chunk_width = bucket_width(changes, "change_id", CHUNK_ROWS)
-    ch = applicable_changes(accounts, changes)
-    ch = ch.withColumn("chunk", F.floor(F.col("change_id") / F.lit(chunk_width)).cast("long"))
+    ch = (changes.withColumn("chunk", F.floor(F.col("change_id") / F.lit(chunk_width)).cast("long"))
+          .repartition("user_id", "chunk")
+          .dropDuplicates(["user_id", "chunk", "change_id"]))
     for f in FIELDS:
         ch = ch.withColumn(f"_s_{f}", _set_value(f))
 
     # Values set last inside each (account, chunk), and the chunk's size.
     summary = ch.groupBy("user_id", "chunk").agg(
-        F.count(F.lit(1)).alias("_n"),
+        F.count(F.lit(1)).alias("_n"), F.lit(False).alias("_start"),
         *[F.max_by(F.col(f"_s_{f}"), F.when(F.col(f).isNotNull(), F.col("change_id"))).alias(f"_l_{f}")
           for f in FIELDS])
     start = accounts.select(
         F.col("id").alias("user_id"), F.lit(None).cast("long").alias("chunk"), F.lit(0).cast("long").alias("_n"),
-        *[F.struct(F.col(f).alias("v")).alias(f"_l_{f}") for f in FIELDS])
+        F.lit(True).alias("_start"), *[F.struct(F.col(f).alias("v")).alias(f"_l_{f}") for f in FIELDS])
     prior = Window.partitionBy("user_id").orderBy(F.col("chunk").asc_nulls_first()).rowsBetween(
         Window.unboundedPreceding, -1)
     carry = (summary.unionByName(start)
              .select("user_id", "chunk",
                      F.sum("_n").over(prior).alias("_before"),
+                     F.max(F.col("_start").cast("int")).over(prior).alias("_known"),
                      *[F.last(f"_l_{f}", ignorenulls=True).over(prior).alias(f"_c_{f}") for f in FIELDS])
-             .where(F.col("chunk").isNotNull()))
+             .where(F.col("chunk").isNotNull() & (F.col("_known") == 1))
+             .drop("_known"))
 
     scan = Window.partitionBy("user_id", "chunk").orderBy("change_id")
     upto_prev = scan.rowsBetween(Window.unboundedPreceding, -1)
@@ -112,6 +120,9 @@ def audit_log(accounts: DataFrame, changes: DataFrame, first_id: int = 1,
     rows = field_changes(replay(accounts, changes, chunk_width))
     if logged is not None:
         rows = rows.join(logged.select("change_id").distinct(), "change_id", "left_anti")
+    # Numbering reads the rows twice (counts per chunk, then the rows), so the
+    # replay is checkpointed to the shared checkpoint folder instead of run twice.
+    rows = rows.checkpoint()
     numbered = number_rows(rows, F.col("chunk"), [F.col("change_id"), F.col("field_pos")], out="id", start=first_id)
     return numbered.select("id", "user_id", "changed_at", "changed_by", "field_changed",
                            "old_value", "new_value", "change_id")

@@ -50,41 +50,42 @@ def message_encode(rows: DataFrame) -> DataFrame:
     return body.select("id", value.alias("value"))
 
 
-def _typed(v: Column, path: str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(v, path, "variant"))
-
-
 def message_decode(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed fields of every message, with partition and offset as lineage.
 
     ``well_formed`` requires valid UTF-8 holding exactly one JSON object.
     id must be a JSON integer, user and event JSON strings and timestamp a
     JSON number; anything else reads as null. ``event_time`` is the
-    timestamp rounded to the microsecond.
+    timestamp rounded to the microsecond. Each value is parsed once and
+    each field's type is looked up once, in successive projections.
     """
+    lineage = ["partition", "offset", *keep]
     text = F.col("value").cast("string")
-    v = F.when(F.is_valid_utf8(F.col("value")), F.try_parse_json(text))
-    staged = messages.withColumn("_v", v)
-    obj = F.coalesce(F.startswith(F.schema_of_variant("_v"), F.lit("OBJECT")), F.lit(False))
-    vv = F.col("_v")
-    ident = F.when(_typed(vv, "$.id").isin(*_INTEGER_TYPES), F.try_variant_get(vv, "$.id", "bigint"))
-    user = F.when(_typed(vv, "$.user") == "STRING", F.try_variant_get(vv, "$.user", "string"))
-    event = F.when(_typed(vv, "$.event") == "STRING", F.try_variant_get(vv, "$.event", "string"))
-    ts_type = _typed(vv, "$.timestamp")
-    numeric = ts_type.isin(*_INTEGER_TYPES) | ts_type.startswith("DECIMAL") | (ts_type == "DOUBLE") | (ts_type == "FLOAT")
-    seconds = F.when(numeric, F.try_variant_get(vv, "$.timestamp", "decimal(38,9)"))
-    micros = F.when(seconds.between(F.lit(_MIN_EPOCH_SECONDS), F.lit(_MAX_EPOCH_SECONDS)),
-                    F.round(seconds * F.lit(1_000_000), 0).cast("long"))
-    return staged.select(
-        "partition", "offset",
-        obj.alias("well_formed"),
-        F.when(obj, ident).alias("id"),
-        F.when(obj, user).alias("user"),
-        F.when(obj, event).alias("event"),
-        F.when(obj, seconds).alias("timestamp"),
-        F.when(obj, F.timestamp_micros(micros)).alias("event_time"),
-        *keep,
-    )
+    parsed = messages.select(*lineage, F.when(F.is_valid_utf8(F.col("value")), F.try_parse_json(text)).alias("_v"))
+    fields = parsed.select(
+        *lineage,
+        F.coalesce(F.startswith(F.schema_of_variant("_v"), F.lit("OBJECT")), F.lit(False)).alias("well_formed"),
+        *[F.try_variant_get("_v", f"$.{k}", "variant").alias(f"_{k}") for k in ("id", "user", "event", "timestamp")])
+    typed = fields.select(
+        *lineage, "well_formed", *[f"_{k}" for k in ("id", "user", "event", "timestamp")],
+        *[F.schema_of_variant(f"_{k}").alias(f"_t_{k}") for k in ("id", "user", "event", "timestamp")])
+    ts_type = F.col("_t_timestamp")
+    numeric = (ts_type.isin(*_INTEGER_TYPES) | ts_type.startswith("DECIMAL") | (ts_type == "DOUBLE")
+               | (ts_type == "FLOAT"))
+    values = typed.select(
+        *lineage, "well_formed",
+        F.when(F.col("well_formed") & F.col("_t_id").isin(*_INTEGER_TYPES),
+               F.try_variant_get("_id", "$", "bigint")).alias("id"),
+        F.when(F.col("well_formed") & (F.col("_t_user") == "STRING"),
+               F.try_variant_get("_user", "$", "string")).alias("user"),
+        F.when(F.col("well_formed") & (F.col("_t_event") == "STRING"),
+               F.try_variant_get("_event", "$", "string")).alias("event"),
+        F.when(F.col("well_formed") & numeric,
+               F.try_variant_get("_timestamp", "$", "decimal(38,9)")).alias("timestamp"))
+    in_range = F.col("timestamp").between(F.lit(_MIN_EPOCH_SECONDS), F.lit(_MAX_EPOCH_SECONDS))
+    micros = F.when(in_range, F.round(F.col("timestamp") * F.lit(1_000_000), 0).cast("long"))
+    return values.select(*lineage[:2], "well_formed", "id", "user", "event", "timestamp",
+                         F.timestamp_micros(micros).alias("event_time"), *keep)
 
 
 def reject_reason(check_length: bool = True) -> Column:

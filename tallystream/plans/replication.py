@@ -167,7 +167,13 @@ def run_outbox_to_replica(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def delivery_counts(outbox: DataFrame, topic: DataFrame, base_replica: DataFrame) -> DataFrame:
-    """Counts of delivered, duplicate and failed rows for the relay and both consumers."""
+    """Counts of delivered, duplicate and failed rows for the relay and both consumers.
+
+    The topic is decoded once: per id, how many messages each consumer
+    accepts; a second aggregate over the ids gives both consumers' rows,
+    with the keyed consumer storing one row per accepted id it did not
+    already hold.
+    """
     pending = replication.outbox_pending(outbox)
     relay_row = pending.agg(
         F.lit("relay").alias("stage"),
@@ -175,26 +181,27 @@ def delivery_counts(outbox: DataFrame, topic: DataFrame, base_replica: DataFrame
         F.lit(0).cast("long").alias("duplicates"),
         F.count(F.when(F.col("event_time").isNull(), True)).alias("failed"),
         F.count(F.lit(1)).alias("total"))
-    loose = replication.validate_messages(topic, check_length=False)
-    append_row = loose.agg(
-        F.lit("append").alias("stage"),
-        F.count(F.when(F.col("accepted"), True)).alias("ok"),
-        F.lit(0).cast("long").alias("duplicates"),
-        F.count(F.when(~F.col("accepted"), True)).alias("failed"),
-        F.count(F.lit(1)).alias("total"))
-    strict = replication.validate_messages(topic)
-    new_ids = (replication.earliest_per_id(strict.where(F.col("accepted")))
-               .join(base_replica.select("id"), "id", "left_anti")
-               .agg(F.lit(0).cast("long").alias("accepted"), F.lit(0).cast("long").alias("failed"),
-                    F.lit(0).cast("long").alias("total"), F.count(F.lit(1)).alias("new_ids")))
-    judged = strict.agg(F.count(F.when(F.col("accepted"), True)).alias("accepted"),
-                        F.count(F.when(~F.col("accepted"), True)).alias("failed"),
-                        F.count(F.lit(1)).alias("total"), F.lit(0).cast("long").alias("new_ids"))
-    keyed_row = (judged.unionByName(new_ids)
-                 .agg(*[F.sum(c).cast("long").alias(c) for c in ("accepted", "failed", "total", "new_ids")])
-                 .select(F.lit("keyed").alias("stage"), F.col("new_ids").alias("ok"),
-                         (F.col("accepted") - F.col("new_ids")).alias("duplicates"), "failed", "total"))
-    return relay_row.unionByName(append_row).unionByName(keyed_row)
+    checked = replication.validate_messages(topic)
+    loose_ok = F.col("accepted") | (F.col("reject_reason") == F.lit(replication.TOO_LONG))
+    per_id = checked.groupBy("id").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count(F.when(F.col("accepted"), True)).alias("accepted"),
+        F.count(F.when(loose_ok, True)).alias("append_ok"))
+    held = base_replica.select("id", F.lit(True).alias("held"))
+    totals = (per_id.join(held, "id", "left")
+              .agg(F.sum("messages").alias("total"), F.sum("accepted").alias("accepted"),
+                   F.sum("append_ok").alias("append_ok"),
+                   F.count(F.when((F.col("accepted") > 0) & F.col("held").isNull(), True)).alias("new_ids")))
+    total = F.coalesce(F.col("total"), F.lit(0)).cast("long")
+    accepted = F.coalesce(F.col("accepted"), F.lit(0)).cast("long")
+    append_ok = F.coalesce(F.col("append_ok"), F.lit(0)).cast("long")
+    consumers = totals.select(F.explode(F.array(
+        F.struct(F.lit("append").alias("stage"), append_ok.alias("ok"), F.lit(0).cast("long").alias("duplicates"),
+                 (total - append_ok).alias("failed"), total.alias("total")),
+        F.struct(F.lit("keyed").alias("stage"), F.col("new_ids").cast("long").alias("ok"),
+                 (accepted - F.col("new_ids")).alias("duplicates"), (total - accepted).alias("failed"),
+                 total.alias("total")))).alias("r")).select("r.*")
+    return relay_row.unionByName(consumers)
 
 
 @job
