@@ -18,8 +18,10 @@ ACCOUNTS_AT = "2025-09-15 00:00:00"
 # Days re-exported by ``run_audit_export_backfill``.
 BACKFILL_FIRST_DAY, BACKFILL_LAST_DAY = "2025-08-01", "2025-11-02"
 
-# Stored audit table: the audit columns plus the change they came from.
-AUDIT_TABLE = T.StructType(list(schemas.AUDIT_LOG.fields) + [T.StructField("change_id", T.LongType())])
+# Stored audit table: the audit columns plus the change they came from,
+# partitioned by the UTC day of the change so a day's export reads one folder.
+AUDIT_TABLE = T.StructType(list(schemas.AUDIT_LOG.fields) + [T.StructField("change_id", T.LongType()),
+                                                             T.StructField("change_date", T.DateType())])
 
 # CSV layout of an export: header, RFC 4180 quoting (quotes doubled), edge
 # spaces kept, microsecond times; an empty string is written as "" and null as nothing.
@@ -42,11 +44,13 @@ def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]
 
 def append_audit(spark: SparkSession, accounts: DataFrame, changes: DataFrame, audit_path: str) -> DataFrame:
     """Append audit rows of changes not logged yet; ids continue above the table's maximum."""
-    create_table(spark, audit_path, AUDIT_TABLE)
+    create_table(spark, audit_path, AUDIT_TABLE, ["change_date"])
     existing = read_table(spark, audit_path, AUDIT_TABLE)
     top = existing.agg(F.max("id")).first()[0] or 0
     fresh = audit.audit_log(accounts, changes, first_id=top + 1, logged=existing)
-    fresh.write.mode("append").parquet(audit_path)
+    (fresh.withColumn("change_date", F.to_date("changed_at"))
+     .repartition("change_date").sortWithinPartitions("change_date", "id")
+     .write.mode("append").partitionBy("change_date").parquet(audit_path))
     return read_table(spark, audit_path, AUDIT_TABLE)
 
 
@@ -138,9 +142,15 @@ def export_file_name(day: F.Column) -> F.Column:
 
 
 def day_export_rows(accounts: DataFrame, changes: DataFrame, audit_rows: DataFrame, as_of: str) -> DataFrame:
-    """The day before ``as_of``: audit rows with the user's name as of ``as_of``."""
+    """The day before ``as_of``: audit rows with the user's name as of ``as_of``.
+
+    On the stored audit table the day predicate also prunes to one
+    ``change_date`` folder.
+    """
     start, end = audit.day_window(as_of)
     day = audit_rows.where((F.col("changed_at") >= start) & (F.col("changed_at") < end))
+    if "change_date" in audit_rows.columns:
+        day = day.where(F.col("change_date") == F.to_date(start))
     names = audit.snapshot(accounts, changes, before=as_of).select("id", "name")
     return audit.with_user_names(day, names)
 
@@ -164,14 +174,14 @@ def ledger_entries(spark: SparkSession, ledger: DataFrame, entries: DataFrame) -
                           F.current_timestamp().alias("exported_at"))
 
 
-def export_day(spark: SparkSession, accounts: DataFrame, changes: DataFrame, ledger: DataFrame,
-               exports_dir: str, ledger_out: str, as_of: str) -> DataFrame:
+def export_day(spark: SparkSession, accounts: DataFrame, changes: DataFrame, audit_rows: DataFrame,
+               ledger: DataFrame, exports_dir: str, ledger_out: str, as_of: str) -> DataFrame:
     """Nightly export of the day before ``as_of``; writes the CSV and a new ledger version.
 
     The day's rows are staged once as Parquet next to the export, so the
     replay runs once for the file, the count and the returned rows.
     """
-    rows = day_export_rows(accounts, changes, audit.audit_log(accounts, changes), as_of)
+    rows = day_export_rows(accounts, changes, audit_rows, as_of)
     name = spark.range(1).select(export_file_name(F.date_sub(F.to_date(F.to_timestamp(F.lit(as_of))), 1))).first()[0]
     folder = f"{exports_dir}/file={name}"
     staging = f"{ledger_out}.rows"
@@ -186,10 +196,11 @@ def export_day(spark: SparkSession, accounts: DataFrame, changes: DataFrame, led
 
 @job
 def run_audit_daily_export(spark: SparkSession, tables_dir: str, as_of: str = EXPORT_AS_OF) -> DataFrame:
-    """Export yesterday's audit rows to CSV, record the run, and return the exported rows."""
+    """Log the committed updates, export yesterday's audit rows to CSV, record the run, return the rows."""
     accounts, changes = _inputs(spark, tables_dir)
     out = run_dir(spark, "audit-export")
-    return export_day(spark, accounts, changes, load(spark, tables_dir, "export_ledger"),
+    logged = append_audit(spark, accounts, changes, f"{out}/users_audit")
+    return export_day(spark, accounts, changes, logged, load(spark, tables_dir, "export_ledger"),
                       f"{out}/exports", f"{out}/export_history", as_of)
 
 
@@ -198,21 +209,25 @@ def run_audit_export_ledger(spark: SparkSession, tables_dir: str, as_of: str = E
     """Run the nightly export and return the ledger it leaves behind."""
     accounts, changes = _inputs(spark, tables_dir)
     out = run_dir(spark, "audit-ledger")
-    export_day(spark, accounts, changes, load(spark, tables_dir, "export_ledger"),
+    logged = append_audit(spark, accounts, changes, f"{out}/users_audit")
+    export_day(spark, accounts, changes, logged, load(spark, tables_dir, "export_ledger"),
                f"{out}/exports", f"{out}/export_history", as_of)
     return read_table(spark, f"{out}/export_history", schemas.EXPORT_LEDGER)
 
 
-def export_range(spark: SparkSession, accounts: DataFrame, changes: DataFrame, ledger: DataFrame,
-                 exports_dir: str, ledger_out: str, first_day: str, last_day: str) -> DataFrame:
+def export_range(spark: SparkSession, accounts: DataFrame, changes: DataFrame, audit_rows: DataFrame,
+                 ledger: DataFrame, exports_dir: str, ledger_out: str, first_day: str, last_day: str) -> DataFrame:
     """Export every day of [first_day, last_day], one file and one ledger row per day.
 
     All non-empty days are written by one job, one file per day folder
     (replacing that day's earlier file); days without rows get a
     header-only file. Names are those in force at the end of each day.
     """
-    rows = audit.audit_log(accounts, changes).withColumn("day", F.to_date("changed_at"))
+    rows = audit_rows.withColumn("day", F.to_date("changed_at"))
     rows = rows.where(F.col("day").between(F.to_date(F.lit(first_day)), F.to_date(F.lit(last_day))))
+    if "change_date" in audit_rows.columns:
+        rows = rows.where(F.col("change_date").between(F.to_date(F.lit(first_day)), F.to_date(F.lit(last_day))))
+    rows = rows.select(*audit.AUDIT_COLUMNS, "day")
     names = audit.names_at_day_end(accounts, changes, rows.select("user_id", "day"))
     staging = f"{ledger_out}.rows"
     (rows.join(names, ["user_id", "day"], "left").withColumn("file", export_file_name(F.col("day")))
@@ -243,7 +258,8 @@ def run_audit_export_backfill(spark: SparkSession, tables_dir: str, first_day: s
                               last_day: str = BACKFILL_LAST_DAY) -> DataFrame:
     accounts, changes = _inputs(spark, tables_dir)
     out = run_dir(spark, "audit-backfill")
-    return export_range(spark, accounts, changes, load(spark, tables_dir, "export_ledger"),
+    logged = append_audit(spark, accounts, changes, f"{out}/users_audit")
+    return export_range(spark, accounts, changes, logged, load(spark, tables_dir, "export_ledger"),
                         f"{out}/exports", f"{out}/export_history", first_day, last_day)
 
 

@@ -139,7 +139,8 @@ def test_export_matches_saved_format(spark):
     accounts, changes = frames(spark)
     out = run_dir(spark, "test-export")
     ledger = spark.createDataFrame([], schemas.EXPORT_LEDGER)
-    rows = audit_jobs.export_day(spark, accounts, changes, ledger, f"{out}/exports", f"{out}/history",
+    logged = audit_jobs.append_audit(spark, accounts, changes, f"{out}/users_audit")
+    rows = audit_jobs.export_day(spark, accounts, changes, logged, ledger, f"{out}/exports", f"{out}/history",
                                  "2025-10-26 21:00:00")
     assert rows.count() == 6
     text = read_export(f"{out}/exports/file=users_audit_export_20251025.csv")
@@ -161,13 +162,14 @@ def test_export_quoting_and_empty_day(spark):
     out = run_dir(spark, "test-quoting")
     ledger = spark.createDataFrame([(4, "/x/users_audit_export_20251024.csv", 3, "success", t)],
                                    schemas.EXPORT_LEDGER)
-    audit_jobs.export_day(spark, acc, ch, ledger, f"{out}/exports", f"{out}/history", "2025-10-26 00:00:00")
+    logged = audit_jobs.append_audit(spark, acc, ch, f"{out}/users_audit")
+    audit_jobs.export_day(spark, acc, ch, logged, ledger, f"{out}/exports", f"{out}/history", "2025-10-26 00:00:00")
     text = read_export(f"{out}/exports/file=users_audit_export_20251025.csv")
     parsed = list(csv.reader(io.StringIO(text)))
     assert parsed[1][2] == 'Ann, "A"' and parsed[1][7] == "line\nbreak"
     assert parsed[2][2] == " Bo " and parsed[2][6] == "" and parsed[2][7] == ""
     assert '""' in text.splitlines()[-1]  # the empty string is quoted, the null is not
-    audit_jobs.export_day(spark, acc, ch, ledger, f"{out}/exports", f"{out}/history2", "2025-10-28 00:00:00")
+    audit_jobs.export_day(spark, acc, ch, logged, ledger, f"{out}/exports", f"{out}/history2", "2025-10-28 00:00:00")
     assert read_export(f"{out}/exports/file=users_audit_export_20251027.csv").strip() == (
         "id,user_id,user_name,changed_at,changed_by,field_changed,old_value,new_value")
     second = rows_of(spark.read.parquet(f"{out}/history2").orderBy("id").select("id", "rows_exported"))
