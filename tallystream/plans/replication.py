@@ -62,25 +62,25 @@ def relay(spark: SparkSession, outbox: DataFrame, topic_location: str, outbox_ou
           partitions: int = TOPIC_PARTITIONS) -> tuple[DataFrame, dict]:
     """Publish every pending row with an event time, then write the outbox with those rows flagged.
 
-    The outbox is read once into a pinned version so the published set and
-    the flagged set are the same rows. Rows without an event time are
-    counted as failed and stay pending. Returns the published messages
-    (decoded back from the topic) and the counts of sent, failed and total rows.
+    ``outbox`` should be one immutable version of the table. The messages
+    are materialized once next to the new version; the topic receives
+    exactly those rows and only their ids are flagged, so rows that appear
+    or change meanwhile are neither published nor flagged. Rows without an
+    event time are counted as failed and stay pending. Returns the
+    published messages (decoded back from what was written) and the counts
+    of sent, failed and total pending rows.
     """
-    snapshot_path = f"{outbox_out}.snapshot"
-    outbox.write.mode("overwrite").parquet(snapshot_path)
-    pinned = read_table(spark, snapshot_path, schemas.LOGIN_OUTBOX)
-    pending = replication.outbox_pending(pinned)
+    pending = replication.outbox_pending(outbox)
     encoded = replication.message_encode(pending)
     existing = topics.read_topic(spark, topic_location)
     batch_path = f"{outbox_out}.published"
     topics.assign_offsets(existing, encoded, partitions).write.mode("overwrite").parquet(batch_path)
     published = spark.read.parquet(batch_path)
     topics.publish(published, topic_location)
-    replication.mark_sent(pinned, published.select("id")).write.mode("overwrite").parquet(outbox_out)
-    seen = pending.agg(F.count(F.lit(1)).alias("total"),
-                       F.count(F.when(F.col("event_time").isNull(), True)).alias("failed")).first()
-    report = {"sent": seen["total"] - seen["failed"], "failed": seen["failed"], "total": seen["total"]}
+    replication.mark_sent(outbox, published.select("id")).write.mode("overwrite").parquet(outbox_out)
+    sent = published.count()
+    failed = pending.where(F.col("event_time").isNull()).count()
+    report = {"sent": sent, "failed": failed, "total": sent + failed}
     decoded = replication.message_decode(published).select(
         "id", "user", "event", F.col("timestamp").cast("decimal(18,6)").alias("timestamp"))
     return decoded, report

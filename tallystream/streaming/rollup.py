@@ -19,7 +19,8 @@ STATE_COLUMNS = T.StructType([
 ])
 _MONTH = [T.StructField("event_month", T.IntegerType())]
 
-PAIR_COLUMNS = T.StructType([T.StructField("date", T.DateType()), T.StructField("user_id", T.LongType())])
+PAIR_COLUMNS = T.StructType([T.StructField("user_id", T.LongType())])
+_DATE = [T.StructField("date", T.DateType())]
 COUNT_COLUMNS = T.StructType([T.StructField("date", T.DateType()), T.StructField("new_users", T.LongType())])
 
 
@@ -47,18 +48,21 @@ def active_users_batch(spark: SparkSession, pairs_path: str, counts_path: str):
     Each batch stores only the (day, user) pairs not stored by an earlier
     batch, and per day how many those are; the day's count is the sum over
     batches. The anti-join reads earlier batches only, so a replayed batch
-    recomputes the same pairs.
+    recomputes the same pairs. Pairs are stored by day, and only the days the
+    batch touches are read back.
     """
-    create_batch_table(spark, pairs_path, PAIR_COLUMNS)
+    create_batch_table(spark, pairs_path, PAIR_COLUMNS, _DATE)
     create_batch_table(spark, counts_path, COUNT_COLUMNS)
 
     def batch(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
         pairs = active_pairs(df)
-        earlier = read_batches(spark, pairs_path, PAIR_COLUMNS).where(F.col("batch_id") < batch_id)
+        days = pairs.select("date").distinct()
+        earlier = (read_batches(spark, pairs_path, PAIR_COLUMNS, _DATE).where(F.col("batch_id") < batch_id)
+                   .join(days, "date", "left_semi"))
         fresh = pairs.join(earlier.select("date", "user_id"), ["date", "user_id"], "left_anti")
-        write_batch(fresh, pairs_path, batch_id)
-        stored = read_batches(spark, pairs_path, PAIR_COLUMNS).where(F.col("batch_id") == batch_id)
+        write_batch(fresh.select("user_id", "date"), pairs_path, batch_id, ["date"])
+        stored = read_batches(spark, pairs_path, PAIR_COLUMNS, _DATE).where(F.col("batch_id") == batch_id)
         counts = stored.groupBy("date").agg(F.count(F.lit(1)).alias("new_users"))
         write_batch(counts, counts_path, batch_id)
     return batch
