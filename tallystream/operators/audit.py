@@ -57,9 +57,11 @@ def replay(accounts: DataFrame, changes: DataFrame, chunk_width: int | None = No
     """
     if chunk_width is None:
         chunk_width = bucket_width(changes, "change_id", CHUNK_ROWS)
+    # Delivered copies of a change are identical rows, so a plain distinct
+    # (a hash aggregate inside the partitions just made) removes them.
     ch = (changes.withColumn("chunk", F.floor(F.col("change_id") / F.lit(chunk_width)).cast("long"))
           .repartition("user_id", "chunk")
-          .dropDuplicates(["user_id", "chunk", "change_id"]))
+          .distinct())
     for f in FIELDS:
         ch = ch.withColumn(f"_s_{f}", _set_value(f))
 
