@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from tallystream.operators import rollup
 from tallystream.operators.activity import active_pairs
-from tallystream.sources.tables import create_batch_table, read_batches, write_batch
+from tallystream.sources.tables import create_batch_table, read_batches, read_table, write_batch
 
 STATE_COLUMNS = T.StructType([
     T.StructField("event_date", T.DateType()),
@@ -42,6 +42,19 @@ def read_rollup(spark: SparkSession, states_path: str, upto_batch: int | None =
     return rollup.finalize_states(states)
 
 
+def compact_committed(spark: SparkSession, states_path: str, out_path: str, upto_batch: int) -> DataFrame:
+    """Rewrite the states of batches 0..``upto_batch`` as one row per (day, type).
+
+    Only batches the stream has committed are passed in, so a batch still
+    being written (and possibly replayed) is never folded into the result.
+    The compacted table is written as a new version at ``out_path``.
+    """
+    committed = read_batches(spark, states_path, STATE_COLUMNS, _MONTH).where(F.col("batch_id") <= upto_batch)
+    rollup.compact_states(committed).select(*STATE_COLUMNS.names, "event_month") \
+        .repartition("event_month").write.mode("overwrite").partitionBy("event_month").parquet(out_path)
+    return read_table(spark, out_path, T.StructType(list(STATE_COLUMNS.fields) + _MONTH))
+
+
 def active_users_batch(spark: SparkSession, pairs_path: str, counts_path: str):
     """foreachBatch function keeping exact daily distinct users.
 
