@@ -149,9 +149,11 @@ def snapshot(accounts: DataFrame, changes: DataFrame, before: str | None = None)
 
     The value of a field is the one set by the largest change_id that set it,
     which a grouped ``max_by`` finds with map-side partial aggregation; no
-    per-row ordering of an account's history is needed.
+    per-row ordering of an account's history is needed. Delivered copies
+    carry the same change_id and values, so they need no removal here, and
+    the time filter reaches the scan.
     """
-    ch = distinct_changes(changes)
+    ch = changes
     if before is not None:
         ch = ch.where(F.col("changed_at") < F.to_timestamp(F.lit(before)))
     last = ch.groupBy("user_id").agg(
@@ -223,7 +225,7 @@ def names_at_day_end(accounts: DataFrame, changes: DataFrame, keys: DataFrame) -
     (user, day); a running ``max_by`` over each user's days then gives the
     name at every day end. That window is bounded by the number of days.
     """
-    ch = distinct_changes(changes).where(F.col("name").isNotNull())
+    ch = changes.where(F.col("name").isNotNull())  # copies do not change a max_by
     per_day = ch.groupBy("user_id", F.to_date("changed_at").alias("day")).agg(
         F.max_by(F.struct(F.col("change_id").alias("cid"), F.col("name")["value"].alias("v")),
                  F.col("change_id")).alias("_last"))
