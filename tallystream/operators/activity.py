@@ -42,10 +42,27 @@ def daily_active_users_approx(events: DataFrame) -> DataFrame:
             .agg(sketch.estimate(sketch.build("user_id")).alias("daily_uniq_users")))
 
 
-def _calendar(days: DataFrame) -> DataFrame:
-    """Every calendar day between the earliest and latest day of ``days``."""
-    bounds = days.agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
-    return bounds.select(F.explode(F.sequence("lo", "hi")).alias("day")).where(F.col("day").isNotNull())
+def _fill_calendar(per_day: DataFrame, values: list[str], gaps_repeat: bool = True) -> DataFrame:
+    """Expand a small per-day table (only days with rows) to every calendar day.
+
+    ``per_day`` holds ``values`` and an ``active`` flag; a day between two
+    rows repeats the earlier row's values (``gaps_repeat``) or reads 0, and
+    the result spans the first to the last active day. The table has one
+    row per day, so its single ordered window is small.
+    """
+    everything = Window.partitionBy()
+    ordered = Window.orderBy("day")
+    spans = per_day.select(
+        "day", *values,
+        F.lead("day").over(ordered).alias("_next"),
+        F.min(F.when(F.col("active"), F.col("day"))).over(everything).alias("_first"),
+        F.max(F.when(F.col("active"), F.col("day"))).over(everything).alias("_last"))
+    end = F.coalesce(F.date_sub("_next", 1), F.col("day"))
+    filled = spans.select(F.posexplode(F.sequence("day", end)).alias("_gap", "_day"), *values, "_first", "_last")
+    kept = [F.col(v) if gaps_repeat else F.when(F.col("_gap") == 0, F.col(v)).otherwise(F.lit(0)).cast("long").alias(v)
+            for v in values]
+    return (filled.where(F.col("_day").between(F.col("_first"), F.col("_last")))
+            .select(F.col("_day").alias("day"), *kept))
 
 
 def rolling_active_users(events: DataFrame, short: int = 7, long: int = 30) -> DataFrame:
@@ -56,29 +73,28 @@ def rolling_active_users(events: DataFrame, short: int = 7, long: int = 30) -> D
     (user, day) pair therefore covers [d, min(d + window, next active day)),
     and the counts are running sums of +1/-1 marks over the calendar. The
     per-user window runs over distinct active days only, so it is bounded by
-    the number of days, whatever a user's share of the events.
+    the number of days, whatever a user's share of the events; the events
+    are read once.
     """
     pairs = active_pairs(events)
-    nxt = F.lead("date").over(Window.partitionBy("user_id").orderBy("date"))
-    spans = pairs.withColumn("next_day", nxt)
+    spans = pairs.withColumn("next_day", F.lead("date").over(Window.partitionBy("user_id").orderBy("date")))
 
-    def marks(width: int, name: str) -> DataFrame:
+    def stop(width: int) -> F.Column:
         end = F.date_add("date", width)
-        stop = F.when(F.col("next_day").isNull() | (F.col("next_day") > end), end).otherwise(F.col("next_day"))
-        return (spans.select(F.col("date").alias("day"), F.lit(1).alias(name))
-                .unionByName(spans.select(stop.alias("day"), F.lit(-1).alias(name))))
-
-    dau = pairs.groupBy(F.col("date").alias("day")).agg(F.count(F.lit(1)).alias("dau_n"))
-    wk = marks(short, "wk").groupBy("day").agg(F.sum("wk").alias("wk"))
-    mo = marks(long, "mo").groupBy("day").agg(F.sum("mo").alias("mo"))
-    cal = _calendar(pairs)
+        return F.when(F.col("next_day").isNull() | (F.col("next_day") > end), end).otherwise(F.col("next_day"))
+
+    def mark(day, a, w, m):
+        return F.struct(day.alias("day"), F.lit(a).alias("a"), F.lit(w).alias("w"), F.lit(m).alias("m"))
+
+    marks = spans.select(F.explode(F.array(
+        mark(F.col("date"), 1, 1, 1), mark(F.date_add("date", 1), -1, 0, 0),
+        mark(stop(short), 0, -1, 0), mark(stop(long), 0, 0, -1))).alias("k")).select("k.*")
+    per_day = marks.groupBy("day").agg(F.sum("a").alias("a"), F.sum("w").alias("w"), F.sum("m").alias("m"),
+                                       F.max(F.col("a") == 1).alias("active"))
     running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    return (cal.join(dau, "day", "left").join(wk, "day", "left").join(mo, "day", "left")
-            .select("day",
-                    F.coalesce("dau_n", F.lit(0)).cast("long").alias("dau"),
-                    F.sum(F.coalesce("wk", F.lit(0))).over(running).cast("long").alias("wau"),
-                    F.sum(F.coalesce("mo", F.lit(0))).over(running).cast("long").alias("mau"))
-            .orderBy("day"))
+    totals = per_day.select("day", "active", *[F.sum(c).over(running).cast("long").alias(n)
+                                               for c, n in (("a", "dau"), ("w", "wau"), ("m", "mau"))])
+    return _fill_calendar(totals, ["dau", "wau", "mau"]).orderBy("day")
 
 
 def rolling_active_users_approx(events: DataFrame, short: int = 7, long: int = 30) -> DataFrame:
@@ -86,10 +102,10 @@ def rolling_active_users_approx(events: DataFrame, short: int = 7, long: int = 3
 
     Each day's sketch is offered to the ``long`` windows that contain it;
     that fan-out is bounded by days x window length, independent of events.
+    Days no sketch reaches (gaps of more than ``long`` days) read as 0.
     """
     daily = (events.groupBy(event_day().alias("date"))
              .agg(sketch.build("user_id").alias("users_sketch")))
-    cal = _calendar(daily)
     spread = daily.select(
         "users_sketch", "date",
         F.explode(F.sequence(F.lit(0), F.lit(long - 1))).alias("lag"))
@@ -97,13 +113,11 @@ def rolling_active_users_approx(events: DataFrame, short: int = 7, long: int = 3
     windows = (spread.groupBy("day")
                .agg(sketch.merge(F.when(F.col("lag") == 0, F.col("users_sketch"))).alias("d"),
                     sketch.merge(F.when(F.col("lag") < short, F.col("users_sketch"))).alias("w"),
-                    sketch.merge("users_sketch").alias("m")))
-    return (cal.join(windows, "day", "left")
-            .select("day",
-                    sketch.estimate("d").alias("dau"),
-                    sketch.estimate("w").alias("wau"),
-                    sketch.estimate("m").alias("mau"))
-            .orderBy("day"))
+                    sketch.merge("users_sketch").alias("m"),
+                    F.max(F.col("lag") == 0).alias("active")))
+    per_day = windows.select("day", "active", sketch.estimate("d").alias("dau"), sketch.estimate("w").alias("wau"),
+                             sketch.estimate("m").alias("mau"))
+    return _fill_calendar(per_day, ["dau", "wau", "mau"], gaps_repeat=False).orderBy("day")
 
 
 def user_activity_rollup(events: DataFrame) -> DataFrame:

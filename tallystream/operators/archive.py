@@ -83,38 +83,42 @@ def dormancy_trend(docs: DataFrame, first_run: str, last_run: str,
     no document falls in [R - idle, R) while one precedes it. Between two
     consecutive active days a and b of a user (b = infinity after the last),
     that holds exactly for run days R in (max(last(a) + idle, reg + min_age),
-    first(b)]. Each gap yields one +1/-1 pair of marks and a running sum
-    over the run days gives the counts, so no user is paired with every day.
+    first(b)]. Each gap yields one +1/-1 pair of marks, and running sums over
+    the run days give the counts, so no user is paired with every day. The
+    documents are read once, reduced to one row per (user, active day), and
+    each user's window runs over their active days only.
     """
     timed = docs.where(F.col("event_time").isNotNull() & F.col("user_id").isNotNull())
-    reg = user_activity_summary(docs).select("user_id", "registration_date")
     days = (timed.groupBy("user_id", F.to_date("event_time").alias("day"))
-            .agg(F.min("event_time").alias("t_first"), F.max("event_time").alias("t_last")))
-    nxt = Window.partitionBy("user_id").orderBy("day")
-    gaps = days.withColumn("next_first", F.lead("t_first").over(nxt)).join(reg, "user_id")
+            .agg(F.min("event_time").alias("t_first"), F.max("event_time").alias("t_last"),
+                 F.min_by(F.col("user_info.registration_date"), F.struct("event_time", "_id")).alias("reg")))
+    by_day = Window.partitionBy("user_id").orderBy("day")
+    gaps = days.select("day", "t_first", "t_last",
+                       F.lead("t_first").over(by_day).alias("next_first"),
+                       F.first("reg").over(by_day.rowsBetween(Window.unboundedPreceding, 0)).alias("registration_date"),
+                       (F.row_number().over(by_day) == 1).alias("is_first"))
     idle = F.make_dt_interval(F.lit(idle_days))
     age = F.make_dt_interval(F.lit(min_age_days))
     lower = F.greatest(F.col("t_last") + idle, F.col("registration_date") + age)
     # Run days are midnights: the first one strictly after `lower`, the last one at or before next_first.
     start = F.date_add(F.to_date(lower), 1)
-    stop = F.when(F.col("next_first").isNull(), F.to_date(F.lit(last_run)))
-    stop = stop.otherwise(F.to_date(F.col("next_first")))
-    spans = (gaps.where(F.col("registration_date").isNotNull())
-             .select(start.alias("s"), stop.alias("e")).where(F.col("s") <= F.col("e")))
-    dormant_marks = (spans.select(F.col("s").alias("run_date"), F.lit(1).alias("d"))
-                     .unionByName(spans.select(F.date_add("e", 1).alias("run_date"), F.lit(-1).alias("d"))))
-    first_seen = timed.groupBy("user_id").agg(F.min("event_time").alias("t0"))
-    known_marks = first_seen.select(F.date_add(F.to_date("t0"), 1).alias("run_date"), F.lit(1).alias("k"))
-    runs = (docs.sparkSession.range(1)
-            .select(F.explode(F.sequence(F.to_date(F.lit(first_run)), F.to_date(F.lit(last_run)))).alias("run_date")))
+    stop = F.when(F.col("next_first").isNull(), F.to_date(F.lit(last_run))).otherwise(F.to_date(F.col("next_first")))
     first = F.to_date(F.lit(first_run))
-    # Marks before the first run day all count towards it.
-    dm = (dormant_marks.select(F.greatest("run_date", first).alias("run_date"), "d")
-          .groupBy("run_date").agg(F.sum("d").alias("d")))
-    km = (known_marks.select(F.greatest("run_date", first).alias("run_date"), "k")
-          .groupBy("run_date").agg(F.sum("k").alias("k")))
+    dormant = F.col("registration_date").isNotNull() & (start <= stop)
+
+    def mark(day: F.Column, k: int, d: int) -> F.Column:
+        # Marks before the first run day all count towards it.
+        return F.struct(F.greatest(day, first).alias("run_date"), F.lit(k).alias("k"), F.lit(d).alias("d"))
+
+    marks = gaps.select(F.explode(F.array_compact(F.array(
+        F.when(F.col("is_first"), mark(F.date_add(F.to_date("t_first"), 1), 1, 0)),
+        F.when(dormant, mark(start, 0, 1)),
+        F.when(dormant, mark(F.date_add(stop, 1), 0, -1))))).alias("m")).select("m.*")
+    per_day = marks.groupBy("run_date").agg(F.sum("k").alias("k"), F.sum("d").alias("d"))
+    runs = (docs.sparkSession.range(1)
+            .select(F.explode(F.sequence(first, F.to_date(F.lit(last_run)))).alias("run_date")))
     running = Window.orderBy("run_date").rowsBetween(Window.unboundedPreceding, 0)
-    return (runs.join(km, "run_date", "left").join(dm, "run_date", "left")
+    return (runs.join(per_day, "run_date", "left")
             .select("run_date",
                     F.sum(F.coalesce("k", F.lit(0))).over(running).cast("long").alias("known_users"),
                     F.sum(F.coalesce("d", F.lit(0))).over(running).cast("long").alias("dormant_users"))

@@ -1,8 +1,10 @@
 """Day-N retention.
 
-All forms start from distinct (day, user) activity pairs. "Returned" means
-active again exactly N days later; the cohort of a day is everyone active
-that day. Joins are equi-joins on (user, day), never one array per day.
+"Returned" means active again exactly N days later; the cohort of a day is
+everyone active that day. Every form reads the events once: each event is
+offered to the days it can answer for, and grouped bit operations combine
+the answers, so no self-join of the activity table and no one-array-per-day
+intermediate is needed.
 """
 
 from __future__ import annotations
@@ -11,30 +13,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystream.functions.numbers import compact_number, percent
-from tallystream.operators.activity import active_pairs
+from tallystream.operators.rollup import event_day
 
 
 def _last_mature_day(as_of: str, n: int) -> F.Column:
     return F.date_sub(F.to_date(F.to_timestamp(F.lit(as_of))), n)
 
 
+def _day_flags(events: DataFrame, n: int) -> DataFrame:
+    """(day_0, user_id, flags): bit 1 when active on day_0, bit 2 when active on day_0 + n.
+
+    Each event is offered to its own day and to the day n earlier, and one
+    grouped ``bit_or`` (combined on the map side) answers both questions in a
+    single pass over the events, without a self-join.
+    """
+    day = event_day()
+    offered = events.select("user_id", F.explode(F.array(
+        F.struct(day.alias("day_0"), F.lit(1).alias("f")),
+        F.struct(F.date_sub(day, n).alias("day_0"), F.lit(2).alias("f")))).alias("o"))
+    return (offered.select("user_id", "o.day_0", "o.f")
+            .groupBy("day_0", "user_id").agg(F.bit_or("f").alias("flags")))
+
+
 def retained_users(events: DataFrame, n: int = 7) -> DataFrame:
     """One row per (day_0, user) active on day_0 and again on day_0 + n."""
-    pairs = active_pairs(events)
-    later = pairs.select(F.date_sub("date", n).alias("day_0"), "user_id")
-    return pairs.select(F.col("date").alias("day_0"), "user_id").join(later, ["day_0", "user_id"], "left_semi")
+    return _day_flags(events, n).where(F.col("flags") == 3).select("day_0", "user_id")
 
 
 def retention_report(events: DataFrame, as_of: str, n: int = 7) -> DataFrame:
     """Per mature day: cohort size, returned ids, count, percent and a 't|r|p%' label."""
-    pairs = active_pairs(events)
-    cohorts = (pairs.where(F.col("date") <= _last_mature_day(as_of, n))
-               .groupBy(F.col("date").alias("day_0")).agg(F.count(F.lit(1)).alias("total_users_day_0")))
-    returned = (retained_users(events, n).where(F.col("day_0") <= _last_mature_day(as_of, n))
-                .groupBy("day_0")
-                .agg(F.sort_array(F.collect_list("user_id")).alias("returned_users")))
-    out = (cohorts.join(returned, "day_0", "left")
-           .withColumn("returned_users", F.coalesce("returned_users", F.array().cast("array<bigint>")))
+    flags = _day_flags(events, n).where(F.col("flags").bitwiseAND(F.lit(1)) == 1)
+    out = (flags.where(F.col("day_0") <= _last_mature_day(as_of, n))
+           .groupBy("day_0")
+           .agg(F.count(F.lit(1)).alias("total_users_day_0"),
+                F.sort_array(F.collect_list(F.when(F.col("flags") == 3, F.col("user_id")))).alias("returned_users"))
            .withColumn("returned_in_7_days", F.size("returned_users").cast("long"))
            .withColumn("retention_7d_percent", percent("returned_in_7_days", "total_users_day_0")))
     label = F.concat_ws("|", F.col("total_users_day_0").cast("string"),
@@ -44,15 +56,19 @@ def retention_report(events: DataFrame, as_of: str, n: int = 7) -> DataFrame:
 
 
 def first_seen_retention(events: DataFrame, as_of: str, n: int = 7) -> DataFrame:
-    """Day-n retention of new users, grouped by each user's first active day."""
-    pairs = active_pairs(events)
-    first = pairs.groupBy("user_id").agg(F.min("date").alias("first_day"))
-    back = pairs.select(F.date_sub("date", n).alias("first_day"), "user_id")
-    flagged = (first.where(F.col("first_day") <= _last_mature_day(as_of, n))
-               .join(back.withColumn("returned", F.lit(1)), ["first_day", "user_id"], "left"))
-    return (flagged.groupBy("first_day")
+    """Day-n retention of new users, grouped by each user's first active day.
+
+    A user's distinct active days (at most the number of days in the data)
+    are gathered in one pass; the first day and whether day first + n is
+    among them follow without a join.
+    """
+    day = event_day()
+    per_user = events.groupBy("user_id").agg(F.min(day).alias("first_day"), F.collect_set(day).alias("days"))
+    back = F.array_contains("days", F.date_add("first_day", n))
+    return (per_user.where(F.col("first_day") <= _last_mature_day(as_of, n))
+            .groupBy("first_day")
             .agg(F.count(F.lit(1)).alias("new_users"),
-                 F.count("returned").alias("returned_users"))
+                 F.count(F.when(back, True)).alias("returned_users"))
             .withColumn("retention_percent", percent("returned_users", "new_users"))
             .orderBy("first_day"))
 
@@ -63,24 +79,34 @@ BLOCK = 32  # days per activity bit mask
 def retention_curve(events: DataFrame, as_of: str, max_offset: int = 30) -> DataFrame:
     """Retention for every (day, offset k in 1..max_offset) with day + k <= as_of's date.
 
-    Each user's active days are packed into 32-day bit masks; one join of a
-    mask with the next block's mask gives every user-day the following 62
-    days of activity, and per-offset counts are sums of single bits. This
-    needs two equi-joins on (user, block) instead of a join per offset.
+    Each user's activity is packed into 64-bit words: the word of 32-day
+    block b holds the user's days of block b in its low half and of block
+    b + 1 in its high half, so every active day sees the following 31+ days
+    in one word. Each event contributes one bit to two words; a grouped
+    ``bit_or`` builds them in one pass, and per-offset counts are sums of
+    single bits per day. No join and no per-offset pass are needed.
     """
-    if not 1 <= max_offset <= BLOCK:
-        raise ValueError(f"max_offset must lie in 1..{BLOCK}")
-    pairs = active_pairs(events).withColumn("idx", F.datediff("date", F.lit("1970-01-01")))
-    pairs = pairs.withColumn("block", F.floor(F.col("idx") / BLOCK)).withColumn("bit", F.pmod("idx", F.lit(BLOCK)))
-    masks = pairs.groupBy("user_id", "block").agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bit"))).alias("m"))
-    nxt = masks.select("user_id", (F.col("block") - 1).alias("block"), F.col("m").alias("m_next"))
-    wide = (masks.join(nxt, ["user_id", "block"], "left")
-            .select("user_id", "block",
-                    F.col("m").bitwiseOR(F.shiftleft(F.coalesce("m_next", F.lit(0).cast("long")), BLOCK)).alias("w")))
-    ahead = pairs.join(wide, ["user_id", "block"]).select(
-        "date", F.call_function("shiftrightunsigned", F.col("w"), F.col("bit") + 1).bitwiseAND(F.lit((1 << max_offset) - 1)).alias("ahead"))
+    if not 1 <= max_offset <= BLOCK - 1:
+        raise ValueError(f"max_offset must lie in 1..{BLOCK - 1}")
+    idx = F.datediff(event_day(), F.lit("1970-01-01"))
+    block = F.floor(idx / BLOCK).cast("long")
+    bit = F.pmod(idx, F.lit(BLOCK))
+    one = F.lit(1).cast("long")
+    offered = events.select("user_id", F.explode(F.array(
+        F.struct(block.alias("block"), F.call_function("shiftleft", one, bit).alias("m")),
+        F.struct((block - 1).alias("block"), F.call_function("shiftleft", one, bit + BLOCK).alias("m")))).alias("o"))
+    words = offered.select("user_id", "o.block", "o.m").groupBy("user_id", "block").agg(F.bit_or("m").alias("w"))
+    low = F.col("w").bitwiseAND(F.lit((1 << BLOCK) - 1))
+    active = words.where(low != 0).select(
+        "block", "w",
+        F.explode(F.filter(F.sequence(F.lit(0), F.lit(BLOCK - 1)),
+                           lambda r: F.call_function("shiftright", F.col("w"), r).bitwiseAND(F.lit(1)) == 1)).alias("r"))
+    ahead = F.call_function("shiftrightunsigned", F.col("w"), F.col("r") + 1).bitwiseAND(
+        F.lit((1 << max_offset) - 1))
+    days = active.select(F.date_add(F.lit("1970-01-01").cast("date"), (F.col("block") * BLOCK + F.col("r")).cast("int"))
+                         .alias("day_0"), ahead.alias("ahead"))
     sums = [F.sum(F.shiftright("ahead", k - 1).bitwiseAND(F.lit(1))).alias(f"r{k}") for k in range(1, max_offset + 1)]
-    per_day = ahead.groupBy(F.col("date").alias("day_0")).agg(F.count(F.lit(1)).alias("cohort_users"), *sums)
+    per_day = days.groupBy("day_0").agg(F.count(F.lit(1)).alias("cohort_users"), *sums)
     returned = F.array(*[F.col(f"r{k}") for k in range(1, max_offset + 1)])
     last = F.to_date(F.to_timestamp(F.lit(as_of)))
     curve = per_day.select("day_0", "cohort_users", F.posexplode(returned).alias("pos", "returned_users"))

@@ -105,3 +105,18 @@ def test_late_delay_floors_negative_seconds(spark):
     data = [(1, "login", 0, t, t - timedelta(seconds=1, microseconds=500000))]
     got = rows_of(activity.late_event_stats(spark.createDataFrame(data, schemas.ACTIVITY_EVENTS)))
     assert got[0][1:] == (1, 0, -2)
+
+
+def test_rolling_windows_across_a_long_gap(spark):
+    rows = [(50, 1, "login", 0), (50, 2, "login", 0), (45, 2, "login", 0), (5, 3, "login", 0)]
+    exact = {str(r[0]): r[1:] for r in rows_of(activity.rolling_active_users(seed_events(spark, rows)))}
+    approx = {str(r[0]): r[1:] for r in rows_of(activity.rolling_active_users_approx(seed_events(spark, rows)))}
+    assert exact == approx
+    assert len(exact) == 46
+    first = str((NOW - timedelta(days=50)).date())
+    assert exact[first] == (2, 2, 2)
+    assert exact[str((NOW - timedelta(days=44)).date())] == (0, 2, 2)
+    assert exact[str((NOW - timedelta(days=39)).date())] == (0, 1, 2)
+    assert exact[str((NOW - timedelta(days=38)).date())] == (0, 0, 2)
+    assert exact[str((NOW - timedelta(days=10)).date())] == (0, 0, 0)
+    assert exact[str((NOW - timedelta(days=5)).date())] == (1, 1, 1)
