@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallystream.functions.sequence import bucket_width, number_rows
+from tallystream.sources.tables import stage
 
 FIELDS = ("name", "email", "role")
 
@@ -123,8 +124,8 @@ def audit_log(accounts: DataFrame, changes: DataFrame, first_id: int = 1,
     if logged is not None:
         rows = rows.join(logged.select("change_id").distinct(), "change_id", "left_anti")
     # Numbering reads the rows twice (counts per chunk, then the rows), so the
-    # replay is checkpointed to the shared checkpoint folder instead of run twice.
-    rows = rows.checkpoint()
+    # replayed rows are staged in the shared folder instead of replayed twice.
+    rows = stage(rows, "audit-rows")
     numbered = number_rows(rows, F.col("chunk"), [F.col("change_id"), F.col("field_pos")], out="id", start=first_id)
     return numbered.select("id", "user_id", "changed_at", "changed_by", "field_changed",
                            "old_value", "new_value", "change_id")

@@ -81,6 +81,8 @@ def relay(spark: SparkSession, outbox: DataFrame, topic_location: str, outbox_ou
     sent = published.count()
     failed = pending.where(F.col("event_time").isNull()).count()
     report = {"sent": sent, "failed": failed, "total": sent + failed}
+    spark.createDataFrame([(sent, failed, sent + failed)], "sent long, failed long, total long") \
+        .write.mode("overwrite").parquet(f"{outbox_out}.report")
     decoded = replication.message_decode(published).select(
         "id", "user", "event", F.col("timestamp").cast("decimal(18,6)").alias("timestamp"))
     return decoded, report

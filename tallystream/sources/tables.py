@@ -81,6 +81,20 @@ def write_partitioned_sorted(
     writer.parquet(path)
 
 
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder of the shared location and read it back.
+
+    Used where a result is read more than once, so it is computed once and
+    its lineage is cut; executors lost later re-read the files instead of
+    recomputing the plan.
+    """
+    from tallystream.session import run_dir
+
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_cols: Sequence[str] = ()) -> None:
     """Write the output of one micro-batch under ``batch_id=N``.
 

@@ -26,6 +26,7 @@ METRICS = T.StructType([
     T.StructField("rejected", T.LongType()),
     T.StructField("accepted", T.LongType()),
     T.StructField("stored", T.LongType()),
+    T.StructField("duplicates", T.LongType()),
 ])
 
 QUARANTINE = T.StructType([
@@ -41,14 +42,16 @@ def _stored_at() -> F.Column:
 
 
 def _metrics(checked: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per partition: messages read, last offset, rejected, accepted, stored, and accepted but not stored."""
     read = checked.groupBy("partition").agg(
         F.count(F.lit(1)).alias("messages_read"), F.max("offset").alias("last_offset"),
         F.count(F.when(~F.col("accepted"), True)).alias("rejected"),
         F.count(F.when(F.col("accepted"), True)).alias("accepted"))
     kept = stored.groupBy(F.col("kafka_partition").alias("partition")).agg(F.count(F.lit(1)).alias("stored"))
-    return (read.join(kept, "partition", "left")
-            .select(*[F.coalesce(F.col(c), F.lit(0)).cast(METRICS[c].dataType).alias(c) if c == "stored"
-                      else F.col(c).cast(METRICS[c].dataType).alias(c) for c in METRICS.names]))
+    joined = read.join(kept, "partition", "left").withColumn("stored", F.coalesce("stored", F.lit(0)))
+    return joined.select(
+        F.col("partition").cast("int"), "messages_read", "last_offset", "rejected", "accepted",
+        F.col("stored").cast("long"), (F.col("accepted") - F.col("stored")).cast("long").alias("duplicates"))
 
 
 def _quarantine(checked: DataFrame) -> DataFrame:

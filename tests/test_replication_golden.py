@@ -93,7 +93,7 @@ def test_consumers_with_restart_and_replay(spark):
     assert sorted(rows_of(keyed.select("id", "username", "kafka_offset"))) == [(1, "ann", 0), (2, "Юля", 1),
                                                                              (4, "cy", 6)]
     metrics = replicas.read_metrics(spark, f"{out}/keyed/metrics").agg(
-        F.sum("stored"), F.sum(F.col("accepted") - F.col("stored")), F.sum("rejected")).first()
+        F.sum("stored"), F.sum("duplicates"), F.sum("rejected")).first()
     assert tuple(metrics) == (3, 2, 2)
     # A replayed batch writes the same rows again, no more and no fewer.
     again = replicas.keyed_batch(spark, base, f"{out}/keyed/replica", f"{out}/keyed/quarantine",
