@@ -49,7 +49,7 @@ def append_audit(spark: SparkSession, accounts: DataFrame, changes: DataFrame, a
     top = existing.agg(F.max("id")).first()[0] or 0
     fresh = audit.audit_log(accounts, changes, first_id=top + 1, logged=existing)
     (fresh.withColumn("change_date", F.to_date("changed_at"))
-     .repartition("change_date").sortWithinPartitions("change_date", "id")
+     .repartitionByRange("change_date", "id").sortWithinPartitions("change_date", "id")
      .write.mode("append").partitionBy("change_date").parquet(audit_path))
     return read_table(spark, audit_path, AUDIT_TABLE)
 

@@ -70,11 +70,12 @@ def write_partitioned_sorted(
     Range partitioning on (partition, sort keys) keeps every task writing
     a contiguous key range, so each file holds a narrow min/max span and
     Parquet statistics can skip it; no task receives a whole hot key.
+    Without ``num_partitions`` the number of ranges follows the shuffle
+    settings and adaptive execution sizes them from the data.
     """
     keys = [partition_col, *sort_cols]
-    if num_partitions is None:
-        num_partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = df.repartitionByRange(num_partitions, *keys).sortWithinPartitions(*keys)
+    ranged = df.repartitionByRange(*keys) if num_partitions is None else df.repartitionByRange(num_partitions, *keys)
+    laid_out = ranged.sortWithinPartitions(*keys)
     writer = laid_out.write.mode(mode).partitionBy(partition_col)
     if mode == "overwrite":
         writer = writer.option("partitionOverwriteMode", "static")

@@ -112,12 +112,16 @@ def keyed_batch(spark: SparkSession, base_replica: DataFrame, replica_path: str,
         checked = replication.validate_messages(df).persist()
         try:
             winners = replication.earliest_per_id(checked.where(F.col("accepted")))
+            lo, hi = winners.agg(F.min("id"), F.max("id")).first()
+            # Only stored ids inside the batch's id range can clash; the range
+            # predicate reaches the scans, and files sorted by id skip the rest.
+            in_range = F.col("id").between(F.lit(lo), F.lit(hi))
             earlier = read_batches(spark, replica_path, schemas.LOGIN_REPLICA).where(F.col("batch_id") < batch_id)
-            known = base_replica.select("id").unionByName(earlier.select("id"))
+            known = base_replica.where(in_range).select("id").unionByName(earlier.where(in_range).select("id"))
             fresh = (winners.join(known, "id", "left_anti")
                      .select("id", "username", "event_type", "event_time", _stored_at().alias("processed_at"),
                              "kafka_offset", "kafka_partition"))
-            write_batch(fresh, replica_path, batch_id)
+            write_batch(fresh.sortWithinPartitions("id"), replica_path, batch_id)
             stored = read_batches(spark, replica_path, schemas.LOGIN_REPLICA).where(F.col("batch_id") == batch_id)
             write_batch(_quarantine(checked), quarantine_path, batch_id)
             write_batch(_metrics(checked, stored), metrics_path, batch_id)
