@@ -174,3 +174,12 @@ def test_export_quoting_and_empty_day(spark):
         "id,user_id,user_name,changed_at,changed_by,field_changed,old_value,new_value")
     second = rows_of(spark.read.parquet(f"{out}/history2").orderBy("id").select("id", "rows_exported"))
     assert second == [(4, 3), (5, 0)]
+
+
+def test_automatic_chunking_matches_one_chunk(spark, sf_dir, monkeypatch):
+    accounts, changes = audit_jobs._inputs(spark, sf_dir)
+    whole = rows_of(audit.audit_log(accounts, changes).orderBy("id"))
+    versions = sorted(rows_of(audit.account_versions(accounts, changes)), key=str)
+    monkeypatch.setattr(audit, "CHUNK_ROWS", 700)
+    assert rows_of(audit.audit_log(accounts, changes).orderBy("id")) == whole
+    assert sorted(rows_of(audit.account_versions(accounts, changes)), key=str) == versions
