@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from tallystream import schemas
 from tallystream.operators import audit
 from tallystream.session import job, run_dir
-from tallystream.sources.tables import create_table, load, read_table
+from tallystream.sources.tables import create_table, load, read_table, with_defaults
 
 # Moment of the nightly export run over the bundled tables (exports the day before).
 EXPORT_AS_OF = "2025-10-26 00:00:00"
@@ -169,9 +169,9 @@ def ledger_entries(spark: SparkSession, ledger: DataFrame, entries: DataFrame) -
     """New ledger rows (file_path, rows_exported, order) numbered above the ledger's largest id."""
     top = ledger.agg(F.max("id")).first()[0] or 0
     order = F.row_number().over(Window.orderBy("_order"))
-    return entries.select((F.lit(top) + order).cast("long").alias("id"), "file_path",
-                          F.col("rows_exported").cast("long"), F.lit("success").alias("status"),
-                          F.current_timestamp().alias("exported_at"))
+    numbered = entries.select((F.lit(top) + order).alias("id"), "file_path", "rows_exported")
+    return with_defaults(numbered, schemas.EXPORT_LEDGER,
+                         {"status": F.lit("success"), "exported_at": F.current_timestamp()})
 
 
 def export_day(spark: SparkSession, accounts: DataFrame, changes: DataFrame, audit_rows: DataFrame,

@@ -51,6 +51,29 @@ def file_glob(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
+def with_defaults(rows: DataFrame, schema: T.StructType, defaults: dict[str, F.Column] | None = None) -> DataFrame:
+    """``rows`` laid out as ``schema``: columns it lacks take their default, or null.
+
+    Defaults are column expressions, for example ``F.current_timestamp()``
+    for an insert time or ``F.lit(False)`` for a not-yet-sent flag.
+    """
+    defaults = defaults or {}
+    cols = []
+    for field in schema.fields:
+        if field.name in rows.columns:
+            value = F.col(field.name)
+        else:
+            value = defaults.get(field.name, F.lit(None))
+        cols.append(value.cast(field.dataType).alias(field.name))
+    return rows.select(*cols)
+
+
+def append_with_defaults(rows: DataFrame, path: str, schema: T.StructType,
+                         defaults: dict[str, F.Column] | None = None, partition_cols: Sequence[str] = ()) -> None:
+    """Bulk insert: append ``rows`` to the table at ``path``, filling omitted columns with defaults."""
+    (with_defaults(rows, schema, defaults).write.mode("append").partitionBy(*partition_cols).parquet(path))
+
+
 def month_key(ts: str | F.Column) -> F.Column:
     """year * 100 + month of a timestamp or date, in the session time zone."""
     c = F.col(ts) if isinstance(ts, str) else ts

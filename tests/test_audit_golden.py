@@ -183,3 +183,15 @@ def test_automatic_chunking_matches_one_chunk(spark, sf_dir, monkeypatch):
     monkeypatch.setattr(audit, "CHUNK_ROWS", 700)
     assert rows_of(audit.audit_log(accounts, changes).orderBy("id")) == whole
     assert sorted(rows_of(audit.account_versions(accounts, changes)), key=str) == versions
+
+
+def test_append_with_defaults(spark):
+    from tallystream.sources.tables import append_with_defaults, read_table
+
+    path = f"{run_dir(spark, 'test-defaults')}/outbox"
+    rows = spark.createDataFrame([(7, "ann", "login", datetime(2024, 1, 1))], "id long, username string, "
+                                 "event_type string, event_time timestamp")
+    append_with_defaults(rows, path, schemas.LOGIN_OUTBOX, {"sent_to_kafka": F.lit(False)})
+    append_with_defaults(rows.drop("event_time"), path, schemas.LOGIN_OUTBOX)
+    got = sorted(rows_of(read_table(spark, path, schemas.LOGIN_OUTBOX)), key=str)
+    assert got == [(7, "ann", "login", None, None), (7, "ann", "login", datetime(2024, 1, 1), False)]
