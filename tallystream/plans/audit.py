@@ -370,3 +370,7 @@ FROM generate_series(TIMESTAMP '{BACKFILL_FIRST_DAY}', TIMESTAMP '{BACKFILL_LAST
 LEFT JOIN audit ON CAST(audit.changed_at AS DATE) = CAST(d AS DATE)
 GROUP BY 1 ORDER BY 1
 """
+
+AUDIT_STREAM_SQL = _replay_sql() + """
+SELECT change_id, user_id, changed_at, changed_by, field_changed, old_value, new_value FROM audit
+"""
