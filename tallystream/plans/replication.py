@@ -9,7 +9,7 @@ from tallystream import schemas
 from tallystream.operators import replication
 from tallystream.session import job, run_dir
 from tallystream.sources import topic as topics
-from tallystream.sources.tables import load, read_table, table_path
+from tallystream.sources.tables import file_glob, load, read_table, table_path
 from tallystream.streaming import replicas
 from tallystream.streaming.runner import file_stream, run_to_end
 
@@ -128,12 +128,8 @@ def consume_append(spark: SparkSession, topic_location: str, out: str,
 
 
 def _topic_glob(tables_dir: str) -> str:
-    return topics_glob(table_path(tables_dir, "topic_messages"))
-
-
-def topics_glob(path: str) -> str:
-    from tallystream.sources.tables import file_glob
-    return file_glob(path)
+    """The topic table of a data folder as a source the file stream can watch."""
+    return file_glob(table_path(tables_dir, "topic_messages"))
 
 
 @job
