@@ -40,24 +40,32 @@ def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load(spark, tables_dir, "activity_events")
 
 
+def _out_of_range(c: str) -> F.Column:
+    return F.col(c).isNull() | (F.col(c) < 0) | (F.col(c) > UINT32_MAX)
+
+
+def ingest_invalid() -> F.Column:
+    """True for raw rows failing the range checks; simple enough to reach the Parquet scan."""
+    return _out_of_range("user_id") | _out_of_range("spent_points") | F.col("event_date").isNull()
+
+
 def ingest_reason() -> F.Column:
     """Why a raw event row is rejected, or null when it is valid."""
-    def out_of_range(c: str) -> F.Column:
-        return F.col(c).isNull() | (F.col(c) < 0) | (F.col(c) > UINT32_MAX)
-    return (F.when(out_of_range("user_id"), "user_id_out_of_range")
-            .when(out_of_range("spent_points"), "spent_points_out_of_range")
+    return (F.when(_out_of_range("user_id"), "user_id_out_of_range")
+            .when(_out_of_range("spent_points"), "spent_points_out_of_range")
             .when(F.col("event_date").isNull(), "missing_event_date"))
 
 
 def ingest_events(raw: DataFrame, table_path: str, quarantine_path: str) -> None:
     """Append valid rows to a month-partitioned event table sorted by time and user.
 
-    Rows failing the range checks go to the quarantine with their reason.
-    ``received_at`` is not stored.
+    Rows failing the range checks go to the quarantine with their reason;
+    that pass pushes the checks into the scan, so row groups whose
+    statistics show only valid values are skipped. ``received_at`` is not stored.
     """
-    checked = raw.withColumn("reject_reason", ingest_reason())
-    checked.where(F.col("reject_reason").isNotNull()).write.mode("append").parquet(quarantine_path)
-    valid = checked.where(F.col("reject_reason").isNull()).select(
+    raw.where(ingest_invalid()).withColumn("reject_reason", ingest_reason()) \
+        .write.mode("append").parquet(quarantine_path)
+    valid = raw.where(~ingest_invalid()).select(
         "user_id", "event_type", "spent_points", "event_date", month_key("event_date").alias("event_month"))
     write_partitioned_sorted(valid, table_path, "event_month", ["event_date", "user_id"])
 
