@@ -125,3 +125,20 @@ def test_relay_publishes_once(spark):
     assert second == {"sent": 0, "failed": 1, "total": 1}
     offsets = rows_of(spark.read.parquet(f"{out}/topic").groupBy("partition", "offset").count().where("count > 1"))
     assert offsets == []
+
+
+def test_whole_run_twice_changes_nothing(spark, sf_dir):
+    out = run_dir(spark, "test-twice")
+    outbox = jobs.load(spark, sf_dir, "login_outbox")
+    base = jobs.load(spark, sf_dir, "login_replica")
+    jobs._seed_topic(spark, sf_dir, f"{out}/topic")
+    jobs.relay(spark, outbox, f"{out}/topic", f"{out}/outbox/v1")
+    first = sorted(rows_of(jobs.consume_keyed(spark, f"{out}/topic", base, f"{out}/keyed").drop("processed_at")))
+    topic_size = spark.read.parquet(f"{out}/topic").count()
+    _, report = jobs.relay(spark, spark.read.parquet(f"{out}/outbox/v1"), f"{out}/topic", f"{out}/outbox/v2")
+    assert report["sent"] == 0
+    assert spark.read.parquet(f"{out}/topic").count() == topic_size
+    second = sorted(rows_of(jobs.consume_keyed(spark, f"{out}/topic", base, f"{out}/keyed").drop("processed_at")))
+    assert first == second
+    ids = [r[0] for r in first]
+    assert len(ids) == len(set(ids))
