@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from tallystream import schemas
 from tallystream.operators import audit
 from tallystream.session import job, run_dir
-from tallystream.sources.tables import create_table, load, read_table, with_defaults
+from tallystream.sources.tables import create_table, load, month_key, read_table, with_defaults
 
 # Moment of the nightly export run over the bundled tables (exports the day before).
 EXPORT_AS_OF = "2025-10-26 00:00:00"
@@ -19,9 +19,10 @@ ACCOUNTS_AT = "2025-09-15 00:00:00"
 BACKFILL_FIRST_DAY, BACKFILL_LAST_DAY = "2025-08-01", "2025-11-02"
 
 # Stored audit table: the audit columns plus the change they came from,
-# partitioned by the UTC day of the change so a day's export reads one folder.
+# partitioned by the UTC month of the change (year * 100 + month) and sorted
+# by time inside, so a day's export reads one folder and skips most of it.
 AUDIT_TABLE = T.StructType(list(schemas.AUDIT_LOG.fields) + [T.StructField("change_id", T.LongType()),
-                                                             T.StructField("change_date", T.DateType())])
+                                                             T.StructField("change_month", T.IntegerType())])
 
 # CSV layout of an export: header, RFC 4180 quoting (quotes doubled), edge
 # spaces kept, microsecond times; an empty string is written as "" and null as nothing.
@@ -44,13 +45,15 @@ def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]
 
 def append_audit(spark: SparkSession, accounts: DataFrame, changes: DataFrame, audit_path: str) -> DataFrame:
     """Append audit rows of changes not logged yet; ids continue above the table's maximum."""
-    create_table(spark, audit_path, AUDIT_TABLE, ["change_date"])
+    create_table(spark, audit_path, AUDIT_TABLE, ["change_month"])
     existing = read_table(spark, audit_path, AUDIT_TABLE)
     top = existing.agg(F.max("id")).first()[0] or 0
     fresh = audit.audit_log(accounts, changes, first_id=top + 1, logged=existing)
-    (fresh.withColumn("change_date", F.to_date("changed_at"))
-     .repartitionByRange("change_date", "id").sortWithinPartitions("change_date", "id")
-     .write.mode("append").partitionBy("change_date").parquet(audit_path))
+    # Rows arrive grouped by change_id range, i.e. by commit time, so each task
+    # already covers a narrow span of time; a local sort lays out its files.
+    (fresh.withColumn("change_month", month_key("changed_at"))
+     .sortWithinPartitions("change_month", "changed_at", "id")
+     .write.mode("append").partitionBy("change_month").parquet(audit_path))
     return read_table(spark, audit_path, AUDIT_TABLE)
 
 
@@ -145,12 +148,12 @@ def day_export_rows(accounts: DataFrame, changes: DataFrame, audit_rows: DataFra
     """The day before ``as_of``: audit rows with the user's name as of ``as_of``.
 
     On the stored audit table the day predicate also prunes to one
-    ``change_date`` folder.
+    ``change_month`` folder.
     """
     start, end = audit.day_window(as_of)
     day = audit_rows.where((F.col("changed_at") >= start) & (F.col("changed_at") < end))
-    if "change_date" in audit_rows.columns:
-        day = day.where(F.col("change_date") == F.to_date(start))
+    if "change_month" in audit_rows.columns:
+        day = day.where(F.col("change_month") == month_key(start))
     names = audit.snapshot(accounts, changes, before=as_of).select("id", "name")
     return audit.with_user_names(day, names)
 
@@ -225,8 +228,9 @@ def export_range(spark: SparkSession, accounts: DataFrame, changes: DataFrame, a
     """
     rows = audit_rows.withColumn("day", F.to_date("changed_at"))
     rows = rows.where(F.col("day").between(F.to_date(F.lit(first_day)), F.to_date(F.lit(last_day))))
-    if "change_date" in audit_rows.columns:
-        rows = rows.where(F.col("change_date").between(F.to_date(F.lit(first_day)), F.to_date(F.lit(last_day))))
+    if "change_month" in audit_rows.columns:
+        rows = rows.where(F.col("change_month").between(month_key(F.to_date(F.lit(first_day))),
+                                                        month_key(F.to_date(F.lit(last_day)))))
     rows = rows.select(*audit.AUDIT_COLUMNS, "day")
     names = audit.names_at_day_end(accounts, changes, rows.select("user_id", "day"))
     staging = f"{ledger_out}.rows"

@@ -49,7 +49,7 @@ def test_day_export_reads_one_day(spark, data_root_small):
     logged = audit.append_audit(spark, accounts, changes, f"{run_dir(spark, 'test-day')}/users_audit")
     rows = audit.day_export_rows(accounts, changes, logged, audit.EXPORT_AS_OF)
     text = rows._jdf.queryExecution().executedPlan().toString()
-    assert "(change_date" in text and "2025-10-25" in text
+    assert "PartitionFilters: [isnotnull(change_month" in text and "202510" in text
 
 
 def test_json_documents_with_a_corrupt_line(spark):
