@@ -81,11 +81,11 @@ def run_archive_job(spark: SparkSession, tables_dir: str, as_of: str = ARCHIVE_A
 def move_documents(docs: DataFrame, dormant: DataFrame, archive_path: str, live_path: str) -> DataFrame:
     """Write documents of dormant users, whole, to the archive store and the rest as the new live version."""
     flagged = archive.mark_archived(docs, dormant)
-    flagged.write.mode("overwrite").partitionBy("archived").parquet(f"{live_path}.staging")
+    flagged.write.partitionBy("archived").parquet(f"{live_path}.staging")
     flagged_schema = T.StructType(list(schemas.EVENT_DOCUMENTS.fields) + [T.StructField("archived", T.BooleanType())])
     staged = docs.sparkSession.read.schema(flagged_schema).parquet(f"{live_path}.staging")
     staged.where(F.col("archived")).drop("archived").write.mode("append").parquet(archive_path)
-    staged.where(~F.col("archived")).drop("archived").write.mode("overwrite").parquet(live_path)
+    staged.where(~F.col("archived")).drop("archived").write.parquet(live_path)
     return staged.select("_id", "user_id", "archived")
 
 

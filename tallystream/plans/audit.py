@@ -75,7 +75,7 @@ def run_account_snapshot_apply(spark: SparkSession, tables_dir: str) -> DataFram
     """Apply every committed update and write the result as a new account table version."""
     accounts, changes = _inputs(spark, tables_dir)
     path = f"{run_dir(spark, 'accounts')}/users/v1"
-    audit.snapshot(accounts, changes).write.mode("overwrite").parquet(path)
+    audit.snapshot(accounts, changes).write.parquet(path)
     return read_table(spark, path, schemas.USER_ACCOUNTS)
 
 
@@ -188,12 +188,12 @@ def export_day(spark: SparkSession, accounts: DataFrame, changes: DataFrame, aud
     name = spark.range(1).select(export_file_name(F.date_sub(F.to_date(F.to_timestamp(F.lit(as_of))), 1))).first()[0]
     folder = f"{exports_dir}/file={name}"
     staging = f"{ledger_out}.rows"
-    rows.write.mode("overwrite").parquet(staging)
+    rows.write.parquet(staging)
     rows = spark.read.parquet(staging)
     write_export(rows, folder)
     count = rows.count()
     entry = spark.createDataFrame([(folder, count, 1)], "file_path string, rows_exported long, _order int")
-    ledger.unionByName(ledger_entries(spark, ledger, entry)).write.mode("overwrite").parquet(ledger_out)
+    ledger.unionByName(ledger_entries(spark, ledger, entry)).write.parquet(ledger_out)
     return rows.orderBy("changed_at", "id")
 
 
@@ -235,7 +235,7 @@ def export_range(spark: SparkSession, accounts: DataFrame, changes: DataFrame, a
     names = audit.names_at_day_end(accounts, changes, rows.select("user_id", "day"))
     staging = f"{ledger_out}.rows"
     (rows.join(names, ["user_id", "day"], "left").withColumn("file", export_file_name(F.col("day")))
-     .write.mode("overwrite").parquet(staging))
+     .write.parquet(staging))
     named = spark.read.parquet(staging)
     (named.select(*EXPORT_COLUMNS, "file").repartition("file").sortWithinPartitions("file", "changed_at", "id")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file")
@@ -253,7 +253,7 @@ def export_range(spark: SparkSession, accounts: DataFrame, changes: DataFrame, a
         if r["rows_exported"] == 0:
             write_export(empty.select(*EXPORT_COLUMNS), r["file_path"])
     entries = per_day.withColumn("_order", F.datediff("export_day", F.lit("1970-01-01")))
-    ledger.unionByName(ledger_entries(spark, ledger, entries)).write.mode("overwrite").parquet(ledger_out)
+    ledger.unionByName(ledger_entries(spark, ledger, entries)).write.parquet(ledger_out)
     return per_day.select("export_day", "rows_exported")
 
 

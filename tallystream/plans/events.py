@@ -89,7 +89,7 @@ def expire_event_table(spark: SparkSession, table_path: str, out_path: str, as_o
     table = read_table(spark, table_path, EVENT_TABLE)
     keep = (table.where(F.col("event_month") >= rollup.month_bounds(as_of, lifetime_days))
             .transform(lambda d: rollup.expire_events(d, as_of, lifetime_days)))
-    write_partitioned_sorted(keep, out_path, "event_month", ["event_date", "user_id"], mode="overwrite")
+    write_partitioned_sorted(keep, out_path, "event_month", ["event_date", "user_id"], mode="errorifexists")
     return read_table(spark, out_path, EVENT_TABLE)
 
 
@@ -148,8 +148,11 @@ def run_weekly_event_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def compact_state_table(spark: SparkSession, states: DataFrame, out_path: str) -> DataFrame:
-    """Rewrite committed state rows with one row per (day, type); returns the new table."""
-    write_states(rollup.compact_states(states), out_path, mode="overwrite")
+    """Write committed state rows as a new table version with one row per (day, type); returns it.
+
+    New versions go to a new path; an existing path is never overwritten.
+    """
+    write_states(rollup.compact_states(states), out_path, mode="errorifexists")
     return read_states(spark, out_path)
 
 
@@ -163,7 +166,7 @@ def expire_state_table(spark: SparkSession, states_path: str, out_path: str, as_
     states = read_states(spark, states_path)
     keep = (states.where(F.col("event_month") >= rollup.month_bounds(as_of, lifetime_days))
             .transform(lambda d: rollup.expire_states(d, as_of, lifetime_days)))
-    write_states(keep, out_path, mode="overwrite")
+    write_states(keep, out_path, mode="errorifexists")
     return read_states(spark, out_path)
 
 

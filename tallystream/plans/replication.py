@@ -74,15 +74,15 @@ def relay(spark: SparkSession, outbox: DataFrame, topic_location: str, outbox_ou
     encoded = replication.message_encode(pending)
     existing = topics.read_topic(spark, topic_location)
     batch_path = f"{outbox_out}.published"
-    topics.assign_offsets(existing, encoded, partitions).write.mode("overwrite").parquet(batch_path)
+    topics.assign_offsets(existing, encoded, partitions).write.parquet(batch_path)
     published = spark.read.parquet(batch_path)
     topics.publish(published, topic_location)
-    replication.mark_sent(outbox, published.select("id")).write.mode("overwrite").parquet(outbox_out)
+    replication.mark_sent(outbox, published.select("id")).write.parquet(outbox_out)
     sent = published.count()
     failed = pending.where(F.col("event_time").isNull()).count()
     report = {"sent": sent, "failed": failed, "total": sent + failed}
     spark.createDataFrame([(sent, failed, sent + failed)], "sent long, failed long, total long") \
-        .write.mode("overwrite").parquet(f"{outbox_out}.report")
+        .write.parquet(f"{outbox_out}.report")
     decoded = replication.message_decode(published).select(
         "id", "user", "event", F.col("timestamp").cast("decimal(18,6)").alias("timestamp"))
     return decoded, report
@@ -90,7 +90,7 @@ def relay(spark: SparkSession, outbox: DataFrame, topic_location: str, outbox_ou
 
 def _seed_topic(spark: SparkSession, tables_dir: str, location: str) -> None:
     """Start a file-backed topic holding the messages of ``topic_messages``."""
-    _topic(spark, tables_dir).write.mode("overwrite").parquet(location)
+    _topic(spark, tables_dir).write.parquet(location)
 
 
 @job

@@ -100,10 +100,7 @@ def write_partitioned_sorted(
     keys = [partition_col, *sort_cols]
     ranged = df.repartitionByRange(*keys) if num_partitions is None else df.repartitionByRange(num_partitions, *keys)
     laid_out = ranged.sortWithinPartitions(*keys)
-    writer = laid_out.write.mode(mode).partitionBy(partition_col)
-    if mode == "overwrite":
-        writer = writer.option("partitionOverwriteMode", "static")
-    writer.parquet(path)
+    laid_out.write.mode(mode).partitionBy(partition_col).parquet(path)
 
 
 def stage(df: DataFrame, name: str) -> DataFrame:

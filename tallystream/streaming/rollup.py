@@ -51,7 +51,7 @@ def compact_committed(spark: SparkSession, states_path: str, out_path: str, upto
     """
     committed = read_batches(spark, states_path, STATE_COLUMNS, _MONTH).where(F.col("batch_id") <= upto_batch)
     rollup.compact_states(committed).select(*STATE_COLUMNS.names, "event_month") \
-        .repartition("event_month").write.mode("overwrite").partitionBy("event_month").parquet(out_path)
+        .repartition("event_month").write.partitionBy("event_month").parquet(out_path)
     return read_table(spark, out_path, T.StructType(list(STATE_COLUMNS.fields) + _MONTH))
 
 
