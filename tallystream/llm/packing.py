@@ -3,7 +3,7 @@
 import os
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,39 +16,61 @@ from tallystream.llm.text import checkpointed
 
 END_OF_DOCUMENT = 0
 END_OF_TEXT = "<|endoftext|>"
-CACHE = 400_000  # words whose ids a worker remembers
+CACHE = 1_000_000  # words whose ids a worker remembers
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, task long, nth long, ids binary"
-# White space on both sides of a space: only there can a pre-token of the vocabulary span a space.
-_WIDE_SPACE = re.compile(r"\s \s|^ | $")
 _WORDS = re.compile(r"\s*\S+|\s+")
+_WIDE_SPACE = re.compile(r"\s\s")
+# Latin letters with one white space before them at most, then sentence marks: two pre-tokens.
+_PLAIN = re.compile(r"( ?[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u017F]+)([.,;:!?]*)")
+# The byte-level alphabet: printable Latin-1 characters stand for their own byte, the others follow from 256 on.
+_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_ALPHABET = {b: b for b in _PRINTABLE} | {
+    b: 256 + n for n, b in enumerate(b for b in range(256) if b not in _PRINTABLE)
+}
 
 
-class WordIds(dict):
-    """Token ids of words with the white space before them, as little-endian unsigned 32-bit bytes.
+class Remembered(dict):
+    """Results of a function by argument, computed at first use."""
+
+    def __init__(self, find: Callable[[str], bytes]):
+        self.find = find
+
+    def __missing__(self, key: str) -> bytes:
+        self[key] = found = self.find(key)
+        return found
+
+
+class WordIds:
+    """Token ids of texts, as little-endian unsigned 32-bit bytes.
 
     A byte-level BPE never merges across the start of white space, so a text's ids are those of its
-    words in turn; each distinct word goes through the tokenizer once.
+    words in turn, each with the white space before it; a distinct word is tokenized once.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        self[word] = found = np.array(ids, "<u4").tobytes()
-        return found
+        self.exact: dict[str, bytes] = Remembered(self.ids)
+        self.spaced: dict[str, bytes] = Remembered(lambda w: self.ids(w if w[:1] == "\n" else " " + w))
+
+    def ids(self, text: str) -> bytes:
+        if plain := _PLAIN.fullmatch(text):
+            model = self.tokenizer.model
+            parts = [p.encode().decode("latin-1").translate(_ALPHABET) for p in plain.groups() if p]
+            ids = [token.id for part in parts for token in model.tokenize(part)]
+        else:
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return np.array(ids, "<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
-        if len(self) > CACHE:
-            self.clear()
+        for known in (self.exact, self.spaced):
+            if len(known) > CACHE:
+                known.clear()
         if END_OF_TEXT in text:
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+            return self.ids(text)
         if _WIDE_SPACE.search(text):
-            words = _WORDS.findall(text)
-        else:
-            first, *rest = text.split(" ")
-            words = [first, *[" " + w for w in rest]]
-        return b"".join(map(self.__getitem__, words))
+            return b"".join([self.exact[w] for w in _WORDS.findall(text)])
+        first, *rest = text.replace("\n", " \n").split(" ")
+        return self.ids(first) + b"".join([self.spaced[w] for w in rest])
 
 
 _word_ids: dict[str, WordIds] = {}
