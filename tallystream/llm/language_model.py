@@ -18,8 +18,7 @@ ORDER = 3  # words of the longest n-grams
 COMMON_WORD = 1e-6  # share of all tokens from which a word can be part of n-grams; so at most a million words are
 COMMON_N_GRAM = 1e-5  # the same for n-grams: at most 100,000 of each length
 DISCOUNT = 0.75
-SPAN = 2_000_000  # tokens whose n-grams are counted at a time
-RARE = "word long, n long, weight double"
+SPAN = 2_000_000  # tokens whose n-grams are counted together: at least about so many, at most twice as many
 
 
 class WordHashes(dict):
@@ -61,16 +60,17 @@ def _count_n_grams(batches: Iterator[pa.RecordBatch], common: np.ndarray) -> Ite
             kept = n >= COMMON_N_GRAM / 4 * len(ids)
             yield pa.record_batch([pa.array(found[kept]), pa.array(n[kept]), pa.array(np.full(kept.sum(), size))], ["code", "n", "size"])
 
-    waiting: list[int] = []
+    waiting, size = [], 0
     for batch in batches:
         for text in utf8(batch.column(0)):
-            waiting += [number.get(t, 0) for t in hashes.tokens(text)]
-            waiting += [0]  # n-grams never span two texts
-            if len(waiting) > SPAN:
-                yield from counted(np.array(waiting, np.int64))
-                waiting = []
+            # The 0 keeps n-grams from spanning two texts.
+            waiting.append(np.array([number.get(t, 0) for t in hashes.tokens(text)] + [0], np.int64))
+            size += len(waiting[-1])
+            if size > 2 * SPAN:
+                yield from counted(np.concatenate(waiting))
+                waiting, size = [], 0
     if waiting:
-        yield from counted(np.array(waiting, np.int64))
+        yield from counted(np.concatenate(waiting))
 
 
 @dataclass
@@ -197,8 +197,9 @@ def score(docs: DataFrame, training: DataFrame) -> DataFrame:
     common = {r["word"]: r["n"] for r in counts.filter(F.col("n") >= max(1, COMMON_WORD * tokens)).collect()}
     numbered = np.array(sorted(common), np.int64)
     sent = spark.sparkContext.broadcast(numbered)
+    # In spans of a few tokens every n-gram would have a notable share, so small files are read together.
     frequent = (
-        texts.mapInArrow(lambda b: _count_n_grams(b, sent.value), "code long, n long, size long")
+        texts.coalesce(tokens // SPAN + 1).mapInArrow(lambda b: _count_n_grams(b, sent.value), "code long, n long, size long")
         .groupBy("size", "code").agg(F.sum("n").alias("n")).filter(F.col("n") >= max(2, COMMON_N_GRAM * tokens))
     )
     n_grams = {
