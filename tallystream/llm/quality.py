@@ -8,10 +8,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystream.llm.text import Adagrad, TrainingWords, WordVectors, fold, labelled_sample, utf8
+from tallystream.llm.text import Adagrad, TrainingWords, WordVectors, fold, labelled_sample, sums_by, utf8
 
 N_GRAMS = (2, 4)
-DIMENSIONS, EPOCHS, BATCH = 16, 8, 32
+DIMENSIONS, EPOCHS, BATCH = 16, 3, 32
 CHUNK = 200_000  # words averaged at a time
 AGAIN = b"\x00again"  # stands for a word that repeats the one before it
 
@@ -43,7 +43,7 @@ def train(sample: list[tuple[str, int]], seed: int = 1) -> Embeddings | float:
     if len(set(labels.tolist())) < 2:
         return float(labels.mean()) if len(labels) else 0.5
     rng = np.random.default_rng(seed)
-    words = TrainingWords([words_of(row[0].encode()) for row in sample], N_GRAMS)
+    words = TrainingWords((words_of(row[0].encode()) for row in sample), N_GRAMS)
     model = Embeddings(
         words.features, rng.normal(0, 0.1, (len(words.features) + 1, DIMENSIONS)).astype(np.float32),
         rng.normal(0, 0.1, (DIMENSIONS, 2)).astype(np.float32), np.zeros(2, np.float32),
@@ -64,9 +64,7 @@ def train(sample: list[tuple[str, int]], seed: int = 1) -> Embeddings | float:
             back = np.repeat(error @ model.out.T, sizes, axis=0) * share[:, None]
             flat, _ = words.spread(used)
             each = words.sizes[used]
-            touched, which = np.unique(flat, return_inverse=True)
-            total = np.zeros((len(touched), DIMENSIONS), np.float32)
-            np.add.at(total, which, np.repeat((back / each[:, None]).astype(np.float32), each, axis=0))
+            touched, total = sums_by(flat, np.repeat((back / each[:, None]).astype(np.float32), each, axis=0))
             total[touched == 0] = 0
             steps.step("out", model.out, (means.T @ error).astype(np.float32))
             steps.step("bias", model.bias, error.sum(axis=0).astype(np.float32))

@@ -1,6 +1,8 @@
 """Word splitting, learned-label samples and hashed word features shared by the text operators."""
 
 import zlib
+from array import array
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -121,27 +123,32 @@ class TrainingWords:
     stands for "none of them" and keeps the zero vector.
     """
 
-    def __init__(self, docs: list[list[bytes]], n_grams: tuple[int, int], least: int = 3):
+    def __init__(self, docs: Iterable[list[bytes]], n_grams: tuple[int, int], least: int = 3):
         self.n_grams = n_grams
         index: dict[bytes, int] = {}
-        self.docs = [np.fromiter((index.setdefault(w, len(index)) for w in d), np.int64, len(d)) for d in docs]
-        met = np.zeros(len(index) + 1, np.int64)
+        self.docs = [np.fromiter((index.setdefault(w, len(index)) for w in d), np.int32, len(d)) for d in docs]
+        met = np.zeros(len(index) + 1, np.int32)
         for doc in self.docs:
             met[np.unique(doc)] += 1
-        hashes = [word_features(w, n_grams) for w in index]
-        owner = np.repeat(np.arange(len(hashes)), [len(h) for h in hashes])
-        flat = np.fromiter((h for own in hashes for h in own), np.int64, len(owner))
-        distinct, place = np.unique(flat, return_inverse=True)
-        kept = np.flatnonzero(np.bincount(place, met[owner], len(distinct)) >= least) if len(flat) else []
-        number = np.zeros(len(distinct), np.int64)
+        hashes, sizes = array("I"), array("I")  # compact: a sample has millions of features
+        for word in index:
+            before = len(hashes)
+            hashes.extend(word_features(word, n_grams))
+            sizes.append(len(hashes) - before)
+        del index
+        owner = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+        distinct, place = np.unique(np.frombuffer(hashes, np.uint32), return_inverse=True)
+        place = place.astype(np.int32)
+        kept = np.flatnonzero(np.bincount(place, met[owner], len(distinct)) >= least)
+        number = np.zeros(len(distinct), np.int32)
         number[kept] = np.arange(1, len(kept) + 1)
         self.features = dict(zip(distinct[kept].tolist(), range(1, len(kept) + 1)))
         known = number[place] > 0
         rows, owner = number[place][known], owner[known]
-        none = np.setdiff1d(np.arange(len(hashes)), owner)
-        order = np.argsort(np.concatenate([owner, none]), kind="stable")
-        self.flat = np.concatenate([rows, np.zeros(len(none), np.int64)])[order]
-        self.sizes = np.bincount(np.concatenate([owner, none]), minlength=len(hashes))
+        none = np.setdiff1d(np.arange(len(sizes), dtype=np.int32), owner)
+        owner = np.concatenate([owner, none])
+        self.flat = np.concatenate([rows, np.zeros(len(none), np.int32)])[np.argsort(owner, kind="stable")]
+        self.sizes = np.bincount(owner, minlength=len(sizes))
         self.starts = np.cumsum(self.sizes) - self.sizes
 
     def spread(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -155,6 +162,14 @@ class TrainingWords:
         return np.add.reduceat(table[rows], begins) / self.sizes[words][:, None]
 
 
+def sums_by(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and the sum of the value rows of each."""
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    return keys[first], np.add.reduceat(values[order], first)
+
+
 class Adagrad:
     """Gradient steps with a rate per parameter that shrinks with the gradients it has seen."""
 
