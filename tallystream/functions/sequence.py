@@ -9,20 +9,28 @@ by the number of rows in the buckets before it. Only the per-bucket counts
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def bucket_width(df: DataFrame, key: str, rows_per_bucket: int) -> int:
-    """Width of ``key`` ranges holding about ``rows_per_bucket`` rows each."""
-    stats = df.agg(F.min(key).alias("lo"), F.max(key).alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    if stats is None or stats["n"] == 0 or stats["lo"] is None:
-        return 1
-    span = int(stats["hi"]) - int(stats["lo"]) + 1
-    buckets = max(1, -(-int(stats["n"]) // rows_per_bucket))
-    return max(1, -(-span // buckets))
+def even_buckets(df: DataFrame, key: str, rows_per_bucket: int, out: str) -> DataFrame:
+    """``df`` with ``out``, the number of the row's range of ``key``; ranges hold about ``rows_per_bucket`` rows.
+
+    The ranges are cut at quantiles of the key, so gaps and outlying keys do
+    not put most rows into one range. There are always at least two; rows
+    with equal keys share a range.
+    """
+    buckets = max(2, -(-df.count() // rows_per_bucket))
+    steps = [n / buckets for n in range(1, buckets)]
+    cuts = df.agg(F.percentile_approx(key, steps, max(10_000, 20 * buckets))).first()[0] or [0]
+    splits = [-math.inf, *sorted({float(c) for c in cuts}), math.inf]
+    found = Bucketizer(splits=splits, inputCol="_key", outputCol="_found", handleInvalid="keep").transform(
+        df.withColumn("_key", F.col(key).cast("double")))
+    return found.withColumn(out, F.col("_found").cast("long")).drop("_key", "_found")
 
 
 def number_rows(

@@ -10,7 +10,7 @@ changes are cut into ranges of ``change_id`` ("chunks"); each chunk is
 summarised per account (last value set per field, number of changes); a
 small window over the chunk summaries of an account carries the values in
 force at each chunk's start; and the per-row scan then runs inside
-(account, chunk) groups, whose size is bounded by the chunk width. An
+(account, chunk) groups, whose size is bounded by the rows of a chunk. An
 account holding a third of all updates is spread over every chunk.
 """
 
@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallystream.functions.sequence import number_rows
+from tallystream.functions.sequence import even_buckets, number_rows
 from tallystream.sources.tables import stage
 
 FIELDS = ("name", "email", "role")
@@ -56,24 +56,15 @@ def replay(accounts: DataFrame, changes: DataFrame, chunk_width: int | None = No
     the carried-in values and the per-row scan all reuse that partitioning.
     Changes of unknown accounts find no starting row and drop out at the join.
     """
-    origin, single = 0, False
     if chunk_width is None:
-        stats = changes.agg(F.min("change_id"), F.max("change_id"), F.count(F.lit(1))).first()
-        lo, hi, n = (stats[0] or 0), (stats[1] or 0), stats[2]
-        chunks = max(1, -(-n // CHUNK_ROWS))
-        origin, chunk_width, single = lo, max(1, -(-(hi - lo + 1) // chunks)), chunks == 1
+        ranged = even_buckets(changes, "change_id", CHUNK_ROWS, "chunk")
+    else:
+        ranged = changes.withColumn("chunk", F.floor(F.col("change_id") / F.lit(chunk_width)).cast("long"))
     # Delivered copies of a change are identical rows, so a plain distinct
     # (a hash aggregate inside the partitions just made) removes them.
-    chunk = F.floor((F.col("change_id") - F.lit(origin)) / F.lit(chunk_width)).cast("long")
-    ch = changes.withColumn("chunk", chunk).repartition("user_id", "chunk").distinct()
+    ch = ranged.repartition("user_id", "chunk").distinct()
     for f in FIELDS:
         ch = ch.withColumn(f"_s_{f}", _set_value(f))
-    if single:
-        # One range holds every change: the values carried into it are the starting rows.
-        carry = accounts.select(F.col("id").alias("user_id"), F.lit(0).cast("long").alias("chunk"),
-                                F.lit(0).cast("long").alias("_before"),
-                                *[F.struct(F.col(f).alias("v")).alias(f"_c_{f}") for f in FIELDS])
-        return _scan(ch, carry)
 
     # Values set last inside each (account, chunk), and the chunk's size.
     summary = ch.groupBy("user_id", "chunk").agg(

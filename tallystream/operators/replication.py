@@ -60,12 +60,17 @@ def message_decode(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
     each field's type is looked up once, in successive projections.
     """
     lineage = ["partition", "offset", *keep]
-    text = F.col("value").cast("string")
-    parsed = messages.select(*lineage, F.when(F.is_valid_utf8(F.col("value")), F.try_parse_json(text)).alias("_v"))
+    # The parser stops after the first value. As the first of two elements, with a hash of the
+    # message as the second, a value followed by other text no longer parses to these two.
+    mark = F.xxhash64("value").cast("string")
+    text = F.concat(F.lit("["), F.col("value").cast("string"), F.lit(',"'), mark, F.lit('"]'))
+    parsed = messages.select(
+        *lineage, F.when(F.is_valid_utf8(F.col("value")), F.try_parse_json(text)).alias("_v"), mark.alias("_mark"))
+    alone = (F.startswith(F.schema_of_variant(F.try_variant_get("_v", "$[0]", "variant")), F.lit("OBJECT"))
+             & (F.try_variant_get("_v", "$[1]", "string") == F.col("_mark")))
     fields = parsed.select(
-        *lineage,
-        F.coalesce(F.startswith(F.schema_of_variant("_v"), F.lit("OBJECT")), F.lit(False)).alias("well_formed"),
-        *[F.try_variant_get("_v", f"$.{k}", "variant").alias(f"_{k}") for k in ("id", "user", "event", "timestamp")])
+        *lineage, F.coalesce(alone, F.lit(False)).alias("well_formed"),
+        *[F.try_variant_get("_v", f"$[0].{k}", "variant").alias(f"_{k}") for k in ("id", "user", "event", "timestamp")])
     typed = fields.select(
         *lineage, "well_formed", *[f"_{k}" for k in ("id", "user", "event", "timestamp")],
         *[F.schema_of_variant(f"_{k}").alias(f"_t_{k}") for k in ("id", "user", "event", "timestamp")])

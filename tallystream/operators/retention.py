@@ -79,34 +79,34 @@ BLOCK = 32  # days per activity bit mask
 def retention_curve(events: DataFrame, as_of: str, max_offset: int = 30) -> DataFrame:
     """Retention for every (day, offset k in 1..max_offset) with day + k <= as_of's date.
 
-    Each user's activity is packed into 64-bit words: the word of 32-day
-    block b holds the user's days of block b in its low half and of block
-    b + 1 in its high half, so every active day sees the following 31+ days
-    in one word. Each event contributes one bit to two words; a grouped
-    ``bit_or`` builds them in one pass, and per-offset counts are sums of
-    single bits per day. No join and no per-offset pass are needed.
+    Each user's activity is packed into words of 32 days. Each event is
+    offered to its own block of days and to the earlier blocks that look as
+    far ahead, as bit d of the j-th word; a grouped ``bit_or`` per word builds
+    them in one pass, and per-offset counts are sums of single bits per day.
+    No join and no per-offset pass are needed.
     """
-    if not 1 <= max_offset <= BLOCK - 1:
-        raise ValueError(f"max_offset must lie in 1..{BLOCK - 1}")
+    if max_offset < 1:
+        raise ValueError("max_offset must be at least 1")
     idx = F.datediff(event_day(), F.lit("1970-01-01"))
     block = F.floor(idx / BLOCK).cast("long")
-    bit = F.pmod(idx, F.lit(BLOCK))
-    one = F.lit(1).cast("long")
-    offered = events.select("user_id", F.explode(F.array(
-        F.struct(block.alias("block"), F.call_function("shiftleft", one, bit).alias("m")),
-        F.struct((block - 1).alias("block"), F.call_function("shiftleft", one, bit + BLOCK).alias("m")))).alias("o"))
-    words = offered.select("user_id", "o.block", "o.m").groupBy("user_id", "block").agg(F.bit_or("m").alias("w"))
-    low = F.col("w").bitwiseAND(F.lit((1 << BLOCK) - 1))
-    active = words.where(low != 0).select(
-        "block", "w",
-        F.explode(F.filter(F.sequence(F.lit(0), F.lit(BLOCK - 1)),
-                           lambda r: F.call_function("shiftright", F.col("w"), r).bitwiseAND(F.lit(1)) == 1)).alias("r"))
-    ahead = F.call_function("shiftrightunsigned", F.col("w"), F.col("r") + 1).bitwiseAND(
-        F.lit((1 << max_offset) - 1))
-    days = active.select(F.date_add(F.lit("1970-01-01").cast("date"), (F.col("block") * BLOCK + F.col("r")).cast("int"))
-                         .alias("day_0"), ahead.alias("ahead"))
-    sums = [F.sum(F.shiftright("ahead", k - 1).bitwiseAND(F.lit(1))).alias(f"r{k}") for k in range(1, max_offset + 1)]
-    per_day = days.groupBy("day_0").agg(F.count(F.lit(1)).alias("cohort_users"), *sums)
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(idx, F.lit(BLOCK)))
+    ahead = range(-(-max_offset // BLOCK) + 1)  # a day late in its block reads one word more
+    offered = events.select("user_id", F.explode(F.array(*[
+        F.struct((block - j).alias("block"), F.lit(j).alias("j"), mask.alias("m")) for j in ahead])).alias("o"))
+    words = offered.select("user_id", "o.*").groupBy("user_id", "block").agg(
+        *[F.bit_or(F.when(F.col("j") == j, F.col("m")).otherwise(F.lit(0).cast("long"))).alias(f"w{j}") for j in ahead])
+
+    def active(place: F.Column) -> F.Column:
+        """1 if the user was active ``place`` days after the block's start, else 0."""
+        word = F.element_at(F.array(*[F.col(f"w{j}") for j in ahead]), (F.floor(place / BLOCK) + 1).cast("int"))
+        return F.call_function("shiftright", word, F.pmod(place, F.lit(BLOCK))).bitwiseAND(F.lit(1))
+
+    days = words.where(F.col("w0") != 0).select(
+        "*", F.explode(F.filter(F.sequence(F.lit(0), F.lit(BLOCK - 1)), lambda r: active(r) == 1)).alias("r"))
+    per_day = days.groupBy(
+        F.date_add(F.lit("1970-01-01").cast("date"), (F.col("block") * BLOCK + F.col("r")).cast("int")).alias("day_0")
+    ).agg(F.count(F.lit(1)).alias("cohort_users"),
+          *[F.sum(active(F.col("r") + k)).alias(f"r{k}") for k in range(1, max_offset + 1)])
     returned = F.array(*[F.col(f"r{k}") for k in range(1, max_offset + 1)])
     last = F.to_date(F.to_timestamp(F.lit(as_of)))
     curve = per_day.select("day_0", "cohort_users", F.posexplode(returned).alias("pos", "returned_users"))

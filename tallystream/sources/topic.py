@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystream import schemas
-from tallystream.functions.sequence import bucket_width, number_rows
+from tallystream.functions.sequence import even_buckets, number_rows
 from tallystream.sources.tables import read_table
 
 # Rows per id range when numbering new offsets.
@@ -51,9 +51,8 @@ def assign_offsets(topic: DataFrame, values: DataFrame, partitions: int) -> Data
     """
     last = topic.groupBy("partition").agg(F.max("offset").alias("_last"))
     placed = values.withColumn("partition", F.pmod(F.xxhash64("id"), F.lit(partitions)).cast("int"))
-    width = bucket_width(placed, "id", OFFSET_BUCKET_ROWS)
-    numbered = number_rows(placed, F.floor(F.col("id") / F.lit(width)), [F.col("id")], out="_n",
-                           groups=["partition"])
+    ranged = even_buckets(placed, "id", OFFSET_BUCKET_ROWS, "_range")
+    numbered = number_rows(ranged, F.col("_range"), [F.col("id")], out="_n", groups=["partition"])
     return (numbered.join(last, "partition", "left")
             .select("partition", (F.coalesce("_last", F.lit(-1)) + F.col("_n")).alias("offset"),
                     F.col("value").cast("binary").alias("value"),
