@@ -29,19 +29,22 @@ def piece_costs(path: str) -> dict[str, float]:
     return {vocabulary.id_to_piece(n): math.log(rank) + norm for rank, n in enumerate(pieces, 1)}
 
 
-class TrieCounter(dict):
+class TrieCounter:
     """Tokens of the cheapest segmentation of each word; equal costs take the fewer tokens.
 
     Words are inserted in sorted order, so the path to the last word is the part of the trie that
     the next one shares: its forward scores stay, and only new characters are worked out. The count
-    at a word's last character is kept as the word's result.
+    at a word's last character is kept in ``known`` as the word's result.
     """
 
     def __init__(self, costs: dict[str, float]):
+        self.known: dict[bytes, int] = {}
         self.costs, self.longest = costs, max(map(len, costs))
         self.spelled = max(costs.values()) + BYTE_PENALTY
 
     def insert(self, words: set[bytes]) -> None:
+        """Count every word not known yet."""
+        words = words.difference(self.known)  # against a plain dict this only looks the words up
         costs, longest, spelled = self.costs, self.longest, self.spelled
         last, best = "", [(0.0, 0)]  # by characters of the path: cost and tokens so far
         for word, text in sorted((w, SPACE + w.decode("utf-8", "replace")) for w in words):
@@ -57,12 +60,11 @@ class TrieCounter(dict):
                         cost, tokens = best[start]
                         found = min(found, (cost + piece, tokens + 1))
                 best.append(found)
-            self[word], last = best[-1][1], text
+            self.known[word], last = best[-1][1], text
 
     def total(self, words: list[bytes]) -> int:
-        if new := set(words).difference(self):
-            self.insert(new)
-        return sum(map(self.__getitem__, words))
+        """Tokens of words inserted before."""
+        return sum(map(self.known.__getitem__, words))
 
 
 def count_tokens(docs: DataFrame, vocabulary_path: str) -> DataFrame:
@@ -79,10 +81,10 @@ def count_tokens(docs: DataFrame, vocabulary_path: str) -> DataFrame:
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         counter = TrieCounter(piece_costs(vocabulary_path))
         for texts in batches:
-            if len(counter) > CACHE:
-                counter.clear()
+            if len(counter.known) > CACHE:
+                counter.known.clear()
             split = [(text or b"").split() for text in utf8(texts)]
-            counter.insert(set().union(*split).difference(counter))
+            counter.insert(set().union(*split))
             yield pa.StructArray.from_arrays(
                 [pa.array(map(len, split), pa.int64()), pa.array(map(counter.total, split), pa.int64())],
                 ["n_pre_tokens", "n_tokens"],
