@@ -124,10 +124,11 @@ def earliest_per_id(accepted: DataFrame) -> DataFrame:
     """
     order = F.struct("sent_at", "partition", "offset")
     return (accepted.groupBy("id")
-            .agg(F.min_by(F.struct("user", "event", "event_time", "partition", "offset"), order).alias("m"))
+            .agg(F.min_by(F.struct("user", "event", "event_time", "partition", "offset", "sent_at"), order).alias("m"))
             .select("id", F.col("m.user").alias("username"), F.col("m.event").alias("event_type"),
                     F.col("m.event_time").alias("event_time"),
-                    F.col("m.offset").alias("kafka_offset"), F.col("m.partition").alias("kafka_partition")))
+                    F.col("m.offset").alias("kafka_offset"), F.col("m.partition").alias("kafka_partition"),
+                    F.col("m.sent_at").alias("sent_at")))
 
 
 def redelivery_report(messages: DataFrame) -> DataFrame:

@@ -96,7 +96,6 @@ def _seed_topic(spark: SparkSession, tables_dir: str, location: str) -> None:
 @job
 def run_outbox_relay(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_dir(spark, "relay")
-    _seed_topic(spark, tables_dir, f"{out}/topic")
     decoded, _ = relay(spark, load(spark, tables_dir, "login_outbox"), f"{out}/topic", f"{out}/outbox/v1")
     return decoded
 
@@ -104,7 +103,6 @@ def run_outbox_relay(spark: SparkSession, tables_dir: str) -> DataFrame:
 @job
 def run_outbox_mark_sent(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_dir(spark, "mark-sent")
-    _seed_topic(spark, tables_dir, f"{out}/topic")
     relay(spark, load(spark, tables_dir, "login_outbox"), f"{out}/topic", f"{out}/outbox/v1")
     return read_table(spark, f"{out}/outbox/v1", schemas.LOGIN_OUTBOX)
 
@@ -151,8 +149,10 @@ def run_replica_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_dir(spark, "fanout")
     consume_append(spark, _topic_glob(tables_dir), f"{out}/append")
     consume_keyed(spark, _topic_glob(tables_dir), load(spark, tables_dir, "login_replica"), f"{out}/keyed")
-    return (replicas.per_partition_report(spark, "append", f"{out}/append/metrics")
-            .unionByName(replicas.per_partition_report(spark, "keyed", f"{out}/keyed/metrics")))
+    appended = replicas.read_metrics(spark, f"{out}/append/metrics")
+    keyed = replicas.read_keyed_metrics(spark, f"{out}/keyed/metrics", f"{out}/keyed/replica")
+    return (replicas.per_partition_report("append", appended)
+            .unionByName(replicas.per_partition_report("keyed", keyed)))
 
 
 @job

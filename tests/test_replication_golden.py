@@ -142,3 +142,27 @@ def test_whole_run_twice_changes_nothing(spark, sf_dir):
     assert first == second
     ids = [r[0] for r in first]
     assert len(ids) == len(set(ids))
+
+
+def test_keyed_replica_does_not_depend_on_batches(spark):
+    """A partition that lags delivers the earlier message of an id in a later batch."""
+    def message(partition, offset, id_, user, second):
+        value = f'{{"id": {id_}, "user": "{user}", "event": "login", "timestamp": 1704110400.5}}'
+        return partition, offset, bytearray(value.encode()), datetime(2024, 1, 1, 12, 0, second)
+
+    messages = [message(0, 0, 1, "late", 9), message(0, 1, 2**31 - 1, "only", 9), message(1, 0, 1, "early", 1),
+                message(0, 2, 1, "last", 20), message(1, 1, 7, "held again", 2)]
+    base = spark.createDataFrame([(7, "held", "login", None, None, 0, 0)], schemas.LOGIN_REPLICA)
+    for batches in ([messages], [messages[:2], messages[2:]], [[m] for m in messages], [[m] for m in messages[::-1]]):
+        out = run_dir(spark, "test-lag")
+        paths = f"{out}/replica", f"{out}/quarantine", f"{out}/metrics"
+        batch = replicas.keyed_batch(spark, base, *paths)
+        for number, rows in enumerate(batches):
+            for _ in range(2):  # every batch is replayed once
+                batch(spark.createDataFrame(rows, schemas.TOPIC_MESSAGES), number)
+        found = replicas.read_keyed_replica(spark, base, paths[0]).select("id", "username", "kafka_partition")
+        assert sorted(rows_of(found)) == [(1, "early", 1), (7, "held", 0), (2**31 - 1, "only", 0)]
+        metrics = replicas.read_keyed_metrics(spark, paths[2], paths[0])
+        report = rows_of(replicas.per_partition_report("keyed", metrics).orderBy("partition"))
+        assert report == [("keyed", 0, 3, 2, 1), ("keyed", 1, 2, 1, 1)]
+        assert tuple(metrics.agg(F.sum("stored"), F.sum("duplicates")).first()) == (2, 3)
