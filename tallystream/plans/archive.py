@@ -10,7 +10,8 @@ from tallystream import schemas
 from tallystream.operators import archive
 from tallystream.session import job, run_dir
 from tallystream.sources.documents import read_documents
-from tallystream.sources.tables import load, read_table, table_path
+from tallystream.sources.files import write_file
+from tallystream.sources.tables import load, read_table, stage, table_path
 
 # Moment of the archiving run over the bundled tables.
 ARCHIVE_AS_OF = "2024-02-08 00:00:00"
@@ -61,13 +62,14 @@ def archive_dormant(spark: SparkSession, docs: DataFrame, archive_path: str, rep
     The report lists every dormant user, archived now or before; a rerun
     appends nothing and rewrites the same report.
     """
-    dormant = archive.dormant_users(archive.user_activity_summary(docs), as_of, MIN_AGE_DAYS, IDLE_DAYS)
+    dormant = stage(archive.dormant_users(archive.user_activity_summary(docs), as_of, MIN_AGE_DAYS, IDLE_DAYS),
+                    "dormant")
     stored = read_table(spark, archive_path, schemas.USER_ARCHIVE)
     archive.archive_copy(stored, dormant).write.mode("append").parquet(archive_path)
     report = archive.archive_report(dormant, as_of)
-    day = as_of[:10]
-    report.coalesce(1).write.mode("overwrite").option("encoding", "UTF-8").json(f"{reports_dir}/{day}.json")
-    return spark.read.schema(report.schema).json(f"{reports_dir}/{day}.json")
+    path = f"{reports_dir}/{as_of[:10]}.json"
+    write_file(report.coalesce(1), path, "json", {"encoding": "UTF-8"})
+    return spark.read.schema(report.schema).json(path)
 
 
 @job

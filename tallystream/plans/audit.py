@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from tallystream import schemas
 from tallystream.operators import audit
 from tallystream.session import job, run_dir
+from tallystream.sources.files import drop_staging, move_part, staging_folder, write_file
 from tallystream.sources.tables import create_table, load, month_key, read_table, with_defaults
 
 # Moment of the nightly export run over the bundled tables (exports the day before).
@@ -158,14 +159,14 @@ def day_export_rows(accounts: DataFrame, changes: DataFrame, audit_rows: DataFra
     return audit.with_user_names(day, names)
 
 
-def write_export(rows: DataFrame, folder: str) -> None:
+def write_export(rows: DataFrame, path: str) -> None:
     """Write one CSV file ordered by changed_at, id, with a header (header only for no rows).
 
     The day's rows are brought into one task after the parallel work, which
     the single output file requires.
     """
-    (rows.select(*EXPORT_COLUMNS).repartition(1).sortWithinPartitions("changed_at", "id")
-     .write.mode("overwrite").options(**CSV_OPTIONS).csv(folder))
+    write_file(rows.select(*EXPORT_COLUMNS).repartition(1).sortWithinPartitions("changed_at", "id"), path, "csv",
+               CSV_OPTIONS)
 
 
 def ledger_entries(spark: SparkSession, ledger: DataFrame, entries: DataFrame) -> DataFrame:
@@ -186,13 +187,13 @@ def export_day(spark: SparkSession, accounts: DataFrame, changes: DataFrame, aud
     """
     rows = day_export_rows(accounts, changes, audit_rows, as_of)
     name = spark.range(1).select(export_file_name(F.date_sub(F.to_date(F.to_timestamp(F.lit(as_of))), 1))).first()[0]
-    folder = f"{exports_dir}/file={name}"
+    path = f"{exports_dir}/{name}"
     staging = f"{ledger_out}.rows"
     rows.write.parquet(staging)
     rows = spark.read.parquet(staging)
-    write_export(rows, folder)
+    write_export(rows, path)
     count = rows.count()
-    entry = spark.createDataFrame([(folder, count, 1)], "file_path string, rows_exported long, _order int")
+    entry = spark.createDataFrame([(path, count, 1)], "file_path string, rows_exported long, _order int")
     ledger.unionByName(ledger_entries(spark, ledger, entry)).write.parquet(ledger_out)
     return rows.orderBy("changed_at", "id")
 
@@ -222,9 +223,10 @@ def export_range(spark: SparkSession, accounts: DataFrame, changes: DataFrame, a
                  ledger: DataFrame, exports_dir: str, ledger_out: str, first_day: str, last_day: str) -> DataFrame:
     """Export every day of [first_day, last_day], one file and one ledger row per day.
 
-    All non-empty days are written by one job, one file per day folder
-    (replacing that day's earlier file); days without rows get a
-    header-only file. Names are those in force at the end of each day.
+    All non-empty days are written by one job, one file per day, each
+    then renamed to its final name (replacing that day's earlier file);
+    days without rows get a header-only file. Names are those in force at
+    the end of each day.
     """
     rows = audit_rows.withColumn("day", F.to_date("changed_at"))
     rows = rows.where(F.col("day").between(F.to_date(F.lit(first_day)), F.to_date(F.lit(last_day))))
@@ -237,21 +239,24 @@ def export_range(spark: SparkSession, accounts: DataFrame, changes: DataFrame, a
     (rows.join(names, ["user_id", "day"], "left").withColumn("file", export_file_name(F.col("day")))
      .write.parquet(staging))
     named = spark.read.parquet(staging)
+    parts = staging_folder(f"{exports_dir}/days")
     (named.select(*EXPORT_COLUMNS, "file").repartition("file").sortWithinPartitions("file", "changed_at", "id")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file")
-     .options(**CSV_OPTIONS).csv(exports_dir))
+     .write.partitionBy("file").options(**CSV_OPTIONS).csv(parts))
     days = spark.range(1).select(
         F.explode(F.sequence(F.to_date(F.lit(first_day)), F.to_date(F.lit(last_day)))).alias("export_day"))
     counts = named.groupBy(F.col("day").alias("export_day")).agg(F.count(F.lit(1)).alias("rows_exported"))
     per_day = (days.join(counts, "export_day", "left")
                .select("export_day", F.coalesce("rows_exported", F.lit(0)).cast("long").alias("rows_exported"),
-                       F.concat(F.lit(f"{exports_dir}/file="), export_file_name(F.col("export_day"))).alias("file_path"))
+                       F.concat(F.lit(f"{exports_dir}/"), export_file_name(F.col("export_day"))).alias("file_path"))
                .orderBy("export_day"))
     per_day_rows = per_day.collect()  # one row per day of the requested range
     empty = spark.createDataFrame([], T.StructType([f for f in named.schema.fields if f.name in EXPORT_COLUMNS]))
     for r in per_day_rows:
         if r["rows_exported"] == 0:
             write_export(empty.select(*EXPORT_COLUMNS), r["file_path"])
+        else:
+            move_part(spark, f"{parts}/file={r['file_path'].rsplit('/', 1)[1]}", r["file_path"])
+    drop_staging(spark, parts)
     entries = per_day.withColumn("_order", F.datediff("export_day", F.lit("1970-01-01")))
     ledger.unionByName(ledger_entries(spark, ledger, entries)).write.parquet(ledger_out)
     return per_day.select("export_day", "rows_exported")

@@ -70,9 +70,9 @@ def active_users_batch(spark: SparkSession, pairs_path: str, counts_path: str):
     def batch(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
         pairs = active_pairs(df)
-        days = pairs.select("date").distinct()
-        earlier = (read_batches(spark, pairs_path, PAIR_COLUMNS, _DATE).where(F.col("batch_id") < batch_id)
-                   .join(days, "date", "left_semi"))
+        days = [r[0] for r in pairs.select("date").distinct().collect()]  # the days of one batch
+        earlier = (read_batches(spark, pairs_path, PAIR_COLUMNS, _DATE)
+                   .where(F.col("date").isin(days) & (F.col("batch_id") < batch_id)))
         fresh = pairs.join(earlier.select("date", "user_id"), ["date", "user_id"], "left_anti")
         write_batch(fresh.select("user_id", "date"), pairs_path, batch_id, ["date"])
         stored = read_batches(spark, pairs_path, PAIR_COLUMNS, _DATE).where(F.col("batch_id") == batch_id)

@@ -79,7 +79,7 @@ def test_archive_job_is_idempotent(spark):
     assert first == second == [("2024-02-08", 10, tuple(range(123, 133)))]
     assert sorted(rows_of(spark.read.parquet(f"{out}/archive"))) == stored
     assert len(stored) == 10 and (123, datetime(2024, 1, 1), datetime(2023, 1, 1)) in stored
-    with open(next(p for p in __import__("glob").glob(f"{out}/reports/2024-02-08.json/*.json")), encoding="utf-8") as fh:
+    with open(f"{out}/reports/2024-02-08.json", encoding="utf-8") as fh:
         assert fh.read().strip().startswith('{"date":"2024-02-08","archived_users_count":10')
 
 

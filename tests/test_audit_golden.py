@@ -1,8 +1,8 @@
 """Change audit on the published seed, edge cases and the CSV export format."""
 
 import csv
-import glob
 import io
+import os
 from datetime import datetime
 
 from pyspark.sql import functions as F
@@ -128,10 +128,8 @@ def test_rerun_adds_no_audit_rows(spark):
     assert rows_of(table.orderBy("id").select("id", "change_id"))[-1] == (7, 5)
 
 
-def read_export(folder):
-    files = glob.glob(f"{folder}/*.csv")
-    assert len(files) == 1
-    with open(files[0], encoding="utf-8", newline="") as fh:
+def read_export(path):
+    with open(path, encoding="utf-8", newline="") as fh:
         return fh.read()
 
 
@@ -143,7 +141,7 @@ def test_export_matches_saved_format(spark):
     rows = audit_jobs.export_day(spark, accounts, changes, logged, ledger, f"{out}/exports", f"{out}/history",
                                  "2025-10-26 21:00:00")
     assert rows.count() == 6
-    text = read_export(f"{out}/exports/file=users_audit_export_20251025.csv")
+    text = read_export(f"{out}/exports/users_audit_export_20251025.csv")
     lines = text.splitlines()
     assert lines[0] == "id,user_id,user_name,changed_at,changed_by,field_changed,old_value,new_value"
     assert lines[1] == "1,1,Ручной тест 20:59:23.839026,2025-10-25 19:57:06.000225,user,name,Иван Иванов,Иван Сидоров"
@@ -164,13 +162,13 @@ def test_export_quoting_and_empty_day(spark):
                                    schemas.EXPORT_LEDGER)
     logged = audit_jobs.append_audit(spark, acc, ch, f"{out}/users_audit")
     audit_jobs.export_day(spark, acc, ch, logged, ledger, f"{out}/exports", f"{out}/history", "2025-10-26 00:00:00")
-    text = read_export(f"{out}/exports/file=users_audit_export_20251025.csv")
+    text = read_export(f"{out}/exports/users_audit_export_20251025.csv")
     parsed = list(csv.reader(io.StringIO(text)))
     assert parsed[1][2] == 'Ann, "A"' and parsed[1][7] == "line\nbreak"
     assert parsed[2][2] == " Bo " and parsed[2][6] == "" and parsed[2][7] == ""
     assert '""' in text.splitlines()[-1]  # the empty string is quoted, the null is not
     audit_jobs.export_day(spark, acc, ch, logged, ledger, f"{out}/exports", f"{out}/history2", "2025-10-28 00:00:00")
-    assert read_export(f"{out}/exports/file=users_audit_export_20251027.csv").strip() == (
+    assert read_export(f"{out}/exports/users_audit_export_20251027.csv").strip() == (
         "id,user_id,user_name,changed_at,changed_by,field_changed,old_value,new_value")
     second = rows_of(spark.read.parquet(f"{out}/history2").orderBy("id").select("id", "rows_exported"))
     assert second == [(4, 3), (5, 0)]
@@ -195,3 +193,20 @@ def test_append_with_defaults(spark):
     append_with_defaults(rows.drop("event_time"), path, schemas.LOGIN_OUTBOX)
     got = sorted(rows_of(read_table(spark, path, schemas.LOGIN_OUTBOX)), key=str)
     assert got == [(7, "ann", "login", None, None), (7, "ann", "login", datetime(2024, 1, 1), False)]
+
+
+def test_backfill_leaves_one_file_per_day(spark):
+    accounts, changes = frames(spark)
+    out = run_dir(spark, "test-backfill-files")
+    rows = audit.audit_log(accounts, changes)
+    first, last = (str(d)[:10] for d in rows.agg(F.min("changed_at"), F.max("changed_at")).first())
+    after = str(spark.sql(f"SELECT date_add('{last}', 1)").first()[0])  # a day without changes
+    ledger = spark.createDataFrame([], schemas.EXPORT_LEDGER)
+    for run in ("first", "second"):  # the second run replaces every file
+        counts = dict(rows_of(audit_jobs.export_range(spark, accounts, changes, rows, ledger, f"{out}/exports",
+                                                      f"{out}/{run}", first, after)))
+        written = {r["file_path"]: r["rows_exported"] for r in spark.read.parquet(f"{out}/{run}").collect()}
+        assert len(written) == len(counts) and sum(counts.values()) == rows.count()
+        assert sorted(os.path.join(out, "exports", f) for f in os.listdir(f"{out}/exports") if f[0] != ".") == sorted(written)
+        for path, count in written.items():
+            assert len(list(csv.reader(io.StringIO(read_export(path))))) == count + 1
