@@ -101,9 +101,8 @@ class WordVectors(dict):
 
     def total(self, words: list[bytes]) -> np.ndarray:
         """The sum of the words' vectors."""
-        counts = np.bincount(self.rows(words))
-        used = np.flatnonzero(counts)
-        return counts[used] @ self.matrix[used]
+        rows = self.rows(words)  # first: new words may replace the matrix by a larger one
+        return self.matrix[rows].sum(axis=0, dtype=np.float64)
 
 
 def word_features(word: bytes, n_grams: tuple[int, int]) -> list[int]:
