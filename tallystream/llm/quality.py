@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystream.llm.text import Adagrad, TrainingWords, WordVectors, fold, labelled_sample, sums_by, utf8
+from tallystream.llm.text import Adagrad, TrainingWords, WordVectors, fold, labelled_sample, portions, sums_by, utf8
 
 N_GRAMS = (2, 4)
 DIMENSIONS, EPOCHS, BATCH = 16, 3, 32
@@ -26,7 +26,7 @@ def words_of(text: bytes) -> list[bytes]:
 class Embeddings:
     """Learned vectors of hashed word and character n-gram features, and the softmax layer over them."""
 
-    features: dict[int, int]
+    features: np.ndarray  # by hash bucket
     table: np.ndarray
     out: np.ndarray  # (dimensions, classes)
     bias: np.ndarray
@@ -45,7 +45,7 @@ def train(sample: list[tuple[str, int]], seed: int = 1) -> Embeddings | float:
     rng = np.random.default_rng(seed)
     words = TrainingWords((words_of(row[0].encode()) for row in sample), N_GRAMS)
     model = Embeddings(
-        words.features, rng.normal(0, 0.1, (len(words.features) + 1, DIMENSIONS)).astype(np.float32),
+        words.features, rng.normal(0, 0.1, (words.count + 1, DIMENSIONS)).astype(np.float32),
         rng.normal(0, 0.1, (DIMENSIONS, 2)).astype(np.float32), np.zeros(2, np.float32),
     )
     model.table[0] = 0
@@ -79,14 +79,15 @@ class Scorer:
         self.model, self.words = model, WordVectors(model.features, model.table, N_GRAMS)
 
     def __call__(self, texts: list[bytes | None]) -> np.ndarray:
-        means = np.zeros((len(texts), DIMENSIONS), np.float32)
-        for n, text in enumerate(texts):
-            words = words_of(text or b"")
-            for at in range(0, len(words), CHUNK):
-                if len(self.words) > CHUNK:
-                    self.words.clear()
-                means[n] += self.words.total(words[at : at + CHUNK]) / len(words)
-        return self.model.chances(means)[:, 1]
+        sums, sizes = np.zeros((len(texts), DIMENSIONS)), np.zeros(len(texts))
+        for pieces in portions(texts, words_of, CHUNK):
+            if len(self.words) > CHUNK:
+                self.words.clear()
+            self.words.learn(set().union(*(words for _, words in pieces)))
+            for n, words in pieces:
+                sums[n] += self.words.matrix[self.words.rows(words)].sum(axis=0)
+                sizes[n] += len(words)
+        return self.model.chances(sums / np.maximum(sizes, 1)[:, None])[:, 1]
 
 
 def _scores(sent):

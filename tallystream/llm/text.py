@@ -1,8 +1,7 @@
 """Word splitting, learned-label samples and hashed word features shared by the text operators."""
 
 import zlib
-from array import array
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +16,9 @@ _ALNUM_LOWER = bytes(
     b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)
 )
 
+BUCKETS = 1 << 22  # places that word features are hashed to; 0 is not used
+SLICE = 20_000  # words whose features are worked out at a time
+
 
 def checkpointed(df: DataFrame) -> DataFrame:
     """The rows of ``df``, computed once and kept in the cluster's shared checkpoint folder."""
@@ -70,84 +72,122 @@ def labelled_sample(
     return [(r["text"], r["_lang"], r["_label"]) for r in rows]
 
 
-class WordVectors(dict):
-    """Maps words to rows of a growing matrix of word vectors, each computed once.
+def portions(
+    texts: Iterable[bytes | None], split: Callable[[bytes], list[bytes]], size: int, overlap: int = 0
+) -> Iterator[list[tuple[int, list[bytes]]]]:
+    """The words of all texts in lists of about ``size`` words, as (number of the text, words) pieces.
 
-    A word's vector is the mean of the learned vectors of its hashed features: the word itself and
-    its character n-grams, with marks at both ends. Features never met in training are left out.
+    Texts of more than ``size`` words are cut; a piece then also has the first ``overlap`` words of
+    the next one. Every text has at least one piece.
+    """
+    waiting, held = [], 0
+    for n, text in enumerate(texts):
+        words = split(text or b"")
+        for at in range(0, max(1, len(words)), size):
+            waiting.append((n, words[at : at + size + overlap]))
+            held += len(waiting[-1][1])
+            if held >= size:
+                yield waiting
+                waiting, held = [], 0
+    if waiting:
+        yield waiting
+
+
+def hashed_features(words: list[bytes], n_grams: tuple[int, int]) -> tuple[np.ndarray, np.ndarray]:
+    """Hash buckets of the features of all words, one word after the other, and the word of each.
+
+    A word's features are the word itself and its character n-grams, with marks at both ends. Words
+    of more than 64 bytes have only the first. Words contain no line breaks.
+    """
+    marked = b"".join(b"<%b>\n" % (w if len(w) <= 64 else b"") for w in words)
+    chars = np.frombuffer(marked.decode("utf-8", "replace").encode("utf-32-le"), np.uint32)
+    ends = np.flatnonzero(chars == ord("\n"))
+    sizes = np.diff(ends, prepend=-1)  # with the line break
+    owner = np.repeat(np.arange(len(words), dtype=np.int32), sizes)
+    left = ends[owner] - np.arange(len(chars))  # characters from here to the word's end
+    grid = np.zeros((len(chars), n_grams[1] - n_grams[0] + 1), np.uint32)  # by first character and length
+    running = np.zeros(len(chars), np.uint32)
+    for n in range(1, n_grams[1] + 1):
+        running = running[: len(chars) - n + 1] * np.uint32(0x01000193) + chars[n - 1 :]
+        if n >= n_grams[0]:
+            mixed = (running ^ (running >> 15)) * np.uint32(0x2C1B3C6D + 2 * n)
+            fits = (left[: len(running)] >= n) & (sizes[owner[: len(running)]] > n + 1)
+            grid[: len(running), n - n_grams[0]] = np.where(fits, (mixed >> 8) % (BUCKETS - 1) + 1, 0)
+    grid[ends, 0] = np.fromiter(map(zlib.crc32, words), np.uint32, len(words)) % (BUCKETS - 1) + 1
+    at, _ = np.nonzero(grid)
+    return grid[grid > 0].astype(np.int32), owner[at]
+
+
+class WordVectors:
+    """Vectors of the words met so far, as rows of a growing matrix; each is computed once.
+
+    A word's vector is the mean of the learned vectors of its hashed features. Features never met
+    in training are left out. Row 0 is the zero vector, which the empty word has.
     """
 
-    def __init__(self, features: dict[int, int], table: np.ndarray, n_grams: tuple[int, int]):
+    def __init__(self, features: np.ndarray, table: np.ndarray, n_grams: tuple[int, int]):
         self.features, self.table, self.n_grams = features, table, n_grams
         self.clear()
 
+    def __len__(self) -> int:
+        return len(self.index)
+
     def clear(self) -> None:
-        super().clear()
-        self.matrix, self.known = np.zeros((1024, self.table.shape[1]), np.float32), 0
+        self.index, self.matrix = {b"": 0}, np.zeros((1024, self.table.shape[1]), np.float32)
 
-    def __missing__(self, word: bytes) -> int:
-        if self.known == len(self.matrix):
+    def learn(self, words: set[bytes]) -> None:
+        """Work out the vectors of all words that have none yet."""
+        new = list(words.difference(self.index))
+        while len(self.index) + len(new) > len(self.matrix):
             self.matrix = np.concatenate([self.matrix, np.zeros_like(self.matrix)])
-        found = self.features
-        rows = [found[h] for h in word_features(word, self.n_grams) if h in found]
-        if rows:
-            self.matrix[self.known] = self.table[rows].mean(axis=0)
-        self[word] = self.known
-        self.known += 1
-        return self.known - 1
+        for at in range(0, len(new), SLICE):
+            some = new[at : at + SLICE]
+            buckets, owner = hashed_features(some, self.n_grams)
+            rows = self.features[buckets]
+            rows, owner = rows[rows > 0], owner[rows > 0]
+            if len(rows):
+                first = np.flatnonzero(np.diff(owner, prepend=-1))
+                sizes = np.diff(first, append=len(owner))
+                self.matrix[len(self.index) + owner[first]] = np.add.reduceat(self.table[rows], first) / sizes[:, None]
+            self.index.update(zip(some, range(len(self.index), len(self.index) + len(some))))
 
     def rows(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
-
-    def total(self, words: list[bytes]) -> np.ndarray:
-        """The sum of the words' vectors."""
-        rows = self.rows(words)  # first: new words may replace the matrix by a larger one
-        return self.matrix[rows].sum(axis=0, dtype=np.float64)
-
-
-def word_features(word: bytes, n_grams: tuple[int, int]) -> list[int]:
-    """Hashes of a word and of its character n-grams; very long words count as one feature."""
-    out = [zlib.crc32(word)]
-    if len(word) <= 64:
-        marked = f"<{word.decode('utf-8', 'replace')}>"
-        for n in range(n_grams[0], min(n_grams[1], len(marked) - 1) + 1):
-            out += [zlib.crc32(marked[i : i + n].encode(), n) for i in range(len(marked) - n + 1)]
-    return out
+        """Matrix rows of words learned before."""
+        return np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
 
 
 class TrainingWords:
     """The documents of a training sample as word numbers, and the hashed features of each word.
 
     Features met fewer than ``least`` times over (word, document) pairs are dropped; feature 0
-    stands for "none of them" and keeps the zero vector.
+    stands for "none of them" and keeps the zero vector. ``features`` maps hash buckets to features.
     """
 
     def __init__(self, docs: Iterable[list[bytes]], n_grams: tuple[int, int], least: int = 3):
-        self.n_grams = n_grams
         index: dict[bytes, int] = {}
         self.docs = [np.fromiter((index.setdefault(w, len(index)) for w in d), np.int32, len(d)) for d in docs]
         met = np.zeros(len(index) + 1, np.int32)
         for doc in self.docs:
             met[np.unique(doc)] += 1
-        hashes, sizes = array("I"), array("I")  # compact: a sample has millions of features
-        for word in index:
-            before = len(hashes)
-            hashes.extend(word_features(word, n_grams))
-            sizes.append(len(hashes) - before)
-        del index
-        owner = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
-        distinct, place = np.unique(np.frombuffer(hashes, np.uint32), return_inverse=True)
-        place = place.astype(np.int32)
-        kept = np.flatnonzero(np.bincount(place, met[owner], len(distinct)) >= least)
-        number = np.zeros(len(distinct), np.int32)
-        number[kept] = np.arange(1, len(kept) + 1)
-        self.features = dict(zip(distinct[kept].tolist(), range(1, len(kept) + 1)))
-        known = number[place] > 0
-        rows, owner = number[place][known], owner[known]
-        none = np.setdiff1d(np.arange(len(sizes), dtype=np.int32), owner)
-        owner = np.concatenate([owner, none])
-        self.flat = np.concatenate([rows, np.zeros(len(none), np.int32)])[np.argsort(owner, kind="stable")]
-        self.sizes = np.bincount(owner, minlength=len(sizes))
+        words, uses, found = list(index), np.zeros(BUCKETS), []
+        for at in range(0, len(words), SLICE):
+            buckets, owner = hashed_features(words[at : at + SLICE], n_grams)
+            found.append((buckets, owner + np.int32(at)))
+            uses += np.bincount(buckets, met[owner + at], BUCKETS)
+        kept = np.flatnonzero(uses >= least)
+        self.features = np.zeros(BUCKETS, np.int32)
+        self.features[kept] = np.arange(1, len(kept) + 1)
+        self.count = len(kept)
+        flat, self.sizes = [np.zeros(0, np.int32)], np.zeros(len(words), np.int64)
+        for n, (buckets, owner) in enumerate(found):
+            rows = self.features[buckets]
+            none = np.setdiff1d(np.arange(n * SLICE, min(len(words), (n + 1) * SLICE), dtype=np.int32), owner[rows > 0])
+            owner = np.concatenate([owner[rows > 0], none])
+            rows = np.concatenate([rows[rows > 0], np.zeros(len(none), np.int32)])
+            flat.append(rows[np.argsort(owner, kind="stable")])
+            self.sizes += np.bincount(owner, minlength=len(words))
+            found[n] = None
+        self.flat = np.concatenate(flat)
         self.starts = np.cumsum(self.sizes) - self.sizes
 
     def spread(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
