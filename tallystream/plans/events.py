@@ -80,17 +80,17 @@ def run_events_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def expire_event_table(spark: SparkSession, table_path: str, out_path: str, as_of: str,
                        lifetime_days: int = RAW_LIFETIME_DAYS) -> DataFrame:
-    """Write the surviving rows of an event table as a new table version.
+    """The surviving rows of an event table; only the month in which lifetimes end is written again.
 
-    Months wholly past the lifetime are pruned from the scan by their
-    partition value and never written; the boundary month is rewritten
-    without its expired rows.
+    That month's surviving rows go to ``out_path``. Later months are read
+    from where they lie. Earlier ones are no longer read, and whoever owns
+    the table can remove their folders.
     """
     table = read_table(spark, table_path, EVENT_TABLE)
-    keep = (table.where(F.col("event_month") >= rollup.month_bounds(as_of, lifetime_days))
-            .transform(lambda d: rollup.expire_events(d, as_of, lifetime_days)))
-    write_partitioned_sorted(keep, out_path, "event_month", ["event_date", "user_id"], mode="errorifexists")
-    return read_table(spark, out_path, EVENT_TABLE)
+    boundary = rollup.month_bounds(as_of, lifetime_days)
+    cut = rollup.expire_events(table.where(F.col("event_month") == boundary), as_of, lifetime_days)
+    write_partitioned_sorted(cut, out_path, "event_month", ["event_date", "user_id"], mode="errorifexists")
+    return table.where(F.col("event_month") > boundary).unionByName(read_table(spark, out_path, EVENT_TABLE))
 
 
 @job
@@ -102,9 +102,9 @@ def run_event_ttl_expire(spark: SparkSession, tables_dir: str, as_of: str = REPO
 
 
 def write_states(states: DataFrame, path: str, mode: str = "append") -> None:
-    """Store state rows partitioned by month of their day."""
+    """Store state rows partitioned by month of their day; large months are split over several tasks."""
     (states.select(*[f.name for f in STATE_TABLE.fields])
-     .repartition("event_month").write.mode(mode).partitionBy("event_month").parquet(path))
+     .hint("rebalance", F.col("event_month")).write.mode(mode).partitionBy("event_month").parquet(path))
 
 
 def read_states(spark: SparkSession, path: str) -> DataFrame:
@@ -158,16 +158,12 @@ def compact_state_table(spark: SparkSession, states: DataFrame, out_path: str) -
 
 def expire_state_table(spark: SparkSession, states_path: str, out_path: str, as_of: str,
                        lifetime_days: int = STATE_LIFETIME_DAYS) -> DataFrame:
-    """Write the states still within their lifetime as a new table version.
-
-    Whole months past the lifetime are pruned at the scan; the boundary
-    month is rewritten without its expired days.
-    """
+    """The states still within their lifetime, by the same rule as :func:`expire_event_table`."""
     states = read_states(spark, states_path)
-    keep = (states.where(F.col("event_month") >= rollup.month_bounds(as_of, lifetime_days))
-            .transform(lambda d: rollup.expire_states(d, as_of, lifetime_days)))
-    write_states(keep, out_path, mode="errorifexists")
-    return read_states(spark, out_path)
+    boundary = rollup.month_bounds(as_of, lifetime_days)
+    cut = rollup.expire_states(states.where(F.col("event_month") == boundary), as_of, lifetime_days)
+    write_states(cut, out_path, mode="errorifexists")
+    return states.where(F.col("event_month") > boundary).unionByName(read_states(spark, out_path))
 
 
 @job

@@ -11,7 +11,7 @@ from tallystream.session import job, run_dir
 from tallystream.sources import topic as topics
 from tallystream.sources.tables import file_glob, load, read_table, table_path
 from tallystream.streaming import replicas
-from tallystream.streaming.runner import file_stream, run_to_end
+from tallystream.streaming.runner import run_to_end
 
 # Partitions of the topic that new messages are spread over.
 TOPIC_PARTITIONS = 6
@@ -59,24 +59,31 @@ def run_redelivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def relay(spark: SparkSession, outbox: DataFrame, topic_location: str, outbox_out: str,
-          partitions: int = TOPIC_PARTITIONS) -> tuple[DataFrame, dict]:
+          partitions: int = TOPIC_PARTITIONS, fmt: str = "parquet",
+          options: dict | None = None) -> tuple[DataFrame, dict]:
     """Publish every pending row with an event time, then write the outbox with those rows flagged.
 
     ``outbox`` should be one immutable version of the table. The messages
     are materialized once next to the new version; the topic receives
     exactly those rows and only their ids are flagged, so rows that appear
     or change meanwhile are neither published nor flagged. Rows without an
-    event time are counted as failed and stay pending. Returns the
+    event time are counted as failed and stay pending. With ``fmt="kafka"``
+    the broker chooses partitions and offsets, which then read as null in
+    the messages kept here; a file-backed topic gets them here. Returns the
     published messages (decoded back from what was written) and the counts
     of sent, failed and total pending rows.
     """
     pending = replication.outbox_pending(outbox)
     encoded = replication.message_encode(pending)
-    existing = topics.read_topic(spark, topic_location)
     batch_path = f"{outbox_out}.published"
-    topics.assign_offsets(existing, encoded, partitions).write.parquet(batch_path)
+    if fmt == "kafka":
+        addressed = encoded.select(F.lit(None).cast("int").alias("partition"), F.lit(None).cast("long").alias("offset"),
+                                   F.col("value").cast("binary").alias("value"), "id")
+    else:
+        addressed = topics.assign_offsets(topics.read_topic(spark, topic_location), encoded, partitions)
+    addressed.write.parquet(batch_path)
     published = spark.read.parquet(batch_path)
-    topics.publish(published, topic_location)
+    topics.publish(published, topic_location, fmt, options)
     replication.mark_sent(outbox, published.select("id")).write.parquet(outbox_out)
     sent = published.count()
     failed = pending.where(F.col("event_time").isNull()).count()
@@ -108,18 +115,20 @@ def run_outbox_mark_sent(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def consume_keyed(spark: SparkSession, topic_location: str, base_replica: DataFrame, out: str,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the keyed consumer over everything on the topic; return the final replica."""
-    stream = file_stream(spark, topic_location, schemas.TOPIC_MESSAGES, max_files_per_trigger=max_files_per_trigger)
+                  max_files_per_trigger: int | None = None, fmt: str = "parquet",
+                  options: dict | None = None) -> DataFrame:
+    """Run the keyed consumer over everything on the topic (files or Kafka); return the final replica."""
+    stream = topics.read_topic_stream(spark, topic_location, fmt, max_files_per_trigger, options)
     run_to_end(stream, replicas.keyed_batch(spark, base_replica, f"{out}/replica", f"{out}/quarantine", f"{out}/metrics"),
                f"{out}/checkpoint")
     return replicas.read_keyed_replica(spark, base_replica, f"{out}/replica")
 
 
 def consume_append(spark: SparkSession, topic_location: str, out: str,
-                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the append-only consumer over everything on the topic; return the replica."""
-    stream = file_stream(spark, topic_location, schemas.TOPIC_MESSAGES, max_files_per_trigger=max_files_per_trigger)
+                   max_files_per_trigger: int | None = None, fmt: str = "parquet",
+                   options: dict | None = None) -> DataFrame:
+    """Run the append-only consumer over everything on the topic (files or Kafka); return the replica."""
+    stream = topics.read_topic_stream(spark, topic_location, fmt, max_files_per_trigger, options)
     run_to_end(stream, replicas.append_batch(spark, f"{out}/replica", f"{out}/quarantine", f"{out}/metrics"),
                f"{out}/checkpoint")
     return replicas.read_append_replica(spark, f"{out}/replica")

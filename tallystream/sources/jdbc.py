@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,23 +20,30 @@ def read_in_ranges(spark: SparkSession, url: str, table: str, split_column: str,
     props = dict(properties or {})
     bounds = (spark.read.jdbc(url, f"(SELECT MIN({split_column}) AS lo, MAX({split_column}) AS hi FROM {table}) b",
                               properties=props).first())
-    lo, hi = (bounds["lo"] or bounds["LO"] or 0), (bounds["hi"] or bounds["HI"] or 0)
-    return spark.read.jdbc(url, table, column=split_column, lowerBound=int(lo), upperBound=int(hi) + 1,
+    lo, hi = (int(value or 0) for value in bounds)  # both null for an empty table; databases differ in the names' case
+    return spark.read.jdbc(url, table, column=split_column, lowerBound=lo, upperBound=hi + 1,
                            numPartitions=max(1, num_partitions), properties=props)
 
 
-def write_keyed(df: DataFrame, url: str, table: str, key: str, column_types: str,
+def first_per_key(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """For each key the row that comes first by ``order``, then by the other columns."""
+    rest = [c for c in df.columns if c != key]
+    first = F.min_by(F.struct(*rest), F.struct(*order, *[c for c in rest if c not in order]))
+    return df.groupBy(key).agg(first.alias("_row")).select(key, "_row.*").select(*df.columns)
+
+
+def write_keyed(df: DataFrame, url: str, table: str, key: str, order: Sequence[str], column_types: str,
                 properties: dict | None = None, table_exists: bool = True) -> None:
     """Append rows whose key the target lacks; create the table first when it is missing.
 
     ``column_types`` gives the database types used when Spark creates the
     table (for example ``"username VARCHAR(100), event_type VARCHAR(50)"``).
-    Rows are de-duplicated on the key and anti-joined with the keys already
-    stored, so a rerun inserts nothing twice. Rows must already satisfy the
+    Of several rows with one key the first by ``order`` is kept, and keys
+    already stored are left out, so a rerun inserts nothing twice. Rows must already satisfy the
     replica's NOT NULL and length rules (see ``validate_messages``).
     """
     props = dict(properties or {})
-    fresh = df.dropDuplicates([key])
+    fresh = first_per_key(df, key, order)
     if table_exists:
         fresh = fresh.join(stored_keys(df.sparkSession, url, table, key, props), key, "left_anti")
     (fresh.write.mode("append").option("createTableColumnTypes", column_types)

@@ -18,6 +18,7 @@ STATE_COLUMNS = T.StructType([
     T.StructField("actions", T.LongType()),
 ])
 _MONTH = [T.StructField("event_month", T.IntegerType())]
+COMPACTED = T.StructType([*STATE_COLUMNS.fields, T.StructField("upto_batch", T.LongType()), *_MONTH])
 
 PAIR_COLUMNS = T.StructType([T.StructField("user_id", T.LongType())])
 _DATE = [T.StructField("date", T.DateType())]
@@ -34,11 +35,19 @@ def rollup_batch(spark: SparkSession, states_path: str):
     return batch
 
 
-def read_rollup(spark: SparkSession, states_path: str, upto_batch: int | None = None) -> DataFrame:
-    """Finalized rollup over the stored states (optionally of batches <= ``upto_batch``)."""
+def read_rollup(spark: SparkSession, states_path: str, compacted_path: str | None = None) -> DataFrame:
+    """Finalized rollup over the stored states.
+
+    With a table written by :func:`compact_committed`, the batches it covers
+    are read from there and only later ones from the stream's own states.
+    """
     states = read_batches(spark, states_path, STATE_COLUMNS, _MONTH)
-    if upto_batch is not None:
-        states = states.where(F.col("batch_id") <= upto_batch)
+    if compacted_path is not None:
+        compacted = read_table(spark, compacted_path, COMPACTED)
+        covered = compacted.agg(F.max("upto_batch")).first()[0]
+        if covered is not None:
+            states = (states.where(F.col("batch_id") > covered).select(*STATE_COLUMNS.names)
+                      .unionByName(compacted.select(*STATE_COLUMNS.names)))
     return rollup.finalize_states(states)
 
 
@@ -47,12 +56,14 @@ def compact_committed(spark: SparkSession, states_path: str, out_path: str, upto
 
     Only batches the stream has committed are passed in, so a batch still
     being written (and possibly replayed) is never folded into the result.
-    The compacted table is written as a new version at ``out_path``.
+    The compacted table is written as a new version at ``out_path``; its
+    column ``upto_batch`` tells readers which batches it covers.
     """
     committed = read_batches(spark, states_path, STATE_COLUMNS, _MONTH).where(F.col("batch_id") <= upto_batch)
-    rollup.compact_states(committed).select(*STATE_COLUMNS.names, "event_month") \
-        .repartition("event_month").write.partitionBy("event_month").parquet(out_path)
-    return read_table(spark, out_path, T.StructType(list(STATE_COLUMNS.fields) + _MONTH))
+    (rollup.compact_states(committed)
+     .select(*STATE_COLUMNS.names, F.lit(upto_batch).cast("long").alias("upto_batch"), "event_month")
+     .hint("rebalance", F.col("event_month")).write.partitionBy("event_month").parquet(out_path))
+    return read_table(spark, out_path, COMPACTED).drop("upto_batch")
 
 
 def active_users_batch(spark: SparkSession, pairs_path: str, counts_path: str):
