@@ -1,24 +1,29 @@
 """Scoring texts with a smoothed n-gram model, run as a weighted automaton with failure arcs."""
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from tallystream.llm.text import checkpointed, fold, utf8
 
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 END = xxhash.xxh64_intdigest(b"\nend") - (1 << 63)  # holds white space, so it equals no word
 ORDER = 3  # words of the longest n-grams
-COMMON_WORD = 1e-6  # share of all tokens from which a word can be part of n-grams; so at most a million words are
-COMMON_N_GRAM = 1e-5  # the same for n-grams: at most 100,000 of each length
-DISCOUNT = 0.75
-SPAN = 2_000_000  # tokens whose n-grams are counted together: at least about so many, at most twice as many
+DISCOUNT = 0.75  # taken from the count of each single word and left to words never met
+PRIOR = 128.0  # occurrences of a context that the next shorter one weighs as much as; best on held-out texts
+BLOCK = 1_000_000  # tokens from which the texts read so far form a block
+PART = 2_000_000  # tokens for each part that the n-grams are dealt out to
+CODE_BITS = 52  # of the code of an n-gram
+_MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 class WordHashes(dict):
@@ -34,210 +39,246 @@ class WordHashes(dict):
         return [*map(self.__getitem__, (text or b"").translate(_LOWER).split()), END]
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hashes = WordHashes()
-    for batch in batches:
-        counts: Counter = Counter()
-        for text in utf8(batch.column(0)):
-            counts.update(hashes.tokens(text))
-        yield pa.record_batch([pa.array(list(counts), pa.int64()), pa.array(list(counts.values()), pa.int64())], ["word", "n"])
+def packed(numbers: np.ndarray) -> bytes:
+    """64-bit numbers, compressed byte place by byte place."""
+    return zstandard.compress(np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, 8).T), 1)
 
 
-def _count_n_grams(batches: Iterator[pa.RecordBatch], common: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Counts of n-grams of common words, in spans of tokens.
+def unpacked(data: bytes, kind: type = np.int64) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).reshape(-1).view(kind)
 
-    An n-gram below a quarter of the wanted share in a span is left out there, so a count may fall
-    short by up to a quarter of that share, and no frequent n-gram is missed.
+
+def n_gram_codes(words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Codes of the n-grams that end at each word, a row for each length; 0 where the text is too short.
+
+    ``sizes`` has the number of words of each text. Codes of single words are odd, all others even.
     """
-    number = {word: n for n, word in enumerate(common.tolist(), 1)}
-    hashes = WordHashes()
-
-    def counted(ids: np.ndarray) -> Iterator[pa.RecordBatch]:
-        code = ids
-        for size in range(2, ORDER + 1):
-            code = np.where((code[:-1] > 0) & (ids[size - 1 :] > 0), (code[:-1] << 20) + ids[size - 1 :], 0)
-            found, n = np.unique(code[code > 0], return_counts=True)
-            kept = n >= COMMON_N_GRAM / 4 * len(ids)
-            yield pa.record_batch([pa.array(found[kept]), pa.array(n[kept]), pa.array(np.full(kept.sum(), size))], ["code", "n", "size"])
-
-    waiting, size = [], 0
-    for batch in batches:
-        for text in utf8(batch.column(0)):
-            # The 0 keeps n-grams from spanning two texts.
-            waiting.append(np.array([number.get(t, 0) for t in hashes.tokens(text)] + [0], np.int64))
-            size += len(waiting[-1])
-            if size > 2 * SPAN:
-                yield from counted(np.concatenate(waiting))
-                waiting, size = [], 0
-    if waiting:
-        yield from counted(np.concatenate(waiting))
+    words = words.view(np.uint64)
+    before = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    codes, code = np.zeros((ORDER, len(words)), np.uint64), words
+    short = lambda hashes: (hashes * _MIX >> np.uint64(65 - CODE_BITS)) * np.uint64(2)
+    codes[0] = short(words) + np.uint64(1)
+    for n in range(1, ORDER):
+        code = code[:-1] * _MIX + words[n:]
+        codes[n, n:] = np.where(before[n:] >= n, short(code), np.uint64(0))
+    return codes
+
+
+def distinct(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct codes in order, the place of each code among them, the sorting order and where each begins in it."""
+    order = np.argsort(codes)
+    codes = codes[order]
+    new = np.ones(len(codes), bool)
+    new[1:] = codes[1:] != codes[:-1]
+    places = np.empty(len(codes), np.int64)
+    places[order] = np.cumsum(new) - 1
+    return codes[new], places, order, np.flatnonzero(new)
 
 
 @dataclass
 class Automaton:
-    """States are the contexts of n-grams; state 0 has none.
+    """States are the contexts of n-grams, arcs the n-grams.
 
-    ``arcs`` leads from (state, word) to the log-probability and the next state. Where no arc fits,
-    the failure arc goes to the next shorter context and costs its backoff weight.
+    An arc's chance is that of the word after the context, mixed with its chance after the next
+    shorter context. Where no arc fits, the failure arc leads to that shorter context and costs the
+    share it has in the mixture. ``codes`` are in order; ``counts`` says how often each n-gram
+    occurs, ``followed`` how often with a word after it.
     """
 
-    arcs: list[dict[int, tuple[float, int]]]
-    failure: list[int]
-    backoff: list[float]
-
-    def read(self, tokens: list[int]) -> tuple[float, list[tuple[int, float]]]:
-        """One pass over a text: the summed log10-probability, and the words that reached state 0 unread."""
-        arcs, failure, backoff = self.arcs, self.failure, self.backoff
-        state, total, unread = 0, 0.0, []
-        for word in tokens:
-            while (arc := arcs[state].get(word)) is None and state:
-                total += backoff[state]
-                state = failure[state]
-            if arc is None:
-                unread.append(word)
-            else:
-                total += arc[0]
-                state = arc[1]
-        return total, unread
+    codes: np.ndarray
+    counts: np.ndarray
+    followed: np.ndarray
+    tokens: int
+
+    def follow(self, places: np.ndarray) -> np.ndarray:
+        """log10-chances of all words, given the places in ``codes`` of the n-grams that end at each.
+
+        Arcs of all words are followed at once, shortest contexts first. Words never met cost only
+        their failure arcs.
+        """
+        once = self.counts[places[0]]
+        chance = np.where(once > 0, (once - DISCOUNT) / max(1, self.tokens), 1.0)
+        for n in range(1, len(places)):
+            seen, context = self.counts[places[n, 1:]], self.followed[places[n - 1, :-1]]
+            inside = self.codes[places[n, 1:]] > 0  # the context belongs to the same text
+            chance[1:] = np.where(inside, (seen + PRIOR * chance[1:]) / (context + PRIOR), chance[1:])
+        return np.log10(chance)
+
+    def read(self, tokens: list[int]) -> tuple[float, list[int]]:
+        """The summed log10-chance of one text, and its words never met, whose own chance is not in it."""
+        codes = n_gram_codes(np.array(tokens, np.int64), np.array([len(tokens)]))
+        every = np.union1d(self.codes, codes)
+        counts, followed = np.zeros(len(every), np.int64), np.zeros(len(every), np.int64)
+        known = np.searchsorted(every, self.codes)
+        counts[known], followed[known] = self.counts, self.followed
+        places = np.searchsorted(every, codes)
+        chances = Automaton(every, counts, followed, self.tokens).follow(places)
+        return float(chances.sum()), [w for w, n in zip(tokens, counts[places[0]]) if not n]
 
 
 def build(common: dict[int, int], n_grams: dict[tuple[int, ...], int], tokens: int, words: int) -> Automaton:
-    """The automaton of a model with absolute discounting and backoff.
-
-    ``common`` counts single words, ``n_grams`` longer sequences of them. What the discount takes from
-    the seen words of a context is shared among the others by the next shorter context.
-    """
-    states: dict[tuple[int, ...], int] = {(): 0}
-    for gram in sorted(n_grams, key=len):
-        states.setdefault(gram[:-1], len(states))
-
-    def longest(gram: tuple[int, ...]) -> int:
-        while gram not in states:
-            gram = gram[1:]
-        return states[gram]
-
-    chance = {(word,): known_chance(n, tokens) for word, n in common.items()}
-    arcs: list[dict[int, tuple[float, int]]] = [{} for _ in states]
-    failure, backoff = [0] * len(states), [0.0] * len(states)
-
-    def shorter(context: tuple[int, ...], word: int) -> float:
-        """The chance of a common word after a context that has no arc of its own for it."""
-        cost = 0.0
-        while (*context, word) not in chance:
-            cost += backoff[states[context]] if context in states else 0.0
-            context = context[1:]
-        return chance[(*context, word)] * 10**cost
-
-    by_context: dict[tuple[int, ...], list[tuple[int, int]]] = {}
+    """The automaton of given counts of single words and of longer n-grams, for ``tokens`` tokens in all."""
+    code = lambda gram: int(n_gram_codes(np.array(gram, np.int64), np.array([len(gram)]))[len(gram) - 1, -1])
+    counts = {code((word,)): n for word, n in common.items()} | {code(gram): n for gram, n in n_grams.items()}
+    followed = dict.fromkeys(counts, 0)
     for gram, n in n_grams.items():
-        by_context.setdefault(gram[:-1], []).append((gram[-1], n))
-    for context in sorted(by_context, key=len):
-        seen = by_context[context]
-        whole = max(common[context[0]] if len(context) == 1 else n_grams.get(context, 0), sum(n for _, n in seen))
-        taken = sum(n - DISCOUNT for _, n in seen) / whole
-        covered = sum(shorter(context[1:], word) for word, _ in seen)
-        state = states[context]
-        failure[state] = longest(context[1:])
-        backoff[state] = float(np.log10(max(1 - taken, 1e-12) / max(1 - covered, 1e-12)))
-        for word, n in seen:
-            chance[(*context, word)] = (n - DISCOUNT) / whole
-    for gram, p in chance.items():
-        arcs[states[gram[:-1]]][gram[-1]] = (float(np.log10(p)), longest(gram[-(ORDER - 1) :]))
-    return Automaton(arcs, failure, backoff)
-
-
-def known_chance(n: int, tokens: int) -> float:
-    return (n - DISCOUNT) / tokens
-
-
-def _read(sent):
-    """Texts to (n_tokens, score so far, common words' counts summed into base, rare words left to look up)."""
-
-    @F.arrow_udf(f"n_tokens long, n_common long, score double, base double, rare array<struct<word:long,n:long>>")
-    def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        automaton, base = sent.value
-        hashes = WordHashes()
-        for texts in batches:
-            rows = []
-            for text in utf8(texts):
-                tokens = hashes.tokens(text)
-                score, unread = automaton.read(tokens)
-                known = [base[t] for t in tokens if t in base]
-                rare = [{"word": w, "n": n} for w, n in Counter(unread).items()]
-                rows.append((len(tokens), len(known), score, sum(known), rare))
-            columns = list(zip(*rows)) or [[]] * 5
-            kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.struct([("word", pa.int64()), ("n", pa.int64())]))]
-            yield pa.StructArray.from_arrays(
-                [pa.array(c, k) for c, k in zip(columns, kinds)], ["n_tokens", "n_common", "score", "base", "rare"]
-            )
+        followed[code(gram[:-1])] = followed.get(code(gram[:-1]), 0) + n
+    codes = sorted(followed)
+    return Automaton(
+        np.array(codes, np.uint64), np.array([counts.get(c, 0) for c in codes]), np.array([followed[c] for c in codes]), tokens
+    )
+
 
-    return read
+def _blocks(schema: pa.Schema, scored: bool):
+    """Rows of (doc_id, text, learned) to blocks of texts: their different words, and the texts as numbers of them."""
 
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, ids, texts, learned, held = WordHashes(), [], [], [], 0
+        block = TaskContext.get().partitionId() << 32
 
-def score(docs: DataFrame, training: DataFrame) -> DataFrame:
+        def row() -> pa.RecordBatch:
+            known, places, _, _ = distinct(np.concatenate(texts).view(np.uint64))
+            sizes = np.array([len(t) for t in texts])
+            values = (
+                block, scored, len(places), packed(np.diff(known, prepend=np.uint64(0))), packed(places), packed(sizes),
+                packed(np.array(learned, np.int64)), pa.concat_arrays(ids).to_pylist() if scored else None,
+            )
+            return pa.record_batch([pa.array([v], f.type) for v, f in zip(values, schema)], schema=schema)
+
+        for batch in batches:
+            begin = 0
+            for n, text in enumerate(utf8(batch.column(1))):
+                texts.append(np.array(hashes.tokens(text), np.int64))
+                learned.append(batch.column(2)[n].as_py())
+                held += len(texts[-1])
+                if held >= BLOCK:
+                    ids.append(batch.column(0)[begin : n + 1])
+                    yield row()
+                    ids, texts, learned, held, begin, block = [], [], [], 0, n + 1, block + 1
+            ids.append(batch.column(0)[begin:])
+        if texts:
+            yield row()
+
+    return blocks
+
+
+def _block_codes(row: dict) -> tuple[np.ndarray, np.ndarray]:
+    """The n-gram codes of a block's texts and the sizes of the texts."""
+    sizes = unpacked(row["sizes"])
+    return n_gram_codes(np.cumsum(unpacked(row["known"], np.uint64), dtype=np.uint64)[unpacked(row["places"])], sizes), sizes
+
+
+def _deal(schema: pa.Schema, parts: int):
+    """The distinct n-grams of each block by part, and how often each occurs in learned texts."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (r for batch in batches for r in batch.to_pylist()):
+            codes, sizes = _block_codes(row)
+            codes, _, order, begins = distinct(codes.reshape(-1))
+            times = np.add.reduceat(np.tile(np.repeat(unpacked(row["learned"]), sizes), ORDER)[order], begins)
+            part = ((codes >> np.uint64(CODE_BITS - 32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+            ends = np.searchsorted(part, np.arange(parts + 1))
+            rows = [
+                (n, row["block"], row["scored"], packed(np.diff(codes[a:b], prepend=np.uint64(0))), packed(times[a:b]))
+                for n, (a, b) in enumerate(zip(ends[:-1], ends[1:])) if a < b
+            ]
+            yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
+
+    return deal
+
+
+def _add_up(schema: pa.Schema):
+    """The n-grams of one part, from all blocks, to their counts over all blocks, for each block that asks.
+
+    One more row, without a block, tells how many different words and how many tokens the part has.
+    """
+
+    def add_up(table: pa.Table) -> pa.Table:
+        rows = table.to_pylist()
+        codes = [np.cumsum(unpacked(r["codes"], np.uint64), dtype=np.uint64) for r in rows]
+        ends = np.cumsum([len(c) for c in codes])
+        every, places, order, begins = distinct(np.concatenate(codes))
+        counts = np.add.reduceat(np.concatenate([unpacked(r["times"]) for r in rows])[order], begins)
+        counts[every == 0] = 0  # stands for n-grams that would begin before their text
+        single = counts[(every & np.uint64(1)) > 0]
+        found = [
+            {"part": r["part"], "block": r["block"], "counts": packed(counts[places[end - len(c) : end]])}
+            for r, c, end in zip(rows, codes, ends) if r["scored"]
+        ]
+        return pa.Table.from_pylist([*found, {"words": int((single > 0).sum()), "tokens": int(single.sum())}], schema)
+
+    return add_up
+
+
+def _score_block(schema: pa.Schema, tokens: int, words: int):
+    """The texts of one block and the counts of their n-grams to scores."""
+    unseen = float(np.log10(DISCOUNT * words / tokens)) if tokens else 0.0  # what the discount leaves for all other words
+    one_added = float(np.log10(tokens + words + 1))
+
+    def score_block(texts: pa.Table, found: pa.Table) -> pa.Table:
+        row = texts.to_pylist()[0]
+        codes, sizes = _block_codes(row)
+        codes, places, _, _ = distinct(codes.reshape(-1))
+        counts = np.concatenate([unpacked(r["counts"]) for r in sorted(found.to_pylist(), key=lambda r: r["part"])])
+        places = places.reshape(ORDER, -1)
+        # Every text ends with a mark, so each n-gram without it has a word after it.
+        chances = Automaton(codes, counts, counts, tokens).follow(places)
+        once = counts[places[0]]
+        total = lambda values: np.add.reduceat(values, np.cumsum(sizes) - sizes)
+        columns = [
+            row["ids"], sizes, total((once > 0).astype(np.int64)), np.full(len(sizes), tokens),
+            total(np.log10(once + 1) - one_added), total(chances + unseen * (once == 0)),
+        ]
+        return pa.table([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+
+    return score_block
+
+
+def score(docs: DataFrame, training: DataFrame | Column) -> DataFrame:
     """Per row of ``docs``: doc_id, n_tokens, n_known, train_tokens, base_score and score.
 
     Tokens are words between ASCII white space with A-Z in lower case, then one end mark per text.
     score is the log10-probability under an n-gram model of all of ``training``; base_score is that
     of single words with one added to every count, n_known how many tokens occur in ``training``.
 
-    Words of at least a millionth of all tokens, and n-grams of such words above a fixed share, form
-    the automaton that every worker holds: shares bound its size, whatever the corpus. Counts of all
-    other words stay in Spark and are joined to the texts that use them. Words are told apart by
-    64-bit hashes.
+    The model has every n-gram of up to three words, however rare. Texts are read in blocks; each
+    block's distinct n-grams are dealt out by their codes, counted over all blocks, and the counts go
+    back to the blocks that use them. So a worker holds the automaton of one block, or one part of the
+    n-grams, whatever the corpus. N-grams are told apart by hashes of 52 bits: among ten billion of them,
+    about two in a million share one.
 
-    Both tables need text, ``docs`` also doc_id; other columns are ignored. Null texts count as
-    empty: the end mark alone. Repeated rows are returned as often as they occur. With an empty
-    ``training`` every token is unknown.
+    ``training`` is a table with text, or a condition on the rows of ``docs``, which are then read only
+    once. ``docs`` needs doc_id and text; other columns are ignored. Null texts count as empty: the end
+    mark alone. Repeated rows are returned as often as they occur. With an empty ``training`` every
+    token is unknown.
     """
-    spark = docs.sparkSession
-    texts = training.select("text")
-    counts = checkpointed(texts.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
-    tokens, words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    common = {r["word"]: r["n"] for r in counts.filter(F.col("n") >= max(1, COMMON_WORD * tokens)).collect()}
-    numbered = np.array(sorted(common), np.int64)
-    sent = spark.sparkContext.broadcast(numbered)
-    # In spans of a few tokens every n-gram would have a notable share, so small files are read together.
-    frequent = (
-        texts.coalesce(tokens // SPAN + 1).mapInArrow(lambda b: _count_n_grams(b, sent.value), "code long, n long, size long")
-        .groupBy("size", "code").agg(F.sum("n").alias("n")).filter(F.col("n") >= max(2, COMMON_N_GRAM * tokens))
-    )
-    n_grams = {
-        tuple(int(numbered[(r["code"] >> 20 * k & 0xFFFFF) - 1]) for k in reversed(range(r["size"]))): r["n"]
-        for r in frequent.collect()
-    }
-    one_added = float(np.log10(tokens + words + 1))
-    base = {word: float(np.log10(n + 1)) - one_added for word, n in common.items()}
-    model = spark.sparkContext.broadcast((build(common, n_grams, tokens, words), base))
-    read = checkpointed(
-        docs.select("doc_id", _read(model)("text").alias("r")).select("doc_id", "r.*").withColumn("row", F.monotonically_increasing_id())
-    )
-    unseen = DISCOUNT * words / tokens if tokens else 1.0  # what the discount leaves for all other words
-
-    def log10_chance(n: Column) -> Column:
-        return F.when(n > 0, F.log10((n - DISCOUNT) / max(1, tokens))).otherwise(F.log10(F.lit(unseen)))
-
-    seen = F.coalesce(counts["n"], F.lit(0))
-    looked_up = (
-        read.select("row", F.inline("rare")).withColumnRenamed("n", "times").join(counts, "word", "left")
-        .groupBy("row").agg(
-            F.sum(F.when(seen > 0, F.col("times")).otherwise(0)).alias("more_known"),
-            F.sum(F.col("times") * (F.log10(seen + 1) - one_added)).alias("more_base"),
-            F.sum(F.col("times") * log10_chance(seen)).alias("more_score"),
-        )
-    )
-    more = lambda name: F.coalesce(name, F.lit(0))
-    return read.join(looked_up, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("n_common") + more("more_known")).alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"), (F.col("base") + more("more_base")).alias("base_score"),
-        (F.col("score") + more("more_score")).alias("score"),
-    )
+    kind = docs.schema["doc_id"].dataType
+    own = isinstance(training, Column)
+    rows = [(docs.select("doc_id", "text", F.coalesce(training, F.lit(False)) if own else F.lit(False)), True)]
+    if not own:
+        rows.append((training.select(F.lit(None).cast(kind), "text", F.lit(True)), False))
+    id_type = kind.simpleString()
+    texts, dealt, counted, result = (to_arrow_schema(T.StructType.fromDDL(x)) for x in (
+        f"block long, scored boolean, size long, known binary, places binary, sizes binary, learned binary, ids array<{id_type}>",
+        "part long, block long, scored boolean, codes binary, times binary",
+        "part long, block long, counts binary, words long, tokens long",
+        f"doc_id {id_type}, n_tokens long, n_known long, train_tokens long, base_score double, score double",
+    ))
+    cut = [r.mapInArrow(_blocks(texts, scored), from_arrow_schema(texts)) for r, scored in rows]
+    blocks = checkpointed(cut[0] if own else cut[0].unionAll(cut[1]))
+    size = blocks.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
+    n_grams = blocks.mapInArrow(_deal(dealt, size // PART + 1), from_arrow_schema(dealt))
+    counts = checkpointed(n_grams.groupBy("part").applyInArrow(_add_up(counted), from_arrow_schema(counted)))
+    words, tokens = counts.agg(F.coalesce(F.sum("words"), F.lit(0)), F.coalesce(F.sum("tokens"), F.lit(0))).first()
+    return blocks.filter("scored").groupBy("block").cogroup(
+        counts.filter("block is not null").select("part", "block", "counts").groupBy("block")
+    ).applyInArrow(_score_block(result, tokens, words), from_arrow_schema(result))
 
 
 def run_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log-probability of every document, learned from those outside one seventh set aside for tests."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
-    scored = score(docs, docs.filter(fold("doc_id", 7) != 2))
-    return scored.select(
+    return score(docs, fold("doc_id", 7) != 2).select(
         "doc_id", (fold("doc_id", 7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )

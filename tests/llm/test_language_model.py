@@ -29,9 +29,10 @@ def made_up(n: int) -> list[tuple]:
     return rows + [(n, None, 1), (n + 1, "", 1), (n + 2, "w1\tnever-seen É", 1), (n + 2, "w1\tnever-seen É", 1), (None, "w1", 1)]
 
 
-@pytest.mark.parametrize("common", [1e-6, 4e-3])
-def test_matches_plain_counts(spark, monkeypatch, common):
-    monkeypatch.setattr(lm, "COMMON_WORD", common)
+@pytest.mark.parametrize("block, part", [(1_000_000, 2_000_000), (500, 1_000)])
+def test_matches_plain_counts(spark, monkeypatch, block, part):
+    monkeypatch.setattr(lm, "BLOCK", block)
+    monkeypatch.setattr(lm, "PART", part)
     rows = made_up(300)
     docs = spark.createDataFrame(rows, "doc_id long, text string, n int").repartition(4)
     got = lm.score(docs, docs.filter("doc_id % 7 <> 2")).collect()
@@ -65,6 +66,26 @@ def test_chances_after_any_history_sum_to_one():
         assert sum(chances) == pytest.approx(1)
 
 
+def test_rare_n_grams_count_in_a_large_corpus(spark):
+    """Two texts of the same words differ only in the order, which was met twice among 600,000 other tokens."""
+    rng = random.Random(4)
+    filler = [(n, " ".join(f"f{rng.randrange(3000)}" for _ in range(3000))) for n in range(200)]
+    names = [f"f{n}" for n in range(20)]
+    shuffled = names[::2] + names[1::2][::-1]
+    training = spark.createDataFrame([*filler, (200, " ".join(names)), (201, " ".join(names))], "doc_id long, text string")
+    docs = spark.createDataFrame([(1, " ".join(names)), (2, " ".join(shuffled))], "doc_id long, text string")
+    got = {r.doc_id: r for r in lm.score(docs, training).collect()}
+    assert got[1].base_score == pytest.approx(got[2].base_score)
+    assert got[1].score > got[2].score + 10
+
+
+def test_condition_equals_table(spark):
+    docs = spark.createDataFrame(made_up(60), "doc_id long, text string, n int").repartition(3)
+    learned = lm.F.col("doc_id") % 7 != 2
+    rows = [sorted(map(repr, lm.score(docs, t).selectExpr("doc_id", "n_known", "round(score, 6) s").collect())) for t in (learned, docs.filter(learned))]
+    assert rows[0] == rows[1]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     assert lm.score(docs.limit(0), docs).count() == 0
