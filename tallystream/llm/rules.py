@@ -1,4 +1,4 @@
-"""Quality rules by compression: repetitive and incompressible texts fall outside a band of zstandard ratios."""
+"""Quality rules by compression: repetitive and incompressible texts fall outside the usual zstandard ratios."""
 
 from collections import Counter
 from collections.abc import Iterator
@@ -11,11 +11,16 @@ from pyspark.sql import functions as F
 from tallystream.llm.text import utf8
 
 CHUNK = 4_096  # bytes of a chunk
-# Accepted ratios of plain to compressed size for texts up to so many bytes. Short texts hardly
+# Ratios that no corpus makes acceptable lie outside these limits of plain to compressed size for texts up to so many bytes. Short texts hardly
 # shrink, long prose shrinks two- to fourfold; listings and loops shrink far more, noise hardly.
 LIMITS = (
     (64, 0.0, 3.0), (256, 0.7, 3.0), (1_024, 1.15, 3.2), (4_096, 1.4, 4.0), (16_384, 1.5, 5.0), (float("inf"), 1.55, 6.0),
 )
+# Within them, a ratio may differ from the median of its length class by so many times the spread, half
+# the distance between the quartiles: 6 are four standard deviations of a normal distribution.
+MOST_SPREADS = 6.0
+LEAST_SPREAD = 0.01  # share of the median that counts as spread at least, where many texts are copies
+LEAST_TEXTS = 100  # classes of fewer texts or chunks have no usual ratios
 # A text is also rejected if more than this share of its chunks is outside the band for their length.
 BAD_CHUNKS = 0.5
 SYMBOLS = b"#*$%&|<>"
@@ -27,9 +32,26 @@ FOUND = (
 )
 
 
-def outside(ratio: float, size: int) -> bool:
+Usual = dict[tuple[bool, int], tuple[float, float]]  # limits by (whole text or chunk, length class)
+
+
+def length_class(size: int) -> int:
+    """Two classes for each doubling of the size."""
+    return (size * size).bit_length()
+
+
+def ratios(text: bytes, compressor: zstandard.ZstdCompressor) -> list[tuple[bool, int, float]]:
+    """(whole, bytes, ratio) of a text and then of each of its chunks."""
+    parts = [text[at : at + CHUNK] for at in range(0, len(text), CHUNK)]
+    chunks = [(False, len(part), len(part) / len(compressor.compress(part))) for part in parts]
+    whole = chunks[0][2] if len(chunks) == 1 else len(text) / len(compressor.compress(text))
+    return [(True, len(text), whole), *chunks]
+
+
+def outside(whole: bool, size: int, ratio: float, usual: Usual) -> bool:
     low, high = next((low, high) for most, low, high in LIMITS if size <= most)
-    return not low <= ratio <= high
+    least, most = usual.get((whole, length_class(size)), (low, high))
+    return not max(low, least) <= ratio <= min(high, most)
 
 
 def repeated_words(words: list[bytes], size: int = 3) -> int:
@@ -46,48 +68,71 @@ def repeated_words(words: list[bytes], size: int = 3) -> int:
     return total
 
 
-def measure(text: bytes | None, compressor: zstandard.ZstdCompressor) -> tuple:
+def measure(text: bytes | None, compressor: zstandard.ZstdCompressor, usual: Usual) -> tuple:
     """The values of :data:`FOUND` for one text."""
     text = text or b""
     words, lines = text.split(), [line for line in text.split(b"\n") if line.strip(_SPACES)]
-    ratio, chunks, bad = 1.0, 0, 0
-    if text:
-        ratio = len(text) / len(compressor.compress(text))
-        for at in range(0, len(text), CHUNK):
-            part = text[at : at + CHUNK]
-            chunks += 1
-            bad += outside(len(part) / len(compressor.compress(part)), len(part))
+    whole, *chunks = ratios(text, compressor) if text else [(True, 0, 1.0)]
+    bad = sum(outside(*chunk, usual) for chunk in chunks)
     return (
         len(words), len(text.translate(None, _SPACES + _CONTINUED)), len(text) - len(text.translate(None, SYMBOLS)),
-        len(lines) - len(set(lines)), repeated_words(words), ratio, chunks, bad,
-        not text or not (outside(ratio, len(text)) or bad > BAD_CHUNKS * chunks),
+        len(lines) - len(set(lines)), repeated_words(words), whole[2], len(chunks), bad,
+        not text or not (outside(*whole, usual) or bad > BAD_CHUNKS * len(chunks)),
     )
 
 
-def _measures():
+def _measures(usual: Usual):
     @F.arrow_udf(FOUND)
     def found(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compressor = zstandard.ZstdCompressor(level=3, write_content_size=False)
         kinds = {"double": pa.float64(), "boolean": pa.bool_(), "long": pa.int64()}
         names, types = zip(*(f.split() for f in FOUND.split(", ")))
         for texts in batches:
-            columns = zip(*(measure(text, compressor) for text in utf8(texts))) if len(texts) else [[]] * len(names)
+            columns = zip(*(measure(text, compressor, usual) for text in utf8(texts))) if len(texts) else [[]] * len(names)
             yield pa.StructArray.from_arrays([pa.array(c, kinds[t]) for c, t in zip(columns, types)], names)
 
     return found
 
 
+def usual_ratios(docs: DataFrame, min_words: int, max_repeated: float) -> Usual:
+    """The limits of usual ratios, from all texts that have enough words and not too many repeated ones."""
+
+    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compressor = zstandard.ZstdCompressor(level=3, write_content_size=False)
+        for batch in batches:
+            found = []
+            for text in utf8(batch.column(0)):
+                words = (text or b"").split()
+                if words and len(words) >= min_words and repeated_words(words) <= max_repeated * len(words):
+                    found += ((whole, length_class(size), ratio) for whole, size, ratio in ratios(text, compressor))
+            columns = list(zip(*found)) or [[]] * 3
+            kinds = [pa.bool_(), pa.int64(), pa.float64()]
+            yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], ["whole", "class", "ratio"])
+
+    classes = (
+        docs.select("text").mapInArrow(measured, "whole boolean, class long, ratio double").groupBy("whole", "class")
+        .agg(F.count("*").alias("n"), F.percentile_approx("ratio", [0.25, 0.5, 0.75], 10_000).alias("quartiles"))
+        .filter(F.col("n") >= LEAST_TEXTS).collect()
+    )
+    usual = {}
+    for r in classes:
+        low, median, high = r["quartiles"]
+        most = MOST_SPREADS * max((high - low) / 2, LEAST_SPREAD * median)
+        usual[r["whole"], r["class"]] = (median - most, median + most)
+    return usual
+
+
 def apply_rules(docs: DataFrame, min_words: int = 50, max_repeated: float = 0.5) -> DataFrame:
     """``docs`` with the measures of :data:`FOUND`, base_failed and kept.
 
     base_failed: fewer than ``min_words`` words, or more than ``max_repeated`` of them in repeated
-    three-word windows. kept: neither that nor a compression ratio outside the band for the text's
-    length, for the whole text or for most of its chunks. Whole texts are measured; words are
-    separated by ASCII white space. ``docs`` needs text and keeps its other columns, except that the
+    three-word windows. kept: neither that nor a compression ratio unusual among the texts of ``docs``
+    of similar length, for the whole text or for most of its chunks. All texts are measured in a first
+    pass for what is usual. Whole texts are measured; words are separated by ASCII white space. ``docs`` needs text and keeps its other columns, except that the
     named results are replaced. A null text counts as empty: no words, so base_failed. Repeated rows
     get equal results.
     """
-    found = docs.withColumn("_found", _measures()("text"))
+    found = docs.withColumn("_found", _measures(usual_ratios(docs, min_words, max_repeated))("text"))
     names = [f.split()[0] for f in FOUND.split(", ")]
     return (
         found.withColumns({name: F.col(f"_found.{name}") for name in names}).drop("_found")

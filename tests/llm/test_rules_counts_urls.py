@@ -50,6 +50,20 @@ def test_rules_keep_prose_and_reject_loops_and_noise(spark):
     assert rules.apply_rules(docs.limit(0)).count() == 0
 
 
+def test_rules_reject_moderate_junk_among_prose(spark):
+    """Word lists shrink somewhat more than prose, yet far less than loops."""
+    rng = random.Random(5)
+    syllables = "an der mo ti ka lu ver sen pra to mi re lo gan be".split()
+    word = lambda: "".join(rng.choices(syllables, k=rng.choice([1, 2, 2, 3])))
+    prose = [" ".join(word() for _ in range(rng.randrange(250, 2500))) for _ in range(800)]
+    few = [word() + word() for _ in range(60)]
+    junk = [" ".join(rng.choices(few, k=n)) for n in (300, 400, 1000, 1500)]
+    docs = spark.createDataFrame(list(enumerate(prose + junk)), "doc_id long, text string")
+    got = {r.doc_id: r for r in rules.apply_rules(docs).select("doc_id", "base_failed", "kept", "ratio").collect()}
+    assert not any(r.base_failed for r in got.values())
+    assert [got[n].kept for n in sorted(got)] == [True] * len(prose) + [False] * len(junk)
+
+
 def slow_count(word: str, costs: dict, spelled: float) -> int:
     text, best = token_counts.SPACE + word, [(0.0, 0)]
     for end in range(1, len(text) + 1):
