@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystream.llm import decontaminate, language, packing, simhash, toxicity
-from tallystream.llm.text import fold
+from tallystream.llm.text import checkpointed, fold
 from tallystream.session import run_dir
 
 
@@ -31,11 +31,14 @@ def drop_unknown_language(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each near-duplicate group: the one with the smallest doc_id.
 
-    Rows without a doc_id can't represent a group and go. Of rows that share a doc_id, one stays.
+    Rows are told apart by a number of their own, so texts without a doc_id, or with one that other
+    texts have too, stay as well. A row without a doc_id represents a group only if all rows lack it.
     """
-    groups = simhash.near_duplicates(docs, shingle_words=3, max_bits=2)
-    first = groups.filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    numbered = checkpointed(docs.withColumn("_row", F.monotonically_increasing_id()))
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col("_row").alias("row"))
+    groups = simhash.near_duplicates(numbered.select(rank.alias("doc_id"), "text"), shingle_words=3, max_bits=2)
+    first = groups.filter("doc_id.row = component_id.row").select(F.col("doc_id.row").alias("_row"))
+    return numbered.join(first, "_row", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
