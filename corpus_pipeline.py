@@ -22,7 +22,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents written in one of the languages the corpus is labelled with; null and letterless texts go."""
+    """Documents whose text has letters; null and letterless texts go.
+
+    A text in a language that the corpus is not labelled with counts as the most similar one and stays.
+    """
     known = spark.read.parquet(f"{tables_dir}/documents.parquet").filter(fold("doc_id", 3) != 1)
     found = language.identify(docs, known)
     return found.filter(F.col("lang_pred") != language.UNDETERMINED).select(docs.columns)
