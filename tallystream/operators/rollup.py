@@ -124,18 +124,30 @@ def range_unique_users(states_by_day: DataFrame, ranges: DataFrame) -> DataFrame
                  F.coalesce(F.sum("actions"), F.lit(0)).cast("long").alias("actions_count")))
 
 
+def state_alive(as_of: str, lifetime_days: int = 180) -> F.Column:
+    """True for a state whose day, plus the lifetime, is still later than ``as_of``."""
+    return F.col("event_date").cast("timestamp") > _cutoff(as_of, lifetime_days)
+
+
+def event_alive(as_of: str, lifetime_days: int = 30) -> F.Column:
+    """True for a raw event younger than its lifetime at ``as_of``; exactly that old is expired."""
+    return F.col("event_date") > _cutoff(as_of, lifetime_days)
+
+
+def _cutoff(as_of: str, lifetime_days: int) -> F.Column:
+    return F.to_timestamp(F.lit(as_of)) - F.make_dt_interval(F.lit(lifetime_days))
+
+
 def expire_states(states: DataFrame, as_of: str, lifetime_days: int = 180) -> DataFrame:
-    """States whose day, plus the lifetime, is still later than ``as_of``."""
-    cutoff = F.to_timestamp(F.lit(as_of)) - F.make_dt_interval(F.lit(lifetime_days))
-    return states.where(F.col("event_date").cast("timestamp") > cutoff)
+    """States still within their lifetime at ``as_of``."""
+    return states.where(state_alive(as_of, lifetime_days))
 
 
 def expire_events(events: DataFrame, as_of: str, lifetime_days: int = 30) -> DataFrame:
-    """Raw events younger than their lifetime at ``as_of``; exactly that old is expired."""
-    cutoff = F.to_timestamp(F.lit(as_of)) - F.make_dt_interval(F.lit(lifetime_days))
-    return events.where(F.col("event_date") > cutoff)
+    """Raw events still within their lifetime at ``as_of``."""
+    return events.where(event_alive(as_of, lifetime_days))
 
 
 def month_bounds(as_of: str, lifetime_days: int) -> F.Column:
     """The month key of the oldest instant that survives expiry."""
-    return month_key(F.to_timestamp(F.lit(as_of)) - F.make_dt_interval(F.lit(lifetime_days)))
+    return month_key(_cutoff(as_of, lifetime_days))

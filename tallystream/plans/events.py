@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from tallystream.operators import activity, retention, rollup
 from tallystream.session import job, run_dir
+from tallystream.sources.expiry import expire_months
 from tallystream.sources.tables import load, month_key, read_table, write_partitioned_sorted
 
 # Reporting moment of the nightly analytics run over the bundled tables.
@@ -78,27 +79,20 @@ def run_events_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, f"{out}/events", EVENT_TABLE)
 
 
-def expire_event_table(spark: SparkSession, table_path: str, out_path: str, as_of: str,
+def expire_event_table(spark: SparkSession, table_path: str, as_of: str,
                        lifetime_days: int = RAW_LIFETIME_DAYS) -> DataFrame:
-    """The surviving rows of an event table; only the month in which lifetimes end is written again.
-
-    That month's surviving rows go to ``out_path``. Later months are read
-    from where they lie. Earlier ones are no longer read, and whoever owns
-    the table can remove their folders.
-    """
-    table = read_table(spark, table_path, EVENT_TABLE)
-    boundary = rollup.month_bounds(as_of, lifetime_days)
-    cut = rollup.expire_events(table.where(F.col("event_month") == boundary), as_of, lifetime_days)
-    write_partitioned_sorted(cut, out_path, "event_month", ["event_date", "user_id"], mode="errorifexists")
-    return table.where(F.col("event_month") > boundary).unionByName(read_table(spark, out_path, EVENT_TABLE))
+    """Remove expired rows from an event table where it lies, and return the table."""
+    expire_months(spark, table_path, EVENT_TABLE, rollup.event_alive(as_of, lifetime_days),
+                  rollup.month_bounds(as_of, lifetime_days))
+    return read_table(spark, table_path, EVENT_TABLE)
 
 
 @job
 def run_event_ttl_expire(spark: SparkSession, tables_dir: str, as_of: str = REPORT_AS_OF) -> DataFrame:
     """Ingest ``activity_events``, expire raw rows at ``as_of`` and return what remains."""
     out = run_dir(spark, "events-expire")
-    ingest_events(_events(spark, tables_dir), f"{out}/events/v1", f"{out}/quarantine")
-    return expire_event_table(spark, f"{out}/events/v1", f"{out}/events/v2", as_of)
+    ingest_events(_events(spark, tables_dir), f"{out}/events", f"{out}/quarantine")
+    return expire_event_table(spark, f"{out}/events", as_of)
 
 
 def write_states(states: DataFrame, path: str, mode: str = "append") -> None:
@@ -156,22 +150,19 @@ def compact_state_table(spark: SparkSession, states: DataFrame, out_path: str) -
     return read_states(spark, out_path)
 
 
-def expire_state_table(spark: SparkSession, states_path: str, out_path: str, as_of: str,
+def expire_state_table(spark: SparkSession, states_path: str, as_of: str,
                        lifetime_days: int = STATE_LIFETIME_DAYS) -> DataFrame:
-    """The states still within their lifetime, by the same rule as :func:`expire_event_table`."""
-    states = read_states(spark, states_path)
-    boundary = rollup.month_bounds(as_of, lifetime_days)
-    cut = rollup.expire_states(states.where(F.col("event_month") == boundary), as_of, lifetime_days)
-    write_states(cut, out_path, mode="errorifexists")
-    return states.where(F.col("event_month") > boundary).unionByName(read_states(spark, out_path))
+    """Remove expired states from a state table where it lies, and return the table."""
+    expire_months(spark, states_path, STATE_TABLE, rollup.state_alive(as_of, lifetime_days),
+                  rollup.month_bounds(as_of, lifetime_days))
+    return read_states(spark, states_path)
 
 
 @job
 def run_rollup_ttl_expire(spark: SparkSession, tables_dir: str, as_of: str = STATE_EXPIRY_AS_OF) -> DataFrame:
     """Build states from all events, expire them at ``as_of`` and finalize the survivors."""
     path, _ = build_state_table(spark, tables_dir, "rollup-expire")
-    kept = expire_state_table(spark, path, path.rsplit("/", 1)[0] + "/states-v2", as_of)
-    return rollup.finalize_states(kept)
+    return rollup.finalize_states(expire_state_table(spark, path, as_of))
 
 
 @job

@@ -6,6 +6,7 @@ from tallystream import schemas
 from tallystream.operators import activity, rollup
 from tallystream.plans import events
 from tallystream.session import run_dir
+from tallystream.sources.expiry import replace_month
 from tallystream.streaming import rollup as rollup_stream
 
 from .conftest import rows_of
@@ -32,18 +33,33 @@ def test_rows_out_of_range_are_quarantined(spark):
     assert reasons == ["missing_event_date"] + ["spent_points_out_of_range"] * 2 + ["user_id_out_of_range"] * 3
 
 
-def test_expiry_writes_only_the_boundary_month(spark):
+def test_expiry_lasts_and_writes_only_the_months_it_must(spark):
     out = run_dir(spark, "test-expiry")
     days = ["2025-08-20", "2025-09-10", "2025-09-20", "2025-10-05", "2025-11-01"]
-    events.ingest_events(frame(spark, [event(n, d) for n, d in enumerate(days)]), f"{out}/v1", f"{out}/bad")
-    kept = events.expire_event_table(spark, f"{out}/v1", f"{out}/v2", "2025-10-15 12:00:00", lifetime_days=30)
-    assert sorted(r.user_id for r in kept.collect()) == [2, 3, 4]
-    assert [r[0] for r in spark.read.parquet(f"{out}/v2").select("event_month").distinct().collect()] == [202509]
-    assert {f.split("event_month=")[1][:6] for f in kept.inputFiles() if "/v1/" in f} >= {"202510", "202511"}
-    events.write_states(rollup.build_states(frame(spark, [event(n, d) for n, d in enumerate(days)])), f"{out}/s1")
-    states = events.expire_state_table(spark, f"{out}/s1", f"{out}/s2", "2025-10-15 12:00:00", lifetime_days=30)
-    assert sorted(str(r.event_date) for r in states.collect()) == days[2:]
-    assert [r[0] for r in spark.read.parquet(f"{out}/s2").select("event_month").distinct().collect()] == [202509]
+    events.ingest_events(frame(spark, [event(n, d) for n, d in enumerate(days)]), f"{out}/events", f"{out}/bad")
+    events.write_states(rollup.build_states(frame(spark, [event(n, d) for n, d in enumerate(days)])), f"{out}/states")
+    for table, expire in ((f"{out}/events", events.expire_event_table), (f"{out}/states", events.expire_state_table)):
+        before = set(spark.read.parquet(table).inputFiles())
+        kept = expire(spark, table, "2025-10-15 12:00:00", lifetime_days=30)
+        fresh = spark.read.parquet(table)
+        assert sorted(str(r[0])[:10] for r in fresh.select("event_date").collect()) == days[2:]
+        assert fresh.count() == kept.count()
+        after = set(fresh.inputFiles())
+        assert {f for f in before if "=202510" in f or "=202511" in f} < after and not {f for f in before if "=202508" in f} & after
+        expire(spark, table, "2025-10-15 12:00:00", lifetime_days=30)
+        assert set(spark.read.parquet(table).inputFiles()) == after  # a repeated run writes nothing
+
+
+def test_interrupted_expiry_is_finished(spark):
+    out = run_dir(spark, "test-interrupted")
+    days = ["2025-09-10", "2025-09-20", "2025-10-05"]
+    events.ingest_events(frame(spark, [event(n, d) for n, d in enumerate(days)]), f"{out}/events", f"{out}/bad")
+    # The state after a stop between copying the month's remaining rows and writing them back.
+    september = spark.read.schema(events.EVENT_TABLE).parquet(f"{out}/events").where("event_month = 202509")
+    september.where("user_id = 1").write.parquet(f"{out}/events-kept")
+    replace_month(spark.createDataFrame([], events.EVENT_TABLE), f"{out}/events", 202509)
+    kept = events.expire_event_table(spark, f"{out}/events", "2025-10-15 12:00:00", lifetime_days=30)
+    assert sorted(r.user_id for r in kept.collect()) == [1, 2]
 
 
 def test_rollup_reads_compacted_states_while_batches_arrive(spark):
