@@ -12,22 +12,28 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Points of the key's distribution that ranges are cut by; their number and the sketch behind them are fixed.
+GRID = [n / 1024 for n in range(1025)]
+SKETCH = 10_000
+
+
 def even_buckets(df: DataFrame, key: str, rows_per_bucket: int, out: str) -> DataFrame:
     """``df`` with ``out``, the number of the row's range of ``key``; ranges hold about ``rows_per_bucket`` rows.
 
     The ranges are cut at quantiles of the key, so gaps and outlying keys do
-    not put most rows into one range. There are always at least two; rows
-    with equal keys share a range.
+    not put most rows into one range; between two quantiles keys count as evenly
+    spread. There are always at least two; rows with equal keys share a range.
     """
-    buckets = max(2, -(-df.count() // rows_per_bucket))
-    steps = [n / buckets for n in range(1, buckets)]
-    cuts = df.agg(F.percentile_approx(key, steps, max(10_000, 20 * buckets))).first()[0] or [0]
-    splits = [-math.inf, *sorted({float(c) for c in cuts}), math.inf]
+    count, points = df.agg(F.count(F.lit(1)), F.percentile_approx(key, GRID, SKETCH)).first()
+    buckets = max(2, -(-count // rows_per_bucket))
+    cuts = np.interp(np.arange(1, buckets) / buckets, GRID, [float(p) for p in points or [0] * len(GRID)])
+    splits = [-math.inf, *sorted(set(cuts.tolist())), math.inf]
     found = Bucketizer(splits=splits, inputCol="_key", outputCol="_found", handleInvalid="keep").transform(
         df.withColumn("_key", F.col(key).cast("double")))
     return found.withColumn(out, F.col("_found").cast("long")).drop("_key", "_found")

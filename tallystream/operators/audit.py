@@ -117,21 +117,18 @@ def field_changes(replayed: DataFrame) -> DataFrame:
             .drop("is_set"))
 
 
-def audit_log(accounts: DataFrame, changes: DataFrame, first_id: int = 1,
-              chunk_width: int | None = None, logged: DataFrame | None = None) -> DataFrame:
-    """Audit rows numbered ``first_id``, ``first_id + 1`` ... by change_id, then field order.
+def audit_rows(accounts: DataFrame, changes: DataFrame) -> DataFrame:
+    """The audit rows of all changes without numbers, for reports that only count them."""
+    return field_changes(replay(accounts, changes)).drop("chunk", "field_pos")
 
-    Keeps ``change_id`` so a later run can skip changes already logged:
-    changes whose id appears in ``logged`` (a ``change_id`` column) add no
-    rows. Old values still come from the full replay.
-    """
+
+def audit_log(accounts: DataFrame, changes: DataFrame, chunk_width: int | None = None) -> DataFrame:
+    """Audit rows numbered 1, 2, 3 ... by change_id, then field order; ``change_id`` comes last."""
     rows = field_changes(replay(accounts, changes, chunk_width))
-    if logged is not None:
-        rows = rows.join(logged.select("change_id").distinct(), "change_id", "left_anti")
     # Numbering reads the rows twice (counts per chunk, then the rows), so the
     # replayed rows are staged in the shared folder instead of replayed twice.
     rows = stage(rows, "audit-rows")
-    numbered = number_rows(rows, F.col("chunk"), [F.col("change_id"), F.col("field_pos")], out="id", start=first_id)
+    numbered = number_rows(rows, F.col("chunk"), [F.col("change_id"), F.col("field_pos")], out="id")
     return numbered.select("id", "user_id", "changed_at", "changed_by", "field_changed",
                            "old_value", "new_value", "change_id")
 

@@ -8,9 +8,11 @@ from pyspark.sql import types as T
 
 from tallystream import schemas
 from tallystream.operators import audit
+from tallystream.plans.streams import stream_audit
 from tallystream.session import job, run_dir
 from tallystream.sources.files import drop_staging, move_part, staging_folder, write_file
-from tallystream.sources.tables import create_table, load, month_key, read_table, with_defaults
+from tallystream.sources.tables import file_glob, load, month_key, read_table, stage, table_path, with_defaults
+from tallystream.streaming.audit import read_latest_values
 
 # Moment of the nightly export run over the bundled tables (exports the day before).
 EXPORT_AS_OF = "2025-10-26 00:00:00"
@@ -19,12 +21,6 @@ ACCOUNTS_AT = "2025-09-15 00:00:00"
 # Days re-exported by ``run_audit_export_backfill``.
 BACKFILL_FIRST_DAY, BACKFILL_LAST_DAY = "2025-08-01", "2025-11-02"
 
-# Stored audit table: the audit columns plus the change they came from,
-# partitioned by the UTC month of the change (year * 100 + month) and sorted
-# by time inside, so a day's export reads one folder and skips most of it.
-AUDIT_TABLE = T.StructType(list(schemas.AUDIT_LOG.fields) + [T.StructField("change_id", T.LongType()),
-                                                             T.StructField("change_month", T.IntegerType())])
-
 # CSV layout of an export: header, RFC 4180 quoting (quotes doubled), edge
 # spaces kept, microsecond times; an empty string is written as "" and null as nothing.
 CSV_OPTIONS = {
@@ -44,31 +40,19 @@ def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]
     return load(spark, tables_dir, "user_accounts"), load(spark, tables_dir, "account_changes")
 
 
-def append_audit(spark: SparkSession, accounts: DataFrame, changes: DataFrame, audit_path: str) -> DataFrame:
-    """Append audit rows of changes not logged yet; ids continue above the table's maximum."""
-    create_table(spark, audit_path, AUDIT_TABLE, ["change_month"])
-    existing = read_table(spark, audit_path, AUDIT_TABLE)
-    top = existing.agg(F.max("id")).first()[0] or 0
-    fresh = audit.audit_log(accounts, changes, first_id=top + 1, logged=existing)
-    # Rows arrive grouped by change_id range, i.e. by commit time, so each task
-    # already covers a narrow span of time; a local sort lays out its files.
-    (fresh.withColumn("change_month", month_key("changed_at"))
-     .sortWithinPartitions("change_month", "changed_at", "id")
-     .write.mode("append").partitionBy("change_month").parquet(audit_path))
-    return read_table(spark, audit_path, AUDIT_TABLE)
+def update_audit(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
+    """Bring the audit log under ``root`` up to date and return it.
+
+    Only change files that appeared since the last run are read; ids continue above the largest.
+    """
+    return stream_audit(spark, load(spark, tables_dir, "user_accounts"),
+                        file_glob(table_path(tables_dir, "account_changes")), root)
 
 
 @job
 def run_audit_log_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replay the committed updates into a new audit table and return its rows."""
-    accounts, changes = _inputs(spark, tables_dir)
-    table = append_audit(spark, accounts, changes, f"{run_dir(spark, 'audit')}/users_audit")
-    return table.select(*audit.AUDIT_COLUMNS)
-
-
-def _audit_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    accounts, changes = _inputs(spark, tables_dir)
-    return audit.audit_log(accounts, changes)
+    """Replay the committed updates into a new audit log and return its rows."""
+    return update_audit(spark, tables_dir, run_dir(spark, "audit")).select(*audit.AUDIT_COLUMNS)
 
 
 @job
@@ -107,17 +91,18 @@ def run_change_feed_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @job
 def run_audit_change_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return audit.change_counts(_audit_rows(spark, tables_dir))
+    return audit.change_counts(audit.audit_rows(*_inputs(spark, tables_dir)))
 
 
 @job
 def run_role_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return audit.role_transitions(_audit_rows(spark, tables_dir))
+    return audit.role_transitions(audit.audit_rows(*_inputs(spark, tables_dir)))
 
 
 @job
 def run_latest_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return audit.latest_changes(_audit_rows(spark, tables_dir).select(*audit.AUDIT_COLUMNS), k=5)
+    rows = audit.audit_log(*_inputs(spark, tables_dir))
+    return audit.latest_changes(rows.select(*audit.AUDIT_COLUMNS), k=5)
 
 
 @job
@@ -145,18 +130,29 @@ def export_file_name(day: F.Column) -> F.Column:
     return F.concat(F.lit("users_audit_export_"), F.date_format(day, "yyyyMMdd"), F.lit(".csv"))
 
 
-def day_export_rows(accounts: DataFrame, changes: DataFrame, audit_rows: DataFrame, as_of: str) -> DataFrame:
+def day_export_rows(accounts: DataFrame, changes: DataFrame, audit_rows: DataFrame, as_of: str,
+                    latest: DataFrame | None = None) -> DataFrame:
     """The day before ``as_of``: audit rows with the user's name as of ``as_of``.
 
-    On the stored audit table the day predicate also prunes to one
-    ``change_month`` folder.
+    On the stored audit log the day predicate also prunes to one ``change_month``, and ``latest`` may
+    give the values now in force (user_id, name). Changes before ``as_of`` are then read only for users
+    who were renamed since, so a run at night reads none.
     """
     start, end = audit.day_window(as_of)
     day = audit_rows.where((F.col("changed_at") >= start) & (F.col("changed_at") < end))
     if "change_month" in audit_rows.columns:
         day = day.where(F.col("change_month") == month_key(start))
-    names = audit.snapshot(accounts, changes, before=as_of).select("id", "name")
-    return audit.with_user_names(day, names)
+    if latest is None:
+        return audit.with_user_names(day, audit.snapshot(accounts, changes, before=as_of))
+    since = changes.where((F.col("changed_at") >= F.to_timestamp(F.lit(as_of))) & F.col("name").isNotNull())
+    renamed = stage(since.join(day, "user_id", "left_semi").select("user_id").distinct(), "renamed-since")
+    now = latest.select(F.col("user_id").alias("id"), "name")  # every user with audit rows has values here
+    if not renamed.isEmpty():
+        ids = renamed.select(F.col("user_id").alias("id"))
+        then = audit.snapshot(accounts.join(ids, "id", "left_semi"), changes.join(renamed, "user_id", "left_semi"),
+                              before=as_of)
+        now = now.join(ids, "id", "left_anti").unionByName(then.select("id", "name"))
+    return audit.with_user_names(day, now)
 
 
 def write_export(rows: DataFrame, path: str) -> None:
@@ -179,13 +175,14 @@ def ledger_entries(spark: SparkSession, ledger: DataFrame, entries: DataFrame) -
 
 
 def export_day(spark: SparkSession, accounts: DataFrame, changes: DataFrame, audit_rows: DataFrame,
-               ledger: DataFrame, exports_dir: str, ledger_out: str, as_of: str) -> DataFrame:
+               ledger: DataFrame, exports_dir: str, ledger_out: str, as_of: str,
+               latest: DataFrame | None = None) -> DataFrame:
     """Nightly export of the day before ``as_of``; writes the CSV and a new ledger version.
 
     The day's rows are staged once as Parquet next to the export, so the
     replay runs once for the file, the count and the returned rows.
     """
-    rows = day_export_rows(accounts, changes, audit_rows, as_of)
+    rows = day_export_rows(accounts, changes, audit_rows, as_of, latest)
     name = spark.range(1).select(export_file_name(F.date_sub(F.to_date(F.to_timestamp(F.lit(as_of))), 1))).first()[0]
     path = f"{exports_dir}/{name}"
     staging = f"{ledger_out}.rows"
@@ -203,9 +200,10 @@ def run_audit_daily_export(spark: SparkSession, tables_dir: str, as_of: str = EX
     """Log the committed updates, export yesterday's audit rows to CSV, record the run, return the rows."""
     accounts, changes = _inputs(spark, tables_dir)
     out = run_dir(spark, "audit-export")
-    logged = append_audit(spark, accounts, changes, f"{out}/users_audit")
+    logged = update_audit(spark, tables_dir, f"{out}/audit")
     return export_day(spark, accounts, changes, logged, load(spark, tables_dir, "export_ledger"),
-                      f"{out}/exports", f"{out}/export_history", as_of)
+                      f"{out}/exports", f"{out}/export_history", as_of,
+               read_latest_values(spark, f"{out}/audit"))
 
 
 @job
@@ -213,9 +211,10 @@ def run_audit_export_ledger(spark: SparkSession, tables_dir: str, as_of: str = E
     """Run the nightly export and return the ledger it leaves behind."""
     accounts, changes = _inputs(spark, tables_dir)
     out = run_dir(spark, "audit-ledger")
-    logged = append_audit(spark, accounts, changes, f"{out}/users_audit")
+    logged = update_audit(spark, tables_dir, f"{out}/audit")
     export_day(spark, accounts, changes, logged, load(spark, tables_dir, "export_ledger"),
-               f"{out}/exports", f"{out}/export_history", as_of)
+               f"{out}/exports", f"{out}/export_history", as_of,
+               read_latest_values(spark, f"{out}/audit"))
     return read_table(spark, f"{out}/export_history", schemas.EXPORT_LEDGER)
 
 
@@ -267,7 +266,7 @@ def run_audit_export_backfill(spark: SparkSession, tables_dir: str, first_day: s
                               last_day: str = BACKFILL_LAST_DAY) -> DataFrame:
     accounts, changes = _inputs(spark, tables_dir)
     out = run_dir(spark, "audit-backfill")
-    logged = append_audit(spark, accounts, changes, f"{out}/users_audit")
+    logged = update_audit(spark, tables_dir, f"{out}/audit")
     return export_range(spark, accounts, changes, logged, load(spark, tables_dir, "export_ledger"),
                         f"{out}/exports", f"{out}/export_history", first_day, last_day)
 

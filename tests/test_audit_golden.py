@@ -11,6 +11,7 @@ from tallystream import schemas
 from tallystream.operators import audit
 from tallystream.plans import audit as audit_jobs
 from tallystream.session import run_dir
+from tallystream.streaming import audit as stream_log
 
 from .conftest import rows_of
 
@@ -118,14 +119,48 @@ def test_replaying_the_log_rebuilds_the_snapshot(spark, sf_dir):
                 assert rebuilt[row["id"]][f] == row[f]
 
 
-def test_rerun_adds_no_audit_rows(spark):
+def store(spark, accounts, changes, folder):
+    """Tables in ``folder`` as a job finds them; changes are added to those stored before, as new files."""
+    accounts.write.mode("ignore").parquet(f"{folder}/user_accounts.parquet")
+    changes.coalesce(1).write.mode("append").parquet(f"{folder}/account_changes.parquet")
+
+
+def logged_rows(table):
+    return rows_of(table.orderBy("id").select("id", "change_id", "field_changed", "old_value", "new_value"))
+
+
+def test_nightly_runs_log_only_what_is_new(spark, monkeypatch):
+    out = run_dir(spark, "test-nightly")
     accounts, changes = frames(spark, UPDATES[:4])
-    path = f"{run_dir(spark, 'test-audit')}/users_audit"
-    first = audit_jobs.append_audit(spark, accounts, changes, path).count()
-    assert audit_jobs.append_audit(spark, accounts, changes, path).count() == first == 6
-    _, more = frames(spark, UPDATES)
-    table = audit_jobs.append_audit(spark, accounts, more, path)
-    assert rows_of(table.orderBy("id").select("id", "change_id"))[-1] == (7, 5)
+    store(spark, accounts, changes, out)
+    assert audit_jobs.update_audit(spark, out, f"{out}/audit").count() == 6
+    assert audit_jobs.update_audit(spark, out, f"{out}/audit").count() == 6
+
+    def unread(*args):
+        raise AssertionError("changes logged before were read")
+
+    monkeypatch.setattr(stream_log, "earlier_changes", unread)
+    store(spark, accounts, frames(spark, UPDATES[4:])[1], out)
+    table = audit_jobs.update_audit(spark, out, f"{out}/audit")
+    assert logged_rows(table) == logged_rows(audit.audit_log(*frames(spark, UPDATES)))
+
+
+def test_late_change_corrects_logged_rows(spark):
+    # Made up: change 2 arrives last, sets a name that change 3 replaces, and makes change 4's update a repeat.
+    t = datetime(2025, 10, 25)
+    accounts = [(1, "a", "x", "user", t), (2, "b", "y", "user", t)]
+    known = [change(1, 1, t, name=("b",)), change(3, 1, t, name=("c",), email=("z",)), change(4, 1, t, role=("admin",)),
+             change(5, 2, t, name=("q",))]
+    late = change(2, 1, t, name=("late",), role=("admin",))
+    out = run_dir(spark, "test-late")
+    store(spark, *frames(spark, known, accounts), out)
+    before = logged_rows(audit_jobs.update_audit(spark, out, f"{out}/audit"))
+    store(spark, *frames(spark, [late], accounts), out)
+    after = logged_rows(audit_jobs.update_audit(spark, out, f"{out}/audit"))
+    assert (2, 3, "name", "b", "c") in before and (2, 3, "name", "late", "c") in after  # same id, corrected old value
+    whole = logged_rows(audit.audit_log(*frames(spark, [*known, late], accounts)))
+    assert sorted(r[1:] for r in after) == sorted(r[1:] for r in whole)
+    assert [r for r in after if r[1] == 2] == [(6, 2, "name", "b", "late"), (7, 2, "role", "user", "admin")]
 
 
 def read_export(path):
@@ -137,7 +172,8 @@ def test_export_matches_saved_format(spark):
     accounts, changes = frames(spark)
     out = run_dir(spark, "test-export")
     ledger = spark.createDataFrame([], schemas.EXPORT_LEDGER)
-    logged = audit_jobs.append_audit(spark, accounts, changes, f"{out}/users_audit")
+    store(spark, accounts, changes, out)
+    logged = audit_jobs.update_audit(spark, out, f"{out}/audit")
     rows = audit_jobs.export_day(spark, accounts, changes, logged, ledger, f"{out}/exports", f"{out}/history",
                                  "2025-10-26 21:00:00")
     assert rows.count() == 6
@@ -160,7 +196,8 @@ def test_export_quoting_and_empty_day(spark):
     out = run_dir(spark, "test-quoting")
     ledger = spark.createDataFrame([(4, "/x/users_audit_export_20251024.csv", 3, "success", t)],
                                    schemas.EXPORT_LEDGER)
-    logged = audit_jobs.append_audit(spark, acc, ch, f"{out}/users_audit")
+    store(spark, acc, ch, out)
+    logged = audit_jobs.update_audit(spark, out, f"{out}/audit")
     audit_jobs.export_day(spark, acc, ch, logged, ledger, f"{out}/exports", f"{out}/history", "2025-10-26 00:00:00")
     text = read_export(f"{out}/exports/users_audit_export_20251025.csv")
     parsed = list(csv.reader(io.StringIO(text)))

@@ -46,7 +46,7 @@ def test_expiry_prunes_months(spark, data_root_small):
 
 def test_day_export_reads_one_day(spark, data_root_small):
     accounts, changes = audit._inputs(spark, data_root_small)
-    logged = audit.append_audit(spark, accounts, changes, f"{run_dir(spark, 'test-day')}/users_audit")
+    logged = audit.update_audit(spark, data_root_small, run_dir(spark, "test-day"))
     rows = audit.day_export_rows(accounts, changes, logged, audit.EXPORT_AS_OF)
     text = rows._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(change_month" in text and "202510" in text
