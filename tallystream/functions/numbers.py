@@ -1,4 +1,4 @@
-"""Percentages and their labels."""
+"""Percentages and their labels, and whole seconds."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,3 +16,9 @@ def compact_number(col: str | Column) -> Column:
     """A rounded number printed without trailing zeros or point: 66.67, 100, 12.5."""
     c = F.col(col) if isinstance(col, str) else col
     return F.call_function("format_number", c, F.lit("0.##"))
+
+
+def whole_seconds(start: str | Column, end: str | Column) -> Column:
+    """Seconds from one timestamp to another, rounded down, also below zero."""
+    micros = F.unix_micros(end) - F.unix_micros(start)
+    return ((micros - F.pmod(micros, F.lit(1_000_000))) / F.lit(1_000_000)).cast("long")

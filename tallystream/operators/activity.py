@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallystream.functions import sketch
+from tallystream.functions.numbers import whole_seconds
 from tallystream.operators.rollup import event_day
 
 
@@ -132,15 +133,66 @@ def user_activity_rollup(events: DataFrame) -> DataFrame:
 
 def late_event_stats(events: DataFrame) -> DataFrame:
     """Per event day: rows, rows received on a later day, and the largest delay in seconds."""
-    delay_us = F.unix_micros("received_at") - F.unix_micros("event_date")
     late = F.to_date("received_at") > F.to_date("event_date")
     out = (events.groupBy(event_day().alias("event_date"))
            .agg(F.count(F.lit(1)).alias("events"),
                 F.count(F.when(late, True)).alias("late_events"),
-                F.max(delay_us).alias("_max_us")))
-    # Floor division, also for a negative delay.
-    floor_s = (F.col("_max_us") - F.pmod(F.col("_max_us"), F.lit(1_000_000))) / F.lit(1_000_000)
-    return out.select("event_date", "events", "late_events", floor_s.cast("long").alias("max_delay_seconds"))
+                F.max(whole_seconds("event_date", "received_at")).alias("max_delay_seconds")))
+    return out
+
+
+def user_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Runs of one user's events in which each follows the one before within ``gap_minutes``.
+
+    Sessions are first built within single hours, so a user with a huge share of the events is spread over
+    all hours; those that touch at an hour's border are then merged, in a window over a few rows per hour.
+    """
+    gap = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(gap_minutes))
+
+    def numbered(rows: DataFrame, keys: list[str], start: str, end: str) -> DataFrame:
+        """Rows with ``run``: it rises where a row starts later than ``gap`` after all before it have ended."""
+        order = Window.partitionBy(*keys).orderBy(start, end)
+        before = F.max(end).over(order.rowsBetween(Window.unboundedPreceding, -1))
+        opened = rows.withColumn("_opens", F.coalesce(F.col(start) > before + gap, F.lit(True)).cast("int"))
+        return opened.withColumn("run", F.sum("_opens").over(order.rowsBetween(Window.unboundedPreceding, 0))).drop("_opens")
+
+    moments = events.groupBy("user_id", F.col("event_date").alias("at")).agg(
+        F.count(F.lit(1)).alias("actions"), F.sum("spent_points").alias("total_spent"))
+    total = [F.sum("actions").alias("actions"), F.sum("total_spent").alias("total_spent")]
+    parts = (numbered(moments.withColumn("hour", F.date_trunc("hour", "at")), ["user_id", "hour"], "at", "at")
+             .groupBy("user_id", "hour", "run")
+             .agg(F.min("at").alias("session_start"), F.max("at").alias("session_end"), *total).drop("hour", "run"))
+    return (numbered(parts, ["user_id"], "session_start", "session_end").groupBy("user_id", "run")
+            .agg(F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"), *total)
+            .drop("run"))
+
+
+def weekly_user_growth(events: DataFrame) -> DataFrame:
+    """Per ISO week: active users, split into new, retained and returned ones, and users lost since the week before.
+
+    Each user's active weeks are put in order once; every week then adds to its own counts and, if the user
+    stays away the week after, to that week's lost users. Weeks without events are included.
+    """
+    pairs = events.select("user_id", F.to_date(F.date_trunc("week", event_day())).alias("week")).distinct()
+    order = Window.partitionBy("user_id").orderBy("week")
+    seen = pairs.select("week", F.lag("week").over(order).alias("last"), F.lead("week").over(order).alias("next"))
+    after, retained = F.date_add("week", 7), F.col("last") == F.date_sub("week", 7)
+
+    def mark(week: F.Column, **counts: F.Column) -> F.Column:
+        names = ("active", "new", "retained", "returned", "lost")
+        return F.struct(week.alias("week_start"), *[
+            F.coalesce(counts.get(n, F.lit(False)), F.lit(False)).cast("long").alias(f"{n}_users") for n in names])
+
+    here = mark(F.col("week"), active=F.lit(True), new=F.col("last").isNull(), retained=retained,
+                returned=F.col("last").isNotNull() & ~retained)
+    away = F.when(F.col("next").isNull() | (F.col("next") > after), mark(after, lost=F.lit(True)))
+    counts = seen.select(F.inline(F.array_compact(F.array(here, away)))).groupBy("week_start")
+    names = ["active_users", "new_users", "retained_users", "returned_users", "lost_users"]
+    per_week = counts.agg(*[F.sum(n).alias(n) for n in names])
+    span = per_week.where("active_users > 0").agg(F.min("week_start").alias("first"), F.max("week_start").alias("last"))
+    weeks = span.dropna().select(F.explode(F.expr("sequence(first, last, interval 7 days)")).alias("week_start"))
+    return (weeks.join(per_week, "week_start", "left")
+            .select("week_start", *[F.coalesce(n, F.lit(0)).alias(n) for n in names]).orderBy("week_start"))
 
 
 def top_spenders(events: DataFrame, k: int = 100) -> DataFrame:

@@ -170,6 +170,36 @@ def snapshot(accounts: DataFrame, changes: DataFrame, before: str | None = None)
         accounts["updated_at"])
 
 
+def snapshot_without(accounts: DataFrame, changes: DataFrame, actor: str) -> DataFrame:
+    """The account table as it is, and as it would be without the changes that ``actor`` made.
+
+    Both histories come from one aggregate: per field, the last value set, and the last one set by others.
+    Columns: id, updated_at and per field f a struct (current, restored).
+    """
+    others = ~F.col("changed_by").eqNullSafe(actor)
+
+    def last(f: str, counts: Column) -> Column:
+        return F.max_by(_set_value(f), F.when(F.col(f).isNotNull() & counts, F.col("change_id")))
+
+    sets = changes.groupBy(F.col("user_id").alias("id")).agg(
+        *[F.struct(last(f, F.lit(True)).alias("current"), last(f, others).alias("restored")).alias(f"_l_{f}") for f in FIELDS])
+
+    def value(f: str, which: str) -> Column:
+        found = F.col(f"_l_{f}.{which}")
+        return F.when(found.isNull(), F.col(f)).otherwise(found["v"]).alias(which)
+
+    return accounts.join(sets, "id", "left").select(
+        "id", "updated_at", *[F.struct(value(f, "current"), value(f, "restored")).alias(f) for f in FIELDS])
+
+
+def undo_corrections(compared: DataFrame) -> DataFrame:
+    """The fields of :func:`snapshot_without` that differ, one row each."""
+    fields = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f"{f}.current").alias("current_value"),
+                                F.col(f"{f}.restored").alias("restored_value")) for f in FIELDS])
+    differing = F.filter(fields, lambda e: ~e["current_value"].eqNullSafe(e["restored_value"]))
+    return compared.select(F.col("id").alias("user_id"), F.inline(differing))
+
+
 def change_feed_check(accounts: DataFrame, changes: DataFrame, chunk_width: int | None = None) -> DataFrame:
     """Each distinct change_id: target, delivered copies and applied / no_op / unknown_account."""
     feed = changes.groupBy("change_id").agg(F.first("user_id").alias("user_id"),

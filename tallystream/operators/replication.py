@@ -8,9 +8,11 @@ integer and a number is not a string; everything stays inside the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallystream.functions.numbers import whole_seconds
+
 # Column limits of the keyed replica: username VARCHAR(100), event_type VARCHAR(50).
 USER_MAX_CHARS = 100
 EVENT_MAX_CHARS = 50
@@ -131,6 +133,26 @@ def earliest_per_id(accepted: DataFrame) -> DataFrame:
                     F.col("m.sent_at").alias("sent_at")))
 
 
+def delivery_delays(deliveries: DataFrame) -> DataFrame:
+    """Per UTC day of ``sent_at``: deliveries and the median, 95th percentile and longest delay in whole seconds.
+
+    A percentile is the smallest delay that so many do not exceed. Equal delays are counted first, so a
+    day's order is worked out over its distinct delays, not its deliveries.
+    """
+    counts = (deliveries.groupBy(F.to_date("sent_at").alias("day"), whole_seconds("event_time", "sent_at").alias("delay"))
+              .agg(F.count(F.lit(1)).alias("n")))
+    of_day = Window.partitionBy("day")
+    reached = counts.select("day", "delay", "n", F.sum("n").over(of_day.orderBy("delay")).alias("upto"),
+                            F.sum("n").over(of_day).alias("all"))
+
+    def percentile(share: int) -> Column:
+        return F.min(F.when(F.col("upto") * 100 >= F.col("all") * share, F.col("delay")))
+
+    return reached.groupBy("day").agg(
+        F.sum("n").alias("deliveries"), percentile(50).alias("median_seconds"), percentile(95).alias("p95_seconds"),
+        F.max("delay").alias("max_seconds"))
+
+
 def redelivery_report(messages: DataFrame) -> DataFrame:
     """Ids carried by two or more well-formed messages: deliveries, partitions, payload variants."""
     decoded = message_decode(messages).where(F.col("well_formed") & F.col("id").isNotNull())

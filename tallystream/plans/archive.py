@@ -10,7 +10,7 @@ from tallystream import schemas
 from tallystream.operators import archive
 from tallystream.session import job, run_dir
 from tallystream.sources.documents import read_documents
-from tallystream.sources.files import write_file
+from tallystream.sources.files import drop_staging, move_part, staging_folder, write_file
 from tallystream.sources.tables import load, read_table, stage, table_path
 
 # Moment of the archiving run over the bundled tables.
@@ -105,6 +105,30 @@ def run_dormancy_trend(spark: SparkSession, tables_dir: str, first_day: str = TR
     return archive.dormancy_trend(_docs(spark, tables_dir), first_day, last_day, MIN_AGE_DAYS, IDLE_DAYS)
 
 
+def write_reports(reports: DataFrame, reports_dir: str) -> None:
+    """Write each report as <date>.json, replacing an earlier one; all are computed in one job."""
+    parts = staging_folder(f"{reports_dir}/runs")
+    dates = [r[0] for r in reports.select("date").collect()]  # one per run
+    named = reports.withColumn("run", F.col("date"))
+    named.repartition("run").write.partitionBy("run").option("encoding", "UTF-8").json(parts)
+    for date in dates:
+        move_part(reports.sparkSession, f"{parts}/run={date}", f"{reports_dir}/{date}.json")
+    drop_staging(reports.sparkSession, parts)
+
+
+@job
+def run_archive_backfill(spark: SparkSession, tables_dir: str, first_day: str = TREND_FIRST_DAY,
+                         last_day: str = TREND_LAST_DAY) -> DataFrame:
+    """Archive dormant users as if a run had taken place every morning of a range, with each run's report."""
+    out = run_dir(spark, "archive-backfill")
+    gaps = stage(archive.activity_gaps(_docs(spark, tables_dir), last_day, MIN_AGE_DAYS, IDLE_DAYS)
+                 .where("dormant_from <= dormant_to"), "dormant-spans")
+    write_reports(archive.archive_reports(gaps, first_day, last_day), f"{out}/reports")
+    after = archive.archive_backfill(gaps, load(spark, tables_dir, "user_archive"), first_day, last_day)
+    after.write.parquet(f"{out}/archive_users")
+    return spark.read.schema(after.schema).parquet(f"{out}/archive_users")
+
+
 # Reference SQL (DuckDB) over the same tables.
 _SUMMARY = """
 SELECT user_id, MAX(event_time) AT TIME ZONE 'UTC' AS last_activity,
@@ -157,3 +181,21 @@ SELECT CAST(r AS DATE) AS run_date, COUNT(*) AS known_users,
                           AND last_activity < r - INTERVAL {IDLE_DAYS} DAY) AS dormant_users
 FROM seen GROUP BY r ORDER BY r
 """
+
+ARCHIVE_BACKFILL_SQL = f"""
+WITH runs AS (SELECT d AS r FROM generate_series(TIMESTAMP '{TREND_FIRST_DAY}', TIMESTAMP '{TREND_LAST_DAY}',
+                                                 INTERVAL 1 DAY) AS t(d)),
+seen AS (
+  SELECT r, user_id, MAX(event_time AT TIME ZONE 'UTC') AS last_activity,
+         struct_extract(arg_min({{'g': user_info.registration_date AT TIME ZONE 'UTC'}}, {{'t': event_time, 'i': _id}}), 'g')
+           AS registration_date
+  FROM runs JOIN event_documents ON event_time AT TIME ZONE 'UTC' < r AND user_id IS NOT NULL
+  GROUP BY r, user_id)
+SELECT _id, CAST(NULL AS DATE) AS archived_on, last_activity AT TIME ZONE 'UTC' AS last_activity,
+       registration_date AT TIME ZONE 'UTC' AS registration_date FROM user_archive
+UNION ALL
+(SELECT user_id, CAST(r AS DATE), last_activity, registration_date FROM seen
+ WHERE registration_date < r - INTERVAL {MIN_AGE_DAYS} DAY AND last_activity < r - INTERVAL {IDLE_DAYS} DAY
+   AND user_id NOT IN (SELECT _id FROM user_archive)
+ QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY r) = 1)
+"""

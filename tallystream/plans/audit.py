@@ -18,6 +18,8 @@ from tallystream.streaming.audit import read_latest_values
 EXPORT_AS_OF = "2025-10-26 00:00:00"
 # Moment at which the account table is rebuilt by ``run_accounts_as_of``.
 ACCOUNTS_AT = "2025-09-15 00:00:00"
+# The database role whose updates ``run_account_undo`` takes back.
+UNDONE_ACTOR = "sync_job"
 # Days re-exported by ``run_audit_export_backfill``.
 BACKFILL_FIRST_DAY, BACKFILL_LAST_DAY = "2025-08-01", "2025-11-02"
 
@@ -76,6 +78,15 @@ def run_accounts_as_of(spark: SparkSession, tables_dir: str, at: str = ACCOUNTS_
     return audit.snapshot(accounts, changes, before=at)
 
 
+@job
+def run_account_undo(spark: SparkSession, tables_dir: str, actor: str = UNDONE_ACTOR) -> DataFrame:
+    """Undo one actor's updates: write the corrected account table and return the fields that it corrects."""
+    path = f"{run_dir(spark, 'account-undo')}/users/v2"
+    compared = stage(audit.snapshot_without(*_inputs(spark, tables_dir), actor), "account-undo")
+    compared.select("id", *[F.col(f"{f}.restored").alias(f) for f in audit.FIELDS], "updated_at").write.parquet(path)
+    return audit.undo_corrections(compared)
+
+
 @job
 def run_change_feed_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Classify every committed change; changes for unknown accounts go to a quarantine."""
@@ -382,3 +393,21 @@ GROUP BY 1 ORDER BY 1
 AUDIT_STREAM_SQL = _replay_sql() + """
 SELECT change_id, user_id, changed_at, changed_by, field_changed, old_value, new_value FROM audit
 """
+
+_SNAPSHOT_VALUES = """
+SELECT a.id, f.field, CASE f.field WHEN 'name' THEN a.name WHEN 'email' THEN a.email ELSE a.role END AS start,
+       (SELECT arg_max({{'v': CASE f.field WHEN 'name' THEN c.name.value WHEN 'email' THEN c.email.value ELSE c.role.value END}},
+                       c.change_id)
+        FROM account_changes c WHERE c.user_id = a.id AND {condition}
+          AND CASE f.field WHEN 'name' THEN c.name IS NOT NULL WHEN 'email' THEN c.email IS NOT NULL ELSE c.role IS NOT NULL END) AS s
+FROM user_accounts a, (VALUES ('name'), ('email'), ('role')) f(field)
+"""
+
+ACCOUNT_UNDO_SQL = f"""
+WITH b AS ({_SNAPSHOT_VALUES.format(condition="TRUE")}),
+r AS ({_SNAPSHOT_VALUES.format(condition=f"c.changed_by IS DISTINCT FROM '{UNDONE_ACTOR}'")}),
+v AS (SELECT b.id AS user_id, b.field, CASE WHEN b.s IS NULL THEN b.start ELSE b.s.v END AS current_value,
+             CASE WHEN r.s IS NULL THEN r.start ELSE r.s.v END AS restored_value
+      FROM b JOIN r ON b.id = r.id AND b.field = r.field)
+SELECT * FROM v WHERE current_value IS DISTINCT FROM restored_value
+"""

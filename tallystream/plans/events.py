@@ -205,6 +205,16 @@ def run_top_spenders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.top_spenders(_events(spark, tables_dir), k=100)
 
 
+@job
+def run_user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.user_sessions(_events(spark, tables_dir), gap_minutes=30)
+
+
+@job
+def run_weekly_user_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.weekly_user_growth(_events(spark, tables_dir))
+
+
 @job
 def run_retention_report(spark: SparkSession, tables_dir: str, as_of: str = REPORT_AS_OF) -> DataFrame:
     return retention.retention_report(_events(spark, tables_dir), as_of, n=7)
@@ -337,3 +347,26 @@ FROM c JOIN k ON c.d + k.k <= CAST(TIMESTAMP '{REPORT_AS_OF}' AS DATE)
 LEFT JOIN r ON r.d = c.d AND r.k = k.k
 ORDER BY 1, 2
 """
+
+USER_SESSIONS_SQL = """
+WITH marked AS (
+  SELECT *, COALESCE(event_date > lag(event_date) OVER w + INTERVAL 30 MINUTE, TRUE) AS opens
+  FROM activity_events WINDOW w AS (PARTITION BY user_id ORDER BY event_date)),
+numbered AS (SELECT *, SUM(CAST(opens AS INTEGER)) OVER (PARTITION BY user_id ORDER BY event_date) AS run FROM marked)
+SELECT user_id, MIN(event_date) AT TIME ZONE 'UTC' AS session_start, MAX(event_date) AT TIME ZONE 'UTC' AS session_end,
+       COUNT(*) AS actions, CAST(SUM(spent_points) AS BIGINT) AS total_spent
+FROM numbered GROUP BY user_id, run
+"""
+
+WEEKLY_USER_GROWTH_SQL = f"""
+WITH p AS (SELECT DISTINCT user_id, CAST(date_trunc('week', {_DAY}) AS DATE) AS w FROM activity_events),
+firsts AS (SELECT user_id, MIN(w) AS f FROM p GROUP BY user_id),
+weeks AS (SELECT CAST(x AS DATE) AS w FROM generate_series((SELECT MIN(w) FROM p), (SELECT MAX(w) FROM p), INTERVAL 7 DAY) AS t(x)),
+was AS (SELECT p.w, p.user_id, f = p.w AS is_new, b.user_id IS NOT NULL AS was_there
+        FROM p JOIN firsts USING (user_id) LEFT JOIN p b ON b.user_id = p.user_id AND b.w = p.w - 7)
+SELECT weeks.w AS week_start, COUNT(was.user_id) AS active_users, COUNT(*) FILTER (WHERE is_new) AS new_users,
+       COUNT(*) FILTER (WHERE was_there) AS retained_users, COUNT(*) FILTER (WHERE NOT is_new AND NOT was_there) AS returned_users,
+       (SELECT COUNT(*) FROM p a WHERE a.w = weeks.w - 7
+          AND NOT EXISTS (SELECT 1 FROM p b WHERE b.user_id = a.user_id AND b.w = weeks.w)) AS lost_users
+FROM weeks LEFT JOIN was ON was.w = weeks.w GROUP BY weeks.w ORDER BY weeks.w
+"""

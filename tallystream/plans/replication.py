@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from tallystream import schemas
 from tallystream.operators import replication
 from tallystream.session import job, run_dir
+from tallystream.sources import jdbc
 from tallystream.sources import topic as topics
 from tallystream.sources.tables import file_glob, load, read_table, table_path
 from tallystream.streaming import replicas
 from tallystream.streaming.runner import run_to_end
 
+# Parallel ranges in which the outbox is read from its database.
+READ_RANGES = 8
 # Partitions of the topic that new messages are spread over.
 TOPIC_PARTITIONS = 6
 
@@ -48,6 +51,33 @@ def run_validate_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored.select("partition", "offset", "id", "accepted", "reject_reason")
 
 
+@job
+def run_outbox_read_ranges(spark: SparkSession, tables_dir: str, ranges: int = READ_RANGES) -> DataFrame:
+    """Every outbox row, with the range of ids in which a parallel read of its database table fetches it."""
+    outbox = load(spark, tables_dir, "login_outbox")
+    bounds = outbox.agg(F.min("id"), F.max("id")).first()
+    return jdbc.rows_by_range(outbox, jdbc.range_conditions("id", *bounds, ranges))
+
+
+@job
+def run_replica_write_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the keyed replica's database table does with every accepted message: insert it, or skip it and why."""
+    accepted = replication.validate_messages(_topic(spark, tables_dir)).where("accepted").select(
+        "partition", "offset", "id", F.col("user").alias("username"), F.col("event").alias("event_type"), "event_time",
+        "sent_at")
+    return jdbc.keyed_actions(accepted, load(spark, tables_dir, "login_replica"), "id",
+                              ["sent_at", "partition", "offset"]).select(
+        "partition", "offset", "id", "username", "event_type", "event_time", "action")
+
+
+@job
+def run_delivery_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day of first delivery: how many ids, and their median, 95th percentile and longest delay."""
+    accepted = replication.validate_messages(_topic(spark, tables_dir)).where("accepted")
+    fresh = replication.earliest_per_id(accepted).join(load(spark, tables_dir, "login_replica"), "id", "left_anti")
+    return replication.delivery_delays(fresh)
+
+
 @job
 def run_outbox_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replication.outbox_backlog(load(spark, tables_dir, "login_outbox"))
@@ -328,3 +358,21 @@ SELECT COALESCE(r.id, o.id) AS id,
 FROM r FULL OUTER JOIN o ON r.id = o.id
 WHERE r.id IS NOT NULL OR o.sent_to_kafka = TRUE
 """
+
+REPLICA_WRITE_ACTIONS_SQL = f"""
+SELECT "partition", "offset", id, "user" AS username, event AS event_type, event_time,
+       CASE WHEN id IN (SELECT id FROM login_replica) THEN 'exists'
+            WHEN row_number() OVER (PARTITION BY id ORDER BY sent_at, "partition", "offset") = 1 THEN 'insert'
+            ELSE 'duplicate' END AS action
+FROM ({_CHECKED}) WHERE reject_reason IS NULL
+"""
+
+DELIVERY_DELAYS_SQL = f"""
+WITH first AS (SELECT * FROM ({_CHECKED}) WHERE reject_reason IS NULL AND id NOT IN (SELECT id FROM login_replica)
+               QUALIFY row_number() OVER (PARTITION BY id ORDER BY sent_at, "partition", "offset") = 1),
+delays AS (SELECT CAST(sent_at AT TIME ZONE 'UTC' AS DATE) AS day,
+                  CAST(floor((epoch_us(sent_at) - epoch_us(event_time)) / 1000000.0) AS BIGINT) AS delay FROM first)
+SELECT day, COUNT(*) AS deliveries, quantile_disc(delay, 0.5) AS median_seconds,
+       quantile_disc(delay, 0.95) AS p95_seconds, MAX(delay) AS max_seconds
+FROM delays GROUP BY day
+"""

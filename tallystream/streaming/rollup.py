@@ -35,6 +35,29 @@ def rollup_batch(spark: SparkSession, states_path: str):
     return batch
 
 
+def arrivals_batch(events: DataFrame, states_path: str):
+    """foreachBatch function over announced days: adds the rows of ``events`` received on them to the rollup.
+
+    An ingest job announces a UTC day (column ``day``) when all that day's arrivals are stored. The rollup then
+    follows the event table by day, however its files are cut, and reads only that day's rows.
+    """
+    store = rollup_batch(events.sparkSession, states_path)
+
+    def batch(announced: DataFrame, batch_id: int) -> None:
+        arrived = F.lit(False)
+        for day, in announced.select("day").distinct().collect():  # the days announced since the last batch
+            start = F.to_timestamp(F.lit(day))
+            arrived = arrived | ((F.col("received_at") >= start) & (F.col("received_at") < start + F.make_dt_interval(F.lit(1))))
+        store(events.where(arrived), batch_id)
+    return batch
+
+
+def read_rollup_batches(spark: SparkSession, states_path: str) -> DataFrame:
+    """The finalized rollup, and from how many batches each row comes."""
+    states = read_batches(spark, states_path, STATE_COLUMNS, _MONTH)
+    return rollup.finalize_with_row_counts(states).withColumnRenamed("state_rows", "batches")
+
+
 def read_rollup(spark: SparkSession, states_path: str, compacted_path: str | None = None) -> DataFrame:
     """Finalized rollup over the stored states.
 

@@ -13,6 +13,9 @@ CASES = [
     (archive, "run_archive_move", archive.ARCHIVE_MOVE_SQL, False),
     (archive, "run_document_load", archive.DOCUMENT_LOAD_SQL, False),
     (archive, "run_dormancy_trend", archive.DORMANCY_TREND_SQL, True),
+    (archive, "run_archive_backfill", archive.ARCHIVE_BACKFILL_SQL, False),
+    (replication, "run_replica_write_actions", replication.REPLICA_WRITE_ACTIONS_SQL, False),
+    (replication, "run_delivery_delays", replication.DELIVERY_DELAYS_SQL, False),
     (replication, "run_outbox_pending", replication.OUTBOX_PENDING_SQL, True),
     (replication, "run_outbox_backlog", replication.OUTBOX_BACKLOG_SQL, False),
     (replication, "run_outbox_mark_sent", replication.OUTBOX_MARK_SENT_SQL, False),

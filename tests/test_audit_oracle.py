@@ -8,6 +8,7 @@ from .conftest import assert_same
 
 CASES = [
     ("run_audit_log_build", audit.AUDIT_LOG_BUILD_SQL, False),
+    ("run_account_undo", audit.ACCOUNT_UNDO_SQL, False),
     ("run_account_versions", audit.ACCOUNT_VERSIONS_SQL, False),
     ("run_account_snapshot_apply", audit.ACCOUNT_SNAPSHOT_APPLY_SQL, False),
     ("run_accounts_as_of", audit.ACCOUNTS_AS_OF_SQL, False),

@@ -22,6 +22,8 @@ CASES = [
     ("run_user_activity_rollup", events.USER_ACTIVITY_ROLLUP_SQL, False),
     ("run_late_event_stats", events.LATE_EVENT_STATS_SQL, False),
     ("run_top_spenders", events.TOP_SPENDERS_SQL, True),
+    ("run_user_sessions", events.USER_SESSIONS_SQL, False),
+    ("run_weekly_user_growth", events.WEEKLY_USER_GROWTH_SQL, True),
     ("run_retained_users", events.RETAINED_USERS_SQL, False),
     ("run_first_seen_retention", events.FIRST_SEEN_RETENTION_SQL, True),
     ("run_retention_curve", events.RETENTION_CURVE_SQL, True),

@@ -6,7 +6,7 @@ from unittest.mock import MagicMock
 from tallystream import schemas
 from tallystream.plans import replication
 from tallystream.session import run_dir
-from tallystream.sources import jdbc, topic
+from tallystream.sources import topic
 
 SERVERS = {"kafka.bootstrap.servers": "broker:9092"}
 
@@ -52,14 +52,3 @@ def test_consumers_read_the_given_format(spark, monkeypatch):
     replica = spark.createDataFrame([], schemas.LOGIN_REPLICA)
     replication.consume_keyed(spark, "logins", replica, f"{out}/k", fmt="kafka", options=SERVERS)
     assert seen == [("logins", "kafka", None, SERVERS)] * 2
-
-
-def test_database_ranges_and_first_row_per_key(spark):
-    for bounds, lower, upper in (((0, 9), 0, 10), ((None, None), 0, 1)):
-        session = MagicMock()
-        session.read.jdbc.return_value.first.return_value = bounds
-        jdbc.read_in_ranges(session, "jdbc:x", "outbox", "id", 4)
-        assert session.read.jdbc.call_args.kwargs["lowerBound"] == lower
-        assert session.read.jdbc.call_args.kwargs["upperBound"] == upper
-    rows = spark.createDataFrame([(5, "late", 9), (5, "early", 2), (6, None, 1)], "id long, name string, at int")
-    assert sorted(tuple(r) for r in jdbc.first_per_key(rows, "id", ["at"]).collect()) == [(5, "early", 2), (6, None, 1)]
