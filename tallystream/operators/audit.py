@@ -156,18 +156,20 @@ def snapshot(accounts: DataFrame, changes: DataFrame, before: str | None = None)
     carry the same change_id and values, so they need no removal here, and
     the time filter reaches the scan.
     """
-    ch = changes
     if before is not None:
-        ch = ch.where(F.col("changed_at") < F.to_timestamp(F.lit(before)))
-    last = ch.groupBy("user_id").agg(
+        changes = changes.where(F.col("changed_at") < F.to_timestamp(F.lit(before)))
+    return with_changes(accounts, changes, "left").drop("last_change")
+
+
+def with_changes(accounts: DataFrame, changes: DataFrame, how: str = "inner") -> DataFrame:
+    """Accounts with their values after ``changes`` and the last of these, ``last_change``; by default only those changed."""
+    last = changes.groupBy(F.col("user_id").alias("id")).agg(
+        F.max("change_id").alias("last_change"),
         *[F.max_by(_set_value(f), F.when(F.col(f).isNotNull(), F.col("change_id"))).alias(f"_l_{f}")
           for f in FIELDS])
-    joined = accounts.join(last, accounts["id"] == last["user_id"], "left")
-    return joined.select(
-        accounts["id"],
-        *[F.when(F.col(f"_l_{f}").isNotNull(), F.col(f"_l_{f}")["v"]).otherwise(accounts[f]).alias(f)
-          for f in FIELDS],
-        accounts["updated_at"])
+    return accounts.join(last, "id", how).select(
+        "id", *[F.when(F.col(f"_l_{f}").isNotNull(), F.col(f"_l_{f}")["v"]).otherwise(F.col(f)).alias(f) for f in FIELDS],
+        "updated_at", "last_change")
 
 
 def snapshot_without(accounts: DataFrame, changes: DataFrame, actor: str) -> DataFrame:

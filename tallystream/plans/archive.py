@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tallystream import schemas
 from tallystream.operators import archive
@@ -81,14 +80,14 @@ def run_archive_job(spark: SparkSession, tables_dir: str, as_of: str = ARCHIVE_A
 
 
 def move_documents(docs: DataFrame, dormant: DataFrame, archive_path: str, live_path: str) -> DataFrame:
-    """Write documents of dormant users, whole, to the archive store and the rest as the new live version."""
-    flagged = archive.mark_archived(docs, dormant)
-    flagged.write.partitionBy("archived").parquet(f"{live_path}.staging")
-    flagged_schema = T.StructType(list(schemas.EVENT_DOCUMENTS.fields) + [T.StructField("archived", T.BooleanType())])
-    staged = docs.sparkSession.read.schema(flagged_schema).parquet(f"{live_path}.staging")
-    staged.where(F.col("archived")).drop("archived").write.mode("append").parquet(archive_path)
-    staged.where(~F.col("archived")).drop("archived").write.parquet(live_path)
-    return staged.select("_id", "user_id", "archived")
+    """Write documents of dormant users, whole, to the archive store and the rest as the new live version.
+
+    Each document is written once. The users are staged, so both writes agree on who is dormant.
+    """
+    flagged = archive.mark_archived(docs, stage(dormant.select("user_id"), "dormant"))
+    flagged.where(F.col("archived")).drop("archived").write.mode("append").parquet(archive_path)
+    flagged.where(~F.col("archived")).drop("archived").write.parquet(live_path)
+    return flagged.select("_id", "user_id", "archived")
 
 
 @job
