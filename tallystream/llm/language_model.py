@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
-from tallystream.llm.text import checkpointed, fold, utf8
+from tallystream.llm.text import checkpointed, fold, stored_by, utf8
 
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 END = xxhash.xxh64_intdigest(b"\nend") - (1 << 63)  # holds white space, so it equals no word
@@ -78,32 +78,67 @@ def distinct(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
 
 @dataclass
 class Automaton:
-    """States are the contexts of n-grams, arcs the n-grams.
+    """A backoff model: states are contexts of up to two words, arcs the words met after them.
 
-    An arc's chance is that of the word after the context, mixed with its chance after the next
-    shorter context. Where no arc fits, the failure arc leads to that shorter context and costs the
-    share it has in the mixture. ``codes`` are in order; ``counts`` says how often each n-gram
-    occurs, ``followed`` how often with a word after it.
+    An arc's weight is the log10-chance of its word, mixed with its chance after the next shorter context.
+    A state's failure arc leads to that shorter context and costs the share it has in the mixture.
+    ``arcs`` and ``failures`` hold both for the n-grams of some texts, by the n-gram's place in ``codes``:
+    the weight of the arc that completes it, zero if it was never met, and the cost of leaving it as a state.
     """
 
-    codes: np.ndarray
-    counts: np.ndarray
-    followed: np.ndarray
-    tokens: int
+    arcs: np.ndarray
+    failures: np.ndarray
 
-    def follow(self, places: np.ndarray) -> np.ndarray:
-        """log10-chances of all words, given the places in ``codes`` of the n-grams that end at each.
+    @classmethod
+    def of(cls, counts: np.ndarray, followed: np.ndarray, places: np.ndarray, inside: np.ndarray, tokens: int) -> "Automaton":
+        """The part of the automaton that texts can reach.
 
-        Arcs of all words are followed at once, shortest contexts first. Words never met cost only
-        their failure arcs.
+        ``places`` has, for each word, those of the n-grams that end there, a row for each length, and ``inside``
+        says which of these lie within their text. ``counts`` says how often each n-gram occurs in training,
+        ``followed`` how often with a word after it.
         """
-        once = self.counts[places[0]]
-        chance = np.where(once > 0, (once - DISCOUNT) / max(1, self.tokens), 1.0)
+        chances = np.where(counts > 0, (counts - DISCOUNT) / max(1, tokens), 1.0)  # right for single words
         for n in range(1, len(places)):
-            seen, context = self.counts[places[n, 1:]], self.followed[places[n - 1, :-1]]
-            inside = self.codes[places[n, 1:]] > 0  # the context belongs to the same text
-            chance[1:] = np.where(inside, (seen + PRIOR * chance[1:]) / (context + PRIOR), chance[1:])
-        return np.log10(chance)
+            at = np.flatnonzero(inside[n])
+            gram, shorter, context = places[n, at], places[n - 1, at], followed[places[n - 1, at - 1]]
+            chances[gram] = (counts[gram] + PRIOR * chances[shorter]) / (context + PRIOR)
+        return cls(np.where(counts > 0, np.log10(chances), 0.0), np.log10(PRIOR / (followed + PRIOR)))
+
+    def walk(self, places: np.ndarray) -> float:
+        """The summed log10-chance of one text, given the places of the n-grams that end at each of its words.
+
+        The text is read once from left to right. The state is the longest context known, here the number
+        of its words; words never met cost only the failure arcs that lead to the empty context.
+        """
+        arcs = self.arcs[places].tolist()
+        leave = self.failures[places[:-1, :-1]].tolist()
+        total, state = 0.0, 0
+        for one, two, three, leave_one, leave_two in zip(*arcs, [0.0, *leave[0]], [0.0, *leave[1]]):
+            if state == 2:
+                if three:
+                    total += three
+                    continue
+                total += leave_two
+                state = 1
+            if state == 1:
+                if two:
+                    total += two
+                    state = 2
+                    continue
+                total += leave_one
+            total += one
+            state = 1 if one else 0
+        return total
+
+
+@dataclass
+class Counts:
+    """How often n-grams occur in training, and how often with a word after them; their codes are in order."""
+
+    codes: np.ndarray
+    counts: np.ndarray
+    followed: np.ndarray
+    tokens: int
 
     def read(self, tokens: list[int]) -> tuple[float, list[int]]:
         """The summed log10-chance of one text, and its words never met, whose own chance is not in it."""
@@ -113,19 +148,19 @@ class Automaton:
         known = np.searchsorted(every, self.codes)
         counts[known], followed[known] = self.counts, self.followed
         places = np.searchsorted(every, codes)
-        chances = Automaton(every, counts, followed, self.tokens).follow(places)
-        return float(chances.sum()), [w for w, n in zip(tokens, counts[places[0]]) if not n]
+        automaton = Automaton.of(counts, followed, places, codes > 0, self.tokens)
+        return automaton.walk(places), [w for w, n in zip(tokens, counts[places[0]]) if not n]
 
 
-def build(common: dict[int, int], n_grams: dict[tuple[int, ...], int], tokens: int, words: int) -> Automaton:
-    """The automaton of given counts of single words and of longer n-grams, for ``tokens`` tokens in all."""
+def build(common: dict[int, int], n_grams: dict[tuple[int, ...], int], tokens: int) -> Counts:
+    """Given counts of single words and of longer n-grams, for ``tokens`` tokens in all."""
     code = lambda gram: int(n_gram_codes(np.array(gram, np.int64), np.array([len(gram)]))[len(gram) - 1, -1])
     counts = {code((word,)): n for word, n in common.items()} | {code(gram): n for gram, n in n_grams.items()}
     followed = dict.fromkeys(counts, 0)
     for gram, n in n_grams.items():
         followed[code(gram[:-1])] = followed.get(code(gram[:-1]), 0) + n
     codes = sorted(followed)
-    return Automaton(
+    return Counts(
         np.array(codes, np.uint64), np.array([counts.get(c, 0) for c in codes]), np.array([followed[c] for c in codes]), tokens
     )
 
@@ -219,16 +254,19 @@ def _score_block(schema: pa.Schema, tokens: int, words: int):
     def score_block(texts: pa.Table, found: pa.Table) -> pa.Table:
         row = texts.to_pylist()[0]
         codes, sizes = _block_codes(row)
-        codes, places, _, _ = distinct(codes.reshape(-1))
+        inside = codes > 0
+        _, places, _, _ = distinct(codes.reshape(-1))
+        del codes
         counts = np.concatenate([unpacked(r["counts"]) for r in sorted(found.to_pylist(), key=lambda r: r["part"])])
         places = places.reshape(ORDER, -1)
         # Every text ends with a mark, so each n-gram without it has a word after it.
-        chances = Automaton(codes, counts, counts, tokens).follow(places)
-        once = counts[places[0]]
-        total = lambda values: np.add.reduceat(values, np.cumsum(sizes) - sizes)
+        automaton = Automaton.of(counts, counts, places, inside, tokens)
+        once, ends = counts[places[0]], np.cumsum(sizes)
+        total = lambda values: np.add.reduceat(values, ends - sizes)
+        scores = np.array([automaton.walk(places[:, end - n : end]) for n, end in zip(sizes, ends)])
         columns = [
             row["ids"], sizes, total((once > 0).astype(np.int64)), np.full(len(sizes), tokens),
-            total(np.log10(once + 1) - one_added), total(chances + unseen * (once == 0)),
+            total(np.log10(once + 1) - one_added), scores + unseen * total((once == 0).astype(np.int64)),
         ]
         return pa.table([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
@@ -266,7 +304,7 @@ def score(docs: DataFrame, training: DataFrame | Column) -> DataFrame:
         f"doc_id {id_type}, n_tokens long, n_known long, train_tokens long, base_score double, score double",
     ))
     cut = [r.mapInArrow(_blocks(texts, scored), from_arrow_schema(texts)) for r, scored in rows]
-    blocks = checkpointed(cut[0] if own else cut[0].unionAll(cut[1]))
+    blocks = stored_by(cut[0] if own else cut[0].unionAll(cut[1]), "block", "text_blocks")
     size = blocks.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
     n_grams = blocks.mapInArrow(_deal(dealt, size // PART + 1), from_arrow_schema(dealt))
     counts = checkpointed(n_grams.groupBy("part").applyInArrow(_add_up(counted), from_arrow_schema(counted)))

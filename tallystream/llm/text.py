@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystream.session import shared_dir
+from tallystream.session import run_dir, shared_dir
 
 # ASCII letters in lower case, everything else that is not an ASCII letter, digit or part of a
 # non-ASCII character turned into a space.
@@ -28,6 +28,21 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored_by(df: DataFrame, key: str, name: str) -> DataFrame:
+    """The rows of ``df``, written once to the cluster's shared folder in buckets of ``key``.
+
+    Later grouping by ``key`` reads the buckets as they are, without a shuffle. The table's name is dropped
+    from the catalog again; its files stay.
+    """
+    spark, path = df.sparkSession, run_dir(df.sparkSession, name)
+    table = f"{name}_{path[-12:]}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))  # with fewer, Spark would shuffle all the same
+    df.write.bucketBy(buckets, key).option("path", path).saveAsTable(table)
+    stored = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")
+    return stored
+
+
 def utf8(texts: pa.Array) -> list[bytes | None]:
     """The UTF-8 bytes of a string array."""
     return texts.cast(pa.binary()).to_pylist()

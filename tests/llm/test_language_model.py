@@ -48,6 +48,30 @@ def test_matches_plain_counts(spark, monkeypatch, block, part):
     assert sum(r.score for r in held) > sum(r.base_score for r in held) * 0.9
 
 
+def test_scores_equal_a_plain_backoff_model(spark, monkeypatch):
+    monkeypatch.setattr(lm, "BLOCK", 700)
+    rows = made_up(200)
+    learned = [[*words_of(t)] for i, t, _ in rows if i is not None and i % 7 != 2]
+    grams = Counter(tuple(t[i : i + n]) for t in learned for n in (1, 2, 3) for i in range(len(t) - n + 1))
+    followed = Counter()
+    for gram, n in grams.items():
+        followed[gram[:-1]] += n
+    words = sum(len(g) == 1 for g in grams)
+
+    def chance(context: tuple, word) -> float:
+        if not context:
+            known = grams[(word,)]
+            return (known - lm.DISCOUNT if known else lm.DISCOUNT * words) / followed[()]
+        return (grams[(*context, word)] + lm.PRIOR * chance(context[1:], word)) / (followed[context] + lm.PRIOR)
+
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n int").repartition(3)
+    got = lm.score(docs, docs.filter("doc_id % 7 <> 2")).collect()
+    texts = {i: words_of(t) for i, t, _ in rows}
+    for r in got:
+        text = texts[r.doc_id]
+        assert r.score == pytest.approx(sum(math.log10(chance(tuple(text[max(0, i - 2) : i]), w)) for i, w in enumerate(text)))
+
+
 def test_chances_after_any_history_sum_to_one():
     rng = random.Random(2)
     texts = [[rng.choice([1, 2, 3, 4, 5, 5, 5]) for _ in range(30)] for _ in range(40)]
@@ -55,7 +79,7 @@ def test_chances_after_any_history_sum_to_one():
     grams = Counter(tuple(t[i : i + n]) for t in texts for n in (2, 3) for i in range(len(t) - n + 1))
     frequent = {g: n for g, n in grams.items() if n > 5}
     total = sum(common.values())
-    model = lm.build(common, frequent, total, len(common))
+    model = lm.build(common, frequent, total)
     unseen = math.log10(lm.DISCOUNT * len(common) / total)
     for history in ([], [1], [5, 5], [2, 5], [3, 4, 1]):
         before, _ = model.read(history)
