@@ -12,16 +12,17 @@ from pyspark.sql import functions as F
 from tallystream.llm.text import fold, labelled_sample, utf8
 
 CHUNK = 1 << 22  # bytes whose n-grams are looked up at a time
-ROWS = 256  # texts multiplied at a time
+ROWS = 256  # texts judged at a time
+CELLS = 1 << 24  # presence values held at a time
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTERS = re.compile(r"[^\W\d_]+")  # also finds numbers such as ½, which are no letters
 _ASCII_TO_SPACE = {c: " " for c in range(128) if not chr(c).isalpha()}
 
 
 def letters(text: bytes | None) -> bytes | None:
     """A text in lower case with runs of ASCII non-letters as one space; None if it has no letter."""
     plain = text.decode("utf-8", "replace").lower() if text else ""
-    if not _LETTER.search(plain):
+    if not any(char.isalpha() for found in _LETTERS.finditer(plain) for char in found[0]):
         return None
     return f" {' '.join(plain.translate(_ASCII_TO_SPACE).split(' '))} ".encode()
 
@@ -48,7 +49,7 @@ class Classifier:
     def presence(self, texts: list[bytes]) -> np.ndarray:
         """Which n-grams each text has, scaled to length 1, so that products are kernel values."""
         if not hasattr(self, "place"):
-            self.place = np.zeros((1 << 24) + (1 << 16), np.uint16)
+            self.place = np.zeros((1 << 24) + (1 << 16), np.uint32)
             self.place[self.grams] = np.arange(1, len(self.grams) + 1)
         has = np.zeros((len(texts), len(self.grams) + 1), np.float32)
         for row, text in zip(has, texts):
@@ -57,8 +58,13 @@ class Classifier:
         has = has[:, 1:]
         return has / np.maximum(1, np.sqrt(has.sum(axis=1, keepdims=True)))
 
+    def kernel(self, texts: list[bytes]) -> np.ndarray:
+        """Kernel values of the texts against the landmarks, a few texts at a time if there are many n-grams."""
+        rows = max(1, CELLS // (len(self.grams) + 1))
+        return np.concatenate([self.presence(texts[at : at + rows]) @ self.landmarks for at in range(0, len(texts), rows)])
+
     def values(self, texts: list[bytes]) -> np.ndarray:
-        return self.presence(texts) @ self.landmarks @ self.weights + self.offset
+        return self.kernel(texts) @ self.weights + self.offset
 
 
 def train(sample: list[tuple[str, str]], landmarks: int = 128, ridge: float = 1e-3) -> Classifier | None:
@@ -78,16 +84,13 @@ def train(sample: list[tuple[str, str]], landmarks: int = 128, ridge: float = 1e
     chosen = [rows[n][0] for *_, n in sorted(order)[:landmarks]]
     found = np.concatenate([np.unique(np.concatenate(list(n_grams(t)))) for t in chosen])
     grams, texts_with = np.unique(found, return_counts=True)
-    shared = grams[np.argsort(-texts_with, kind="stable")][: np.iinfo(np.uint16).max - 1]
-    if len(chosen) > 2:
-        shared = shared[: np.count_nonzero(texts_with > 1)]
-    model = Classifier(langs, np.sort(shared), np.empty(0), np.empty(0), np.empty(0))
+    shared = grams[texts_with > 1] if len(chosen) > 2 else grams
+    model = Classifier(langs, shared, np.empty(0), np.empty(0), np.empty(0))
     model.landmarks = model.presence(chosen).T
     size, turned = np.linalg.eigh((model.landmarks.T @ model.landmarks).astype(float))
     good = size > 1e-6 * size.max()
     to_features = turned[:, good] / np.sqrt(size[good])
-    kernel = np.concatenate([model.presence([t for t, _ in rows[at : at + ROWS]]) @ model.landmarks for at in range(0, len(rows), ROWS)])
-    x = np.concatenate([kernel @ to_features, np.ones((len(rows), 1))], axis=1)
+    x = np.concatenate([model.kernel([t for t, _ in rows]) @ to_features, np.ones((len(rows), 1))], axis=1)
     y = np.array([[lang == own for own in langs] for _, lang in rows], float)
     solved = np.linalg.solve(x.T @ x + ridge * len(rows) * np.eye(x.shape[1]), x.T @ y)
     model.weights, model.offset = (to_features @ solved[:-1]).astype(np.float32), solved[-1]

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystream.llm.text import Adagrad, TrainingWords, WordVectors, fold, labelled_sample, portions, sums_by, utf8
+from tallystream.llm.text import Adagrad, TrainingWords, WordVectors, fold, in_parts, labelled_sample, portions, sums_by, utf8
 
 N_GRAMS = (2, 4)
 DIMENSIONS, EPOCHS, BATCH = 16, 3, 32
@@ -18,7 +18,7 @@ AGAIN = b"\x00again"  # stands for a word that repeats the one before it
 
 def words_of(text: bytes) -> list[bytes]:
     """Words between ASCII white space, case and punctuation kept; a direct repeat becomes one mark."""
-    words = text.split()
+    words = in_parts(text.split())
     return words[:1] + [AGAIN if a == b else b for a, b in zip(words, words[1:])]
 
 

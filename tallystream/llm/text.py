@@ -53,6 +53,24 @@ def alnum_words(text: bytes) -> list[bytes]:
     return text.translate(_ALNUM_LOWER).split()
 
 
+def in_parts(words: list[bytes]) -> list[bytes]:
+    """The words, with those of over 64 bytes as overlapping parts of 20 characters.
+
+    Texts without spaces between words are one long word each; cut like this, a phrase of up to ten
+    characters lies whole in some part.
+    """
+    if not words or max(map(len, words)) <= 64:
+        return words
+    parts = []
+    for word in words:
+        if len(word) <= 64:
+            parts.append(word)
+        else:
+            chars = word.decode("utf-8", "replace")
+            parts += [chars[at : at + 20].encode() for at in range(0, len(chars) - 10, 10)]
+    return parts
+
+
 def fold(key: str, parts: int) -> Column:
     """A stable part number of a row, from the CRC-32 of its key written as text (null: -1)."""
     return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % parts, F.lit(-1))
@@ -112,9 +130,9 @@ def hashed_features(words: list[bytes], n_grams: tuple[int, int]) -> tuple[np.nd
     """Hash buckets of the features of all words, one word after the other, and the word of each.
 
     A word's features are the word itself and its character n-grams, with marks at both ends. Words
-    of more than 64 bytes have only the first. Words contain no line breaks.
+    contain no line breaks; those of texts without spaces are cut before (see :func:`in_parts`).
     """
-    marked = b"".join(b"<%b>\n" % (w if len(w) <= 64 else b"") for w in words)
+    marked = b"".join(b"<%b>\n" % w for w in words)
     chars = np.frombuffer(marked.decode("utf-8", "replace").encode("utf-32-le"), np.uint32)
     ends = np.flatnonzero(chars == ord("\n"))
     sizes = np.diff(ends, prepend=-1)  # with the line break
