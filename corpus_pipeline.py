@@ -6,6 +6,7 @@ shared folder and hands it to the next, so a lost executor or a restart never re
 """
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,10 +16,22 @@ from tallystream.llm.text import checkpointed, fold
 from tallystream.session import run_dir
 
 
+def _judged(docs: DataFrame, needs: list[str], judge: Callable[[DataFrame], DataFrame], keep: str) -> DataFrame:
+    """The rows of ``docs`` whose result of ``judge`` meets the condition ``keep``.
+
+    Only the columns in ``needs`` are shown to ``judge``; the others travel in one column of their own, so
+    none is replaced by a result of the same name.
+    """
+    others = [c for c in docs.columns if c not in needs]
+    packed = F.struct(*others).alias("_document") if others else F.lit(None).alias("_document")
+    kept = judge(docs.select(*needs, packed)).filter(keep)
+    return kept.select(*[F.col(c) if c in needs else F.col("_document")[c].alias(c) for c in docs.columns])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents below the toxicity threshold of their language."""
+    """Documents below the toxicity threshold of their language; null and empty texts are not toxic."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").filter(fold("doc_id", 3) != 1)
-    return toxicity.score(docs, labels).filter(~F.col("toxic")).select(docs.columns)
+    return _judged(docs, ["doc_id", "text", "lang"], lambda d: toxicity.score(d, labels), "NOT toxic")
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -27,8 +40,7 @@ def drop_unknown_language(spark: SparkSession, docs: DataFrame, tables_dir: str)
     A text in a language that the corpus is not labelled with counts as the most similar one and stays.
     """
     known = spark.read.parquet(f"{tables_dir}/documents.parquet").filter(fold("doc_id", 3) != 1)
-    found = language.identify(docs, known)
-    return found.filter(F.col("lang_pred") != language.UNDETERMINED).select(docs.columns)
+    return _judged(docs, ["text"], lambda d: language.identify(d, known), f"lang_pred <> '{language.UNDETERMINED}'")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -37,17 +49,18 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
     Rows are told apart by a number of their own, so texts without a doc_id, or with one that other
     texts have too, stay as well. A row without a doc_id represents a group only if all rows lack it.
     """
-    numbered = checkpointed(docs.withColumn("_row", F.monotonically_increasing_id()))
-    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col("_row").alias("row"))
+    row = "_row" + "_" * max(map(len, docs.columns))  # unlike any column of the documents
+    numbered = checkpointed(docs.withColumn(row, F.monotonically_increasing_id()))
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(row).alias("row"))
     groups = simhash.near_duplicates(numbered.select(rank.alias("doc_id"), "text"), shingle_words=3, max_bits=2)
-    first = groups.filter("doc_id.row = component_id.row").select(F.col("doc_id.row").alias("_row"))
-    return numbered.join(first, "_row", "left_semi").select(docs.columns)
+    first = groups.filter("doc_id.row = component_id.row").select(F.col("doc_id.row").alias(row))
+    return numbered.join(first, row, "left_semi").select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that repeat no ten-word window of a benchmark item."""
+    """Documents that repeat no ten-word window of a benchmark item; null and empty texts repeat none."""
     benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
-    return decontaminate.contamination(docs, benchmark).filter(F.size("spans") == 0).select(docs.columns)
+    return _judged(docs, ["text"], lambda d: decontaminate.contamination(d, benchmark), "size(spans) = 0")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
