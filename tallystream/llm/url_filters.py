@@ -51,11 +51,16 @@ def filter_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
         .join(validity(entries), "domain")
         .select("host", "list", "valid_from", "valid_to")
     )
-    moments = pages.select("host", "fetched_at").dropna().distinct()
+    moments = pages.select("host", "fetched_at").dropna().distinct().withColumn("day", F.to_date("fetched_at"))
+    # Entries are first put to the days on which a host was fetched, so a host's many captures are split by day.
+    by_day = (
+        moments.select("host", "day").distinct().join(active, "host")
+        .filter("valid_from < day + INTERVAL 1 DAY AND valid_to > day")
+    )
     verdicts = (
-        moments.join(active, "host")
+        moments.join(by_day, ["host", "day"])
         .filter("valid_from <= fetched_at AND fetched_at < valid_to")
-        .groupBy("host", "fetched_at").agg(F.sort_array(F.collect_set("list")).alias("lists"))
+        .groupBy("host", "day", "fetched_at").agg(F.sort_array(F.collect_set("list")).alias("lists")).drop("day")
     )
     lists = F.coalesce("lists", F.expr("cast(array() as array<string>)"))
     return pages.join(verdicts, ["host", "fetched_at"], "left").select(
