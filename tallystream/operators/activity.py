@@ -195,6 +195,31 @@ def weekly_user_growth(events: DataFrame) -> DataFrame:
             .select("week_start", *[F.coalesce(n, F.lit(0)).alias(n) for n in names]).orderBy("week_start"))
 
 
+def signup_funnel(events: DataFrame, as_of: str, window_days: int = 7) -> DataFrame:
+    """Per signup day: new users, those who logged in within the window, and those who then purchased in it.
+
+    A user's window opens with their first signup. It is laid out as one row per user and day, which spreads
+    a user with a huge share of the events over those days; only the first login and the last purchase inside
+    the window are kept, since some purchase follows the login exactly if the last one does. Days whose
+    windows had not all ended at ``as_of`` are left out.
+    """
+    length = F.make_dt_interval(F.lit(window_days))
+    signups = (events.where(F.col("event_type") == "signup").groupBy("user_id").agg(F.min("event_date").alias("opens"))
+               .withColumn("signup_day", F.to_date("opens"))
+               .where(F.date_add("signup_day", window_days + 1).cast("timestamp") <= F.to_timestamp(F.lit(as_of))))
+    days = signups.select("user_id", "opens", F.explode(F.sequence(
+        "signup_day", F.date_add("signup_day", window_days))).alias("day"))
+    inside = (F.col("event_date") >= F.col("opens")) & (F.col("event_date") < F.col("opens") + length)
+    steps = (events.where(F.col("event_type").isin("login", "purchase")).withColumn("day", event_day())
+             .join(days, ["user_id", "day"]).where(inside).groupBy("user_id")
+             .agg(F.min(F.when(F.col("event_type") == "login", F.col("event_date"))).alias("login"),
+                  F.max(F.when(F.col("event_type") == "purchase", F.col("event_date"))).alias("purchase")))
+    return (signups.join(steps, "user_id", "left").groupBy("signup_day")
+            .agg(F.count(F.lit(1)).alias("signed_up"), F.count("login").alias("logged_in"),
+                 F.count_if(F.col("purchase") >= F.col("login")).alias("purchased"))
+            .orderBy("signup_day"))
+
+
 def top_spenders(events: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` users with the most points, ties by user id, ranked 1..k.
 

@@ -53,6 +53,18 @@ def archive_copy(archive: DataFrame, dormant: DataFrame) -> DataFrame:
     return archive_entries(dormant).join(archive.select("_id"), "_id", "left_anti")
 
 
+def mark_restored(archive: DataFrame, docs: DataFrame, as_of: str, idle_days: int = 14) -> DataFrame:
+    """The archive with each user's latest document (``last_seen``) and whether they are active again.
+
+    ``restored`` is true for users seen since as_of - idle (that moment included), whom the dormancy rule
+    would not archive again. Users without timed documents stay archived.
+    """
+    seen = docs.where(F.col("user_id").isNotNull()).groupBy(F.col("user_id").alias("_id")).agg(
+        F.max("event_time").alias("last_seen"))
+    return (archive.join(seen, "_id", "left")
+            .withColumn("restored", F.coalesce(F.col("last_seen") >= _before(as_of, idle_days), F.lit(False))))
+
+
 def archive_report(dormant: DataFrame, as_of: str) -> DataFrame:
     """Exactly one row: the date, how many users are dormant and their ids ascending.
 

@@ -16,9 +16,12 @@ account holding a third of all updates is spread over every chunk.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallystream.functions.graph import connected_components
 from tallystream.functions.sequence import even_buckets, number_rows
 from tallystream.sources.tables import stage
 
@@ -202,6 +205,61 @@ def undo_corrections(compared: DataFrame) -> DataFrame:
     return compared.select(F.col("id").alias("user_id"), F.inline(differing))
 
 
+def field_origins(accounts: DataFrame, changes: DataFrame) -> DataFrame:
+    """Per account and field: the present value, the change that set it, and how often the field was altered.
+
+    A change that set the value already there does not count. The last alteration holds the present value,
+    so the replay gives both; a field never altered keeps its starting value and has no change.
+    """
+    last = F.max_by(F.struct("change_id", "changed_at", "changed_by", "new_value"), "change_id")
+    altered = (audit_rows(accounts, changes).groupBy("user_id", F.col("field_changed").alias("field"))
+               .agg(last.alias("_last"), F.count(F.lit(1)).alias("changes")))
+    starts = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("_start")) for f in FIELDS])
+    value = F.when(F.col("_last").isNull(), F.col("_start")).otherwise(F.col("_last.new_value"))
+    return (accounts.select(F.col("id").alias("user_id"), F.inline(starts)).join(altered, ["user_id", "field"], "left")
+            .select("user_id", "field", value.alias("value"), "_last.change_id", "_last.changed_at", "_last.changed_by",
+                    F.coalesce("changes", F.lit(0)).cast("long").alias("changes")))
+
+
+def linked_accounts(accounts: DataFrame, changes: DataFrame) -> DataFrame:
+    """Groups of accounts that have held the same email address, now or earlier, directly or through others.
+
+    Every value an account held is its starting one or one that a change set, so nothing is replayed.
+    Addresses are compared with A-Z in lower case; values without @ link nobody. All holders of an address
+    are linked to the smallest of them, so a shared address costs one link per account and not one per pair.
+    """
+    ids = accounts.select(F.col("id").alias("user_id"))
+    held = (accounts.select(F.col("id").alias("user_id"), "email")
+            .unionByName(changes.select("user_id", F.col("email.value").alias("email")).join(ids, "user_id", "left_semi")))
+    held = stage(held.where(F.contains("email", F.lit("@")))
+                 .select("user_id", F.translate("email", string.ascii_uppercase, string.ascii_lowercase).alias("email"))
+                 .distinct(), "addresses-held")
+    first = held.groupBy("email").agg(F.min("user_id").alias("first_id"), F.count(F.lit(1)).alias("holders"))
+    links = held.join(first.where("holders > 1"), "email").select("user_id", "first_id")
+    roots = connected_components(links).withColumnRenamed("node", "user_id")
+    grouped = ids.join(roots, "user_id", "left").select("user_id", F.coalesce("root", "user_id").alias("group_id"))
+    sizes = grouped.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return grouped.join(sizes, "group_id").select("user_id", "group_id", "group_size")
+
+
+def corrections(logged: DataFrame, correct: DataFrame) -> DataFrame:
+    """What to change in ``logged`` audit rows to make them the ``correct`` ones: rows added, withdrawn or amended."""
+    key = ["change_id", "field_changed"]
+    rest = ["user_id", "changed_at", "changed_by", "new_value"]
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(*key, F.struct("old_value", *rest).alias(name))
+
+    was, now = F.col("_was"), F.col("_now")
+    action = (F.when(was.isNull(), "added").when(now.isNull(), "withdrawn")
+              .when(~was["old_value"].eqNullSafe(now["old_value"]), "amended"))
+    row = F.coalesce(now, was)
+    return (side(logged, "_was").join(side(correct, "_now"), key, "full").withColumn("action", action)
+            .where("action IS NOT NULL")
+            .select(*key, "action", *[row[c].alias(c) for c in rest[:3]], was["old_value"].alias("logged_old_value"),
+                    now["old_value"].alias("correct_old_value"), row["new_value"].alias("new_value")))
+
+
 def change_feed_check(accounts: DataFrame, changes: DataFrame, chunk_width: int | None = None) -> DataFrame:
     """Each distinct change_id: target, delivered copies and applied / no_op / unknown_account."""
     feed = changes.groupBy("change_id").agg(F.first("user_id").alias("user_id"),

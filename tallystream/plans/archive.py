@@ -98,6 +98,16 @@ def run_archive_move(spark: SparkSession, tables_dir: str, as_of: str = ARCHIVE_
     return move_documents(docs, dormant, f"{out}/archived_documents", f"{out}/event_documents/v1")
 
 
+@job
+def run_archive_restore(spark: SparkSession, tables_dir: str, as_of: str = ARCHIVE_AS_OF) -> DataFrame:
+    """Write the archive anew without users who are active again, and return every entry with its verdict."""
+    marked = stage(archive.mark_restored(load(spark, tables_dir, "user_archive"), _docs(spark, tables_dir), as_of,
+                                         IDLE_DAYS), "archive-marked")
+    path = f"{run_dir(spark, 'archive-restore')}/archive_users"
+    marked.where(~F.col("restored")).select(*schemas.USER_ARCHIVE.names).write.parquet(path)
+    return marked
+
+
 @job
 def run_dormancy_trend(spark: SparkSession, tables_dir: str, first_day: str = TREND_FIRST_DAY,
                        last_day: str = TREND_LAST_DAY) -> DataFrame:
@@ -156,6 +166,13 @@ UNION ALL
 SELECT user_id, last_activity, registration_date FROM ({_DORMANT}) WHERE user_id NOT IN (SELECT _id FROM user_archive)
 """
 
+ARCHIVE_RESTORE_SQL = f"""
+SELECT _id, last_activity AT TIME ZONE 'UTC' AS last_activity, registration_date AT TIME ZONE 'UTC' AS registration_date,
+       last_seen, COALESCE(last_seen >= TIMESTAMP '{ARCHIVE_AS_OF}' - INTERVAL {IDLE_DAYS} DAY, FALSE) AS restored
+FROM user_archive LEFT JOIN (SELECT user_id, MAX(event_time) AT TIME ZONE 'UTC' AS last_seen
+                             FROM event_documents GROUP BY user_id) ON user_id = _id
+"""
+
 ARCHIVE_MOVE_SQL = f"""
 SELECT _id, user_id, COALESCE(user_id IN (SELECT user_id FROM ({_DORMANT})), FALSE) AS archived FROM event_documents
 """

@@ -12,7 +12,7 @@ from tallystream.plans.streams import stream_audit
 from tallystream.session import job, run_dir
 from tallystream.sources.files import drop_staging, move_part, staging_folder, write_file
 from tallystream.sources.tables import file_glob, load, month_key, read_table, stage, table_path, with_defaults
-from tallystream.streaming.audit import read_latest_values
+from tallystream.streaming.audit import audit_batch, read_audit, read_latest_values
 
 # Moment of the nightly export run over the bundled tables (exports the day before).
 EXPORT_AS_OF = "2025-10-26 00:00:00"
@@ -20,6 +20,8 @@ EXPORT_AS_OF = "2025-10-26 00:00:00"
 ACCOUNTS_AT = "2025-09-15 00:00:00"
 # The database role whose updates ``run_account_undo`` takes back.
 UNDONE_ACTOR = "sync_job"
+# The database role whose updates reach ``run_audit_late_corrections`` after all others.
+LATE_SOURCE = "sync_job"
 # Days re-exported by ``run_audit_export_backfill``.
 BACKFILL_FIRST_DAY, BACKFILL_LAST_DAY = "2025-08-01", "2025-11-02"
 
@@ -87,6 +89,16 @@ def run_account_undo(spark: SparkSession, tables_dir: str, actor: str = UNDONE_A
     return audit.undo_corrections(compared)
 
 
+@job
+def run_account_field_origin(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.field_origins(*_inputs(spark, tables_dir))
+
+
+@job
+def run_linked_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.linked_accounts(*_inputs(spark, tables_dir))
+
+
 @job
 def run_change_feed_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Classify every committed change; changes for unknown accounts go to a quarantine."""
@@ -230,8 +242,9 @@ def run_audit_export_ledger(spark: SparkSession, tables_dir: str, as_of: str = E
 
 
 def export_range(spark: SparkSession, accounts: DataFrame, changes: DataFrame, audit_rows: DataFrame,
-                 ledger: DataFrame, exports_dir: str, ledger_out: str, first_day: str, last_day: str) -> DataFrame:
-    """Export every day of [first_day, last_day], one file and one ledger row per day.
+                 ledger: DataFrame, exports_dir: str, ledger_out: str, first_day: str, last_day: str,
+                 only: DataFrame | None = None) -> DataFrame:
+    """Export every day of [first_day, last_day], or those of them in ``only`` (day), one file and ledger row each.
 
     All non-empty days are written by one job, one file per day, each
     then renamed to its final name (replacing that day's earlier file);
@@ -244,6 +257,8 @@ def export_range(spark: SparkSession, accounts: DataFrame, changes: DataFrame, a
         rows = rows.where(F.col("change_month").between(month_key(F.to_date(F.lit(first_day))),
                                                         month_key(F.to_date(F.lit(last_day)))))
     rows = rows.select(*audit.AUDIT_COLUMNS, "day")
+    if only is not None:
+        rows = rows.join(only, "day", "left_semi")
     names = audit.names_at_day_end(accounts, changes, rows.select("user_id", "day"))
     staging = f"{ledger_out}.rows"
     (rows.join(names, ["user_id", "day"], "left").withColumn("file", export_file_name(F.col("day")))
@@ -254,6 +269,8 @@ def export_range(spark: SparkSession, accounts: DataFrame, changes: DataFrame, a
      .write.partitionBy("file").options(**CSV_OPTIONS).csv(parts))
     days = spark.range(1).select(
         F.explode(F.sequence(F.to_date(F.lit(first_day)), F.to_date(F.lit(last_day)))).alias("export_day"))
+    if only is not None:
+        days = days.join(only.select(F.col("day").alias("export_day")), "export_day", "left_semi")
     counts = named.groupBy(F.col("day").alias("export_day")).agg(F.count(F.lit(1)).alias("rows_exported"))
     per_day = (days.join(counts, "export_day", "left")
                .select("export_day", F.coalesce("rows_exported", F.lit(0)).cast("long").alias("rows_exported"),
@@ -282,6 +299,46 @@ def run_audit_export_backfill(spark: SparkSession, tables_dir: str, first_day: s
                         f"{out}/exports", f"{out}/export_history", first_day, last_day)
 
 
+def changed_export_days(accounts: DataFrame, on_time: DataFrame, late: DataFrame, logged: DataFrame,
+                        found: DataFrame) -> DataFrame:
+    """The days (day) whose exports late changes alter: by the corrections ``found``, or by a user's name that day.
+
+    ``logged`` holds the audit rows of the accounts with late changes.
+    """
+    keys = stage(logged.select("user_id", F.to_date("changed_at").alias("day")).distinct(), "exported-days")
+    renamed = late.where(F.col("name").isNotNull()).select("user_id")
+    named = keys.join(renamed, "user_id", "left_semi")
+    then = audit.names_at_day_end(accounts, on_time.join(renamed, "user_id", "left_semi"), named)
+    every = on_time.unionByName(late).join(renamed, "user_id", "left_semi")
+    now = audit.names_at_day_end(accounts, every, named).withColumnRenamed("user_name", "new_name")
+    differ = then.join(now, ["user_id", "day"]).where(~F.col("user_name").eqNullSafe(F.col("new_name")))
+    return found.select(F.to_date("changed_at").alias("day")).union(differ.select("day")).distinct()
+
+
+@job
+def run_audit_late_corrections(spark: SparkSession, tables_dir: str, source: str = LATE_SOURCE) -> DataFrame:
+    """Log all changes but those of one source, let these arrive, and return how they correct the log.
+
+    The log corrects itself batch by batch; exports that the late changes alter are written again.
+    """
+    accounts, changes = _inputs(spark, tables_dir)
+    out = run_dir(spark, "audit-late")
+    is_late = F.col("changed_by").eqNullSafe(source)
+    on_time, late = changes.where(~is_late), changes.where(is_late)
+    for number, arrived in enumerate((on_time, late)):
+        audit_batch(accounts, f"{out}/audit")(arrived, number)
+    users = late.select("user_id")
+    logged = read_audit(spark, f"{out}/audit", before_batch=1).join(users, "user_id", "left_semi")
+    correct = read_audit(spark, f"{out}/audit")
+    found = stage(audit.corrections(logged, correct.join(users, "user_id", "left_semi")), "corrections")
+    days = stage(changed_export_days(accounts, on_time, late, logged, found), "changed-days")
+    first, last = days.select(F.min("day").cast("string"), F.max("day").cast("string")).first()
+    if first is not None:
+        export_range(spark, accounts, changes, correct, load(spark, tables_dir, "export_ledger"), f"{out}/exports",
+                     f"{out}/export_history", first, last, only=days)
+    return found
+
+
 # Reference SQL (DuckDB) over the same tables. The replay walks each
 # account's distinct changes in change_id order with windowed
 # last-non-null values; a struct separates "set to null" from "not set".
@@ -411,3 +468,38 @@ v AS (SELECT b.id AS user_id, b.field, CASE WHEN b.s IS NULL THEN b.start ELSE b
       FROM b JOIN r ON b.id = r.id AND b.field = r.field)
 SELECT * FROM v WHERE current_value IS DISTINCT FROM restored_value
 """
+
+ACCOUNT_FIELD_ORIGIN_SQL = _replay_sql() + f"""
+, s AS (UNPIVOT (SELECT id, COALESCE(name, chr(0)) AS name, COALESCE(email, chr(0)) AS email, COALESCE(role, chr(0)) AS role
+                 FROM ({_snapshot_sql()})) ON name, email, role INTO NAME field VALUE value)
+SELECT s.id AS user_id, s.field, NULLIF(s.value, chr(0)) AS value, MAX(a.change_id) AS change_id,
+       arg_max(a.changed_at, a.change_id) AS changed_at,
+       (arg_max({{'v': a.changed_by}}, a.change_id)).v AS changed_by, COUNT(a.change_id) AS changes
+FROM s LEFT JOIN audit a ON a.user_id = s.id AND a.field_changed = s.field GROUP BY s.id, s.field, s.value
+"""
+
+LINKED_ACCOUNTS_SQL = _replay_sql() + """
+, held AS (SELECT DISTINCT user_id, translate(n_email.v, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS email
+           FROM rep WHERE n_email.v LIKE '%@%'),
+linked AS (SELECT DISTINCT a.user_id AS a, b.user_id AS b FROM held a JOIN held b USING (email)),
+reached AS (WITH RECURSIVE r AS (SELECT id AS a, id AS b FROM user_accounts
+                                 UNION SELECT r.a, linked.b FROM r JOIN linked ON r.b = linked.a)
+            SELECT * FROM r)
+SELECT a AS user_id, MIN(b) AS group_id, COUNT(*) AS group_size FROM reached GROUP BY a
+"""
+
+
+def _audit_query(change_filter: str) -> str:
+    return _replay_sql(change_filter) + "SELECT * FROM audit"
+
+
+AUDIT_LATE_CORRECTIONS_SQL = f"""
+WITH l AS ({_audit_query(f"changed_by IS DISTINCT FROM '{LATE_SOURCE}'")}), c AS ({_audit_query("TRUE")})
+SELECT change_id, field_changed,
+       CASE WHEN l.id IS NULL THEN 'added' WHEN c.id IS NULL THEN 'withdrawn' ELSE 'amended' END AS action,
+       COALESCE(c.user_id, l.user_id) AS user_id, COALESCE(c.changed_at, l.changed_at) AS changed_at,
+       COALESCE(c.changed_by, l.changed_by) AS changed_by, l.old_value AS logged_old_value,
+       c.old_value AS correct_old_value, CASE WHEN c.id IS NULL THEN l.new_value ELSE c.new_value END AS new_value
+FROM l FULL JOIN c USING (change_id, field_changed)
+WHERE l.id IS NULL OR c.id IS NULL OR l.old_value IS DISTINCT FROM c.old_value
+"""

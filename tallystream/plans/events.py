@@ -215,6 +215,11 @@ def run_weekly_user_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.weekly_user_growth(_events(spark, tables_dir))
 
 
+@job
+def run_signup_funnel(spark: SparkSession, tables_dir: str, as_of: str = REPORT_AS_OF) -> DataFrame:
+    return activity.signup_funnel(_events(spark, tables_dir), as_of, window_days=7)
+
+
 @job
 def run_retention_report(spark: SparkSession, tables_dir: str, as_of: str = REPORT_AS_OF) -> DataFrame:
     return retention.retention_report(_events(spark, tables_dir), as_of, n=7)
@@ -370,3 +375,16 @@ SELECT weeks.w AS week_start, COUNT(was.user_id) AS active_users, COUNT(*) FILTE
           AND NOT EXISTS (SELECT 1 FROM p b WHERE b.user_id = a.user_id AND b.w = weeks.w)) AS lost_users
 FROM weeks LEFT JOIN was ON was.w = weeks.w GROUP BY weeks.w ORDER BY weeks.w
 """
+
+SIGNUP_FUNNEL_SQL = f"""
+WITH e AS (SELECT user_id, event_type, event_date AT TIME ZONE 'UTC' AS t FROM activity_events),
+s AS (SELECT user_id, MIN(t) AS opens FROM e WHERE event_type = 'signup' GROUP BY user_id),
+l AS (SELECT s.user_id, MIN(t) AS login FROM s JOIN e USING (user_id)
+      WHERE event_type = 'login' AND t >= opens AND t < opens + INTERVAL 7 DAY GROUP BY s.user_id)
+SELECT CAST(opens AS DATE) AS signup_day, COUNT(*) AS signed_up, COUNT(login) AS logged_in,
+       COUNT(*) FILTER (WHERE EXISTS (SELECT 1 FROM e WHERE e.user_id = s.user_id AND event_type = 'purchase'
+                                        AND t >= login AND t < opens + INTERVAL 7 DAY)) AS purchased
+FROM s LEFT JOIN l USING (user_id)
+WHERE CAST(opens AS DATE) + INTERVAL 8 DAY <= TIMESTAMP '{REPORT_AS_OF}'
+GROUP BY 1 ORDER BY 1
+"""

@@ -10,6 +10,7 @@ CASES = [
     (archive, "run_user_activity_summary", archive.USER_ACTIVITY_SUMMARY_SQL, False),
     (archive, "run_dormant_users", archive.DORMANT_USERS_SQL, False),
     (archive, "run_archive_copy", archive.ARCHIVE_COPY_SQL, False),
+    (archive, "run_archive_restore", archive.ARCHIVE_RESTORE_SQL, False),
     (archive, "run_archive_move", archive.ARCHIVE_MOVE_SQL, False),
     (archive, "run_document_load", archive.DOCUMENT_LOAD_SQL, False),
     (archive, "run_dormancy_trend", archive.DORMANCY_TREND_SQL, True),

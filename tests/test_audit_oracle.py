@@ -12,6 +12,9 @@ CASES = [
     ("run_account_versions", audit.ACCOUNT_VERSIONS_SQL, False),
     ("run_account_snapshot_apply", audit.ACCOUNT_SNAPSHOT_APPLY_SQL, False),
     ("run_accounts_as_of", audit.ACCOUNTS_AS_OF_SQL, False),
+    ("run_account_field_origin", audit.ACCOUNT_FIELD_ORIGIN_SQL, False),
+    ("run_linked_accounts", audit.LINKED_ACCOUNTS_SQL, False),
+    ("run_audit_late_corrections", audit.AUDIT_LATE_CORRECTIONS_SQL, False),
     ("run_change_feed_check", audit.CHANGE_FEED_CHECK_SQL, False),
     ("run_audit_change_counts", audit.AUDIT_CHANGE_COUNTS_SQL, False),
     ("run_role_transitions", audit.ROLE_TRANSITIONS_SQL, False),

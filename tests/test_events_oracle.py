@@ -2,7 +2,7 @@
 
 import pytest
 
-from tallystream.plans import events
+from tallystream.plans import event_cleanup, events
 
 from .conftest import assert_same
 
@@ -24,6 +24,7 @@ CASES = [
     ("run_top_spenders", events.TOP_SPENDERS_SQL, True),
     ("run_user_sessions", events.USER_SESSIONS_SQL, False),
     ("run_weekly_user_growth", events.WEEKLY_USER_GROWTH_SQL, True),
+    ("run_signup_funnel", events.SIGNUP_FUNNEL_SQL, True),
     ("run_retained_users", events.RETAINED_USERS_SQL, False),
     ("run_first_seen_retention", events.FIRST_SEEN_RETENTION_SQL, True),
     ("run_retention_curve", events.RETENTION_CURVE_SQL, True),
@@ -33,3 +34,7 @@ CASES = [
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql(spark, sf_dir, duck, job, sql, ordered):
     assert_same(getattr(events, job)(spark, sf_dir), duck, sql, ordered)
+
+
+def test_retry_cleanup_matches_reference_sql(spark, sf_dir, duck):
+    assert_same(event_cleanup.run_event_retry_cleanup(spark, sf_dir), duck, event_cleanup.EVENT_RETRY_CLEANUP_SQL)
