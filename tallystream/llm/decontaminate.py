@@ -4,12 +4,16 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tallystream.llm.text import alnum_words, checkpointed, utf8
+from tallystream.llm.text import alnum_words, checkpointed, own_name, utf8
+from tallystream.sources.tables import stage
 
-HITS = "spans array<struct<start:long,stop:long>>, items array<string>, n_words long"
+SPANS = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("stop", T.LongType())]))
+_SPAN = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
+_FOUND = pa.schema([("text_key", pa.string()), ("spans", _SPAN), ("numbers", pa.list_(pa.int64()))])
 
 
 def _windows(items: DataFrame, size: int) -> DataFrame:
@@ -50,25 +54,25 @@ class WindowIndex:
     candidates.
     """
 
-    def __init__(self, windows: dict[bytes, list[str]], counts: dict[bytes, int]):
+    def __init__(self, windows: dict[bytes, int], counts: dict[bytes, int]):
         self.by_word: dict[bytes, list] = defaultdict(list)
-        for window, items in windows.items():
+        for window, number in windows.items():
             words = window.split(b" ")
             at = min(range(len(words)), key=lambda k: (counts.get(words[k], 0), words[k], k))
-            self.by_word[words[at]].append((at, words, items))
+            self.by_word[words[at]].append((at, words, number))
 
-    def find(self, words: list[bytes]) -> tuple[list[tuple[int, int]], set[str]]:
-        """Word spans covered by any window, in order and merged, and the items that have them."""
-        found, items, index = [], set(), self.by_word
+    def find(self, words: list[bytes]) -> tuple[list[tuple[int, int]], set[int]]:
+        """Word spans covered by any window, in order and merged, and the numbers of these windows."""
+        found, numbers, index = [], set(), self.by_word
         for place, word in enumerate(words):
             if word in index:
-                for at, window, owners in index[word]:
+                for at, window, number in index[word]:
                     start, stop = place - at, place - at + len(window)
                     # Length and position bounds first, then the exact words.
                     if start >= 0 and stop <= len(words) and words[start:stop] == window:
                         found.append((start, stop))
-                        items.update(owners)
-        return merged(found), items
+                        numbers.add(number)
+        return merged(found), numbers
 
 
 def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -82,51 +86,84 @@ def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
+def _search(docs: DataFrame, windows: dict[bytes, int]) -> DataFrame:
+    """(text_key, spans, numbers) for every text that has any of the numbered windows."""
+    counts = _word_counts(docs, {word for window in windows for word in window.split(b" ")})
+    index = docs.sparkSession.sparkContext.broadcast(WindowIndex(windows, counts))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for key, text in zip(batch.column(0).to_pylist(), utf8(batch.column(1))):
+                spans, numbers = index.value.find(alnum_words(text or b""))
+                if spans:
+                    rows.append({"text_key": key, "spans": [{"start": a, "stop": b} for a, b in spans], "numbers": list(numbers)})
+            yield pa.RecordBatch.from_pylist(rows, _FOUND)
+
+    return docs.select(_text_key(), "text").mapInArrow(search, f"text_key string, spans {SPANS.simpleString()}, numbers array<long>")
+
+
+def _text_key() -> Column:
+    return F.sha2("text", 256).alias("text_key")
+
+
+@F.arrow_udf(SPANS)
+def _merged_spans(found: pa.Array) -> pa.Array:
+    rows = [merged([(s["start"], s["stop"]) for spans in row for s in spans]) for row in found.to_pylist()]
+    return pa.array([[{"start": a, "stop": b} for a, b in row] for row in rows], _SPAN)
+
+
+@F.arrow_udf(T.LongType())
+def _count_words(texts: pa.Array) -> pa.Array:
+    return pa.array([len(alnum_words(text or b"")) for text in utf8(texts)], pa.int64())
+
+
+def passages(docs: DataFrame, benchmark: DataFrame, window_words: int = 10, block_windows: int = 200_000) -> DataFrame:
+    """(text_key, spans, items) for every different text of ``docs`` that repeats a benchmark window.
+
+    text_key is the SHA-256 of the text. The benchmark is handled in blocks of about ``block_windows``
+    distinct windows, each small enough for every worker's memory, so a benchmark of any size works. Only
+    windows and their numbers are sent to the workers; which items have them is joined afterwards, as a
+    window may belong to any number of items. Between blocks only what was found is kept, not the texts.
+    """
+    owned = checkpointed(_windows(benchmark, window_words))
+    windows = checkpointed(owned.select("window").distinct().withColumn("number", F.monotonically_increasing_id()))
+    blocks = windows.count() // block_windows + 1
+    found = None
+    for block in range(blocks):
+        held = windows.filter(F.pmod(F.xxhash64("window"), F.lit(blocks)) == block).collect()
+        part = _search(docs, {bytes(r["window"]): r["number"] for r in held})
+        # Copies of a text have equal results, of which one stays.
+        part = checkpointed(part.groupBy("text_key").agg(F.first("spans").alias("spans"), F.first("numbers").alias("numbers")))
+        found = part if found is None else found.union(part)
+    items = (
+        found.select("text_key", F.explode("numbers").alias("number")).join(windows, "number").join(owned, "window")
+        .groupBy("text_key").agg(F.array_sort(F.collect_set("item_id")).alias("items"))
+    )
+    spans = found.groupBy("text_key").agg(F.collect_list("spans").alias("spans"))  # one list for each block
+    return spans.join(items, "text_key").select("text_key", _merged_spans("spans").alias("spans"), "items")
+
+
 def contamination(
     docs: DataFrame, benchmark: DataFrame, window_words: int = 10, block_windows: int = 200_000
 ) -> DataFrame:
     """``docs`` with spans (word ranges that repeat a benchmark window), items (their ids) and n_words.
 
-    Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case. The
-    benchmark is handled in blocks of about ``block_windows`` distinct windows, each small enough
-    for every worker's memory; documents pass through once per block, so a benchmark of any size
-    works. Words are ranked by how often they occur in all documents.
+    Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case. They are
+    ranked by how often they occur in all documents. :func:`passages` says how the search runs.
 
     ``docs`` needs text and keeps its other columns, except that spans, items and n_words are
     replaced. Null and empty texts have no words and no hits. Items without an id or words match
     nothing; an empty benchmark leaves every document clean. Repeated rows stay repeated.
     """
-    empty = "cast(array() as array<struct<start:long,stop:long>>)"
-    docs = docs.withColumns({"spans": F.expr(empty), "items": F.expr("cast(array() as array<string>)"), "n_words": F.lit(0).cast("long")})
-    windows = checkpointed(_windows(benchmark, window_words))
-    blocks = windows.count() // block_windows + 1
-    for block in range(blocks):
-        if block:
-            docs = checkpointed(docs)
-        held: dict[bytes, list[str]] = defaultdict(list)
-        for row in windows.filter(F.pmod(F.xxhash64("window"), F.lit(blocks)) == block).collect():
-            held[bytes(row["window"])].append(row["item_id"])
-        counts = _word_counts(docs, {word for window in held for word in window.split(b" ")})
-        index = docs.sparkSession.sparkContext.broadcast(WindowIndex(held, counts))
-        docs = docs.withColumn("_hits", _search(index)("text", "spans", "items")).withColumns(
-            {name: F.col(f"_hits.{name}") for name in ("spans", "items", "n_words")}
-        ).drop("_hits")
-    return docs
-
-
-def _search(index):
-    @F.arrow_udf(HITS)
-    def search(texts: pa.Array, spans: pa.Array, items: pa.Array) -> pa.Array:
-        out = []
-        for text, old, owners in zip(utf8(texts), spans.to_pylist(), items.to_pylist()):
-            words = alnum_words(text or b"")
-            found, new = index.value.find(words)
-            every = merged([*found, *[(s["start"], s["stop"]) for s in old]])
-            out.append({"spans": [{"start": a, "stop": b} for a, b in every], "items": sorted({*owners, *new}), "n_words": len(words)})
-        span = pa.struct([("start", pa.int64()), ("stop", pa.int64())])
-        return pa.array(out, pa.struct([("spans", pa.list_(span)), ("items", pa.list_(pa.string())), ("n_words", pa.int64())]))
-
-    return search
+    hits = stage(passages(docs, benchmark, window_words, block_windows), "benchmark-passages")
+    key, found = own_name(docs, "text_key"), own_name(docs, "found")
+    hits = hits.select(F.col("text_key").alias(key), F.struct("spans", "items").alias(found))
+    joined = docs.withColumns({key: _text_key(), "n_words": _count_words("text")}).join(hits, key, "left")
+    return joined.withColumns({
+        "spans": F.coalesce(F.col(found)["spans"], F.array().cast(SPANS)),
+        "items": F.coalesce(F.col(found)["items"], F.array().cast("array<string>")),
+    }).drop(key, found)
 
 
 def run_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -28,6 +28,11 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def own_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened so that no column of ``df`` is called the same."""
+    return name + "_" * max(map(len, df.columns))
+
+
 def stored_by(df: DataFrame, key: str, name: str) -> DataFrame:
     """The rows of ``df``, written once to the cluster's shared folder in buckets of ``key``.
 
