@@ -1,14 +1,17 @@
 """Quality rules by compression: repetitive and incompressible texts fall outside the usual zstandard ratios."""
 
+import math
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystream.llm.text import utf8
+from tallystream.llm.text import own_name, utf8
 
 CHUNK = 4_096  # bytes of a chunk
 # Ratios that no corpus makes acceptable lie outside these limits of plain to compressed size for texts up to so many bytes. Short texts hardly
@@ -20,7 +23,9 @@ LIMITS = (
 # the distance between the quartiles: 6 are four standard deviations of a normal distribution.
 MOST_SPREADS = 6.0
 LEAST_SPREAD = 0.01  # share of the median that counts as spread at least, where many texts are copies
-LEAST_TEXTS = 100  # classes of fewer texts or chunks have no usual ratios
+LEAST_TEXTS = 100  # classes of fewer texts or chunks are judged together with those of the nearest lengths
+DRIFT = 0.03  # usual ratios differ by about this share from one length class to the next
+STEPS = 1_000  # ratios are counted in steps of a thousandth of their natural logarithm, a tenth of a percent
 # A text is also rejected if more than this share of its chunks is outside the band for their length.
 BAD_CHUNKS = 0.5
 SYMBOLS = b"#*$%&|<>"
@@ -35,6 +40,9 @@ FOUND = (
 Usual = dict[tuple[bool, int], tuple[float, float]]  # limits by (whole text or chunk, length class)
 
 
+LARGEST_CLASS = 64  # that of texts of 4 GB
+
+
 def length_class(size: int) -> int:
     """Two classes for each doubling of the size."""
     return (size * size).bit_length()
@@ -109,17 +117,35 @@ def usual_ratios(docs: DataFrame, min_words: int, max_repeated: float) -> Usual:
             kinds = [pa.bool_(), pa.int64(), pa.float64()]
             yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], ["whole", "class", "ratio"])
 
-    classes = (
-        docs.select("text").mapInArrow(measured, "whole boolean, class long, ratio double").groupBy("whole", "class")
-        .agg(F.count("*").alias("n"), F.percentile_approx("ratio", [0.25, 0.5, 0.75], 10_000).alias("quartiles"))
-        .filter(F.col("n") >= LEAST_TEXTS).collect()
-    )
-    usual = {}
-    for r in classes:
-        low, median, high = r["quartiles"]
-        most = MOST_SPREADS * max((high - low) / 2, LEAST_SPREAD * median)
-        usual[r["whole"], r["class"]] = (median - most, median + most)
-    return usual
+    step = F.round(F.log("ratio") * STEPS).cast("int").alias("step")
+    counts: dict[bool, dict[int, Counter]] = {True: {}, False: {}}
+    # One row per length class and step: bounded by the range of lengths and ratios, whatever the number of texts.
+    measures = docs.select("text").mapInArrow(measured, "whole boolean, class long, ratio double")
+    for r in measures.groupBy("whole", "class", step).count().collect():
+        counts[r["whole"]].setdefault(r["class"], Counter())[r["step"]] += r["count"]
+    return {(whole, size): limits(*near(classes, size)) for whole, classes in counts.items() if classes for size in range(LARGEST_CLASS + 1)}
+
+
+def near(classes: dict[int, Counter], size: int) -> tuple[Counter, int]:
+    """The counts of a length class, with those of the nearest others until there are enough, and how far these are."""
+    found, furthest = Counter(), 0
+    for distance in range(LARGEST_CLASS + 1):
+        for other in {size - distance, size + distance} & classes.keys():
+            found.update(classes[other])
+            furthest = distance
+        if found.total() >= LEAST_TEXTS:
+            break
+    return found, furthest
+
+
+def limits(steps: Counter, distance: int = 0) -> tuple[float, float]:
+    """The least and the largest usual ratio, from counted ratios of texts up to ``distance`` length classes away."""
+    ordered = sorted(steps)
+    reached = list(accumulate(steps[s] for s in ordered))
+    low, median, high = (math.exp(ordered[bisect_left(reached, q * reached[-1])] / STEPS) for q in (0.25, 0.5, 0.75))
+    most = MOST_SPREADS * max((high - low) / 2, LEAST_SPREAD * median)
+    wider = (1 + DRIFT) ** distance
+    return (median - most) / wider, (median + most) * wider
 
 
 def apply_rules(docs: DataFrame, min_words: int = 50, max_repeated: float = 0.5) -> DataFrame:
@@ -128,14 +154,16 @@ def apply_rules(docs: DataFrame, min_words: int = 50, max_repeated: float = 0.5)
     base_failed: fewer than ``min_words`` words, or more than ``max_repeated`` of them in repeated
     three-word windows. kept: neither that nor a compression ratio unusual among the texts of ``docs``
     of similar length, for the whole text or for most of its chunks. All texts are measured in a first
-    pass for what is usual. Whole texts are measured; words are separated by ASCII white space. ``docs`` needs text and keeps its other columns, except that the
-    named results are replaced. A null text counts as empty: no words, so base_failed. Repeated rows
+    pass for what is usual; lengths that few texts have are judged by the nearest lengths too. Whole texts
+    are measured; words are separated by ASCII white space. ``docs`` needs text and keeps its other
+    columns, except that the named results are replaced. A null text counts as empty: no words, so base_failed. Repeated rows
     get equal results.
     """
-    found = docs.withColumn("_found", _measures(usual_ratios(docs, min_words, max_repeated))("text"))
+    column = own_name(docs, "found")
+    found = docs.withColumn(column, _measures(usual_ratios(docs, min_words, max_repeated))("text"))
     names = [f.split()[0] for f in FOUND.split(", ")]
     return (
-        found.withColumns({name: F.col(f"_found.{name}") for name in names}).drop("_found")
+        found.withColumns({name: F.col(column)[name] for name in names}).drop(column)
         .withColumn("base_failed", (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeated * F.col("n_words")))
         .withColumn("kept", ~F.col("base_failed") & F.col("in_band"))
     )

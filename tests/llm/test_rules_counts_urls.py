@@ -1,8 +1,10 @@
 """Quality rules, token counts and URL filters against plain versions. All texts are made up."""
 
+import math
 import os
 import random
 import re
+from collections import Counter
 from datetime import datetime
 
 import pytest
@@ -64,6 +66,29 @@ def test_rules_reject_moderate_junk_among_prose(spark):
     assert [got[n].kept for n in sorted(got)] == [True] * len(prose) + [False] * len(junk)
 
 
+@pytest.mark.parametrize("texts", [60, 400])
+def test_rules_judge_alike_in_small_and_large_corpora(spark, texts):
+    rng = random.Random(6)
+    syllables = "an der mo ti ka lu ver sen pra to mi re lo gan be".split()
+    word = lambda: "".join(rng.choices(syllables, k=rng.choice([1, 2, 2, 3])))
+    prose = [" ".join(word() for _ in range(rng.randrange(250, 1500))) for _ in range(texts)]
+    few = [word() + word() for _ in range(60)]
+    rows = [(n, text, 1) for n, text in enumerate([*prose, " ".join(rng.choices(few, k=1000))])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _found int")
+    got = rules.apply_rules(docs).select("doc_id", "kept", "_found").collect()
+    assert sorted(tuple(r) for r in got) == [(n, n < texts, 1) for n in range(texts + 1)]
+
+
+def test_usual_limits_by_definition():
+    """Half the distance between the quartiles, six times, around the median; thin classes take the nearest ones."""
+    step = lambda ratio: round(math.log(ratio) * rules.STEPS)
+    low, high = rules.limits(Counter({step(2.0): 25, step(2.2): 25, step(2.4): 25, step(2.6): 25}))
+    assert (low, high) == pytest.approx((2.2 - 6 * 0.2, 2.2 + 6 * 0.2), rel=0.005)
+    classes = {10: Counter({1: 40}), 12: Counter({2: 50}), 13: Counter({3: 30}), 20: Counter({4: 500})}
+    assert rules.near(classes, 12) == ({1: 40, 2: 50, 3: 30}, 2)
+    assert rules.near(classes, 20) == ({4: 500}, 0)
+
+
 def slow_count(word: str, costs: dict, spelled: float) -> int:
     text, best = token_counts.SPACE + word, [(0.0, 0)]
     for end in range(1, len(text) + 1):
