@@ -59,12 +59,22 @@ def run_outbox_read_ranges(spark: SparkSession, tables_dir: str, ranges: int = R
     return jdbc.rows_by_range(outbox, jdbc.range_conditions("id", *bounds, ranges))
 
 
+def _accepted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The accepted messages of the topic, decoded once.
+
+    All decoded messages are stored, and only then filtered and read as often as needed: a filter on top of
+    the decoding would decode again, and so would every further use.
+    """
+    path = f"{run_dir(spark, 'accepted')}/checked"
+    replication.validate_messages(_topic(spark, tables_dir)).select(
+        "partition", "offset", "id", "user", "event", "event_time", "sent_at", "accepted").write.parquet(path)
+    return spark.read.parquet(path).where("accepted").drop("accepted")
+
+
 @job
 def run_replica_write_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What the keyed replica's database table does with every accepted message: insert it, or skip it and why."""
-    accepted = replication.validate_messages(_topic(spark, tables_dir)).where("accepted").select(
-        "partition", "offset", "id", F.col("user").alias("username"), F.col("event").alias("event_type"), "event_time",
-        "sent_at")
+    accepted = _accepted(spark, tables_dir).withColumnsRenamed({"user": "username", "event": "event_type"})
     return jdbc.keyed_actions(accepted, load(spark, tables_dir, "login_replica"), "id",
                               ["sent_at", "partition", "offset"]).select(
         "partition", "offset", "id", "username", "event_type", "event_time", "action")
@@ -73,8 +83,8 @@ def run_replica_write_actions(spark: SparkSession, tables_dir: str) -> DataFrame
 @job
 def run_delivery_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day of first delivery: how many ids, and their median, 95th percentile and longest delay."""
-    accepted = replication.validate_messages(_topic(spark, tables_dir)).where("accepted")
-    fresh = replication.earliest_per_id(accepted).join(load(spark, tables_dir, "login_replica"), "id", "left_anti")
+    fresh = replication.earliest_per_id(_accepted(spark, tables_dir)).join(
+        load(spark, tables_dir, "login_replica"), "id", "left_anti")
     return replication.delivery_delays(fresh)
 
 

@@ -45,3 +45,14 @@ def test_outbox_to_replica_content(spark, sf_dir, duck):
     assert replica.count() == len(ids)
     base = {r[0] for r in duck.execute("SELECT id FROM login_replica").fetchall()}
     assert base <= ids
+
+
+def test_messages_are_decoded_once(spark, sf_dir, capsys):
+    """Decisions read stored messages; none is decoded again while they are worked out."""
+    def decodes(rows):
+        rows.explain()
+        return "json" in capsys.readouterr().out.lower()
+
+    assert decodes(replication.replication.validate_messages(replication.load(spark, sf_dir, "topic_messages")))
+    assert not decodes(replication.run_replica_write_actions(spark, sf_dir))
+    assert not decodes(replication.run_delivery_delays(spark, sf_dir))
