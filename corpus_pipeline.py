@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystream.llm import decontaminate, language, packing, simhash, toxicity
-from tallystream.llm.text import checkpointed, fold
+from tallystream.llm.text import fold, stored_by
 from tallystream.session import run_dir
 
 
@@ -50,11 +50,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
     texts have too, stay as well. A row without a doc_id represents a group only if all rows lack it.
     """
     row = "_row" + "_" * max(map(len, docs.columns))  # unlike any column of the documents
-    numbered = checkpointed(docs.withColumn(row, F.monotonically_increasing_id()))
+    numbered = stored_by(docs.withColumn(row, F.monotonically_increasing_id()), row, "documents")
     rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(row).alias("row"))
     groups = simhash.near_duplicates(numbered.select(rank.alias("doc_id"), "text"), shingle_words=3, max_bits=2)
     first = groups.filter("doc_id.row = component_id.row").select(F.col("doc_id.row").alias(row))
-    return numbered.join(first, row, "left_semi").select(docs.columns)
+    return numbered.join(first.hint("shuffle_hash"), row, "left_semi").select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

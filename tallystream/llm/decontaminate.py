@@ -13,6 +13,7 @@ from tallystream.sources.tables import stage
 
 SPANS = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("stop", T.LongType())]))
 _SPAN = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
+MARKS = 1 << 22  # places that texts with a passage are hashed to, which bounds what is sent to all workers
 _FOUND = pa.schema([("text_key", pa.string()), ("spans", _SPAN), ("numbers", pa.list_(pa.int64()))])
 
 
@@ -107,6 +108,10 @@ def _text_key() -> Column:
     return F.sha2("text", 256).alias("text_key")
 
 
+def _mark(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(MARKS))
+
+
 @F.arrow_udf(SPANS)
 def _merged_spans(found: pa.Array) -> pa.Array:
     rows = [merged([(s["start"], s["stop"]) for spans in row for s in spans]) for row in found.to_pylist()]
@@ -159,11 +164,17 @@ def contamination(
     hits = stage(passages(docs, benchmark, window_words, block_windows), "benchmark-passages")
     key, found = own_name(docs, "text_key"), own_name(docs, "found")
     hits = hits.select(F.col("text_key").alias(key), F.struct("spans", "items").alias(found))
-    joined = docs.withColumns({key: _text_key(), "n_words": _count_words("text")}).join(hits, key, "left")
-    return joined.withColumns({
+    # Only texts that share a mark with one that has a passage are moved for the join; all others stay in place.
+    mark = own_name(docs, "mark")
+    marked = docs.withColumn(key, _text_key()).withColumn(mark, _mark(key))
+    marks = F.broadcast(hits.select(_mark(key).alias(mark)).distinct())
+    moved = marked.join(marks, mark, "left_semi").join(hits, key, "left")
+    clean = marked.join(marks, mark, "left_anti").withColumn(found, F.lit(None).cast(hits.schema[found].dataType))
+    return moved.unionByName(clean).withColumns({
+        "n_words": _count_words("text"),
         "spans": F.coalesce(F.col(found)["spans"], F.array().cast(SPANS)),
         "items": F.coalesce(F.col(found)["items"], F.array().cast("array<string>")),
-    }).drop(key, found)
+    }).drop(key, found, mark)
 
 
 def run_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,6 +1,9 @@
 """Stages of the corpus pipeline on small tables. All texts are made up."""
 
+import contextlib
+import io
 import random
+import re
 
 import pytest
 
@@ -24,6 +27,21 @@ def test_one_document_of_each_group_stays_whatever_its_id(spark):
     assert sorted(kept, key=repr) == sorted(expected, key=repr)
 
 
+def test_choosing_one_of_each_group_moves_no_texts(spark):
+    docs = spark.createDataFrame([(n, f"text {n // 2}") for n in range(40)], "doc_id long, text string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept, plan = corpus_pipeline.drop_near_copies(spark, docs, ""), io.StringIO()
+        with contextlib.redirect_stdout(plan):
+            kept.explain("formatted")
+        moved = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: (.*)", plan.getvalue())
+        assert moved and not [columns for columns in moved if "text#" in columns]
+        assert kept.count() == 20
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 @pytest.fixture(scope="module")
 def corpus(spark):
     """Tables with toxic, letterless, repeated, contaminated, empty and very long documents."""
