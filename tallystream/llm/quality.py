@@ -1,17 +1,21 @@
-"""Document quality: averaged subword embeddings with a softmax output, trained in numpy."""
+"""Document quality: averaged subword embeddings with a softmax output, trained in numpy by Spark tasks."""
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystream.llm.text import Adagrad, TrainingWords, WordVectors, fold, in_parts, labelled_sample, portions, sums_by, utf8
+from tallystream.llm.learning import labelled, learn_from_all
+from tallystream.llm.text import (
+    Adagrad, TrainingWords, WordVectors, first_labelled, fold, in_parts, portions, sums_by, utf8,
+)
 
 N_GRAMS = (2, 4)
 DIMENSIONS, EPOCHS, BATCH = 16, 3, 32
+SPREAD = 0.1  # of the parameters before training
 CHUNK = 200_000  # words averaged at a time
 AGAIN = b"\x00again"  # stands for a word that repeats the one before it
 
@@ -30,6 +34,11 @@ class Embeddings:
     table: np.ndarray
     out: np.ndarray  # (dimensions, classes)
     bias: np.ndarray
+    steps: Adagrad | None = None  # while it learns
+
+    def others(self) -> dict[str, np.ndarray]:
+        """All parameters but the word vectors."""
+        return {"out": self.out, "bias": self.bias}
 
     def chances(self, means: np.ndarray) -> np.ndarray:
         values = means @ self.out + self.bias
@@ -45,13 +54,22 @@ def train(sample: list[tuple[str, int]], seed: int = 1) -> Embeddings | float:
     rng = np.random.default_rng(seed)
     words = TrainingWords((words_of(row[0].encode()) for row in sample), N_GRAMS)
     model = Embeddings(
-        words.features, rng.normal(0, 0.1, (words.count + 1, DIMENSIONS)).astype(np.float32),
-        rng.normal(0, 0.1, (DIMENSIONS, 2)).astype(np.float32), np.zeros(2, np.float32),
+        words.features, rng.normal(0, SPREAD, (words.count + 1, DIMENSIONS)).astype(np.float32),
+        rng.normal(0, SPREAD, (DIMENSIONS, 2)).astype(np.float32), np.zeros(2, np.float32), Adagrad(0.05),
     )
     model.table[0] = 0
+    learn(model, words, np.arange(len(labels)), labels, np.ones(len(labels), np.float32), rng, EPOCHS)
+    return model
+
+
+def learn(
+    model: Embeddings, words: TrainingWords, fitted: np.ndarray, labels: np.ndarray, weights: np.ndarray,
+    rng: np.random.Generator, epochs: int = 1,
+) -> None:
+    """Gradient steps over the ``fitted`` documents; ``weights`` tell how much each document counts."""
     counted = [np.unique(d, return_counts=True) for d in words.docs]
-    steps, order = Adagrad(0.05), np.flatnonzero([len(d) > 0 for d in words.docs])
-    for _ in range(EPOCHS):
+    steps, order = model.steps, fitted[[len(words.docs[d]) > 0 for d in fitted]]
+    for _ in range(epochs):
         rng.shuffle(order)
         for at in range(0, len(order), BATCH):
             batch = order[at : at + BATCH]
@@ -60,7 +78,7 @@ def train(sample: list[tuple[str, int]], seed: int = 1) -> Embeddings | float:
             sizes = np.array([len(counted[d][0]) for d in batch])
             vectors = words.vectors(model.table, used)
             means = np.add.reduceat(vectors * share[:, None], np.cumsum(sizes) - sizes)
-            error = (model.chances(means) - np.eye(2)[labels[batch]]) / len(batch)
+            error = (model.chances(means) - np.eye(2)[labels[batch]]) * weights[batch, None] / len(batch)
             back = np.repeat(error @ model.out.T, sizes, axis=0) * share[:, None]
             flat, _ = words.spread(used)
             each = words.sizes[used]
@@ -69,7 +87,6 @@ def train(sample: list[tuple[str, int]], seed: int = 1) -> Embeddings | float:
             steps.step("out", model.out, (means.T @ error).astype(np.float32))
             steps.step("bias", model.bias, error.sum(axis=0).astype(np.float32))
             steps.step("table", model.table, total, touched)
-    return model
 
 
 class Scorer:
@@ -103,15 +120,20 @@ def _scores(sent):
 def score(docs: DataFrame, labels: DataFrame, per_class: int = 3_000) -> DataFrame:
     """``docs`` with quality_score: how likely label 1 is, from 0 to 1, by the whole text alone.
 
-    Learns from at most about ``per_class`` labelled documents of each class. ``docs`` needs doc_id,
-    text and lang (read only while learning), ``labels`` doc_id and quality; other columns are kept.
+    Learns from every labelled document: it begins with about ``per_class`` of each class, and if there are
+    more, Spark tasks go on with all of them. ``docs`` needs doc_id, text and lang (read only while
+    learning), ``labels`` doc_id and quality; other columns are kept.
     Null and empty texts get the score of a text without words; without labels of both kinds every
     score is the share of ones (0.5 without any). Repeated rows get equal scores.
     """
-    model = train([(text, label) for text, _, label in labelled_sample(docs, labels, "quality", per_class)])
+    first, weights, whole = first_labelled(docs, labels, "quality", per_class)
+    model = train([(text, label) for text, _, label in first])
     if isinstance(model, float):
         return docs.withColumn("quality_score", F.lit(model))
-    return docs.withColumn("quality_score", _scores(docs.sparkSession.sparkContext.broadcast(model))("text"))
+    if not whole:
+        learn_from_all(model, labelled(docs, labels, "quality"), words_of, N_GRAMS, learn, SPREAD, weights)
+    sent = docs.sparkSession.sparkContext.broadcast(replace(model, steps=None))
+    return docs.withColumn("quality_score", _scores(sent)("text"))
 
 
 def run_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

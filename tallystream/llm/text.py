@@ -1,6 +1,7 @@
-"""Word splitting, learned-label samples and hashed word features shared by the text operators."""
+"""Word splitting, labelled documents and hashed word features shared by the text operators."""
 
 import zlib
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -81,33 +82,37 @@ def fold(key: str, parts: int) -> Column:
     return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % parts, F.lit(-1))
 
 
-def labelled_sample(
+def first_labelled(
     docs: DataFrame, labels: DataFrame, label: str, per_class: int, max_chars: int = 50_000
-) -> list[tuple[str, str | None, object]]:
-    """About ``per_class`` (text, lang, label) rows of every label value, chosen by a hash of doc_id.
-
-    Every labelled document has the same chance within its class, whatever the size or order of
-    the tables. Only documents of at most ``max_chars`` characters are learned from, so the sample
-    has a bounded size; this does not limit what is scored later. ``docs`` needs doc_id, text and
-    lang, ``labels`` doc_id and the label column; rows lacking an id, a label or a text are skipped.
+) -> tuple[list[tuple[str, str | None, object]], dict[object, float], bool]:
+    """Where learning begins: about ``per_class`` (text, lang, label) rows of every label value.
+
+    They are chosen by a hash of doc_id and have at most ``max_chars`` characters, so their size is bounded.
+    Also returns how much a document of each label counts when learning goes on with all of them (1 on
+    average), so that common labels don't drown rare ones, and whether these rows are all that there are.
+    ``docs`` needs doc_id, text and lang, ``labels`` doc_id and the label column; rows lacking an id, a label
+    or a text are skipped.
     """
     known = labels.select("doc_id", F.col(label).alias("_label")).dropna()
     sizes = {r["_label"]: r["count"] for r in known.groupBy("_label").count().collect()}
     if not sizes:
-        return []
+        return [], {}, True
     chance = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) / float(1 << 30)
-    share = F.lit(0.0)
-    for value, size in sizes.items():
-        share = F.when(F.col("_label") == F.lit(value), per_class / size).otherwise(share)
+    share, shares = F.lit(0.0), {value: min(1.0, per_class / size) for value, size in sizes.items()}
+    for value, part in shares.items():
+        share = F.when(F.col("_label") == F.lit(value), part).otherwise(share)
     picked = known.filter(chance < share)
     rows = (
-        docs.filter(F.length("text") <= max_chars)
-        .select("doc_id", "text", F.col("lang").alias("_lang"))
+        docs.dropna(subset=["text"])
+        .select("doc_id", F.when(F.length("text") <= max_chars, F.col("text")).alias("text"), F.col("lang").alias("_lang"))
         .join(F.broadcast(picked), "doc_id")
         .collect()
     )
-    rows.sort(key=lambda r: (zlib.crc32(str(r["doc_id"]).encode()), r["doc_id"], r["text"]))
-    return [(r["text"], r["_lang"], r["_label"]) for r in rows]
+    short = [r for r in rows if r["text"] is not None]
+    short.sort(key=lambda r: (zlib.crc32(str(r["doc_id"]).encode()), r["doc_id"], r["text"]))
+    whole = len(short) == len(rows) and min(shares.values()) == 1
+    mean = sum(sizes[value] * part for value, part in shares.items()) / sum(sizes.values())
+    return [(r["text"], r["_lang"], r["_label"]) for r in short], {v: part / mean for v, part in shares.items()}, whole
 
 
 def portions(
@@ -156,6 +161,21 @@ def hashed_features(words: list[bytes], n_grams: tuple[int, int]) -> tuple[np.nd
     return grid[grid > 0].astype(np.int32), owner[at]
 
 
+def feature_means(table: np.ndarray, rows: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The mean of each word's feature vectors. A word's ``sizes`` table rows begin at ``starts`` in ``rows``.
+
+    The first features of all words are added up, then the second ones, and so on.
+    """
+    order = np.argsort(-sizes, kind="stable")
+    starts, sizes = starts[order], sizes[order]
+    sums = table.take(rows[starts], axis=0)
+    for n, having in enumerate(len(sizes) - np.bincount(sizes).cumsum()[1:-1], 1):
+        sums[:having] += table.take(rows[starts[:having] + n], axis=0)
+    means = np.empty_like(sums)
+    means[order] = sums / sizes[:, None].astype(np.float32)
+    return means
+
+
 class WordVectors:
     """Vectors of the words met so far, as rows of a growing matrix; each is computed once.
 
@@ -186,7 +206,7 @@ class WordVectors:
             if len(rows):
                 first = np.flatnonzero(np.diff(owner, prepend=-1))
                 sizes = np.diff(first, append=len(owner))
-                self.matrix[len(self.index) + owner[first]] = np.add.reduceat(self.table[rows], first) / sizes[:, None]
+                self.matrix[len(self.index) + owner[first]] = feature_means(self.table, rows, first, sizes)
             self.index.update(zip(some, range(len(self.index), len(self.index) + len(some))))
 
     def rows(self, words: list[bytes]) -> np.ndarray:
@@ -195,15 +215,19 @@ class WordVectors:
 
 
 class TrainingWords:
-    """The documents of a training sample as word numbers, and the hashed features of each word.
+    """Training documents as word numbers, and the hashed features of each word.
 
-    Features met fewer than ``least`` times over (word, document) pairs are dropped; feature 0
-    stands for "none of them" and keeps the zero vector. ``features`` maps hash buckets to features.
+    Features met fewer than ``least`` times over (word, document) pairs, or whose buckets are not
+    ``known``, are dropped; feature 0 stands for "none of them" and keeps the zero vector. ``features``
+    maps hash buckets to features, ``kept`` features to buckets, and ``uses`` counts their pairs.
     """
 
-    def __init__(self, docs: Iterable[list[bytes]], n_grams: tuple[int, int], least: int = 3):
-        index: dict[bytes, int] = {}
-        self.docs = [np.fromiter((index.setdefault(w, len(index)) for w in d), np.int32, len(d)) for d in docs]
+    def __init__(
+        self, docs: Iterable[list[bytes]], n_grams: tuple[int, int], least: int = 3, known: np.ndarray | None = None
+    ):
+        index: defaultdict[bytes, int] = defaultdict()
+        index.default_factory = index.__len__  # a new word gets the next number
+        self.docs = [np.fromiter(map(index.__getitem__, d), np.int32, len(d)) for d in docs]
         met = np.zeros(len(index) + 1, np.int32)
         for doc in self.docs:
             met[np.unique(doc)] += 1
@@ -213,6 +237,9 @@ class TrainingWords:
             found.append((buckets, owner + np.int32(at)))
             uses += np.bincount(buckets, met[owner + at], BUCKETS)
         kept = np.flatnonzero(uses >= least)
+        if known is not None:
+            kept = np.intersect1d(kept, known, assume_unique=True)
+        self.kept, self.uses = kept, uses[kept]
         self.features = np.zeros(BUCKETS, np.int32)
         self.features[kept] = np.arange(1, len(kept) + 1)
         self.count = len(kept)
@@ -235,8 +262,7 @@ class TrainingWords:
         return self.flat[np.arange(sizes.sum()) + np.repeat(self.starts[words] - begins, sizes)], begins
 
     def vectors(self, table: np.ndarray, words: np.ndarray) -> np.ndarray:
-        rows, begins = self.spread(words)
-        return np.add.reduceat(table[rows], begins) / self.sizes[words][:, None]
+        return feature_means(table, self.flat, self.starts[words], self.sizes[words])
 
 
 def sums_by(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -254,6 +280,8 @@ class Adagrad:
         self.rate, self.seen = rate, {}
 
     def step(self, name: str, values: np.ndarray, gradient: np.ndarray, rows=slice(None)) -> None:
-        seen = self.seen.setdefault(name, np.full_like(values, 1e-6))
-        seen[rows] += gradient**2
-        values[rows] -= self.rate * gradient / np.sqrt(seen[rows])
+        if name not in self.seen:
+            self.seen[name] = np.full_like(values, 1e-6)
+        seen = self.seen[name][rows] + gradient**2
+        self.seen[name][rows] = seen
+        values[rows] -= self.rate * gradient / np.sqrt(seen)
