@@ -1,7 +1,7 @@
 """Learning from every labelled document: Spark tasks go on from a common model, and what they learned is averaged."""
 
-import copy
 import math
+import pickle
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -9,12 +9,27 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystream.llm.text import BUCKETS, TrainingWords, utf8
+from tallystream.llm.text import BUCKETS, TrainingWords, first_rows, in_fixed_order, utf8
 
 SLICE = 4_000_000  # bytes of text that a task learns from at a time
+ROWS = 500  # documents taken out of a batch, and
+SENT = 50_000  # learned vectors sent, at a time
 LEAST = 3  # (word, document) pairs that a feature must be met in, over all documents
 
 
+class Hashed:
+    """A model whose ``features`` give the table row of every hash bucket. Only buckets in use are pickled."""
+
+    def __getstate__(self) -> dict:
+        buckets = np.flatnonzero(self.features).astype(np.int32)
+        return self.__dict__ | {"features": (buckets, self.features[buckets])}
+
+    def __setstate__(self, state: dict) -> None:
+        buckets, rows = state["features"]
+        self.__dict__.update(state, features=np.zeros(BUCKETS, np.int32))
+        self.features[buckets] = rows
+
+
 def held_back() -> Column:
     """Whether a row of labelled documents is one of the fifth that thresholds are chosen by, not learned from."""
     return F.crc32(F.col("text").cast("binary")) % 5 == 0
@@ -26,6 +41,24 @@ def labelled(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
     return docs.select("doc_id", "text", "lang").dropna(subset=["text"]).join(known.hint("merge"), "doc_id")
 
 
+def begin(docs: DataFrame, labels: DataFrame, label: str, per_class: int, train: Callable) -> tuple[object, dict, bool]:
+    """What ``train`` makes of the first labelled documents, with the last two results of :func:`first_labelled`.
+
+    One Spark task reads these documents and trains, so the caller's process only receives the model.
+    """
+    chosen, weights, whole = first_rows(docs, labels, label, per_class)
+    if not weights:
+        return train([]), weights, True
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [row for batch in batches for row in batch.to_pylist()]
+        first = in_fixed_order(rows)
+        yield pa.record_batch([pa.array([pickle.dumps(train(first))], pa.binary()), pa.array([len(first) == len(rows)])], ["model", "short"])
+
+    found = chosen.repartition(1).mapInArrow(run, "model binary, short boolean").toArrow()
+    return pickle.loads(found["model"][0].as_buffer()), weights, whole and found["short"][0].as_py()
+
+
 def first_vectors(buckets: np.ndarray, dimensions: int, spread: float) -> np.ndarray:
     """Random vectors that depend on the bucket alone, so that a new feature starts alike in all tasks."""
     mixed = buckets.astype(np.uint32)[:, None] * np.uint32(0x9E3779B1) + np.arange(1, dimensions + 1, dtype=np.uint32) * np.uint32(0x85EBCA6B)
@@ -37,8 +70,8 @@ def first_vectors(buckets: np.ndarray, dimensions: int, spread: float) -> np.nda
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[bytes], np.ndarray]]:
     """Texts and labels, about SLICE bytes at a time."""
     texts, labels, held = [], [], 0
-    for batch in batches:
-        for text, label in zip(utf8(batch.column(0)), batch.column(1).to_pylist()):
+    for some in (batch.slice(at, ROWS) for batch in batches for at in range(0, len(batch), ROWS)):
+        for text, label in zip(utf8(some.column(0)), some.column(1).to_pylist()):
             texts.append(text)
             labels.append(label)
             held += len(text)
@@ -51,11 +84,14 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[bytes], np
 
 def _take_up(model, words: TrainingWords, uses: np.ndarray, spread: float) -> np.ndarray:
     """Give the words' features rows in the model's table, new ones included; returns the uses of every row."""
-    new, size = words.kept[model.features[words.kept] == 0], model.table.shape[1]
-    model.features[new] = np.arange(len(model.table), len(model.table) + len(new))
-    seen = model.steps.seen.get("table", np.full_like(model.table, 1e-6))
-    model.steps.seen["table"] = np.concatenate([seen, np.full((len(new), size), 1e-6, np.float32)])
-    model.table = np.concatenate([model.table, first_vectors(new, size, spread)])
+    new, size, used = words.kept[model.features[words.kept] == 0], model.table.shape[1], len(uses)
+    seen = model.steps.seen.setdefault("table", np.full_like(model.table, 1e-6))
+    if used + len(new) > len(model.table):  # room for half as many again, so that tables are rarely copied
+        room = ((used + len(new)) * 3 // 2 - len(model.table), size)
+        model.steps.seen["table"] = np.concatenate([seen, np.full(room, 1e-6, np.float32)])
+        model.table = np.concatenate([model.table, np.zeros(room, np.float32)])
+    model.features[new] = np.arange(used, used + len(new))
+    model.table[used : used + len(new)] = first_vectors(new, size, spread)
     rows = model.features[words.kept]
     words.flat = np.append(np.int32(0), rows)[words.flat]
     uses = np.append(uses, np.zeros(len(new), np.int64))
@@ -76,14 +112,18 @@ def learn_from_all(
     A model has ``features`` (table rows by hash bucket), ``table``, ``steps`` and ``others()``, its further
     parameters by name. Its size is bounded by the number of buckets, however many documents there are.
     """
-    size, sent = model.table.shape[1], documents.sparkSession.sparkContext.broadcast(model)
+    context = documents.sparkSession.sparkContext
+    size, sent = model.table.shape[1], context.broadcast(pickle.dumps(model))
     values = [f"v{n}" for n in range(size)]
 
+    def sent_rows(keys: np.ndarray, met: np.ndarray, learned: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch([pa.array(keys), pa.array(met), *map(pa.array, learned.astype(np.float32).T.copy())], ["key", "met", *values])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, rng, read, uses = None, np.random.default_rng(1), 0, None
         for texts, labels in _slices(batches):
             if own is None:
-                own = copy.deepcopy(sent.value)
+                own = pickle.loads(sent.value)
                 uses = np.zeros(len(own.table), np.int64)
             words = TrainingWords(map(words_of, texts), n_grams, 1)
             uses = _take_up(own, words, uses, spread)
@@ -95,15 +135,15 @@ def learn_from_all(
             flat = np.pad(flat, (0, -len(flat) % size)).reshape(-1, size)
             buckets = np.flatnonzero(own.features)
             buckets = buckets[uses[own.features[buckets]] > 0]
-            rows = own.features[buckets]
-            keys = np.concatenate([-1 - np.arange(len(flat)), buckets])
-            met = np.concatenate([np.full(len(flat), read), uses[rows]])
-            learned = np.concatenate([flat, own.table[rows]]).astype(np.float32)
-            yield pa.record_batch([pa.array(keys), pa.array(met), *map(pa.array, learned.T.copy())], ["key", "met", *values])
+            yield sent_rows(-1 - np.arange(len(flat)), np.full(len(flat), read), flat)
+            for some in np.split(buckets, range(SENT, len(buckets), SENT)):
+                rows = own.features[some]
+                yield sent_rows(some, uses[rows], own.table[rows])
 
     learned = documents.select("text", "label").mapInArrow(run, f"key long, met long, {', '.join(f'{v} float' for v in values)}")
     means = [(F.sum(F.col(v).cast("double") * F.col("met")) / F.sum("met")).cast("float").alias(v) for v in values]
     found = learned.groupBy("key").agg(F.sum("met").alias("met"), *means).filter(f"key < 0 OR met >= {LEAST}").toArrow()
+    sent.destroy()
     keys = found["key"].to_numpy()
     order = np.argsort(keys)
     rows = np.column_stack([found[v].to_numpy() for v in values])[order]

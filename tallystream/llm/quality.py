@@ -8,9 +8,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystream.llm.learning import labelled, learn_from_all
+from tallystream.llm.learning import Hashed, begin, labelled, learn_from_all
 from tallystream.llm.text import (
-    Adagrad, TrainingWords, WordVectors, first_labelled, fold, in_parts, portions, sums_by, utf8,
+    Adagrad, TrainingWords, WordVectors, fold, in_parts, portions, sums_by, utf8,
 )
 
 N_GRAMS = (2, 4)
@@ -27,7 +27,7 @@ def words_of(text: bytes) -> list[bytes]:
 
 
 @dataclass
-class Embeddings:
+class Embeddings(Hashed):
     """Learned vectors of hashed word and character n-gram features, and the softmax layer over them."""
 
     features: np.ndarray  # by hash bucket
@@ -126,8 +126,8 @@ def score(docs: DataFrame, labels: DataFrame, per_class: int = 3_000) -> DataFra
     Null and empty texts get the score of a text without words; without labels of both kinds every
     score is the share of ones (0.5 without any). Repeated rows get equal scores.
     """
-    first, weights, whole = first_labelled(docs, labels, "quality", per_class)
-    model = train([(text, label) for text, _, label in first])
+    fit = lambda first: train([(text, label) for text, _, label in first])
+    model, weights, whole = begin(docs, labels, "quality", per_class, fit)
     if isinstance(model, float):
         return docs.withColumn("quality_score", F.lit(model))
     if not whole:

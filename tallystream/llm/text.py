@@ -82,21 +82,19 @@ def fold(key: str, parts: int) -> Column:
     return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % parts, F.lit(-1))
 
 
-def first_labelled(
+def first_rows(
     docs: DataFrame, labels: DataFrame, label: str, per_class: int, max_chars: int = 50_000
-) -> tuple[list[tuple[str, str | None, object]], dict[object, float], bool]:
-    """Where learning begins: about ``per_class`` (text, lang, label) rows of every label value.
+) -> tuple[DataFrame, dict[object, float], bool]:
+    """Where learning begins: about ``per_class`` rows (doc_id, text, lang, label) of every label value.
 
-    They are chosen by a hash of doc_id and have at most ``max_chars`` characters, so their size is bounded.
-    Also returns how much a document of each label counts when learning goes on with all of them (1 on
-    average), so that common labels don't drown rare ones, and whether these rows are all that there are.
+    They are chosen by a hash of doc_id; texts of over ``max_chars`` characters are null, so their size is
+    bounded. Also returns how much a document of each label counts when learning goes on with all of them (1 on
+    average), so that common labels don't drown rare ones, and whether every labelled document was chosen.
     ``docs`` needs doc_id, text and lang, ``labels`` doc_id and the label column; rows lacking an id, a label
     or a text are skipped.
     """
     known = labels.select("doc_id", F.col(label).alias("_label")).dropna()
     sizes = {r["_label"]: r["count"] for r in known.groupBy("_label").count().collect()}
-    if not sizes:
-        return [], {}, True
     chance = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) / float(1 << 30)
     share, shares = F.lit(0.0), {value: min(1.0, per_class / size) for value, size in sizes.items()}
     for value, part in shares.items():
@@ -106,13 +104,26 @@ def first_labelled(
         docs.dropna(subset=["text"])
         .select("doc_id", F.when(F.length("text") <= max_chars, F.col("text")).alias("text"), F.col("lang").alias("_lang"))
         .join(F.broadcast(picked), "doc_id")
-        .collect()
     )
+    mean = sum(sizes[value] * part for value, part in shares.items()) / max(1, sum(sizes.values()))
+    return rows, {v: part / mean for v, part in shares.items()}, min(shares.values(), default=1) == 1
+
+
+def in_fixed_order(rows: list) -> list[tuple[str, str | None, object]]:
+    """(text, lang, label) of the rows of :func:`first_rows` that have a text, in the same order in every run."""
     short = [r for r in rows if r["text"] is not None]
     short.sort(key=lambda r: (zlib.crc32(str(r["doc_id"]).encode()), r["doc_id"], r["text"]))
-    whole = len(short) == len(rows) and min(shares.values()) == 1
-    mean = sum(sizes[value] * part for value, part in shares.items()) / sum(sizes.values())
-    return [(r["text"], r["_lang"], r["_label"]) for r in short], {v: part / mean for v, part in shares.items()}, whole
+    return [(r["text"], r["_lang"], r["_label"]) for r in short]
+
+
+def first_labelled(
+    docs: DataFrame, labels: DataFrame, label: str, per_class: int
+) -> tuple[list[tuple[str, str | None, object]], dict[object, float], bool]:
+    """The (text, lang, label) rows of :func:`first_rows`, the weights, and whether these rows are all there are."""
+    chosen, weights, whole = first_rows(docs, labels, label, per_class)
+    rows = chosen.collect() if weights else []
+    first = in_fixed_order(rows)
+    return first, weights, whole and len(first) == len(rows)
 
 
 def portions(
@@ -231,21 +242,21 @@ class TrainingWords:
         met = np.zeros(len(index) + 1, np.int32)
         for doc in self.docs:
             met[np.unique(doc)] += 1
-        words, uses, found = list(index), np.zeros(BUCKETS), []
+        words, found = list(index), [(np.zeros(0, np.int32), np.zeros(0, np.int32))]
         for at in range(0, len(words), SLICE):
             buckets, owner = hashed_features(words[at : at + SLICE], n_grams)
             found.append((buckets, owner + np.int32(at)))
-            uses += np.bincount(buckets, met[owner + at], BUCKETS)
-        kept = np.flatnonzero(uses >= least)
+        distinct, place = np.unique(np.concatenate([buckets for buckets, _ in found]), return_inverse=True)
+        uses = np.bincount(place, np.concatenate([met[owner] for _, owner in found]), len(distinct))
+        wanted = uses >= least
         if known is not None:
-            kept = np.intersect1d(kept, known, assume_unique=True)
-        self.kept, self.uses = kept, uses[kept]
-        self.features = np.zeros(BUCKETS, np.int32)
-        self.features[kept] = np.arange(1, len(kept) + 1)
-        self.count = len(kept)
+            wanted &= np.isin(distinct, known)
+        self.kept, self.uses, self.count = distinct[wanted], uses[wanted], int(wanted.sum())
+        numbers = np.where(wanted, np.cumsum(wanted), 0).astype(np.int32)[place]
+        found = [owner for _, owner in found[1:]]
         flat, self.sizes = [np.zeros(0, np.int32)], np.zeros(len(words), np.int64)
-        for n, (buckets, owner) in enumerate(found):
-            rows = self.features[buckets]
+        for n, owner in enumerate(found):
+            rows, numbers = numbers[: len(owner)], numbers[len(owner) :]
             none = np.setdiff1d(np.arange(n * SLICE, min(len(words), (n + 1) * SLICE), dtype=np.int32), owner[rows > 0])
             owner = np.concatenate([owner[rows > 0], none])
             rows = np.concatenate([rows[rows > 0], np.zeros(len(none), np.int32)])
@@ -255,6 +266,12 @@ class TrainingWords:
         self.flat = np.concatenate(flat)
         self.starts = np.cumsum(self.sizes) - self.sizes
 
+    @property
+    def features(self) -> np.ndarray:
+        features = np.zeros(BUCKETS, np.int32)
+        features[self.kept] = np.arange(1, self.count + 1)
+        return features
+
     def spread(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The feature rows of the given words, one word after the other, and where each word begins."""
         sizes = self.sizes[words]

@@ -9,9 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystream.llm.learning import held_back, labelled, learn_from_all
+from tallystream.llm.learning import Hashed, begin, held_back, labelled, learn_from_all
 from tallystream.llm.text import (
-    Adagrad, TrainingWords, WordVectors, alnum_words, first_labelled, fold, in_parts, portions, sums_by, utf8,
+    Adagrad, TrainingWords, WordVectors, alnum_words, fold, in_parts, portions, sums_by, utf8,
 )
 
 WIDTHS = (1, 2, 3)  # words seen by a filter
@@ -24,7 +24,7 @@ THRESHOLDS = np.arange(0.3, 0.96, 0.05)  # tried for every language
 
 
 @dataclass
-class Network:
+class Network(Hashed):
     """Filters of several widths over word vectors, the largest response of each, and a logistic output."""
 
     features: np.ndarray  # by hash bucket
@@ -219,8 +219,7 @@ def score(docs: DataFrame, labels: DataFrame, per_class: int = 4_000) -> DataFra
     score of a text without words; without labels of both kinds every score is the share of toxic labels.
     Repeated rows get equal scores.
     """
-    first, weights, whole = first_labelled(docs, labels, "toxic", per_class)
-    net = train(first)
+    net, weights, whole = begin(docs, labels, "toxic", per_class, train)
     if isinstance(net, float):
         scored, thresholds = docs.withColumn("toxic_score", F.lit(net)), {None: DEFAULT_THRESHOLD}
     else:
