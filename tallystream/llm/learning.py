@@ -108,6 +108,8 @@ def learn_from_all(
     Every task starts from ``model`` and calls ``learn`` with its own copy, one slice of its documents after
     the other. The model then becomes the average of the copies: a feature counts by how often a task met it,
     everything else by the task's documents. ``weights`` tell how much a document of each label counts.
+    There are no more tasks than the cluster runs at once: each sends all features that it met, so what is
+    shuffled grows with the tasks and the vocabulary, not with the documents.
 
     A model has ``features`` (table rows by hash bucket), ``table``, ``steps`` and ``others()``, its further
     parameters by name. Its size is bounded by the number of buckets, however many documents there are.
@@ -140,7 +142,8 @@ def learn_from_all(
                 rows = own.features[some]
                 yield sent_rows(some, uses[rows], own.table[rows])
 
-    learned = documents.select("text", "label").mapInArrow(run, f"key long, met long, {', '.join(f'{v} float' for v in values)}")
+    parts = documents.select("text", "label").coalesce(context.defaultParallelism)
+    learned = parts.mapInArrow(run, f"key long, met long, {', '.join(f'{v} float' for v in values)}")
     means = [(F.sum(F.col(v).cast("double") * F.col("met")) / F.sum("met")).cast("float").alias(v) for v in values]
     found = learned.groupBy("key").agg(F.sum("met").alias("met"), *means).filter(f"key < 0 OR met >= {LEAST}").toArrow()
     sent.destroy()
