@@ -3,17 +3,20 @@
 import math
 import pickle
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
-from tallystream.llm.text import BUCKETS, TrainingWords, first_rows, in_fixed_order, utf8
+from tallystream.llm.text import BUCKETS, TrainingWords, first_rows, in_fixed_order, sums_by, utf8
 
 SLICE = 4_000_000  # bytes of text that a task learns from at a time
 ROWS = 500  # documents taken out of a batch, and
-SENT = 50_000  # learned vectors sent, at a time
+BLOCK = 1 << 14  # hash buckets whose learned vectors are sent and averaged at a time
 LEAST = 3  # (word, document) pairs that a feature must be met in, over all documents
 
 
@@ -35,10 +38,38 @@ def held_back() -> Column:
     return F.crc32(F.col("text").cast("binary")) % 5 == 0
 
 
-def labelled(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
-    """doc_id, text, lang and label of every labelled document; rows lacking an id, a label or a text are skipped."""
+@F.arrow_udf(BinaryType())
+def packed(texts: pa.Array) -> pa.Array:
+    """Compressed texts, which take two thirds of the space that Spark's own compression leaves when rows are moved."""
+    return pa.array([pa.compress(text, "zstd", asbytes=True) for text in utf8(texts)], pa.binary())
+
+
+def _unpacked(texts: pa.Array) -> list[bytes]:
+    """The UTF-8 bytes of a string array or of :func:`packed` texts."""
+    if pa.types.is_string(texts.type) or pa.types.is_large_string(texts.type):
+        return utf8(texts)
+    return [pa.CompressedInputStream(pa.BufferReader(text), "zstd").read() for text in texts.to_pylist()]
+
+
+def labelled(docs: DataFrame, labels: DataFrame, label: str, *columns: Column | str) -> DataFrame:
+    """doc_id, label and ``columns`` of every labelled document; rows lacking an id, a label or a text are skipped.
+
+    The columns are worked out where the documents are, and only they are moved to the labels.
+    """
     known = labels.select("doc_id", F.col(label).cast("int").alias("label")).dropna()
-    return docs.select("doc_id", "text", "lang").dropna(subset=["text"]).join(known.hint("merge"), "doc_id")
+    return docs.dropna(subset=["text"]).select("doc_id", *columns).join(known.hint("merge"), "doc_id")
+
+
+@contextmanager
+def _shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Queries made and run inside leave no shuffled rows on the cluster's disks."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
 
 
 def begin(docs: DataFrame, labels: DataFrame, label: str, per_class: int, train: Callable) -> tuple[object, dict, bool]:
@@ -71,7 +102,7 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[bytes], np
     """Texts and labels, about SLICE bytes at a time."""
     texts, labels, held = [], [], 0
     for some in (batch.slice(at, ROWS) for batch in batches for at in range(0, len(batch), ROWS)):
-        for text, label in zip(utf8(some.column(0)), some.column(1).to_pylist()):
+        for text, label in zip(_unpacked(some.column(0)), some.column(1).to_pylist()):
             texts.append(text)
             labels.append(label)
             held += len(text)
@@ -103,7 +134,7 @@ def learn_from_all(
     model, documents: DataFrame, words_of: Callable, n_grams: tuple[int, int], learn: Callable, spread: float,
     weights: dict[int, float],
 ) -> None:
-    """Go on learning from all ``documents`` (text, label), each met once.
+    """Go on learning from all ``documents`` (text, as it is or :func:`packed`, and label), each met once.
 
     Every task starts from ``model`` and calls ``learn`` with its own copy, one slice of its documents after
     the other. The model then becomes the average of the copies: a feature counts by how often a task met it,
@@ -114,12 +145,12 @@ def learn_from_all(
     A model has ``features`` (table rows by hash bucket), ``table``, ``steps`` and ``others()``, its further
     parameters by name. Its size is bounded by the number of buckets, however many documents there are.
     """
-    context = documents.sparkSession.sparkContext
-    size, sent = model.table.shape[1], context.broadcast(pickle.dumps(model))
-    values = [f"v{n}" for n in range(size)]
+    spark = documents.sparkSession
+    size, sent = model.table.shape[1], spark.sparkContext.broadcast(pickle.dumps(model))
 
-    def sent_rows(keys: np.ndarray, met: np.ndarray, learned: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch([pa.array(keys), pa.array(met), *map(pa.array, learned.astype(np.float32).T.copy())], ["key", "met", *values])
+    def sent_rows(block: int, keys: np.ndarray, met: np.ndarray, learned: np.ndarray) -> pa.RecordBatch:
+        columns = [keys.astype(np.int32), met.astype(np.int64), learned.astype(np.float32).ravel()]
+        return pa.record_batch([pa.array([block], pa.int32()), *(pa.array([c]) for c in columns)], ["block", "keys", "met", "learned"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, rng, read, uses = None, np.random.default_rng(1), 0, None
@@ -135,27 +166,34 @@ def learn_from_all(
         if own is not None:
             flat = np.concatenate([v.ravel() for v in own.others().values()])
             flat = np.pad(flat, (0, -len(flat) % size)).reshape(-1, size)
+            yield sent_rows(-1, np.arange(len(flat)), np.full(len(flat), read), flat)
             buckets = np.flatnonzero(own.features)
             buckets = buckets[uses[own.features[buckets]] > 0]
-            yield sent_rows(-1 - np.arange(len(flat)), np.full(len(flat), read), flat)
-            for some in np.split(buckets, range(SENT, len(buckets), SENT)):
-                rows = own.features[some]
-                yield sent_rows(some, uses[rows], own.table[rows])
-
-    parts = documents.select("text", "label").coalesce(context.defaultParallelism)
-    learned = parts.mapInArrow(run, f"key long, met long, {', '.join(f'{v} float' for v in values)}")
-    means = [(F.sum(F.col(v).cast("double") * F.col("met")) / F.sum("met")).cast("float").alias(v) for v in values]
-    found = learned.groupBy("key").agg(F.sum("met").alias("met"), *means).filter(f"key < 0 OR met >= {LEAST}").toArrow()
+            for block, some in enumerate(np.split(buckets, np.searchsorted(buckets, range(BLOCK, BUCKETS, BLOCK)))):
+                if len(some):
+                    rows = own.features[some]
+                    yield sent_rows(block, some, uses[rows], own.table[rows])
+
+    def average(copies: pa.Table) -> pa.Table:
+        block = copies["block"][0].as_py()
+        keys, met, learned = (pc.list_flatten(copies[name]).to_numpy() for name in ("keys", "met", "learned"))
+        keys, sums = sums_by(keys, np.column_stack([met, learned.reshape(-1, size) * met[:, None].astype(float)]))
+        kept = (sums[:, 0] >= LEAST) | (block < 0)
+        means = (sums[kept, 1:] / sums[kept, :1]).astype(np.float32)
+        return pa.table({"block": pa.array([block], pa.int32()), "keys": pa.array([keys[kept]]), "learned": pa.array([means.ravel()])})
+
+    with _shuffles_removed(spark):
+        parts = documents.select("text", "label").coalesce(spark.sparkContext.defaultParallelism)
+        learned = parts.mapInArrow(run, "block int, keys array<int>, met array<long>, learned array<float>")
+        found = learned.groupBy("block").applyInArrow(average, "block int, keys array<int>, learned array<float>").toArrow()
     sent.destroy()
-    keys = found["key"].to_numpy()
-    order = np.argsort(keys)
-    rows = np.column_stack([found[v].to_numpy() for v in values])[order]
-    first = np.searchsorted(keys[order], 0)
-    if first:
-        flat, at = rows[:first][::-1].ravel(), 0
+    if len(found):
+        found = found.sort_by("block")
+        keys, rows = (pc.list_flatten(found[name]).to_numpy() for name in ("keys", "learned"))
+        first, rows, at = len(found["keys"][0]), rows.reshape(-1, size), 0
         for part in model.others().values():
-            part[...] = flat[at : at + part.size].reshape(part.shape)
+            part[...] = rows[:first].ravel()[at : at + part.size].reshape(part.shape)
             at += part.size
         model.features = np.zeros(BUCKETS, np.int32)
-        model.features[keys[order][first:]] = np.arange(1, len(keys) - first + 1)
+        model.features[keys[first:]] = np.arange(1, len(keys) - first + 1)
         model.table = np.concatenate([np.zeros((1, size), np.float32), rows[first:]])

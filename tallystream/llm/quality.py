@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystream.llm.learning import Hashed, begin, labelled, learn_from_all
+from tallystream.llm.learning import Hashed, begin, labelled, learn_from_all, packed
 from tallystream.llm.text import (
     Adagrad, TrainingWords, WordVectors, fold, in_parts, portions, sums_by, utf8,
 )
@@ -131,7 +131,8 @@ def score(docs: DataFrame, labels: DataFrame, per_class: int = 3_000) -> DataFra
     if isinstance(model, float):
         return docs.withColumn("quality_score", F.lit(model))
     if not whole:
-        learn_from_all(model, labelled(docs, labels, "quality"), words_of, N_GRAMS, learn, SPREAD, weights)
+        known = labelled(docs, labels, "quality", packed("text").alias("text"))
+        learn_from_all(model, known, words_of, N_GRAMS, learn, SPREAD, weights)
     sent = docs.sparkSession.sparkContext.broadcast(replace(model, steps=None))
     return docs.withColumn("quality_score", _scores(sent)("text"))
 

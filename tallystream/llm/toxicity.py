@@ -223,7 +223,7 @@ def score(docs: DataFrame, labels: DataFrame, per_class: int = 4_000) -> DataFra
     if isinstance(net, float):
         scored, thresholds = docs.withColumn("toxic_score", F.lit(net)), {None: DEFAULT_THRESHOLD}
     else:
-        known = labelled(docs, labels, "toxic")
+        known = labelled(docs, labels, "toxic", "text", "lang")
         if not whole:
             learn_from_all(net, known.filter(~held_back()), words_of, N_GRAMS, learn, SPREAD, weights)
         scores = _scores(docs.sparkSession.sparkContext.broadcast(replace(net, steps=None)))
