@@ -87,6 +87,8 @@ def begin(docs: DataFrame, labels: DataFrame, label: str, per_class: int, train:
         yield pa.record_batch([pa.array([pickle.dumps(train(first))], pa.binary()), pa.array([len(first) == len(rows)])], ["model", "short"])
 
     found = chosen.repartition(1).mapInArrow(run, "model binary, short boolean").toArrow()
+    if not len(found):  # Spark runs no task over tables that it knows to be empty
+        return train([]), weights, True
     return pickle.loads(found["model"][0].as_buffer()), weights, whole and found["short"][0].as_py()
 
 
