@@ -108,3 +108,19 @@ def test_late_corrections_rewrite_the_exports_they_change(spark, tmp_path):
         "recursiveFileLookup", "true").load(root).select("path").where(F.contains("path", F.lit("/audit-late-")))
     # Day 4 has a row of the renamed user; nothing changed for days 1 and 5.
     assert sorted(r[0][-12:-4] for r in files.collect()) == ["20250103", "20250104", "20250105"]
+
+
+def plan_of(df) -> str:
+    """The plan that ran, with what was reused."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def test_names_at_day_end_read_the_asked_days_once(spark, tmp_path):
+    accounts = spark.createDataFrame([(1, "Ann", None, None, START), (2, None, None, None, START)], schemas.USER_ACCOUNTS)
+    rows = [(cid, 1, START + day * DAY, "app", (name,), None, None) for cid, day, name in [(1, 1, "Anna"), (2, 1, "An"), (3, 3, None)]]
+    days = [(user, (START + day * DAY).date()) for user in (1, 2, 3) for day in (0, 1, 2, 3)] * 2 + [(1, None), (None, START.date())]
+    spark.createDataFrame(days, "user_id long, day date").write.parquet(f"{tmp_path}/asked")
+    got = audit.names_at_day_end(accounts, spark.createDataFrame(rows, schemas.ACCOUNT_CHANGES), spark.read.parquet(f"{tmp_path}/asked"))
+    assert [r[2] for r in sorted(rows_of(got), key=lambda r: r[:2])] == ["Ann", "An", "An", None] + [None] * 4
+    assert plan_of(got).count("FileScan parquet") == 1
