@@ -14,6 +14,7 @@ from tallystream.plans import audit as audit_jobs
 from tallystream.plans import event_cleanup, events
 from tallystream.session import run_dir
 from tallystream.sources.tables import load
+from tallystream.streaming import audit as audit_stream
 
 from .conftest import assert_same, duck_for, rows_of
 
@@ -116,6 +117,21 @@ def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def test_replay_reads_and_partitions_the_changes_once(spark, sf_dir):
+    accounts, changes = load(spark, sf_dir, "user_accounts"), load(spark, sf_dir, "account_changes")
+    plan = plan_of(audit.replay(accounts, changes))
+    assert plan.count("REPARTITION_BY_COL") - plan.count("ReusedExchange") == 1
+
+
+def test_changes_without_keys_are_not_replayed(spark):
+    accounts = spark.createDataFrame([(1, "Ann", None, None, START), (2, "Bo", None, None, START)], schemas.USER_ACCOUNTS)
+    # Made-up changes: the second names no account, the third has no place in the order, the last comes twice.
+    rows = [(1, 1, None, None, ("Anna",), None, None), (2, None, START, "app", ("x",), None, None),
+            (None, 2, START, "app", ("y",), None, None), *[(4, 1, START, None, (None,), None, None)] * 2]
+    got = audit.replay(accounts, spark.createDataFrame(rows, schemas.ACCOUNT_CHANGES))
+    assert sorted(rows_of(got.select("change_id", "version", "name_old", "name_new"))) == [(1, 1, "Ann", "Anna"), (4, 2, "Anna", None)]
+
+
 def test_names_at_day_end_read_the_asked_days_once(spark, tmp_path):
     accounts = spark.createDataFrame([(1, "Ann", None, None, START), (2, None, None, None, START)], schemas.USER_ACCOUNTS)
     rows = [(cid, 1, START + day * DAY, "app", (name,), None, None) for cid, day, name in [(1, 1, "Anna"), (2, 1, "An"), (3, 3, None)]]
@@ -124,3 +140,14 @@ def test_names_at_day_end_read_the_asked_days_once(spark, tmp_path):
     got = audit.names_at_day_end(accounts, spark.createDataFrame(rows, schemas.ACCOUNT_CHANGES), spark.read.parquet(f"{tmp_path}/asked"))
     assert [r[2] for r in sorted(rows_of(got), key=lambda r: r[:2])] == ["Ann", "An", "An", None] + [None] * 4
     assert plan_of(got).count("FileScan parquet") == 1
+
+
+def test_rewritten_rows_hold_all_corrections(spark, odd_dir):
+    accounts, changes = load(spark, odd_dir, "user_accounts"), load(spark, odd_dir, "account_changes")
+    root, late = run_dir(spark, "test-rewritten"), F.col("change_id") % 3 == 0
+    for number, arrived in enumerate((changes.where(~late), changes.where(late), changes.where("change_id % 5 = 0"))):
+        audit_stream.audit_batch(accounts, root)(arrived, number)
+    every = audit.corrections(audit_stream.read_audit(spark, root, before_batch=1), audit_stream.read_audit(spark, root))
+    assert sorted(rows_of(audit.corrections(*audit_stream.read_rewritten(spark, root, 1))), key=str) == sorted(rows_of(every), key=str)
+    assert not every.isEmpty()
+    assert audit.corrections(*audit_stream.read_rewritten(spark, root, 2)).isEmpty()  # copies alone
