event_retry_cleanup looks for retried events once

Symptom: removing retried inserts read and shuffled all stored events twice before it changed any.
Evidence: of 31,366,855 rows read for 4,500,000 events, one full pass only found the months with retries; a second pass then grouped the same rows again. 515 MB were shuffled, for 636 CPU seconds per GB.
Fix: the grouped events are stored by the first pass. Months and removed amounts come from that table.
Effect: at 1 GB of input CPU 905 -> 791 s, shuffle 5.50 -> 4.28 GB, spill 0.00 -> 0.00 GB, read 4.14 -> 3.44 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 4049 -> 3251 s, shuffle 32.66 -> 25.46 GB, spill 3.55 -> 2.23 GB, read 24.73 -> 20.54 GB, longest task 37 -> 33 s, peak JVM execution memory of a task 1007 -> 986 MB; with hot keys, at 1 GB of input CPU 716 -> 741 s, shuffle 5.34 -> 4.13 GB, spill 0.00 -> 0.00 GB, read 4.08 -> 3.39 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -55,15 +55,18 @@ def remove_retries(spark: SparkSession, root: str) -> DataFrame:
     """
     columns = schemas.ACTIVITY_EVENTS.names
     events = read_table(spark, f"{root}/events", EVENTS)
-    tried = events.groupBy("event_month", *columns).agg(F.count(F.lit(1)).alias("tries"))
-    months = [r[0] for r in tried.where("tries > 1").select("event_month").distinct().collect()]
-    once = stage(tried.where(F.col("event_month").isin(months)), "events-once")
+    tried = stage(events.groupBy("event_month", *columns).agg(F.count(F.lit(1)).alias("tries")), "events-tried")
+    extra = F.col("tries") - 1
+    removed = stage(tried.where("tries > 1 AND event_month IS NOT NULL")
+                    .groupBy(rollup.event_day().alias("event_date"), "event_type")
+                    .agg(F.sum(F.col("spent_points") * extra).alias("removed_spent"), F.sum(extra).alias("removed_rows")),
+                    "events-removed")
+    months = [r[0] for r in removed.select(month_key("event_date")).distinct().collect()]
     if months:
+        once = tried.where(F.col("event_month").isin(months))
         _write_months(rollup.daily_event_rollup(once), f"{root}/rollup")
         _write_months(once.select(*columns), f"{root}/events")
-    extra = F.col("tries") - 1
-    return (once.where("tries > 1").groupBy(rollup.event_day().alias("event_date"), "event_type")
-            .agg(F.sum(F.col("spent_points") * extra).alias("removed_spent"), F.sum(extra).alias("removed_rows")))
+    return removed
 
 
 @job

@@ -13,7 +13,7 @@ from tallystream.plans import archive as archive_jobs
 from tallystream.plans import audit as audit_jobs
 from tallystream.plans import event_cleanup, events
 from tallystream.session import run_dir
-from tallystream.sources.tables import load
+from tallystream.sources.tables import load, stage
 from tallystream.streaming import audit as audit_stream
 
 from .conftest import assert_same, duck_for, rows_of
@@ -48,6 +48,21 @@ def test_retries_are_removed_once_and_other_months_stay(spark):
     assert spark.read.parquet(f"{root}/events/event_month=202502").inputFiles() == february
 
 
+def test_retries_are_looked_for_once(spark, monkeypatch):
+    moment = dt.datetime(2025, 1, 3, 4)
+    # Made-up events with gaps. Those without a time belong to no month and stay as they are.
+    rows = [(1, "view", 5, moment, moment), (1, None, None, moment, None), (None, "view", 2, moment, moment), (1, "view", 5, None, moment)]
+    root, staged = run_dir(spark, "test-cleanup"), []
+    event_cleanup.store(spark, root, spark.createDataFrame(rows * 2, schemas.ACTIVITY_EVENTS))
+    monkeypatch.setattr(event_cleanup, "stage", lambda df, name: staged.append(df) or stage(df, name))
+    removed = event_cleanup.remove_retries(spark, root)
+    day = moment.date()
+    assert sorted(rows_of(removed), key=str) == [(day, "view", 7, 2), (day, None, None, 1)]
+    assert sum(f"{root}/events" in file for df in [*staged, removed] for file in df.inputFiles()) == len(staged[0].inputFiles())
+    assert "/events-tried-" in staged[1].inputFiles()[0] and "/events-removed-" in removed.inputFiles()[0]
+    assert spark.read.parquet(f"{root}/events").count() == 3 + 2
+
+
 def test_signup_windows_close_exactly(spark):
     week = 7 * DAY
     steps = {  # user: (type, time after signup); the counts each should add are in the name of the case
